@@ -2,10 +2,11 @@
 
 Each strike cuts pay by 10%, compounded: the pay after ``k`` strikes is
 ``salary * 0.9^k`` rounded to cents, halves away from zero.  Doing this in
-doubles misrounds a few salaries, so the factor is written as an exact
-decimal literal for every count up to ``EXACT_STRIKES``; Spark's decimal
-``round`` then rounds half up exactly.  Beyond that the factor is below 0.08
-and no cent tie is possible for integer salaries, so a double factor is used.
+doubles misrounds a few salaries, so the factor ``0.9^k`` is looked up as an
+exact decimal (it has exactly ``k`` decimal places) for every count up to
+``EXACT_STRIKES``, and Spark's decimal ``round`` then rounds half up exactly.
+Beyond that the factor is below 0.08 and no cent tie is possible for integer
+salaries, so a double factor is used.
 """
 
 from __future__ import annotations
@@ -26,45 +27,52 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _factor(k: int) -> Column:
-    # 0.9^k has exactly k decimal places.
-    return F.lit(KEEP_RATE**k)
+def _lookup(values: list[Decimal], dtype: str, k: Column) -> Column:
+    """``values[k - 1]`` as an exact decimal of type ``dtype`` (k in 1..len)."""
+    table = F.array(*[F.lit(v).cast(dtype) for v in values])
+    return F.element_at(table, k.cast("int"))
+
+
+def _exact_range(k: Column) -> Column:
+    return (k >= 1) & (k <= EXACT_STRIKES)
 
 
 def cut_salary(salary: Column | str, strikes: Column | str) -> Column:
     """``salary * 0.9^strikes`` to cents, half away from zero; NULL salary gives NULL."""
     s = _col(salary).cast("decimal(12,0)")
     k = _col(strikes)
-    expr = F.when(k <= 0, s.cast(MONEY))
-    for n in range(1, EXACT_STRIKES + 1):
-        expr = expr.when(k == n, F.round(s * _factor(n), 2).cast(MONEY))
+    # 0.9^k for k = 1..24, each with exactly k decimal places.
+    factor = _lookup([KEEP_RATE**n for n in range(1, EXACT_STRIKES + 1)],
+                     f"decimal({EXACT_STRIKES},{EXACT_STRIKES})", k)
     approx = F.round(s.cast("double") * F.pow(F.lit(0.9), k.cast("double")), 2)
-    return expr.otherwise(approx.cast(MONEY))
+    return (F.when(k <= 0, s.cast(MONEY))
+            .when(_exact_range(k), F.round(s * factor, 2).cast(MONEY))
+            .otherwise(approx.cast(MONEY)))
 
 
 def recover_salary(cut: Column | str, strikes: Column | str) -> Column:
     """Undo ``strikes`` cuts: ``cut / 0.9^strikes`` to cents, half away from zero.
 
-    Computed as integer division ``cut * 10^(k+2) / 9^k`` with the remainder
-    deciding the last cent, so the result is exact.
+    Computed as the integer division ``cut * 10^(k+2) / 9^k``; the remainder
+    decides the last cent, so the result is exact.
     """
     c = _col(cut)
     k = _col(strikes)
-    expr = F.when(k <= 0, c.cast(MONEY))
-    for n in range(1, EXACT_STRIKES + 1):
-        num = F.abs(c).cast("decimal(12,0)") * F.lit(Decimal(10) ** (n + 2))
-        den = F.lit(Decimal(9**n))
-        # Decimal division rounds at six places, so the floor can be one too
-        # high; a negative remainder shows it and is corrected.
-        q0 = F.floor(num / den)
-        r0 = num - q0 * den
-        quotient = F.when(r0 < 0, q0 - 1).otherwise(q0)
-        remainder = F.when(r0 < 0, r0 + den).otherwise(r0)
-        cents = quotient + F.when(remainder * 2 >= den, 1).otherwise(0)
-        signed = F.when(c < 0, -cents).otherwise(cents)
-        expr = expr.when(k == n, (signed.cast("decimal(20,0)") / F.lit(100)).cast(MONEY))
+    ks = range(1, EXACT_STRIKES + 1)
+    num = F.abs(c).cast("decimal(12,0)") * _lookup([Decimal(10) ** (n + 2) for n in ks], "decimal(27,0)", k)
+    den = _lookup([Decimal(9**n) for n in ks], "decimal(24,0)", k)
+    # Decimal division rounds at six places, so the floor can be one too high;
+    # a negative remainder shows it and is corrected.
+    q0 = F.floor(num / den)
+    r0 = num - q0 * den
+    quotient = F.when(r0 < 0, q0 - 1).otherwise(q0)
+    remainder = F.when(r0 < 0, r0 + den).otherwise(r0)
+    cents = quotient + F.when(remainder * 2 >= den, 1).otherwise(0)
+    signed = F.when(c < 0, -cents).otherwise(cents)
     approx = F.round(c.cast("double") / F.pow(F.lit(0.9), k.cast("double")), 2)
-    return expr.otherwise(approx.cast(MONEY))
+    return (F.when(k <= 0, c.cast(MONEY))
+            .when(_exact_range(k), (signed.cast("decimal(20,0)") / F.lit(100)).cast(MONEY))
+            .otherwise(approx.cast(MONEY)))
 
 
 def salary_ladder_columns(salary: Column | str, strikes: Column | str, steps: int = 9) -> list[Column]:
@@ -73,6 +81,6 @@ def salary_ladder_columns(salary: Column | str, strikes: Column | str, steps: in
     k = _col(strikes)
     cols = []
     for n in range(1, steps + 1):
-        value = F.round(s.cast("decimal(12,0)") * _factor(n), 2).cast(MONEY)
+        value = F.round(s.cast("decimal(12,2)") * F.lit(KEEP_RATE**n), 2).cast(MONEY)
         cols.append(F.when(k >= n, value).otherwise(F.lit(Decimal("0.00")).cast(MONEY)).alias(f"sc_{n}"))
     return cols
