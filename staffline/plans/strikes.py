@@ -186,7 +186,7 @@ def _replay_employee(first: dt.date, last: dt.date, limit: int, cool_days: int):
         last_strike = max(strikes) if strikes else None
         day = first
         while day <= last:
-            hit = strikes.get(day - dt.timedelta(days=1))
+            hit = strikes.get(day)
             if hit is not None:
                 pay = None if terminated else salary
                 if state is None:
