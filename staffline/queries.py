@@ -502,3 +502,57 @@ def daily_strike_cycle(spark: SparkSession, tables_dir: str, day: dt.date = CYCL
 def strike_cycle_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return strikes.replay(flagged(t), t.strike_ledger, t.tenure_history, REPLAY_FIRST, REPLAY_LAST)
+
+
+# --- streams ----------------------------------------------------------------------
+# The streams read the landed table files of the folder as their source.
+
+LOG_FILE = "message_log.parquet"
+
+def message_flag_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from staffline.streaming import messages as streams
+    t = Tables(spark, tables_dir)
+    rows = streams.flag_stream(spark, tables_dir, t.word_lists, run_dir(spark, "message_flag_stream"),
+                               pattern=LOG_FILE)
+    return rows.select(*messages.MESSAGE_COLUMNS)
+
+
+def message_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from staffline.streaming import messages as streams
+    t = Tables(spark, tables_dir)
+    return streams.dedup_stream(spark, tables_dir, run_dir(spark, "message_dedup_stream"), pattern=LOG_FILE)
+
+
+def strike_ledger_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from staffline.streaming import messages as streams
+    t = Tables(spark, tables_dir)
+    return streams.ledger_stream(spark, tables_dir, t.word_lists, t.tenure_history, t.strike_ledger,
+                                 run_dir(spark, "strike_ledger_stream"), pattern=LOG_FILE)
+
+
+def daily_flag_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from staffline.streaming import messages as streams
+    t = Tables(spark, tables_dir)
+    return streams.daily_flag_counts_stream(spark, tables_dir, t.word_lists,
+                                            run_dir(spark, "daily_flag_counts_stream"), pattern=LOG_FILE)
+
+
+def hourly_message_windows_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from staffline.streaming import messages as streams
+    t = Tables(spark, tables_dir)
+    return streams.hourly_windows_stream(spark, tables_dir, t.word_lists,
+                                         run_dir(spark, "hourly_message_windows_stream"), pattern=LOG_FILE)
+
+
+def sender_burst_sessions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from staffline.streaming import messages as streams
+    t = Tables(spark, tables_dir)
+    return streams.burst_sessions_stream(spark, tables_dir, run_dir(spark, "sender_burst_sessions_stream"),
+                                         pattern=LOG_FILE)
+
+
+def leave_upsert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from staffline.streaming import leaves as leave_streams
+    t = Tables(spark, tables_dir)
+    return leave_streams.upsert_stream(spark, tables_dir, t.leave_register,
+                                       run_dir(spark, "leave_upsert_stream"), pattern="leave_feed.parquet")

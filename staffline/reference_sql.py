@@ -484,6 +484,44 @@ FROM (SELECT *, CAST(curr_salary AS HUGEINT) * CAST(pow(10, strike_count + 2) AS
 """
 
 
+# --- streams (final tables after the whole log or feed is read) ------------------------
+
+MESSAGE_FLAG_STREAM = FLAG_MESSAGES
+STRIKE_LEDGER_STREAM = STRIKE_ACCUMULATE
+LEAVE_UPSERT_STREAM = LEAVE_DAILY_LOAD
+
+MESSAGE_DEDUP_STREAM = """
+SELECT "partition", "offset", "timestamp", value FROM (
+  SELECT *, row_number() OVER (PARTITION BY "partition", "offset") AS rn FROM message_log) WHERE rn = 1
+"""
+
+DAILY_FLAG_COUNTS_STREAM = _with(MESSAGES) + f"""
+SELECT {_UTC_DAY.format(ts='time_stamp')} AS day, count(*) AS flagged, count(DISTINCT sender_id) AS senders
+FROM flagged GROUP BY 1
+"""
+
+HOURLY_MESSAGE_WINDOWS_STREAM = _with(MESSAGES) + """
+SELECT time_bucket(INTERVAL 1 HOUR, timezone('UTC', d.time_stamp)) AS window_start, count(*) AS messages,
+       count(f."offset") AS flagged
+FROM decoded d LEFT JOIN flagged f ON d."partition" = f."partition" AND d."offset" = f."offset"
+GROUP BY 1
+"""
+
+SENDER_BURST_SESSIONS_STREAM = _with(MESSAGES.split("words AS")[0].rstrip().rstrip(",")) + """
+, ev AS (
+  SELECT sender_id, time_stamp,
+         lag(time_stamp) OVER (PARTITION BY sender_id ORDER BY time_stamp) AS prev
+  FROM decoded WHERE sender_id IS NOT NULL),
+marked AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR time_stamp - prev >= INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+            OVER (PARTITION BY sender_id ORDER BY time_stamp ROWS UNBOUNDED PRECEDING) AS sid
+  FROM ev)
+SELECT sender_id, min(time_stamp) AS session_start, max(time_stamp) + INTERVAL 30 MINUTE AS session_end,
+       count(*) AS messages
+FROM marked GROUP BY sender_id, sid HAVING count(*) >= 5
+"""
+
+
 def by_query() -> dict[str, str]:
     """Reference SQL keyed by query name."""
     names = [
@@ -499,6 +537,8 @@ def by_query() -> dict[str, str]:
         "flagged_pair_counts", "message_retention", "message_archive_job", "strike_counts",
         "strike_accumulate", "strike_ledger_purge", "strike_history_upsert", "salary_ladder",
         "strike_terminate_timeframes", "top_offenders", "strike_termination_list", "strike_cooldown",
-        "recover_base_salary",
+        "recover_base_salary", "message_flag_stream", "strike_ledger_stream", "leave_upsert_stream",
+        "message_dedup_stream", "daily_flag_counts_stream", "hourly_message_windows_stream",
+        "sender_burst_sessions_stream",
     ]
     return {n: globals()[n.upper()] for n in names}
