@@ -556,3 +556,23 @@ def leave_upsert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return leave_streams.upsert_stream(spark, tables_dir, t.leave_register,
                                        run_dir(spark, "leave_upsert_stream"), pattern="leave_feed.parquet")
+
+
+# --- open-ended analytics ---------------------------------------------------------
+
+def leave_pattern_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from staffline.plans import patterns
+    t = Tables(spark, tables_dir)
+    return patterns.leave_pattern_clusters(loaded_leaves(t), t.holiday_feed)
+
+
+def absence_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from staffline.plans import patterns
+    t = Tables(spark, tables_dir)
+    return patterns.absence_forecast(spark, loaded_leaves(t), t.leave_feed, t.holiday_feed, AS_OF)
+
+
+def strike_escalation_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from staffline.plans import patterns
+    t = Tables(spark, tables_dir)
+    return patterns.strike_escalation_risk(accumulated_ledger(t), flagged(t), AS_OF)
