@@ -22,7 +22,10 @@ PAYLOAD_SCHEMA = T.StructType([
     T.StructField("sender", T.StringType()),
     T.StructField("receiver", T.StringType()),
     T.StructField("message", T.StringType()),
+    T.StructField("_unparsed", T.StringType()),
 ])
+# Text that is not a JSON object lands in ``_unparsed`` instead of the fields.
+JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_unparsed"}
 MESSAGE_COLUMNS = ["sender_id", "receiver_id", "msg_text", "time_stamp"]
 RECORD_KEY = ["partition", "offset"]
 
@@ -40,33 +43,40 @@ def _text(records: DataFrame) -> Column:
     return F.col("value").cast("string")
 
 
+def _payload(records: DataFrame) -> Column:
+    return F.from_json(_text(records), PAYLOAD_SCHEMA, JSON_OPTIONS)
+
+
+def _is_object(payload: Column) -> Column:
+    return payload.isNotNull() & payload["_unparsed"].isNull()
+
+
 def decode(records: DataFrame) -> DataFrame:
     """Typed sender, receiver, text and time per record (duplicates are not removed here).
 
-    JSON numbers give their digits as text.  A value that is NULL, not a JSON
-    object or cut off decodes to NULL in all three fields.
+    Each value is parsed once.  JSON numbers give their digits as text.  A
+    value that is NULL, not a JSON object or cut off decodes to NULL in all
+    three fields.
     """
-    text = _text(records)
-    is_object = F.json_object_keys(text).isNotNull()
-    payload = F.from_json(text, PAYLOAD_SCHEMA)
-    return records.select(
+    parsed = records.select("partition", "offset", "timestamp", _payload(records).alias("_p"))
+    ok = _is_object(F.col("_p"))
+    return parsed.select(
         "partition", "offset",
-        F.when(is_object, parse_id(payload["sender"])).alias("sender_id"),
-        F.when(is_object, parse_id(payload["receiver"])).alias("receiver_id"),
-        F.when(is_object, payload["message"]).alias("msg_text"),
+        F.when(ok, parse_id(F.col("_p.sender"))).alias("sender_id"),
+        F.when(ok, parse_id(F.col("_p.receiver"))).alias("receiver_id"),
+        F.when(ok, F.col("_p.message")).alias("msg_text"),
         F.col("timestamp").alias("time_stamp"),
     )
 
 
 def decode_problems(records: DataFrame) -> DataFrame:
     """Records that cannot be decoded or attributed, with the first reason that applies."""
-    text = _text(records)
-    payload = F.from_json(text, PAYLOAD_SCHEMA)
+    parsed = records.select("partition", "offset", "timestamp", "value", _payload(records).alias("_p"))
     reason = (F.when(F.col("value").isNull(), F.lit("null value"))
-              .when(F.json_object_keys(text).isNull(), F.lit("bad json"))
-              .when(parse_id(payload["sender"]).isNull(), F.lit("bad sender"))
-              .when(parse_id(payload["receiver"]).isNull(), F.lit("bad receiver")))
-    return (records.withColumn("reason", reason).where(F.col("reason").isNotNull())
+              .when(~_is_object(F.col("_p")), F.lit("bad json"))
+              .when(parse_id(F.col("_p.sender")).isNull(), F.lit("bad sender"))
+              .when(parse_id(F.col("_p.receiver")).isNull(), F.lit("bad receiver")))
+    return (parsed.withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select("partition", "offset", "timestamp", "reason"))
 
 

@@ -128,7 +128,10 @@ def replay(history: DataFrame, feed: DataFrame, batch: Column) -> DataFrame:
     )
     # Deduplicating each side on its own keeps the emp_id partitioning, so the
     # whole replay needs a single exchange; the sides share no key.
-    return dedupe_intervals(keyed).unionByName(dedupe_intervals(unkeyed.select(*HISTORY_COLUMNS)))
+    # Hashing the (few) NULL-key rows the same way lets the union report the
+    # emp_id partitioning, so per-employee work downstream adds no exchange.
+    unkeyed = dedupe_intervals(unkeyed.select(*HISTORY_COLUMNS)).repartition("emp_id")
+    return dedupe_intervals(keyed).unionByName(unkeyed)
 
 
 def feed_day(file_time: str = "file_time") -> Column:
