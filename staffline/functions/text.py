@@ -6,12 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters that separate message tokens: Unicode white space as Python's
-# str.split() sees it, which includes the file/group/record/unit separators
-# U+001C..U+001F that Java's \s does not cover.
-TOKEN_SEPARATORS = (
-    "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x85\\xA0\\u1680\\u2000-\\u200A"
-    "\\u2028\\u2029\\u202F\\u205F\\u3000]+"
-)
+# str.split() sees it.  Java's (?U)\s is the Unicode White_Space property
+# (tab to carriage return, space, U+0085, U+00A0, U+1680, U+2000..U+200A,
+# U+2028, U+2029, U+202F, U+205F, U+3000); Python also splits on the
+# file/group/record/unit separators U+001C..U+001F, added explicitly.
+TOKEN_SEPARATORS = r"(?U)[\s\x1C-\x1F]+"
 
 # An employee id is a whole base-10 integer, optionally signed, with
 # surrounding ASCII spaces allowed.
@@ -31,6 +30,15 @@ def tokens(text: Column | str) -> Column:
     return F.filter(parts, lambda t: t != F.lit(""))
 
 
+def raw_tokens(text: Column | str) -> Column:
+    """Like :func:`tokens` but may keep one empty string from leading white space.
+
+    Cheaper (no higher-order function); use it where an empty token cannot
+    matter, such as matching against a set of non-empty words.
+    """
+    return F.split(_col(text), TOKEN_SEPARATORS)
+
+
 def parse_id(text: Column | str) -> Column:
     """Text as a 64-bit id, or NULL when it is not a whole decimal integer.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staffline.functions.dates import utc_day_of_timestamp
-from staffline.functions.text import parse_id, tokens
+from staffline.functions.text import parse_id, raw_tokens
 
 PAYLOAD_SCHEMA = T.StructType([
     T.StructField("sender", T.StringType()),
@@ -31,7 +31,7 @@ RECORD_KEY = ["partition", "offset"]
 
 # Up to this many flag words travel inside the plan as one array value;
 # a larger set is joined to the exploded tokens instead.
-INLINE_WORD_LIMIT = 50_000
+INLINE_WORD_LIMIT = 10_000
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
@@ -81,26 +81,32 @@ def decode_problems(records: DataFrame) -> DataFrame:
 
 
 def flag_words(word_lists: DataFrame) -> DataFrame:
-    """Reserved words that also occur in the vocabulary; exact, non-empty, distinct."""
-    def words(name: str) -> DataFrame:
-        return (word_lists.where(F.col("list_name") == name)
-                .select(F.explode("words").alias("word"))
-                .where(F.col("word").isNotNull() & (F.col("word") != "")))
-    return words("marked").intersect(words("vocab"))
+    """Reserved words that also occur in the vocabulary; exact, non-empty, distinct.
+
+    Each list is stored as one row, so the two arrays are intersected in place
+    without a join.
+    """
+    def words(name: str) -> Column:
+        return F.first(F.when(F.col("list_name") == name, F.col("words")), ignorenulls=True)
+    both = word_lists.agg(F.array_intersect(words("marked"), words("vocab")).alias("_w"))
+    return (both.select(F.explode("_w").alias("word"))
+            .where(F.col("word").isNotNull() & (F.col("word") != "")))
 
 
 class FlagWords:
     """The flag word set, inlined as an array when small, joined when large.
 
-    Counting the words is a tiny action on the two-row word table; it is the
-    size check that decides whether the set may travel inside the plan.
+    Reading at most ``inline_limit + 1`` words is the size check: a set within
+    the limit travels inside the plan as a literal; a larger one stays a
+    DataFrame and flagging becomes a join of exploded tokens to it.
     """
 
     def __init__(self, word_lists: DataFrame, inline_limit: int = INLINE_WORD_LIMIT):
         self.words = flag_words(word_lists)
-        self.size = self.words.count()
-        self.inline = self.size <= inline_limit
-        self._array = self.words.agg(F.collect_set("word")).scalar() if self.inline else None
+        head = [r.word for r in self.words.limit(inline_limit + 1).collect()]
+        self.inline = len(head) <= inline_limit
+        self.size = len(head) if self.inline else self.words.count()
+        self._array = F.array(*[F.lit(w) for w in sorted(head)]).cast("array<string>") if self.inline else None
 
     def hits(self, toks: Column) -> Column:
         """The distinct flag words among ``toks`` (inline form only)."""
@@ -108,7 +114,8 @@ class FlagWords:
 
     def mark(self, messages: DataFrame, key: list[str]) -> DataFrame:
         """Add ``is_flagged`` to messages; ``key`` identifies a message."""
-        toks = tokens("msg_text")
+        # Flag words are never empty, so the empty token split may leave is harmless.
+        toks = raw_tokens("msg_text")
         if self.inline:
             return messages.withColumn("is_flagged", F.coalesce(F.arrays_overlap(toks, self._array), F.lit(False)))
         hit_keys = (messages.select(*key, F.explode(F.array_distinct(toks)).alias("word"))
@@ -120,8 +127,8 @@ class FlagWords:
     def word_hits(self, messages: DataFrame) -> DataFrame:
         """One row per (message, distinct flag word in it)."""
         if self.inline:
-            return messages.select("*", F.explode(self.hits(tokens("msg_text"))).alias("word"))
-        exploded = messages.select("*", F.explode(F.array_distinct(tokens("msg_text"))).alias("word"))
+            return messages.select("*", F.explode(self.hits(raw_tokens("msg_text"))).alias("word"))
+        exploded = messages.select("*", F.explode(F.array_distinct(raw_tokens("msg_text"))).alias("word"))
         return exploded.join(self.words, on="word", how="left_semi")
 
 

@@ -10,8 +10,10 @@ limit, purges cleared and terminated ledger rows and applies the cooldown.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +23,10 @@ from staffline.functions.money import MONEY, cut_salary, recover_salary, salary_
 from staffline.operators.merge import delete_where, merge_additive, update_where, upsert
 from staffline.plans.tenure import ACTIVE, INACTIVE, active_salary, best_active
 
+# The per-employee replay runs in Python workers; shipping this module's
+# functions by value means executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LEDGER_COLUMNS = ["emp_id", "strike_count", "last_strike_date", "curr_salary"]
 HISTORY_SCHEMA = T.StructType([
     T.StructField("employee_id", T.LongType()),
@@ -169,44 +175,72 @@ _EMPTY_LEDGER = pd.DataFrame({
 })
 
 
-def _replay_employee(first: dt.date, last: dt.date, limit: int, cool_days: int):
-    def run(events: pd.DataFrame) -> pd.DataFrame:
-        emp = int(events["emp_id"].iloc[0])
-        state = None  # [count, last_date, salary]
-        salary = None
-        terminated = False
-        strikes: dict[dt.date, tuple[int, dt.date]] = {}
-        for row in events.itertuples(index=False):
-            if row.kind == "ledger":
-                state = [int(row.n), row.last_date, None if pd.isna(row.salary) else int(row.salary)]
-            elif row.kind == "pay":
-                salary = None if pd.isna(row.salary) else int(row.salary)
+def _replay_one(events, first: dt.date, last: dt.date, limit: int, cool_days: int):
+    """The ledger row of one employee after the cycles from ``first`` to ``last``, or None.
+
+    Only days where something can happen are visited: strike days and the
+    day a cooldown falls due (``cool_days`` after the last strike date).
+    """
+    state = None  # [count, last_date, salary]
+    salary = None
+    terminated = False
+    strikes: dict[dt.date, tuple[int, dt.date]] = {}
+    for row in events:
+        kind, day, n, last_date, pay = row
+        if kind == "ledger":
+            state = [int(n), last_date, None if pd.isna(pay) else int(pay)]
+        elif kind == "pay":
+            salary = None if pd.isna(pay) else int(pay)
+        elif first <= day <= last:
+            strikes[day] = (int(n), last_date)
+    strike_days = sorted(strikes)
+    cool = dt.timedelta(days=cool_days)
+    i = 0
+    day = first
+    while day <= last:
+        hit = strikes.get(day)
+        if hit is not None:
+            pay_now = None if terminated else salary
+            if state is None:
+                state = [hit[0], hit[1], pay_now]
             else:
-                strikes[row.day] = (int(row.n), row.last_date)
-        last_strike = max(strikes) if strikes else None
-        day = first
-        while day <= last:
-            hit = strikes.get(day)
-            if hit is not None:
-                pay = None if terminated else salary
-                if state is None:
-                    state = [hit[0], hit[1], pay]
-                else:
-                    state = [state[0] + hit[0], max(d for d in (state[1], hit[1]) if d is not None), pay]
-            if state is not None and state[0] >= limit:
-                terminated = True
-            if state is not None and (state[0] == 0 or state[0] >= limit):
-                state = None
-            if state is not None and state[1] is not None and (day - state[1]).days == cool_days:
-                state[1] = day
-            if state is None and (last_strike is None or day >= last_strike):
-                break
-            day += dt.timedelta(days=1)
-        if state is None:
+                dates = [d for d in (state[1], hit[1]) if d is not None]
+                state = [state[0] + hit[0], max(dates) if dates else None, pay_now]
+        if state is not None and state[0] >= limit:
+            terminated = True
+        if state is not None and (state[0] == 0 or state[0] >= limit):
+            state = None
+        if state is not None and state[1] is not None and day - state[1] == cool:
+            state[1] = day
+        while i < len(strike_days) and strike_days[i] <= day:
+            i += 1
+        candidates = [strike_days[i]] if i < len(strike_days) else []
+        if state is not None and state[1] is not None and state[1] + cool > day:
+            candidates.append(state[1] + cool)
+        if not candidates:
+            break
+        day = min(candidates)
+    return state
+
+
+def _replay_bucket(first: dt.date, last: dt.date, limit: int, cool_days: int):
+    def run(events: pd.DataFrame) -> pd.DataFrame:
+        out = {"emp_id": [], "strike_count": [], "last_strike_date": [], "curr_salary": []}
+        cols = ["kind", "day", "n", "last_date", "salary"]
+        # Starting rows (ledger, pay) sort before strike days of the same employee.
+        events = events.assign(_o=events["kind"].map({"ledger": 0, "pay": 0}).fillna(1))
+        for emp, group in events.sort_values(["emp_id", "_o", "day"]).groupby("emp_id", sort=False):
+            state = _replay_one(group[cols].itertuples(index=False, name=None), first, last, limit, cool_days)
+            if state is not None:
+                out["emp_id"].append(int(emp))
+                out["strike_count"].append(state[0])
+                out["last_strike_date"].append(state[1])
+                out["curr_salary"].append(state[2])
+        if not out["emp_id"]:
             return _EMPTY_LEDGER
-        return pd.DataFrame({"emp_id": [emp], "strike_count": [state[0]],
-                             "last_strike_date": pd.Series([state[1]], dtype="object"),
-                             "curr_salary": pd.Series([state[2]], dtype="object")})
+        return pd.DataFrame({"emp_id": out["emp_id"], "strike_count": out["strike_count"],
+                             "last_strike_date": pd.Series(out["last_strike_date"], dtype="object"),
+                             "curr_salary": pd.Series(out["curr_salary"], dtype="object")})
     return run
 
 
@@ -238,8 +272,11 @@ def replay(flagged: DataFrame, ledger: DataFrame, tenure: DataFrame,
            .select("emp_id", F.lit("pay").alias("kind"), F.lit(None).cast("date").alias("day"),
                    F.lit(None).cast("long").alias("n"), F.lit(None).cast("date").alias("last_date"), "salary"))
     events = daily.unionByName(start).unionByName(pay)
-    return events.groupBy("emp_id").applyInPandas(
-        _replay_employee(first, last, limit, cool_days), schema=_LEDGER_SCHEMA)
+    # Employees are hashed into a fixed number of buckets; a bucket holds
+    # whole employees, each with at most one event per day.
+    buckets = int(flagged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (events.withColumn("_bucket", F.pmod(F.xxhash64("emp_id"), F.lit(buckets)))
+            .groupBy("_bucket").applyInPandas(_replay_bucket(first, last, limit, cool_days), schema=_LEDGER_SCHEMA))
 
 
 def terminated_list(ledger: DataFrame, history: DataFrame, as_of: dt.date, limit: int = STRIKE_LIMIT) -> DataFrame:

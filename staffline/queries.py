@@ -485,18 +485,25 @@ def strike_termination_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_strike_cycle(spark: SparkSession, tables_dir: str, day: dt.date = CYCLE_DAY) -> DataFrame:
-    """One cycle for ``day``: archive and drop older flagged rows, write every new state."""
+    """One cycle for ``day``: count, accumulate, record history and ladder, end tenure, purge, cool down.
+
+    The flagged messages are stored once and every output is built from that
+    snapshot; the rows dated before ``day`` are archived, then dropped.
+    Each output is a snapshot in the run folder, so a retried cycle rewrites
+    its own outputs and adds nothing twice.
+    """
     t = Tables(spark, tables_dir)
     out = run_dir(spark, "daily_strike_cycle")
-    rows = flagged(t)
-    sinks.write_archive(messages.expiring(rows, day).withColumn("run", F.lit(day.isoformat())),
-                        f"{out}/archive", ["date", "run"])
-    sinks.write_snapshot(messages.retention(rows, day), f"{out}/flagged")
+    rows = sinks.write_snapshot(flagged(t), f"{out}/flagged_in")
     state = strikes.cycle(rows, t.strike_ledger, t.tenure_history, strikes.empty_history(spark), day)
     sinks.write_snapshot(state["history"], f"{out}/strike_history")
     sinks.write_snapshot(state["ladder"], f"{out}/salary_ladder")
     sinks.write_snapshot(state["tenure"], f"{out}/tenure")
-    return sinks.write_snapshot(state["ledger"], f"{out}/ledger")
+    ledger = sinks.write_snapshot(state["ledger"], f"{out}/ledger")
+    sinks.write_archive(messages.expiring(rows, day).withColumn("run", F.lit(day.isoformat())),
+                        f"{out}/archive", ["date", "run"])
+    sinks.write_snapshot(messages.retention(rows, day), f"{out}/flagged")
+    return ledger
 
 
 def strike_cycle_replay(spark: SparkSession, tables_dir: str) -> DataFrame:

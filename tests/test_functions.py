@@ -61,3 +61,11 @@ def test_cut_rounds_half_away_from_zero(spark):
     got = [r[0] for r in df.select(cut_salary("s", "k")).collect()]
     assert got == [Decimal("11110.50"), Decimal("81.81"), Decimal("3.65")]
     assert df.select(F.lit(1)).count() == 3
+
+
+def test_tokens_match_python_split_for_every_code_point(spark):
+    chars = [chr(c) for c in range(1, 0x3100) if not 0xD800 <= c <= 0xDFFF]
+    df = spark.createDataFrame([(f"A{c}B",) for c in chars], "t string")
+    got = [r[0] for r in df.select(tokens("t")).collect()]
+    want = [f"A{c}B".split() for c in chars]
+    assert got == want
