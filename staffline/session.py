@@ -1,9 +1,9 @@
 """Session helpers: where jobs keep checkpoints and intermediate tables.
 
 On a cluster the shared folder named by ``spark.checkpoint.dir`` holds stream
-checkpoints, table snapshots and lineage cuts.  Only when it is unset (a local
-session, a test) does :func:`work_root` pick a private folder under the
-system temporary directory and register it as the checkpoint directory.
+checkpoints, table snapshots and lineage cuts; a cluster session without it
+is an error.  Only a local session (a test, a laptop) without one gets a
+private folder under the system temporary directory.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="staffline-")
         spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
