@@ -25,17 +25,21 @@ def insert_missing(target: DataFrame, source: DataFrame, keys: Sequence[str]) ->
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
-           when_matched: Column | None = None) -> DataFrame:
+           when_matched: Column | None = None, null_safe: bool = False) -> DataFrame:
     """Update matched rows from ``source`` (a NULL in the source does overwrite), insert the rest.
 
     ``source`` must hold at most one row per key.  ``when_matched``, written
     over ``t.<col>`` and ``s.<col>``, limits which matches take the new values.
-    Rows of ``target`` are kept with their multiplicity.
+    Rows of ``target`` are kept with their multiplicity.  With ``null_safe``
+    a NULL key matches a NULL key (a NULL group of a report is one row).
     """
     values = [c for c in target.columns if c not in keys]
     t = target.withColumn(_IN_TARGET, F.lit(True)).alias("t")
     s = source.select(*keys, *values).withColumn(_IN_SOURCE, F.lit(True)).alias("s")
-    cond = [F.col(f"t.{k}") == F.col(f"s.{k}") for k in keys]
+    if null_safe:
+        cond = [F.col(f"t.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys]
+    else:
+        cond = [F.col(f"t.{k}") == F.col(f"s.{k}") for k in keys]
     joined = t.join(s, on=cond, how="full_outer")
     matched = F.col(f"t.{_IN_TARGET}").isNotNull() & F.col(f"s.{_IN_SOURCE}").isNotNull()
     take_source = F.col(f"t.{_IN_TARGET}").isNull() | (
@@ -51,11 +55,11 @@ def merge_changed(target: DataFrame, source: DataFrame, keys: Sequence[str], val
     """Report refresh: take the source value where it differs, insert new keys, never delete.
 
     Stored rows missing from ``source`` keep their old value, which is how the
-    daily reports keep stale rows.  ``IS DISTINCT FROM`` is used so that a
-    NULL value can be replaced too.
+    daily reports keep stale rows.  Keys and values compare NULL-safely, so a
+    NULL group is one row and a NULL value can be replaced too.
     """
     cond = ~F.col(f"t.{value}").eqNullSafe(F.col(f"s.{value}"))
-    return upsert(target, source, keys, when_matched=cond)
+    return upsert(target, source, keys, when_matched=cond, null_safe=True)
 
 
 def merge_additive(target: DataFrame, delta: DataFrame, keys: Sequence[str],

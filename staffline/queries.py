@@ -62,8 +62,9 @@ def decoded(t: Tables) -> DataFrame:
     return messages.decode(messages.distinct_records(t.message_log))
 
 
-def accumulated_ledger(t: Tables) -> DataFrame:
-    counts = strikes.strike_counts(flagged(t), t.tenure_history)
+def accumulated_ledger(t: Tables, rows: DataFrame | None = None) -> DataFrame:
+    """strike_ledger after adding the strikes of all flagged messages (``rows`` if given)."""
+    counts = strikes.strike_counts(flagged(t) if rows is None else rows, t.tenure_history)
     return strikes.accumulate(t.strike_ledger, counts)
 
 
@@ -582,4 +583,5 @@ def absence_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def strike_escalation_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     from staffline.plans import patterns
     t = Tables(spark, tables_dir)
-    return patterns.strike_escalation_risk(accumulated_ledger(t), flagged(t), AS_OF)
+    rows = flagged(t)
+    return patterns.strike_escalation_risk(accumulated_ledger(t, rows), rows, AS_OF)

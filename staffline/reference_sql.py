@@ -522,6 +522,155 @@ FROM marked GROUP BY sender_id, sid HAVING count(*) >= 5
 """
 
 
+# --- the tenure history after applying the feed day by day --------------------------
+# An open row is closed by the next batch (UTC day of file_time) of its employee
+# that has a start date, at that batch's earliest start; any later batch at all
+# marks it INACTIVE.  Stored rows count as coming before every batch.
+
+TENURE_REPLAYED = f"""
+rp_dated AS (
+  SELECT emp_id, designation,
+         {_SEC_DAY.format(s='start_date')} AS start_date,
+         {_SEC_DAY.format(s='end_date')} AS end_date,
+         salary,
+         CASE WHEN end_date IS NULL THEN 'ACTIVE' ELSE 'INACTIVE' END AS status,
+         CAST(datediff('day', DATE '1970-01-01', {_UTC_DAY.format(ts='file_time')}) AS BIGINT) AS b
+  FROM tenure_feed),
+rp_norm AS (
+  SELECT emp_id, designation, start_date, end_date, salary, status, b FROM (
+    SELECT *, row_number() OVER (PARTITION BY b, emp_id, end_date IS NULL
+              ORDER BY salary DESC NULLS LAST, start_date DESC NULLS LAST, designation ASC NULLS LAST) AS rn
+    FROM rp_dated) WHERE end_date IS NOT NULL OR rn = 1),
+rp_rows AS (
+  SELECT emp_id, designation, start_date, end_date, salary, status, CAST(-1000000000 AS BIGINT) AS b,
+         false AS from_feed FROM tenure_history
+  UNION ALL
+  SELECT emp_id, designation, start_date, end_date, salary, status, b, true FROM rp_norm),
+rp_close AS (
+  SELECT *, CASE WHEN from_feed THEN min(start_date) OVER (PARTITION BY emp_id, b) END AS close_at
+  FROM rp_rows WHERE emp_id IS NOT NULL),
+rp_next AS (
+  SELECT *,
+         first_value(close_at IGNORE NULLS) OVER (PARTITION BY emp_id ORDER BY b
+             RANGE BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS next_close,
+         count(CASE WHEN from_feed THEN 1 END) OVER (PARTITION BY emp_id ORDER BY b
+             RANGE BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS later
+  FROM rp_close),
+rp_all AS (
+  SELECT emp_id, designation, start_date,
+         CASE WHEN later > 0 AND end_date IS NULL THEN next_close ELSE end_date END AS end_date,
+         salary,
+         CASE WHEN later > 0 AND end_date IS NULL THEN 'INACTIVE' ELSE status END AS status
+  FROM rp_next
+  UNION ALL
+  SELECT emp_id, designation, start_date, end_date, salary, status FROM rp_rows WHERE emp_id IS NULL),
+replayed AS (
+  SELECT emp_id, designation, start_date, end_date, salary, status FROM (
+    SELECT *, row_number() OVER (PARTITION BY emp_id, start_date, end_date
+              ORDER BY salary DESC NULLS LAST, designation ASC NULLS LAST, status ASC NULLS LAST) AS rn
+    FROM rp_all) WHERE rn = 1)"""
+
+_STAFF_LOADED = f"""
+staff_batch AS (
+  SELECT emp_id, name, age,
+         row_number() OVER (PARTITION BY emp_id ORDER BY {_UTC_DAY.format(ts='file_time')}, name, age) AS rn
+  FROM staff_feed WHERE {_STAFF_VALID}),
+employees AS (
+  SELECT emp_id, name, age FROM staff_master
+  UNION ALL
+  SELECT emp_id, name, age FROM staff_batch WHERE rn = 1 AND emp_id NOT IN (SELECT emp_id FROM staff_master))"""
+
+TENURE_DAILY_LOAD = _with(TENURE_REPLAYED) + "SELECT * FROM replayed"
+
+HEADCOUNT_REPORT_JOB = _with(TENURE_REPLAYED) + """
+SELECT designation, count(*) AS active_count FROM replayed WHERE status = 'ACTIVE' GROUP BY designation
+"""
+
+REPORT_MERGE_HEADCOUNT = _with(TENURE_REPLAYED) + """
+, fresh AS (SELECT designation, count(*) AS active_count FROM replayed WHERE status = 'ACTIVE' GROUP BY designation),
+stored AS (SELECT designation, count(*) AS active_count FROM tenure_history WHERE status = 'ACTIVE'
+           GROUP BY designation)
+SELECT designation, active_count FROM fresh
+UNION ALL
+SELECT designation, active_count FROM stored s
+WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.designation IS NOT DISTINCT FROM s.designation)
+"""
+
+SALARY_CHANGE_LOG = _with(TENURE_REPLAYED) + """
+SELECT emp_id, start_date, end_date, designation, salary, prev_salary,
+       CASE WHEN prev_salary <> 0 THEN CAST((salary - prev_salary) AS DOUBLE) / prev_salary * 100 END AS change_pct
+FROM (SELECT *, lag(salary) OVER (PARTITION BY emp_id ORDER BY start_date ASC, end_date ASC NULLS LAST,
+                                  salary ASC, designation ASC NULLS LAST) AS prev_salary
+      FROM replayed WHERE emp_id IS NOT NULL AND start_date IS NOT NULL AND salary IS NOT NULL)
+"""
+
+MONTHLY_HEADCOUNT_SERIES = _with(TENURE_REPLAYED) + """
+, m AS (SELECT unnest([DATE '2024-01-31', DATE '2024-02-29', DATE '2024-03-31', DATE '2024-04-30',
+                       DATE '2024-05-31', DATE '2024-06-30']) AS month_end)
+SELECT m.month_end, r.designation, count(DISTINCT r.emp_id) AS headcount
+FROM replayed r JOIN m ON r.start_date <= m.month_end AND (r.end_date IS NULL OR r.end_date > m.month_end)
+GROUP BY m.month_end, r.designation
+"""
+
+DESIGNATION_TENURE_STATS = _with(TENURE_REPLAYED) + """
+SELECT designation, count(*) AS spells, avg(end_date - start_date) AS avg_days,
+       CAST(max(end_date - start_date) AS INTEGER) AS max_days
+FROM replayed WHERE start_date IS NOT NULL AND end_date IS NOT NULL AND end_date >= start_date
+GROUP BY designation
+"""
+
+TENURE_INTERVAL_AUDIT = _with(TENURE_REPLAYED) + """
+, r AS (SELECT row_number() OVER () AS id, * FROM replayed WHERE emp_id IS NOT NULL AND start_date IS NOT NULL),
+spans AS (SELECT id, emp_id, start_date, coalesce(end_date, DATE '9999-12-31') AS stop FROM r
+          WHERE end_date IS NULL OR end_date > start_date)
+SELECT emp_id, 'open rows' AS issue, count(*) AS rows FROM r WHERE end_date IS NULL GROUP BY emp_id HAVING count(*) > 1
+UNION ALL SELECT emp_id, 'empty', count(*) FROM r WHERE end_date = start_date GROUP BY emp_id
+UNION ALL SELECT emp_id, 'negative', count(*) FROM r WHERE end_date < start_date GROUP BY emp_id
+UNION ALL SELECT a.emp_id, 'overlap', count(DISTINCT a.id) FROM spans a JOIN spans b
+  ON a.emp_id = b.emp_id AND a.id <> b.id AND a.start_date < b.stop AND b.start_date < a.stop
+  GROUP BY a.emp_id
+"""
+
+SALARY_AS_OF = _with(TENURE_REPLAYED) + """
+SELECT emp_id, designation, salary FROM (
+  SELECT *, row_number() OVER (PARTITION BY emp_id ORDER BY salary DESC NULLS LAST, designation ASC NULLS LAST) AS rn
+  FROM replayed WHERE emp_id IS NOT NULL AND start_date <= DATE '2024-03-31'
+    AND (end_date IS NULL OR end_date > DATE '2024-03-31')) WHERE rn = 1
+"""
+
+_BEST_ACTIVE = """
+best AS (
+  SELECT emp_id, designation, salary FROM (
+    SELECT *, row_number() OVER (PARTITION BY emp_id ORDER BY salary DESC NULLS LAST, designation ASC NULLS LAST) AS rn
+    FROM replayed WHERE status = 'ACTIVE' AND emp_id IS NOT NULL) WHERE rn = 1)"""
+
+CURRENT_ROSTER = _with(TENURE_REPLAYED, _STAFF_LOADED, _BEST_ACTIVE) + """
+SELECT e.emp_id, e.name, e.age, b.designation, b.salary, b.emp_id IS NOT NULL AS active
+FROM employees e LEFT JOIN best b ON e.emp_id = b.emp_id
+"""
+
+EMPLOYEE_YEAR_FACT = _with(TENURE_REPLAYED, LEAVES_LOADED, MESSAGES, STRIKES) + f"""
+, q AS (SELECT emp_id, max(leave_quota) AS leave_quota FROM quota_feed
+        WHERE emp_id IS NOT NULL AND leave_quota IS NOT NULL AND year = 2024 GROUP BY emp_id),
+p AS (SELECT emp_id, max(salary) AS salary FROM replayed WHERE status = 'ACTIVE' AND emp_id IS NOT NULL
+      GROUP BY emp_id),
+t AS (SELECT emp_id, count(*) AS n FROM lv_loaded
+      WHERE status = 'ACTIVE' AND date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31' GROUP BY emp_id),
+f AS (SELECT q.emp_id, 2024 AS year, p.salary, CAST(coalesce(l.strike_count, 0) AS BIGINT) AS strike_count,
+             q.leave_quota, CAST(coalesce(t.n, 0) AS BIGINT) AS total_leaves_taken
+      FROM q LEFT JOIN p ON q.emp_id = p.emp_id LEFT JOIN ledger l ON q.emp_id = l.emp_id
+      LEFT JOIN t ON q.emp_id = t.emp_id)
+SELECT emp_id, year, salary, {_cut_cents('salary', 'strike_count')} AS current_salary, strike_count,
+       leave_quota, total_leaves_taken FROM f
+"""
+
+SILVER_CSV_EXPORT = _with(TENURE_REPLAYED, _STAFF_LOADED, LEAVES_LOADED) + """
+SELECT 'employees' AS table_name, count(*) AS rows FROM employees
+UNION ALL SELECT 'timeframes', count(*) FROM replayed
+UNION ALL SELECT 'leaves', count(*) FROM lv_loaded
+"""
+
+
 def by_query() -> dict[str, str]:
     """Reference SQL keyed by query name."""
     names = [
@@ -539,6 +688,9 @@ def by_query() -> dict[str, str]:
         "strike_terminate_timeframes", "top_offenders", "strike_termination_list", "strike_cooldown",
         "recover_base_salary", "message_flag_stream", "strike_ledger_stream", "leave_upsert_stream",
         "message_dedup_stream", "daily_flag_counts_stream", "hourly_message_windows_stream",
-        "sender_burst_sessions_stream",
+        "sender_burst_sessions_stream", "tenure_daily_load", "headcount_report_job",
+        "report_merge_headcount", "salary_change_log", "monthly_headcount_series",
+        "designation_tenure_stats", "tenure_interval_audit", "salary_as_of", "current_roster",
+        "employee_year_fact", "silver_csv_export",
     ]
     return {n: globals()[n.upper()] for n in names}

@@ -8,6 +8,7 @@ leaves the previous snapshot readable.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -36,7 +37,17 @@ def export_text(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").text(path)
 
 
-def write_archive(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Append-safe partitioned archive: only the partitions present in ``df`` are replaced."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def write_archive(df: DataFrame, path: str, partition_by: list[str], writers_per_partition: int | None = None) -> None:
+    """Append-safe partitioned archive: only the partitions present in ``df`` are replaced.
+
+    Rows are first spread over ``writers_per_partition`` tasks per output
+    partition (by default one per eight shuffle partitions), so each folder
+    gets a few files of useful size instead of one small file per input task,
+    and a large day is still written by several tasks.
+    """
+    spark = df.sparkSession
+    if writers_per_partition is None:
+        writers_per_partition = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 8)
+    spread = F.pmod(F.xxhash64(*df.columns), F.lit(writers_per_partition))
+    (df.repartition(*partition_by, spread).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))

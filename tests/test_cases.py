@@ -140,6 +140,11 @@ def test_report_merge_keeps_stale_rows(spark):
     fresh = spark.createDataFrame([("Dev", 3), ("Ops", 1)], "designation string, active_count long")
     got = sorted(tuple(r) for r in reports.refresh_report(stored, fresh, "designation", "active_count").collect())
     assert got == [("Dev", 3), ("Ops", 1), ("QA", 1)]
+    # A NULL designation is one group: the fresh count replaces the stored one.
+    stored = spark.createDataFrame([(None, 2)], "designation string, active_count long")
+    fresh = spark.createDataFrame([(None, 5)], "designation string, active_count long")
+    got = [tuple(r) for r in reports.refresh_report(stored, fresh, "designation", "active_count").collect()]
+    assert got == [(None, 5)]
 
 
 def _records(spark, payloads):
