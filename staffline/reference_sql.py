@@ -671,6 +671,19 @@ UNION ALL SELECT 'leaves', count(*) FROM lv_loaded
 """
 
 
+DAILY_STRIKE_CYCLE = _with(MESSAGES, """
+flagged_day AS (
+  SELECT * FROM flagged
+  WHERE time_stamp >= TIMESTAMPTZ '2024-03-14 00:00:00+00' AND time_stamp < TIMESTAMPTZ '2024-03-15 00:00:00+00')""",
+    STRIKES.replace("FROM flagged f LEFT JOIN pay", "FROM flagged_day f LEFT JOIN pay")) + """
+SELECT emp_id, strike_count,
+       CASE WHEN DATE '2024-03-15' - last_strike_date = 30 THEN DATE '2024-03-15' ELSE last_strike_date END
+         AS last_strike_date,
+       curr_salary
+FROM ledger WHERE NOT (strike_count = 0 OR strike_count >= 10)
+"""
+
+
 def by_query() -> dict[str, str]:
     """Reference SQL keyed by query name."""
     names = [
@@ -691,6 +704,6 @@ def by_query() -> dict[str, str]:
         "sender_burst_sessions_stream", "tenure_daily_load", "headcount_report_job",
         "report_merge_headcount", "salary_change_log", "monthly_headcount_series",
         "designation_tenure_stats", "tenure_interval_audit", "salary_as_of", "current_roster",
-        "employee_year_fact", "silver_csv_export",
+        "employee_year_fact", "silver_csv_export", "daily_strike_cycle",
     ]
     return {n: globals()[n.upper()] for n in names}
