@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import tempfile
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -85,10 +86,7 @@ def test_replay_equals_day_by_day_merges(spark):
         (4, "Ops", 1704240000, None, 70, "d3", dt.datetime(2024, 1, 3, 9), 3),
     ]
     feed = _feed(spark, rows, TENURE_FEED)
-    loop = _history(spark)
-    for day in sorted({r[6].date() for r in rows}):
-        batch = feed.where(F.to_date("file_time") == F.lit(day))
-        loop = spark.createDataFrame(tenure.merge_batch(loop, tenure.normalize(batch)).collect(), HISTORY)
+    loop = tenure.load_days(_history(spark), feed, tempfile.mkdtemp(prefix="tenure-days-"))
     replayed = tenure.replay(_history(spark), feed, tenure.feed_day())
     assert sorted(map(repr, replayed.collect())) == sorted(map(repr, loop.collect()))
 
