@@ -114,7 +114,7 @@ def headcount_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = spark.createDataFrame([], "designation string, active_count bigint")
     report = sinks.write_snapshot(reports.refresh_report(stored, fresh, "designation", "active_count"),
                                   f"{out}/report")
-    sinks.export_csv(report, f"{out}/report_csv")
+    sinks.export_csv(report, f"{out}/report_csv", single_file=True)
     return report
 
 
@@ -243,7 +243,7 @@ def upcoming_leave_report_job(spark: SparkSession, tables_dir: str) -> DataFrame
     stored = spark.createDataFrame([], "emp_id bigint, upcoming_leaves bigint")
     report = sinks.write_snapshot(reports.refresh_report(stored, fresh, "emp_id", "upcoming_leaves"),
                                   f"{out}/report")
-    sinks.export_csv(report, f"{out}/report_csv")
+    sinks.export_csv(report, f"{out}/report_csv", single_file=True)
     return report
 
 
@@ -276,7 +276,7 @@ def quota_usage_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = sinks.write_snapshot(loaded_leaves(t), f"{out}/leaves")
     report = sinks.write_snapshot(reports.quota_usage(quotas, table, AS_OF, QUOTA_PCT), f"{out}/report")
     sinks.export_text(reports.quota_alert_lines(report), f"{out}/alerts")
-    sinks.export_csv(report, f"{out}/report_csv")
+    sinks.export_csv(report, f"{out}/report_csv", single_file=True)
     return report
 
 

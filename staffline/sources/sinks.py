@@ -20,8 +20,13 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
     return df.sparkSession.read.parquet(path)
 
 
-def export_csv(df: DataFrame, path: str) -> None:
-    """Header CSV snapshot replacing the previous one; dates as yyyy-MM-dd, NULL as empty."""
+def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+    """Header CSV snapshot replacing the previous one; dates as yyyy-MM-dd, NULL as empty.
+
+    ``single_file`` writes one part file, for small outputs such as reports.
+    """
+    if single_file:
+        df = df.coalesce(1)
     (df.write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd")
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
 

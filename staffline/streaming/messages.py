@@ -7,6 +7,7 @@ per-batch outputs that a retry replaces, and returns the table it maintains.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from staffline.functions.dates import utc_day_of_timestamp, utc_hour_start
@@ -19,19 +20,36 @@ RECORDS = "partition int, offset long, timestamp timestamp, value binary"
 LEDGER = "emp_id long, strike_count long, last_strike_date date, curr_salary int"
 
 
-def flag_stream(spark: SparkSession, source: str, word_lists: DataFrame, out_dir: str,
-                max_files_per_trigger: int | None = None, pattern: str | None = None) -> DataFrame:
-    """Append flagged messages batch by batch; undecodable records go to a quarantine table."""
-    words = messages.FlagWords(word_lists)
-
+def _flag_handler(words: messages.FlagWords, out_dir: str):
     def handle(fresh: DataFrame, batch_id: int) -> None:
         write_batch(messages.decode_problems(fresh), f"{out_dir}/quarantine", batch_id)
         write_batch(messages.flag(fresh, words, keep_key=True), f"{out_dir}/flagged", batch_id)
+    return handle
+
 
+def flag_stream(spark: SparkSession, source: str, word_lists: DataFrame, out_dir: str,
+                max_files_per_trigger: int | None = None, pattern: str | None = None) -> DataFrame:
+    """Append flagged messages batch by batch; undecodable records go to a quarantine table."""
+    handle = _flag_handler(messages.FlagWords(word_lists), out_dir)
     RecordStream(spark, source, out_dir, max_files_per_trigger, pattern).run(handle, "flag")
     return read_batches(spark, f"{out_dir}/flagged", FLAGGED)
 
 
+def start_flag_screen(spark: SparkSession, source: str, word_lists: DataFrame, out_dir: str,
+                      every: str = "10 seconds", pattern: str | None = None) -> StreamingQuery:
+    """Screen the topic continuously on a processing-time trigger; returns the running query.
+
+    Its output folders are the same as :func:`flag_stream`'s, so
+    :func:`flagged_so_far` reads the table it maintains at any time.
+    """
+    handle = _flag_handler(messages.FlagWords(word_lists), out_dir)
+    return RecordStream(spark, source, out_dir, pattern=pattern).run(handle, "flag_screen", every)
+
+
+def flagged_so_far(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_batches(spark, f"{out_dir}/flagged", FLAGGED)
+
+
 def dedup_stream(spark: SparkSession, source: str, out_dir: str,
                  max_files_per_trigger: int | None = None, pattern: str | None = None) -> DataFrame:
     """Pass each record on once per (partition, offset)."""

@@ -80,8 +80,13 @@ class RecordStream:
         seen = (unique["partition"] == marks["partition"]) & (unique["offset"] <= marks["hw"])
         return unique.join(F.broadcast(marks), seen, "left_anti")
 
-    def run(self, handler: BatchHandler, name: str) -> None:
-        """Read everything available now, calling ``handler(fresh_records, batch_id)`` per batch."""
+    def run(self, handler: BatchHandler, name: str, every: str | None = None):
+        """Call ``handler(fresh_records, batch_id)`` per micro-batch.
+
+        By default everything available now is read and the call returns when
+        it is done.  With ``every`` (such as ``"10 seconds"``) the stream keeps
+        running on a processing-time trigger and the running query is returned.
+        """
         def each(batch: DataFrame, batch_id: int) -> None:
             fresh = self._fresh(batch, batch_id).persist()
             try:
@@ -98,8 +103,12 @@ class RecordStream:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
         if self.pattern:
             reader = reader.option("pathGlobFilter", self.pattern)
-        query = (reader.parquet(self.source).writeStream
-                 .queryName(f"{name}_{abs(hash(self.out_dir)) % 10**8}")
-                 .option("checkpointLocation", f"{self.out_dir}/checkpoint")
-                 .foreachBatch(each).trigger(availableNow=True).start())
+        writer = (reader.parquet(self.source).writeStream
+                  .queryName(f"{name}_{abs(hash(self.out_dir)) % 10**8}")
+                  .option("checkpointLocation", f"{self.out_dir}/checkpoint")
+                  .foreachBatch(each))
+        if every:
+            return writer.trigger(processingTime=every).start()
+        query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
+        return query

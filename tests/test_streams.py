@@ -59,3 +59,23 @@ def test_leave_stream_equals_batch_load(spark):
     streamed = leave_streams.upsert_stream(spark, os.path.join(landing, "*"), register, out, 1)
     whole = leaves.apply(register, spark.createDataFrame(day1 + day2, schema))
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_continuous_screen_processes_new_files(spark):
+    import time
+
+    words = spark.createDataFrame([("marked", ["BAD"]), ("vocab", ["BAD"])], "list_name string, words array<string>")
+    landing = tempfile.mkdtemp(prefix="screen-")
+    out = tempfile.mkdtemp(prefix="screen-out-")
+    spark.createDataFrame([_record(0, 1, "1", "2", "BAD", 1)], SCHEMA).write.parquet(os.path.join(landing, "f0"))
+    query = streams.start_flag_screen(spark, os.path.join(landing, "*"), words, out, every="1 second")
+    try:
+        deadline = time.time() + 60
+        while time.time() < deadline and streams.flagged_so_far(spark, out).count() < 1:
+            time.sleep(1)
+        spark.createDataFrame([_record(0, 2, "3", "2", "x BAD", 2)], SCHEMA).write.parquet(os.path.join(landing, "f1"))
+        while time.time() < deadline and streams.flagged_so_far(spark, out).count() < 2:
+            time.sleep(1)
+    finally:
+        query.stop()
+    assert sorted(r.sender_id for r in streams.flagged_so_far(spark, out).collect()) == [1, 3]
