@@ -5,7 +5,7 @@ sink.  A batch writes its outputs under ``batch=<id>`` folders in overwrite
 mode, so a retried batch replaces what it wrote before and adds nothing
 twice.  Redelivered records are removed inside a batch by their
 (partition, offset) key and across batches by a per-partition high-water
-mark of the offsets already passed on: the topic is read per partition in
+mark of the offsets already passed on (a cumulative snapshot per batch): the topic is read per partition in
 offset order, so an offset at or below the mark is a copy.  The mark table
 holds one row per topic partition, a bound set by the topic, not the data.
 No watermark is used, so no record is ever dropped for being late.
@@ -73,9 +73,16 @@ class RecordStream:
         self.out_dir = out_dir.rstrip("/")
         self.max_files = max_files_per_trigger
 
+    def _marks(self, batch_id: int) -> DataFrame:
+        """Offset high-water marks after the latest finished batch before ``batch_id``."""
+        path = f"{self.out_dir}/marks"
+        ids = [i for i in batch_ids(self.spark, path) if i < batch_id]
+        if not ids:
+            return self.spark.createDataFrame([], self.MARKS)
+        return self.spark.read.schema(self.MARKS).parquet(f"{path}/batch={ids[-1]}")
+
     def _fresh(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        marks = read_batches(self.spark, f"{self.out_dir}/marks", self.MARKS, before=batch_id)
-        marks = marks.groupBy("partition").agg(F.max("hw").alias("hw"))
+        marks = self._marks(batch_id)
         unique = batch.dropDuplicates(["partition", "offset"])
         seen = (unique["partition"] == marks["partition"]) & (unique["offset"] <= marks["hw"])
         return unique.join(F.broadcast(marks), seen, "left_anti")
@@ -93,8 +100,9 @@ class RecordStream:
                 if fresh.isEmpty():
                     return
                 handler(fresh, batch_id)
-                marks = fresh.groupBy("partition").agg(F.max("offset").alias("hw"))
-                write_batch(marks, f"{self.out_dir}/marks", batch_id)
+                # Marks are cumulative, so a batch reads one small snapshot.
+                seen = fresh.select("partition", F.col("offset").alias("hw")).unionByName(self._marks(batch_id))
+                write_batch(seen.groupBy("partition").agg(F.max("hw").alias("hw")), f"{self.out_dir}/marks", batch_id)
             finally:
                 fresh.unpersist()
 
