@@ -40,16 +40,19 @@ STRIKE_LIMIT = 10
 COOLDOWN_DAYS = 30
 
 
-def strike_counts(flagged: DataFrame, history: DataFrame) -> DataFrame:
+def strike_counts(flagged: DataFrame, history: DataFrame | None = None, pay: DataFrame | None = None) -> DataFrame:
     """Per sender: strikes, UTC date of the latest, and highest ACTIVE salary (or NULL).
 
     The salary side is aggregated to one row per employee first, so the left
     join cannot fan out; the count is a partial aggregate, so a sender holding
-    a large share of the messages adds no skew.
+    a large share of the messages adds no skew.  ``pay`` may pass that
+    (emp_id, salary) aggregate in directly, as a stream does once per run.
     """
     counts = (flagged.groupBy(F.col("sender_id").alias("employee_id"))
               .agg(F.count(F.lit(1)).alias("strk_count"), F.max("time_stamp").alias("_last")))
-    pay = active_salary(history).withColumnRenamed("emp_id", "employee_id")
+    if pay is None:
+        pay = active_salary(history)
+    pay = pay.withColumnRenamed("emp_id", "employee_id")
     return (counts.join(pay, on="employee_id", how="left")
             .select("employee_id", "strk_count",
                     utc_day_of_timestamp("_last").alias("lst_strike_date"), "salary"))

@@ -65,13 +65,16 @@ def ledger_stream(spark: SparkSession, source: str, word_lists: DataFrame, tenur
     """Accumulate each batch's strikes into the ledger, one ledger snapshot per batch."""
     words = messages.FlagWords(word_lists)
     path = f"{out_dir}/ledger"
+    # Salaries come from the stored tenure, aggregated once per run.
+    strikes.active_salary(tenure).write.mode("overwrite").parquet(f"{out_dir}/pay")
+    pay = spark.read.parquet(f"{out_dir}/pay")
 
     def previous(batch_id: int) -> DataFrame:
         ids = [i for i in batch_ids(spark, path) if i < batch_id]
         return spark.read.parquet(f"{path}/batch={ids[-1]}") if ids else ledger
 
     def handle(fresh: DataFrame, batch_id: int) -> None:
-        counts = strikes.strike_counts(messages.flag(fresh, words), tenure)
+        counts = strikes.strike_counts(messages.flag(fresh, words), pay=pay)
         write_batch(strikes.accumulate(previous(batch_id), counts), path, batch_id)
 
     RecordStream(spark, source, out_dir, max_files_per_trigger, pattern).run(handle, "ledger")
