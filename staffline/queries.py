@@ -416,8 +416,10 @@ def message_archive_job(spark: SparkSession, tables_dir: str, run_id: str | None
     run = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     rows = messages.expiring(flagged(Tables(spark, tables_dir)), RETENTION_AS_OF).withColumn("run", F.lit(run))
     sinks.write_archive(rows, f"{out}/archive", ["date", "run"])
-    stored = spark.read.parquet(f"{out}/archive").where(F.col("run") == run)
-    return stored.select(*messages.MESSAGE_COLUMNS, F.col("date").cast("string").alias("date"))
+    # Partition values are read as text, not re-typed by inference.
+    layout = "sender_id long, receiver_id long, msg_text string, time_stamp timestamp, date string, run string"
+    stored = spark.read.schema(layout).parquet(f"{out}/archive").where(F.col("run") == run)
+    return stored.select(*messages.MESSAGE_COLUMNS, "date")
 
 
 def approx_distinct_senders_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
