@@ -59,7 +59,12 @@ def flagged(t: Tables, keep_key: bool = False) -> DataFrame:
 
 
 def decoded(t: Tables) -> DataFrame:
-    return messages.decode(messages.distinct_records(t.message_log))
+    """One decoded row per record.
+
+    Decoding is row-local and copies decode alike, so copies are removed after
+    decoding; the shuffle then carries only the columns a query uses.
+    """
+    return messages.distinct_records(messages.decode(t.message_log))
 
 
 def accumulated_ledger(t: Tables, rows: DataFrame | None = None) -> DataFrame:
@@ -398,8 +403,10 @@ def flagged_word_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sender_flag_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    marked = flag_word_set(t).mark(decoded(t), messages.RECORD_KEY)
-    return insights.sender_flag_rate(marked)
+    # Marking is row-local, so it runs before copies are removed and the
+    # dedupe shuffle carries only the sender and the flag, not the text.
+    marked = flag_word_set(t).mark(messages.decode(t.message_log), messages.RECORD_KEY)
+    return insights.sender_flag_rate(messages.distinct_records(marked))
 
 
 def flagged_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -423,7 +430,9 @@ def message_archive_job(spark: SparkSession, tables_dir: str, run_id: str | None
 
 
 def approx_distinct_senders_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return insights.approx_distinct_senders_daily(decoded(Tables(spark, tables_dir)))
+    # A redelivered copy has the sender and day of its original, so it cannot
+    # change a distinct count; no dedupe shuffle is needed.
+    return insights.approx_distinct_senders_daily(messages.decode(Tables(spark, tables_dir).message_log))
 
 
 def approx_message_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
