@@ -122,10 +122,16 @@ def approx_distinct_senders_daily(decoded: DataFrame, rsd: float = 0.01) -> Data
             .agg(F.approx_count_distinct("sender_id", rsd).cast("double").alias("approx_senders")))
 
 
-def approx_message_length_quantiles(decoded: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Median, p90 and p99 of message length in code points (Greenwald-Khanna sketch)."""
-    q = F.percentile_approx(F.char_length("msg_text"), [0.5, 0.9, 0.99], accuracy)
-    return (decoded.where(F.col("msg_text").isNotNull()).agg(q.alias("q"))
+def message_lengths(decoded: DataFrame) -> DataFrame:
+    """Length in code points of each non-NULL message text, as ``length``."""
+    return decoded.where(F.col("msg_text").isNotNull()).select(
+        *[c for c in decoded.columns if c in ("partition", "offset")], F.char_length("msg_text").alias("length"))
+
+
+def approx_message_length_quantiles(lengths: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Median, p90 and p99 of message length (Greenwald-Khanna sketch) from :func:`message_lengths`."""
+    q = F.percentile_approx("length", [0.5, 0.9, 0.99], accuracy)
+    return (lengths.agg(q.alias("q"))
             .select(F.col("q")[0].cast("double").alias("p50"), F.col("q")[1].cast("double").alias("p90"),
                     F.col("q")[2].cast("double").alias("p99")))
 

@@ -436,7 +436,9 @@ def approx_distinct_senders_daily(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def approx_message_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return insights.approx_message_length_quantiles(decoded(Tables(spark, tables_dir)))
+    # Lengths are taken before copies are removed, so the text is not shuffled.
+    lengths = insights.message_lengths(messages.decode(Tables(spark, tables_dir).message_log))
+    return insights.approx_message_length_quantiles(messages.distinct_records(lengths))
 
 
 def approx_flagged_word_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
