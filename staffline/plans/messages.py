@@ -124,12 +124,18 @@ class FlagWords:
         return (messages.join(hit_keys, on=key, how="left")
                 .withColumn("is_flagged", F.coalesce(F.col("_hit"), F.lit(False))).drop("_hit"))
 
-    def word_hits(self, messages: DataFrame) -> DataFrame:
-        """One row per (message, distinct flag word in it)."""
+    def record_hits(self, decoded: DataFrame) -> DataFrame:
+        """(partition, offset, word): each flag word of each distinct record, once.
+
+        The words are found row by row before copies are removed, so only
+        record keys and words are shuffled, never the message text.
+        """
         if self.inline:
-            return messages.select("*", F.explode(self.hits(raw_tokens("msg_text"))).alias("word"))
-        exploded = messages.select("*", F.explode(F.array_distinct(raw_tokens("msg_text"))).alias("word"))
-        return exploded.join(self.words, on="word", how="left_semi")
+            per_record = (decoded.select(*RECORD_KEY, self.hits(raw_tokens("msg_text")).alias("_words"))
+                          .where(F.size("_words") > 0))
+            return distinct_records(per_record).select(*RECORD_KEY, F.explode("_words").alias("word"))
+        exploded = decoded.select(*RECORD_KEY, F.explode(F.array_distinct(raw_tokens("msg_text"))).alias("word"))
+        return exploded.join(self.words, on="word", how="left_semi").select(*RECORD_KEY, "word").distinct()
 
 
 def attributable(messages: DataFrame) -> DataFrame:

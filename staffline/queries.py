@@ -395,10 +395,14 @@ def redelivered_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return messages.redelivered(Tables(spark, tables_dir).read("message_log", "partition", "offset"))
 
 
+def _flag_word_hits(t: Tables, words: messages.FlagWords) -> DataFrame:
+    """(partition, offset, word) for every flag word of every flagged, attributable record."""
+    return words.record_hits(messages.attributable(messages.decode(t.message_log)))
+
+
 def flagged_word_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    words = flag_word_set(t)
-    return insights.word_hit_counts(words.word_hits(messages.flag(t.message_log, words)))
+    return insights.word_hit_counts(_flag_word_hits(t, flag_word_set(t)))
 
 
 def sender_flag_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -444,8 +448,9 @@ def approx_message_length_quantiles(spark: SparkSession, tables_dir: str) -> Dat
 def approx_flagged_word_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     words = flag_word_set(t)
-    rows = messages.flag(t.message_log, words)
-    return insights.heavy_hitters(insights.word_hit_counts(words.word_hits(rows)), rows)
+    hits = _flag_word_hits(t, words)
+    flagged_records = hits.select(*messages.RECORD_KEY).distinct()
+    return insights.heavy_hitters(insights.word_hit_counts(hits), flagged_records)
 
 
 def flagged_review_sample(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -81,3 +81,11 @@ def test_word_join_path_equals_inline_path(spark, tables_dir):
     inline = messages.flag(t.message_log, messages.FlagWords(t.word_lists))
     joined = messages.flag(t.message_log, messages.FlagWords(t.word_lists, inline_limit=0))
     assert Counter(map(tuple, inline.collect())) == Counter(map(tuple, joined.collect()))
+
+
+def test_word_hits_join_path_equals_inline_path(spark, tables_dir):
+    t = Tables(spark, tables_dir)
+    decoded = messages.attributable(messages.decode(t.message_log))
+    inline = messages.FlagWords(t.word_lists).record_hits(decoded)
+    joined = messages.FlagWords(t.word_lists, inline_limit=0).record_hits(decoded)
+    assert Counter(map(tuple, inline.collect())) == Counter(map(tuple, joined.collect()))
