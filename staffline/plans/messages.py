@@ -109,8 +109,12 @@ class FlagWords:
         self._array = F.array(*[F.lit(w) for w in sorted(head)]).cast("array<string>") if self.inline else None
 
     def hits(self, toks: Column) -> Column:
-        """The distinct flag words among ``toks`` (inline form only)."""
-        return F.array_intersect(toks, self._array)
+        """The distinct flag words among ``toks`` (inline form only).
+
+        The short token array goes on the right, where Spark builds its
+        per-row hash set.
+        """
+        return F.array_intersect(self._array, toks)
 
     def mark(self, messages: DataFrame, key: list[str]) -> DataFrame:
         """Add ``is_flagged`` to messages; ``key`` identifies a message."""
@@ -131,8 +135,10 @@ class FlagWords:
         record keys and words are shuffled, never the message text.
         """
         if self.inline:
-            per_record = (decoded.select(*RECORD_KEY, self.hits(raw_tokens("msg_text")).alias("_words"))
-                          .where(F.size("_words") > 0))
+            toks = raw_tokens("msg_text")
+            per_record = (decoded.select(*RECORD_KEY, toks.alias("_toks"))
+                          .where(F.arrays_overlap("_toks", self._array))
+                          .select(*RECORD_KEY, self.hits(F.col("_toks")).alias("_words")))
             return distinct_records(per_record).select(*RECORD_KEY, F.explode("_words").alias("word"))
         exploded = decoded.select(*RECORD_KEY, F.explode(F.array_distinct(raw_tokens("msg_text"))).alias("word"))
         return exploded.join(self.words, on="word", how="left_semi").select(*RECORD_KEY, "word").distinct()

@@ -5,6 +5,8 @@ import json
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from staffline.sources import files, ingest, sinks
 from staffline.sources.tables import SCHEMAS
 
@@ -68,7 +70,7 @@ def test_oldest_batch_from_listing(spark):
             fh.write("x\n1\n")
         t = dt.datetime(2024, 1, day, 6, tzinfo=dt.timezone.utc).timestamp()
         os.utime(p, (t, t))
-    listing = files.listing(spark, base).withColumn("feed", files.F.lit("f")).withColumn("rows", files.F.lit(1))
+    listing = files.listing(spark, base).withColumn("feed", F.lit("f")).withColumn("rows", F.lit(1))
     oldest = sorted(os.path.basename(r.file_name) for r in files.oldest_batch(listing).collect())
     assert oldest == ["a.csv", "b.csv"]
     latest = files.latest_file(listing).first()
