@@ -100,7 +100,12 @@ def replay(history: DataFrame, feed: DataFrame, batch: Column) -> DataFrame:
     day of ``file_time``).  The result equals merging batch after batch with
     :func:`merge_batch`, computed with one shuffle on ``emp_id``.
     """
-    feed_rows = _keep_one_open(dated(feed).withColumn(_BATCH, batch.cast("long")), [_BATCH])
+    # Exact copies (repeated lines, files delivered again) can never change the
+    # result, since one of identical rows is kept per interval anyway; removing
+    # them first is a map-side-combined aggregate, so a hot group of copies is
+    # collapsed before any per-employee shuffle.
+    rows_in = dated(feed).withColumn(_BATCH, batch.cast("long")).select(*HISTORY_COLUMNS, _BATCH).distinct()
+    feed_rows = _keep_one_open(rows_in, [_BATCH])
     feed_rows = feed_rows.select(*HISTORY_COLUMNS, _BATCH).withColumn(_FROM_FEED, F.lit(True))
     stored = (history.select(*HISTORY_COLUMNS)
               .withColumn(_BATCH, F.lit(_STORED_BATCH).cast("long"))
