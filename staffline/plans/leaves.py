@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffline.functions.dates import iso_date_or_null
+from staffline.operators.days import apply_days
 from staffline.operators.dedup import keep_first
 from staffline.operators.merge import upsert
 
@@ -55,3 +56,11 @@ def apply(register: DataFrame, feed: DataFrame) -> DataFrame:
     feed is applied in one plan.
     """
     return upsert(register.select(*LEAVE_COLUMNS), last_write_wins(feed), ["emp_id", "date"])
+
+
+def load_days(register: DataFrame, feed: DataFrame, out_dir: str) -> DataFrame:
+    """The daily job: upsert each UTC day's changes in order, one snapshot per day.
+
+    :func:`apply` computes the same final table in one plan.
+    """
+    return apply_days(register.select(*LEAVE_COLUMNS), feed, out_dir, apply)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffline.functions.dates import utc_day_of_timestamp
+from staffline.operators.days import apply_days
 from staffline.operators.dedup import keep_first
 from staffline.operators.merge import insert_missing
 
@@ -61,3 +62,11 @@ def conflicts(stored: DataFrame, feed: DataFrame) -> DataFrame:
             .join(s, on="emp_id", how="inner")
             .where((F.col("name") != F.col("stored_name")) | (F.col("age") != F.col("stored_age")))
             .select("emp_id", "name", "age", "stored_name", "stored_age"))
+
+
+def load_days(stored: DataFrame, feed: DataFrame, out_dir: str) -> DataFrame:
+    """The daily job: insert each UTC day's new employees in order, one snapshot per day.
+
+    :func:`daily_load` computes the same final table in one plan.
+    """
+    return apply_days(stored.select(*EMPLOYEE_COLUMNS), feed, out_dir, insert_new)

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffline.functions.dates import utc_day_of_seconds, utc_day_of_timestamp
+from staffline.operators.days import apply_days
 from staffline.operators.dedup import keep_first
 
 HISTORY_COLUMNS = ["emp_id", "designation", "start_date", "end_date", "salary", "status"]
@@ -175,20 +176,9 @@ def active_salary(history: DataFrame) -> DataFrame:
 
 
 def load_days(history: DataFrame, feed: DataFrame, out_dir: str) -> DataFrame:
-    """The daily job: apply each UTC day of the feed in order, one snapshot per day.
+    """The daily job: merge each UTC day of the feed in order, one snapshot per day.
 
-    Each day's merged history is written to ``<out_dir>/day=<yyyy-MM-dd>`` and
-    read back before the next day, which bounds the plan and lets a failed
-    run resume from the last finished day.  The list of days is a small
-    aggregate; :func:`replay` computes the same final table in one plan.
+    :func:`replay` computes the same final table in one plan.
     """
-    days = [r[0] for r in feed.select(utc_day_of_timestamp("file_time").alias("d"))
-            .where(F.col("d").isNotNull()).distinct().orderBy("d").collect()]
-    current = history.select(*HISTORY_COLUMNS)
-    spark = feed.sparkSession
-    for day in days:
-        batch = normalize(feed.where(utc_day_of_timestamp("file_time") == F.lit(day)))
-        path = f"{out_dir}/day={day.isoformat()}"
-        merge_batch(current, batch).write.mode("overwrite").parquet(path)
-        current = spark.read.parquet(path)
-    return current
+    return apply_days(history.select(*HISTORY_COLUMNS), feed, out_dir,
+                      lambda table, rows: merge_batch(table, normalize(rows)))

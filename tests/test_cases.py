@@ -234,3 +234,18 @@ def test_strike_replay_equals_daily_cycles(spark):
     assert tuple(got[5]) == (5, 1, D(2024, 1, 3), None)
     assert got[6].curr_salary is None and 9 not in got
     assert got[8].last_strike_date == D(2024, 1, 3)
+
+
+def test_daily_jobs_equal_one_plan_loads_on_tables(spark, data_root):
+    import os
+
+    from staffline.sources.tables import Tables
+    t = Tables(spark, os.path.join(data_root, "odd"))
+    out = tempfile.mkdtemp(prefix="days-")
+    early = F.col("file_time") < F.lit(dt.datetime(2024, 1, 20))
+    staff_feed = t.staff_feed.where(early)
+    staff_days = staff.load_days(t.staff_master, staff_feed, f"{out}/staff")
+    assert sorted(map(tuple, staff_days.collect())) == sorted(map(tuple, staff.daily_load(t.staff_master, staff_feed).collect()))
+    first_days = t.leave_feed.where(early)
+    leave_days = leaves.load_days(t.leave_register, first_days, f"{out}/leaves")
+    assert sorted(map(tuple, leave_days.collect())) == sorted(map(tuple, leaves.apply(t.leave_register, first_days).collect()))
