@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from staffline.functions.dates import utc_day_of_timestamp
 from staffline.operators.calendar import day_calendar
 from staffline.plans import insights, leaves, messages, quality, reports, staff, strikes, tenure
-from staffline.session import run_dir
+from staffline.session import run_dir, stable_dir
 from staffline.sources import files, sinks
 from staffline.sources.tables import FEEDS, Tables
 
@@ -423,8 +423,10 @@ def message_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def message_archive_job(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
     """Archive the rows retention drops, partitioned by day and run; return this run's rows."""
-    out = run_dir(spark, "message_archive")
-    run = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    # One archive per dataset: a rerun of a run replaces its own partitions and
+    # never touches other runs' rows of the same day.
+    out = stable_dir(spark, "message_archive", tables_dir)
+    run = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     rows = messages.expiring(flagged(Tables(spark, tables_dir)), RETENTION_AS_OF).withColumn("run", F.lit(run))
     sinks.write_archive(rows, f"{out}/archive", ["date", "run"])
     # Partition values are read as text, not re-typed by inference.
@@ -512,7 +514,10 @@ def daily_strike_cycle(spark: SparkSession, tables_dir: str, day: dt.date = CYCL
     its own outputs and adds nothing twice.
     """
     t = Tables(spark, tables_dir)
-    out = run_dir(spark, "daily_strike_cycle")
+    # Outputs are addressed by dataset and day, so a retried cycle overwrites
+    # its own snapshots and archive partitions.
+    base = stable_dir(spark, "daily_strike_cycle", tables_dir)
+    out = f"{base}/day={day.isoformat()}"
     rows = sinks.write_snapshot(flagged(t), f"{out}/flagged_in")
     state = strikes.cycle(rows, t.strike_ledger, t.tenure_history, strikes.empty_history(spark), day)
     sinks.write_snapshot(state["history"], f"{out}/strike_history")
@@ -520,7 +525,7 @@ def daily_strike_cycle(spark: SparkSession, tables_dir: str, day: dt.date = CYCL
     sinks.write_snapshot(state["tenure"], f"{out}/tenure")
     ledger = sinks.write_snapshot(state["ledger"], f"{out}/ledger")
     sinks.write_archive(messages.expiring(rows, day).withColumn("run", F.lit(day.isoformat())),
-                        f"{out}/archive", ["date", "run"])
+                        f"{base}/archive", ["date", "run"])
     sinks.write_snapshot(messages.retention(rows, day), f"{out}/flagged")
     return ledger
 

@@ -8,6 +8,7 @@ private folder under the system temporary directory.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -51,3 +52,12 @@ def local_session(app: str = "staffline", cores: str = "*", shuffle_partitions:
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()
     )
+
+
+def stable_dir(spark: SparkSession, job: str, key: str) -> str:
+    """A folder for ``job`` that is the same on every run for the same ``key``.
+
+    Jobs that must be safe to retry write here and overwrite only their own
+    partitions or snapshots.
+    """
+    return f"{work_root(spark)}/{job}/{hashlib.sha1(key.encode()).hexdigest()[:12]}"

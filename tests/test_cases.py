@@ -249,3 +249,18 @@ def test_daily_jobs_equal_one_plan_loads_on_tables(spark, data_root):
     first_days = t.leave_feed.where(early)
     leave_days = leaves.load_days(t.leave_register, first_days, f"{out}/leaves")
     assert sorted(map(tuple, leave_days.collect())) == sorted(map(tuple, leaves.apply(t.leave_register, first_days).collect()))
+
+
+def test_archive_runs_replace_themselves_and_keep_others(spark, data_root):
+    import os
+
+    from staffline import queries
+    tables_dir = os.path.join(data_root, "sf0.001")
+    first = queries.message_archive_job(spark, tables_dir, run_id="r1").count()
+    again = queries.message_archive_job(spark, tables_dir, run_id="r1").count()
+    other = queries.message_archive_job(spark, tables_dir, run_id="r2").count()
+    assert first == again == other > 0
+    from staffline.session import stable_dir
+    stored = spark.read.schema("date string, run string").parquet(f"{stable_dir(spark, 'message_archive', tables_dir)}/archive")
+    runs = {r.run: r.n for r in stored.groupBy("run").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert runs["r1"] == first and runs["r2"] == first
