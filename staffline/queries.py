@@ -47,14 +47,17 @@ def loaded_leaves(t: Tables) -> DataFrame:
 
 
 def loaded_staff(t: Tables) -> DataFrame:
+    """staff_master after loading the employee feed day by day."""
     return staff.daily_load(t.staff_master, t.staff_feed)
 
 
 def flag_word_set(t: Tables) -> messages.FlagWords:
+    """The flag word set of the stored word lists (size-checked)."""
     return messages.FlagWords(t.word_lists)
 
 
 def flagged(t: Tables, keep_key: bool = False) -> DataFrame:
+    """Flagged, attributable messages of the whole log, once per record."""
     return messages.flag(t.message_log, flag_word_set(t), keep_key=keep_key)
 
 
@@ -84,14 +87,17 @@ def headcount_after_two_loads(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def active_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ACTIVE rows per designation in the stored history."""
     return tenure.active_headcount(Tables(spark, tables_dir).tenure_history)
 
 
 def tenure_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole tenure feed as one batch of dated history rows, one open row per employee."""
     return tenure.normalize(Tables(spark, tables_dir).tenure_feed)
 
 
 def tenure_scd2_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored history after merging the whole feed as a single batch."""
     t = Tables(spark, tables_dir)
     return tenure.merge_batch(t.tenure_history, tenure.normalize(t.tenure_feed))
 
@@ -107,6 +113,7 @@ def tenure_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tenure_feed_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tenure feed rows without an employee or start, or ending before they start."""
     return tenure.validate(Tables(spark, tables_dir).tenure_feed)
 
 
@@ -124,6 +131,7 @@ def headcount_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_merge_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored headcount report refreshed with the counts after the tenure load."""
     t = Tables(spark, tables_dir)
     stored = tenure.active_headcount(t.tenure_history)
     fresh = tenure.active_headcount(loaded_history(t))
@@ -131,27 +139,33 @@ def report_merge_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def salary_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each history row with the employee's previous salary and the change in percent."""
     return insights.salary_change_log(loaded_history(Tables(spark, tables_dir)))
 
 
 def monthly_headcount_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct employees per designation at each month end of January to June 2024."""
     ends = insights.month_ends(dt.date(2024, 1, 1), dt.date(2024, 6, 30))
     return insights.headcount_series(loaded_history(Tables(spark, tables_dir)), ends)
 
 
 def designation_tenure_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean and longest length of closed spells per designation."""
     return insights.designation_tenure_stats(loaded_history(Tables(spark, tables_dir)))
 
 
 def tenure_interval_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees whose loaded history has several open rows, overlaps, empty or negative spells."""
     return quality.tenure_interval_audit(loaded_history(Tables(spark, tables_dir)))
 
 
 def salary_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Designation and salary in force on 2024-03-31 per employee."""
     return insights.salary_as_of(loaded_history(Tables(spark, tables_dir)), SALARY_DAY)
 
 
 def approx_salary_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated salary quartiles of ACTIVE rows per designation."""
     return insights.approx_salary_quantiles(loaded_history(Tables(spark, tables_dir)))
 
 
@@ -169,20 +183,24 @@ def staff_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def staff_insert_new(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored employees plus one row for each new employee of the feed taken as one batch."""
     t = Tables(spark, tables_dir)
     return staff.insert_new(t.staff_master, t.staff_feed)
 
 
 def staff_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed rows that disagree with the stored employee of the same id, for review."""
     t = Tables(spark, tables_dir)
     return staff.conflicts(t.staff_master, t.staff_feed)
 
 
 def staff_feed_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employee feed rows rejected by the not-null rules, with the reason."""
     return staff.validate(Tables(spark, tables_dir).staff_feed)
 
 
 def current_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every loaded employee with current designation, salary and an active flag."""
     t = Tables(spark, tables_dir)
     return reports.current_roster(loaded_staff(t), loaded_history(t))
 
@@ -199,6 +217,7 @@ def quota_yearly_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def holiday_yearly_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the holiday calendar; rows with a NULL are quarantined."""
     t = Tables(spark, tables_dir)
     out = run_dir(spark, "holiday_yearly_load")
     sinks.write_snapshot(reports.holiday_rejects(t.holiday_feed), f"{out}/quarantine")
@@ -218,23 +237,28 @@ def leave_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def leave_feed_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leave feed rows that cannot be keyed or stored, with the reason."""
     return leaves.validate(Tables(spark, tables_dir).leave_feed)
 
 
 def leave_last_write_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last valid change per employee and day of the whole leave feed."""
     return leaves.last_write_wins(Tables(spark, tables_dir).leave_feed)
 
 
 def working_day_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every day of 2024 marked weekend, holiday and working day."""
     t = Tables(spark, tables_dir)
     return day_calendar(spark, t.holiday_feed, dt.date(2024, 1, 1), dt.date(2024, 12, 31))
 
 
 def remaining_working_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Working days left in the year after 2024-06-30."""
     return reports.remaining_working_days(spark, Tables(spark, tables_dir).holiday_feed, AS_OF)
 
 
 def excessive_upcoming_leave(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees whose booked leave covers more than 8% of the working days left."""
     t = Tables(spark, tables_dir)
     return reports.excessive_upcoming_leave(spark, loaded_leaves(t), t.holiday_feed, AS_OF, UPCOMING_PCT)
 
@@ -253,6 +277,7 @@ def upcoming_leave_report_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def report_merge_upcoming(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The end-of-March excessive-leave list refreshed with the end-of-June one."""
     t = Tables(spark, tables_dir)
     early_feed = t.leave_feed.where(F.unix_seconds("file_time") < int(FIRST_LOAD_CUTOFF.timestamp()))
     early = leaves.apply(t.leave_register, early_feed)
@@ -262,6 +287,7 @@ def report_merge_upcoming(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quota_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees who used more than 80% of their 2024 leave quota."""
     t = Tables(spark, tables_dir)
     return reports.quota_usage(reports.quota_rows(t.quota_feed), loaded_leaves(t), AS_OF, QUOTA_PCT)
 
@@ -286,24 +312,29 @@ def quota_usage_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def leave_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quota, ACTIVE leave taken and the balance per employee and year."""
     t = Tables(spark, tables_dir)
     return reports.leave_balance(reports.quota_rows(t.quota_feed), loaded_leaves(t))
 
 
 def daily_absence_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees on ACTIVE leave per date."""
     return insights.daily_absence(loaded_leaves(Tables(spark, tables_dir)))
 
 
 def cancellation_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requested leave days per employee and the share that ended cancelled."""
     return insights.cancellation_rate(leaves.last_write_wins(Tables(spark, tables_dir).leave_feed))
 
 
 def bridge_day_leaves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ACTIVE leave days per employee that sit next to a holiday."""
     t = Tables(spark, tables_dir)
     return insights.bridge_day_leaves(loaded_leaves(t), t.holiday_feed)
 
 
 def employee_year_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pay, strikes, quota and leave taken per employee with a 2024 quota."""
     t = Tables(spark, tables_dir)
     return reports.employee_year_fact(reports.quota_rows(t.quota_feed), loaded_leaves(t), loaded_history(t),
                                       accumulated_ledger(t), AS_OF.year)
@@ -312,14 +343,17 @@ def employee_year_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- feeds and files ------------------------------------------------------------
 
 def _feed_tables(t: Tables) -> dict[str, DataFrame]:
+    """File columns of the five feeds, by feed name."""
     return {name: t.read(name, "file_name", "file_time") for name in FEEDS}
 
 
 def oldest_batch_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed, the files landed on its earliest day."""
     return files.oldest_batch(files.feed_files(_feed_tables(Tables(spark, tables_dir))))
 
 
 def latest_file_per_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed, the newest file and its row count."""
     return files.latest_file(files.feed_files(_feed_tables(Tables(spark, tables_dir))))
 
 
@@ -342,11 +376,13 @@ def silver_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- quality --------------------------------------------------------------------
 
 def null_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed values breaking the stored tables' not-null rules, per table and column."""
     t = Tables(spark, tables_dir)
     return quality.null_violations({n: t.read(n) for n in ("staff_feed", "quota_feed", "holiday_feed", "leave_feed")})
 
 
 def key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated logical keys per feed and stored table."""
     t = Tables(spark, tables_dir)
     return quality.key_violations({
         "staff_feed": (t.staff_feed, ["emp_id"]),
@@ -359,6 +395,7 @@ def key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orphan_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows referring to employees nobody has loaded, per checked column."""
     t = Tables(spark, tables_dir)
     known = t.read("staff_master", "emp_id").unionByName(t.read("staff_feed", "emp_id")) \
         .where(F.col("emp_id").isNotNull()).withColumnRenamed("emp_id", "id")
@@ -375,23 +412,28 @@ def orphan_references(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- messages -------------------------------------------------------------------
 
 def message_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Message records decoded into sender, receiver, text and time, once per record."""
     return decoded(Tables(spark, tables_dir))
 
 
 def message_decode_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records that cannot be decoded or attributed, with the reason."""
     t = Tables(spark, tables_dir)
     return messages.decode_problems(messages.distinct_records(t.message_log))
 
 
 def flag_word_set_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reserved words that also occur in the vocabulary."""
     return messages.flag_words(Tables(spark, tables_dir).word_lists)
 
 
 def flag_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flagged messages between two different, readable employee ids."""
     return flagged(Tables(spark, tables_dir))
 
 
 def redelivered_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record keys delivered more than once, with the number of copies."""
     return messages.redelivered(Tables(spark, tables_dir).read("message_log", "partition", "offset"))
 
 
@@ -401,11 +443,13 @@ def _flag_word_hits(t: Tables, words: messages.FlagWords) -> DataFrame:
 
 
 def flagged_word_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flagged messages per flag word."""
     t = Tables(spark, tables_dir)
     return insights.word_hit_counts(_flag_word_hits(t, flag_word_set(t)))
 
 
 def sender_flag_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records and flagged records per sender."""
     t = Tables(spark, tables_dir)
     # Marking is row-local, so it runs before copies are removed and the
     # dedupe shuffle carries only the sender and the flag, not the text.
@@ -414,10 +458,12 @@ def sender_flag_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flagged_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flagged messages per sender and receiver, with first and last times."""
     return insights.flagged_pair_counts(flagged(Tables(spark, tables_dir)))
 
 
 def message_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagged-message table after dropping days before 2024-06-01."""
     return messages.retention(flagged(Tables(spark, tables_dir)), RETENTION_AS_OF)
 
 
@@ -436,18 +482,21 @@ def message_archive_job(spark: SparkSession, tables_dir: str, run_id: str | None
 
 
 def approx_distinct_senders_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct senders per UTC day."""
     # A redelivered copy has the sender and day of its original, so it cannot
     # change a distinct count; no dedupe shuffle is needed.
     return insights.approx_distinct_senders_daily(messages.decode(Tables(spark, tables_dir).message_log))
 
 
 def approx_message_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated median, p90 and p99 of message length."""
     # Lengths are taken before copies are removed, so the text is not shuffled.
     lengths = insights.message_lengths(messages.decode(Tables(spark, tables_dir).message_log))
     return insights.approx_message_length_quantiles(messages.distinct_records(lengths))
 
 
 def approx_flagged_word_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flag words found in at least 1% of flagged messages."""
     t = Tables(spark, tables_dir)
     words = flag_word_set(t)
     hits = _flag_word_hits(t, words)
@@ -456,51 +505,62 @@ def approx_flagged_word_heavy_hitters(spark: SparkSession, tables_dir: str) -> D
 
 
 def flagged_review_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A seeded one-percent sample of flagged messages for review."""
     return insights.review_sample(flagged(Tables(spark, tables_dir), keep_key=True))
 
 
 # --- strikes --------------------------------------------------------------------
 
 def strike_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strikes per sender with the date of the last one and current salary."""
     t = Tables(spark, tables_dir)
     return strikes.strike_counts(flagged(t), t.tenure_history)
 
 
 def strike_accumulate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strike ledger after adding every flagged message's strike."""
     return accumulated_ledger(Tables(spark, tables_dir))
 
 
 def strike_terminate_timeframes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored history with the ACTIVE rows of employees at ten strikes ended."""
     t = Tables(spark, tables_dir)
     return strikes.terminate(t.tenure_history, accumulated_ledger(t), AS_OF)
 
 
 def strike_ledger_purge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The accumulated ledger without cleared or terminated employees."""
     return strikes.purge(accumulated_ledger(Tables(spark, tables_dir)))
 
 
 def strike_history_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strike history rows with count, date, pay and cut pay per offender."""
     t = Tables(spark, tables_dir)
     return strikes.upsert_history(strikes.empty_history(spark), accumulated_ledger(t))
 
 
 def salary_ladder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pay after each of up to nine strikes per strike history row."""
     return strikes.salary_ladder(strike_history_upsert(spark, tables_dir))
 
 
 def strike_cooldown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored ledger after the 30-day cooldown on 2024-01-15."""
     return strikes.cooldown(Tables(spark, tables_dir).strike_ledger, COOLDOWN_AS_OF)
 
 
 def recover_base_salary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pay before the strike cuts for every ledger row."""
     return strikes.recover_base_salary(Tables(spark, tables_dir).strike_ledger)
 
 
 def top_offenders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty employees with the most strikes, ranked."""
     return strikes.top_offenders(accumulated_ledger(Tables(spark, tables_dir)))
 
 
 def strike_termination_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees at ten strikes or more with their last role and pay."""
     t = Tables(spark, tables_dir)
     return strikes.terminated_list(accumulated_ledger(t), t.tenure_history, AS_OF)
 
@@ -531,6 +591,7 @@ def daily_strike_cycle(spark: SparkSession, tables_dir: str, day: dt.date = CYCL
 
 
 def strike_cycle_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger after every daily strike cycle from 2024-01-02 to 2024-07-01."""
     t = Tables(spark, tables_dir)
     return strikes.replay(flagged(t), t.strike_ledger, t.tenure_history, REPLAY_FIRST, REPLAY_LAST)
 
@@ -541,6 +602,7 @@ def strike_cycle_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
 LOG_FILE = "message_log.parquet"
 
 def message_flag_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flagged messages as maintained by the screening stream over the whole log."""
     from staffline.streaming import messages as streams
     t = Tables(spark, tables_dir)
     rows = streams.flag_stream(spark, tables_dir, t.word_lists, run_dir(spark, "message_flag_stream"),
@@ -549,12 +611,14 @@ def message_flag_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def message_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The message stream with redelivered records passed on once."""
     from staffline.streaming import messages as streams
     t = Tables(spark, tables_dir)
     return streams.dedup_stream(spark, tables_dir, run_dir(spark, "message_dedup_stream"), pattern=LOG_FILE)
 
 
 def strike_ledger_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strike ledger as maintained batch by batch from the message stream."""
     from staffline.streaming import messages as streams
     t = Tables(spark, tables_dir)
     return streams.ledger_stream(spark, tables_dir, t.word_lists, t.tenure_history, t.strike_ledger,
@@ -562,6 +626,7 @@ def strike_ledger_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_flag_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flagged messages and distinct offending senders per day, from the stream."""
     from staffline.streaming import messages as streams
     t = Tables(spark, tables_dir)
     return streams.daily_flag_counts_stream(spark, tables_dir, t.word_lists,
@@ -569,6 +634,7 @@ def daily_flag_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_message_windows_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All and flagged records per UTC hour, from the stream."""
     from staffline.streaming import messages as streams
     t = Tables(spark, tables_dir)
     return streams.hourly_windows_stream(spark, tables_dir, t.word_lists,
@@ -576,6 +642,7 @@ def hourly_message_windows_stream(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def sender_burst_sessions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sender bursts: sessions with gaps under 30 minutes holding at least 5 messages."""
     from staffline.streaming import messages as streams
     t = Tables(spark, tables_dir)
     return streams.burst_sessions_stream(spark, tables_dir, run_dir(spark, "sender_burst_sessions_stream"),
@@ -583,6 +650,7 @@ def sender_burst_sessions_stream(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def leave_upsert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The leave table as maintained by applying leave files as they land."""
     from staffline.streaming import leaves as leave_streams
     t = Tables(spark, tables_dir)
     return leave_streams.upsert_stream(spark, tables_dir, t.leave_register,
@@ -592,18 +660,21 @@ def leave_upsert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- open-ended analytics ---------------------------------------------------------
 
 def leave_pattern_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters of employees by leave pattern, with unusual members marked."""
     from staffline.plans import patterns
     t = Tables(spark, tables_dir)
     return patterns.leave_pattern_clusters(loaded_leaves(t), t.holiday_feed)
 
 
 def absence_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected absences per remaining working day of 2024."""
     from staffline.plans import patterns
     t = Tables(spark, tables_dir)
     return patterns.absence_forecast(spark, loaded_leaves(t), t.leave_feed, t.holiday_feed, AS_OF)
 
 
 def strike_escalation_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance per ledger employee of reaching ten strikes within 30 days."""
     from staffline.plans import patterns
     t = Tables(spark, tables_dir)
     rows = flagged(t)
