@@ -1,9 +1,9 @@
 """Applying a feed one UTC day at a time, with a table snapshot per day.
 
 This is the literal daily job: the day list is a small aggregate, and each
-day's result is written to ``<out_dir>/day=<yyyy-MM-dd>`` and read back before
-the next day, which keeps plans short and lets a failed run resume from the
-last finished day.  The plans also offer one-plan replays that give the same
+day's result is written once to ``<out_dir>/day=<yyyy-MM-dd>`` and read back
+before the next day, which keeps plans short and lets a failed run resume from
+the last finished day.  The plans also offer one-plan replays that give the same
 final table for a backlog of many days.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffline.functions.dates import utc_day_of_timestamp
+from staffline.sources.commits import write_once
 
 
 def apply_days(table: DataFrame, feed: DataFrame, out_dir: str,
@@ -25,7 +26,7 @@ def apply_days(table: DataFrame, feed: DataFrame, out_dir: str,
     spark = feed.sparkSession
     current = table
     for d in days:
-        path = f"{out_dir}/day={d.isoformat()}"
-        step(current, feed.where(day == F.lit(d))).write.mode("overwrite").parquet(path)
-        current = spark.read.parquet(path)
+        # A day already committed by an earlier run is reused: the run resumes.
+        folder = write_once(step(current, feed.where(day == F.lit(d))), f"{out_dir}/day={d.isoformat()}")
+        current = spark.read.parquet(folder)
     return current

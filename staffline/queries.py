@@ -295,8 +295,8 @@ def quota_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quota_alert_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alert lines, written as a text export and returned as stored."""
     out = run_dir(spark, "quota_alert_lines")
-    sinks.export_text(reports.quota_alert_lines(quota_usage(spark, tables_dir)), f"{out}/alerts")
-    return spark.read.text(f"{out}/alerts").withColumnRenamed("value", "line")
+    folder = sinks.export_text(reports.quota_alert_lines(quota_usage(spark, tables_dir)), f"{out}/alerts")
+    return spark.read.text(folder).withColumnRenamed("value", "line")
 
 
 def quota_usage_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -364,8 +364,8 @@ def silver_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = {"employees": loaded_staff(t), "timeframes": loaded_history(t), "leaves": loaded_leaves(t)}
     counts = []
     for name, df in tables.items():
-        sinks.export_csv(df, f"{out}/{name}")
-        lines = (spark.read.text(f"{out}/{name}")
+        folder = sinks.export_csv(df, f"{out}/{name}")
+        lines = (spark.read.text(folder)
                  .where(F.col("value") != F.lit(",".join(df.columns)))
                  .agg(F.count(F.lit(1)).alias("rows")))
         counts.append(lines.select(F.lit(name).alias("table_name"), "rows"))
@@ -469,16 +469,15 @@ def message_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def message_archive_job(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
     """Archive the rows retention drops, partitioned by day and run; return this run's rows."""
-    # One archive per dataset: a rerun of a run replaces its own partitions and
-    # never touches other runs' rows of the same day.
+    # One archive per dataset with a folder per run: a rerun of a run reuses
+    # its committed rows, and other runs' rows of the same day are untouched.
     out = stable_dir(spark, "message_archive", tables_dir)
     run = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    rows = messages.expiring(flagged(Tables(spark, tables_dir)), RETENTION_AS_OF).withColumn("run", F.lit(run))
-    sinks.write_archive(rows, f"{out}/archive", ["date", "run"])
+    rows = messages.expiring(flagged(Tables(spark, tables_dir)), RETENTION_AS_OF)
+    folder = sinks.write_archive(rows, f"{out}/archive/run={run}", ["date"])
     # Partition values are read as text, not re-typed by inference.
-    layout = "sender_id long, receiver_id long, msg_text string, time_stamp timestamp, date string, run string"
-    stored = spark.read.schema(layout).parquet(f"{out}/archive").where(F.col("run") == run)
-    return stored.select(*messages.MESSAGE_COLUMNS, "date")
+    layout = "sender_id long, receiver_id long, msg_text string, time_stamp timestamp, date string"
+    return spark.read.schema(layout).parquet(folder).select(*messages.MESSAGE_COLUMNS, "date")
 
 
 def approx_distinct_senders_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -574,8 +573,8 @@ def daily_strike_cycle(spark: SparkSession, tables_dir: str, day: dt.date = CYCL
     its own outputs and adds nothing twice.
     """
     t = Tables(spark, tables_dir)
-    # Outputs are addressed by dataset and day, so a retried cycle overwrites
-    # its own snapshots and archive partitions.
+    # Outputs are addressed by dataset and day and written once, so a retried
+    # cycle reuses what it committed and adds nothing twice.
     base = stable_dir(spark, "daily_strike_cycle", tables_dir)
     out = f"{base}/day={day.isoformat()}"
     rows = sinks.write_snapshot(flagged(t), f"{out}/flagged_in")
@@ -584,8 +583,7 @@ def daily_strike_cycle(spark: SparkSession, tables_dir: str, day: dt.date = CYCL
     sinks.write_snapshot(state["ladder"], f"{out}/salary_ladder")
     sinks.write_snapshot(state["tenure"], f"{out}/tenure")
     ledger = sinks.write_snapshot(state["ledger"], f"{out}/ledger")
-    sinks.write_archive(messages.expiring(rows, day).withColumn("run", F.lit(day.isoformat())),
-                        f"{base}/archive", ["date", "run"])
+    sinks.write_archive(messages.expiring(rows, day), f"{base}/archive/run={day.isoformat()}", ["date"])
     sinks.write_snapshot(messages.retention(rows, day), f"{out}/flagged")
     return ledger
 

@@ -5,7 +5,7 @@ and upserted into the latest leave table snapshot; the result is written as
 the snapshot of that batch.  The stored table remembers when each key's
 status arrived, so a batch holding an older change (a file delivered twice,
 or late) never overrides a newer one, and a retried batch rewrites only its
-own snapshot.
+own committed snapshot.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from staffline.operators.dedup import keep_first
 from staffline.plans import leaves
 from staffline.sources.tables import SCHEMAS
-from staffline.streaming.records import batch_ids, write_batch
+from staffline.streaming.records import latest_batch, write_batch
 
 _ARRIVAL = ["file_time", "file_name", "line_no"]
 
@@ -34,9 +34,9 @@ def upsert_stream(spark: SparkSession, source: str, register: DataFrame, out_dir
     path = f"{out_dir}/leaves"
 
     def previous(batch_id: int) -> DataFrame:
-        ids = [i for i in batch_ids(spark, path) if i < batch_id]
-        if ids:
-            return spark.read.parquet(f"{path}/batch={ids[-1]}")
+        folder = latest_batch(spark, path, before=batch_id)
+        if folder:
+            return spark.read.parquet(folder)
         return register.select(*leaves.LEAVE_COLUMNS, F.lit(None).cast("timestamp").alias("file_time"),
                                F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("int").alias("line_no"))
 
@@ -64,6 +64,6 @@ def upsert_stream(spark: SparkSession, source: str, register: DataFrame, out_dir
         reader = reader.option("pathGlobFilter", pattern)
     (reader.parquet(source).writeStream.option("checkpointLocation", f"{out_dir}/checkpoint")
      .foreachBatch(each).trigger(availableNow=True).start().awaitTermination())
-    ids = batch_ids(spark, path)
-    final = spark.read.parquet(f"{path}/batch={ids[-1]}") if ids else previous(0)
+    folder = latest_batch(spark, path)
+    final = spark.read.parquet(folder) if folder else previous(0)
     return final.select(*leaves.LEAVE_COLUMNS)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from staffline.functions.dates import utc_day_of_timestamp, utc_hour_start
 from staffline.operators.sessions import sessions
 from staffline.plans import messages, strikes
-from staffline.streaming.records import RecordStream, batch_ids, read_batches, write_batch
+from staffline.sources import commits
+from staffline.streaming.records import RecordStream, latest_batch, read_batches, write_batch
 
 FLAGGED = "partition int, offset long, sender_id long, receiver_id long, msg_text string, time_stamp timestamp"
 RECORDS = "partition int, offset long, timestamp timestamp, value binary"
@@ -65,21 +66,20 @@ def ledger_stream(spark: SparkSession, source: str, word_lists: DataFrame, tenur
     """Accumulate each batch's strikes into the ledger, one ledger snapshot per batch."""
     words = messages.FlagWords(word_lists)
     path = f"{out_dir}/ledger"
-    # Salaries come from the stored tenure, aggregated once per run.
-    strikes.active_salary(tenure).write.mode("overwrite").parquet(f"{out_dir}/pay")
-    pay = spark.read.parquet(f"{out_dir}/pay")
+    # Salaries come from the stored tenure, aggregated once for the stream.
+    pay = spark.read.parquet(commits.write_once(strikes.active_salary(tenure), f"{out_dir}/pay"))
 
     def previous(batch_id: int) -> DataFrame:
-        ids = [i for i in batch_ids(spark, path) if i < batch_id]
-        return spark.read.parquet(f"{path}/batch={ids[-1]}") if ids else ledger
+        folder = latest_batch(spark, path, before=batch_id)
+        return spark.read.parquet(folder) if folder else ledger
 
     def handle(fresh: DataFrame, batch_id: int) -> None:
         counts = strikes.strike_counts(messages.flag(fresh, words), pay=pay)
         write_batch(strikes.accumulate(previous(batch_id), counts), path, batch_id)
 
     RecordStream(spark, source, out_dir, max_files_per_trigger, pattern).run(handle, "ledger")
-    ids = batch_ids(spark, path)
-    return spark.read.parquet(f"{path}/batch={ids[-1]}") if ids else ledger
+    folder = latest_batch(spark, path)
+    return spark.read.parquet(folder) if folder else ledger
 
 
 def daily_flag_counts_stream(spark: SparkSession, source: str, word_lists: DataFrame, out_dir: str,

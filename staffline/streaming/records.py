@@ -1,9 +1,8 @@
 """Structured Streaming over message records landed as Parquet files.
 
 Every stream here is a file stream with a checkpoint and a ``foreachBatch``
-sink.  A batch writes its outputs under ``batch=<id>`` folders in overwrite
-mode, so a retried batch replaces what it wrote before and adds nothing
-twice.  Redelivered records are removed inside a batch by their
+sink.  A batch writes its outputs once under ``batch=<id>`` folders; a
+retried batch reuses what it committed before, so it adds nothing twice.  Redelivered records are removed inside a batch by their
 (partition, offset) key and across batches by a per-partition high-water
 mark of the offsets already passed on (a cumulative snapshot per batch): the topic is read per partition in
 offset order, so an offset at or below the mark is a copy.  The mark table
@@ -18,42 +17,49 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffline.sources import commits
 from staffline.sources.tables import SCHEMAS
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def batch_folders(spark: SparkSession, path: str) -> dict[int, str]:
+    """Committed ``batch=<id>`` folders under ``path``, by batch id."""
+    found: dict[int, str] = {}
+    for name in sorted(commits.children(spark, path)):
+        if not name.startswith("batch="):
+            continue
+        batch_id = int(name.split("=", 1)[1].split(".attempt-", 1)[0])
+        folder = f"{path}/{name}"
+        if batch_id not in found and commits.is_committed(spark, folder):
+            found[batch_id] = folder
+    return found
 
 
 def batch_ids(spark: SparkSession, path: str) -> list[int]:
-    """Ids of the ``batch=<id>`` folders under ``path`` that hold a finished write."""
-    if not _exists(spark, path):
-        return []
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(path)
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    ids = []
-    for status in fs.listStatus(base):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+    """Ids of the committed batch outputs under ``path``."""
+    return sorted(batch_folders(spark, path))
+
+
+def latest_batch(spark: SparkSession, path: str, before: int | None = None) -> str | None:
+    """Folder of the newest committed batch output (with id < ``before`` if given)."""
+    folders = batch_folders(spark, path)
+    ids = [i for i in folders if before is None or i < before]
+    return folders[max(ids)] if ids else None
 
 
 def read_batches(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
-    """Union of the finished batch outputs under ``path`` (optionally only ids < ``before``)."""
-    ids = [i for i in batch_ids(spark, path) if before is None or i < before]
-    if not ids:
+    """Union of the committed batch outputs under ``path`` (optionally only ids < ``before``)."""
+    folders = batch_folders(spark, path)
+    chosen = [folders[i] for i in sorted(folders) if before is None or i < before]
+    if not chosen:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{path}/batch={i}" for i in ids])
+    return spark.read.schema(schema).parquet(*chosen)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+def write_batch(df: DataFrame, path: str, batch_id: int) -> str:
+    """Write one batch's output once; a retried batch reuses its committed output."""
+    return commits.write_once(df, f"{path}/batch={batch_id}")
 
 
 class RecordStream:
@@ -75,11 +81,10 @@ class RecordStream:
 
     def _marks(self, batch_id: int) -> DataFrame:
         """Offset high-water marks after the latest finished batch before ``batch_id``."""
-        path = f"{self.out_dir}/marks"
-        ids = [i for i in batch_ids(self.spark, path) if i < batch_id]
-        if not ids:
+        folder = latest_batch(self.spark, f"{self.out_dir}/marks", before=batch_id)
+        if folder is None:
             return self.spark.createDataFrame([], self.MARKS)
-        return self.spark.read.schema(self.MARKS).parquet(f"{path}/batch={ids[-1]}")
+        return self.spark.read.schema(self.MARKS).parquet(folder)
 
     def _fresh(self, batch: DataFrame, batch_id: int) -> DataFrame:
         marks = self._marks(batch_id)

@@ -75,3 +75,21 @@ def test_oldest_batch_from_listing(spark):
     assert oldest == ["a.csv", "b.csv"]
     latest = files.latest_file(listing).first()
     assert os.path.basename(latest.file_name) == "c.csv"
+
+
+def test_write_once_never_deletes(spark):
+    from staffline.sources import commits
+    base = tempfile.mkdtemp(prefix="once-")
+    df = spark.createDataFrame([(1,)], "x int")
+    first = commits.write_once(df, f"{base}/unit")
+    assert first == f"{base}/unit"
+    # A committed unit is reused, not rewritten.
+    again = commits.write_once(spark.createDataFrame([(2,)], "x int"), f"{base}/unit")
+    assert again == first and [r.x for r in spark.read.parquet(again).collect()] == [1]
+    # Remains of a failed attempt stay; the unit goes to a fresh sibling.
+    os.makedirs(f"{base}/broken")
+    with open(f"{base}/broken/part-0", "w") as fh:
+        fh.write("partial")
+    folder = commits.write_once(df, f"{base}/broken")
+    assert folder.startswith(f"{base}/broken.attempt-") and os.path.exists(f"{base}/broken/part-0")
+    assert commits.committed_folder(spark, f"{base}/broken") == folder
