@@ -275,9 +275,10 @@ def replay(flagged: DataFrame, ledger: DataFrame, tenure: DataFrame,
            .select("emp_id", F.lit("pay").alias("kind"), F.lit(None).cast("date").alias("day"),
                    F.lit(None).cast("long").alias("n"), F.lit(None).cast("date").alias("last_date"), "salary"))
     events = daily.unionByName(start).unionByName(pay)
-    # Employees are hashed into a fixed number of buckets; a bucket holds
-    # whole employees, each with at most one event per day.
-    buckets = int(flagged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Employees are hashed into buckets (four per shuffle partition, so a
+    # bucket stays small as the cluster grows); a bucket holds whole employees,
+    # each with at most one event per day plus two starting rows.
+    buckets = 4 * int(flagged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (events.withColumn("_bucket", F.pmod(F.xxhash64("emp_id"), F.lit(buckets)))
             .groupBy("_bucket").applyInPandas(_replay_bucket(first, last, limit, cool_days), schema=_LEDGER_SCHEMA))
 
