@@ -72,3 +72,35 @@ def test_leave_load_is_last_arrival_and_idempotent(spark, rows):
         if e is not None and s is not None and d != "bad":
             state[(e, dt.date.fromisoformat(d))] = s
     assert sorted(map(tuple, once.collect())) == sorted((k[0], k[1], v) for k, v in state.items())
+
+
+LEDGER = "emp_id long, strike_count long, last_strike_date date, curr_salary int"
+FLAGGED = "sender_id long, receiver_id long, msg_text string, time_stamp timestamp"
+
+message = st.tuples(st.integers(1, 4), st.integers(0, 4), st.integers(0, 23))
+ledger_row = st.tuples(st.integers(0, 9), st.integers(0, 6), st.one_of(st.none(), st.integers(100, 900)))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(message, max_size=30), st.dictionaries(st.integers(1, 5), ledger_row, max_size=4),
+       st.dictionaries(st.integers(1, 4), st.integers(1, 9).map(lambda x: x * 100), max_size=3))
+def test_strike_replay_equals_daily_cycles(spark, msgs, ledger_rows, pays):
+    from staffline.plans import strikes
+    # Messages below are made up for the test: sender, day offset and hour.
+    flagged = spark.createDataFrame(
+        [(s, 99, "X", dt.datetime(2024, 1, 1 + d, h)) for s, d, h in msgs], FLAGGED)
+    ledger = spark.createDataFrame(
+        [(e, c, dt.date(2023, 12, 3) + dt.timedelta(days=o), p) for e, (c, o, p) in ledger_rows.items()], LEDGER)
+    tenure_rows = spark.createDataFrame(
+        [(e, "Dev", dt.date(2023, 1, 1), None, p, "ACTIVE") for e, p in pays.items()], HISTORY)
+    first, last = dt.date(2024, 1, 2), dt.date(2024, 1, 7)
+    cur_ledger, cur_tenure, hist = ledger, tenure_rows, strikes.empty_history(spark)
+    day = first
+    while day <= last:
+        state = strikes.cycle(flagged, cur_ledger, cur_tenure, hist, day)
+        cur_ledger = spark.createDataFrame(state["ledger"].collect(), LEDGER)
+        cur_tenure = spark.createDataFrame(state["tenure"].collect(), HISTORY)
+        hist = spark.createDataFrame(state["history"].collect(), strikes.HISTORY_SCHEMA)
+        day += dt.timedelta(days=1)
+    replayed = strikes.replay(flagged, ledger, tenure_rows, first, last)
+    assert sorted(map(tuple, replayed.collect())) == sorted(map(tuple, cur_ledger.collect()))
