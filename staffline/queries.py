@@ -46,6 +46,12 @@ def loaded_leaves(t: Tables) -> DataFrame:
     return leaves.apply(t.leave_register, t.leave_feed)
 
 
+def store_leaves(table: DataFrame, path: str) -> DataFrame:
+    """Write the leave table partitioned by year; reports read only the year they need."""
+    stored = sinks.write_snapshot(table.withColumn("year", F.year("date")), path, partition_by=["year"])
+    return stored
+
+
 def loaded_staff(t: Tables) -> DataFrame:
     """staff_master after loading the employee feed day by day."""
     return staff.daily_load(t.staff_master, t.staff_feed)
@@ -231,7 +237,7 @@ def leave_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     out = run_dir(spark, "leave_daily_load")
     sinks.write_snapshot(leaves.validate(t.leave_feed), f"{out}/quarantine")
-    table = sinks.write_snapshot(loaded_leaves(t), f"{out}/leaves")
+    table = store_leaves(loaded_leaves(t), f"{out}/leaves").select(*leaves.LEAVE_COLUMNS)
     sinks.export_csv(table, f"{out}/leaves_csv")
     return table
 
@@ -267,7 +273,9 @@ def upcoming_leave_report_job(spark: SparkSession, tables_dir: str) -> DataFrame
     """Load leaves, compute excessive upcoming leave, refresh the stored report and export it."""
     t = Tables(spark, tables_dir)
     out = run_dir(spark, "upcoming_leave_report_job")
-    table = sinks.write_snapshot(loaded_leaves(t), f"{out}/leaves")
+    stored = store_leaves(loaded_leaves(t), f"{out}/leaves")
+    # Upcoming leave lies in as_of's year: only that partition is read.
+    table = stored.where(F.col("year") == AS_OF.year).drop("year")
     fresh = reports.excessive_upcoming_leave(spark, table, t.holiday_feed, AS_OF, UPCOMING_PCT)
     stored = spark.createDataFrame([], "emp_id bigint, upcoming_leaves bigint")
     report = sinks.write_snapshot(reports.refresh_report(stored, fresh, "emp_id", "upcoming_leaves"),
@@ -304,7 +312,9 @@ def quota_usage_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     out = run_dir(spark, "quota_usage_report_job")
     quotas = sinks.write_snapshot(reports.quota_rows(t.quota_feed), f"{out}/quotas", partition_by=["year"])
-    table = sinks.write_snapshot(loaded_leaves(t), f"{out}/leaves")
+    stored = store_leaves(loaded_leaves(t), f"{out}/leaves")
+    # Quota use counts leave of as_of's year only: that partition is read.
+    table = stored.where(F.col("year") == AS_OF.year).drop("year")
     report = sinks.write_snapshot(reports.quota_usage(quotas, table, AS_OF, QUOTA_PCT), f"{out}/report")
     sinks.export_text(reports.quota_alert_lines(report), f"{out}/alerts")
     sinks.export_csv(report, f"{out}/report_csv", single_file=True)
