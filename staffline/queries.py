@@ -375,8 +375,8 @@ def silver_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = []
     for name, df in tables.items():
         folder = sinks.export_csv(df, f"{out}/{name}")
-        lines = (spark.read.text(folder)
-                 .where(F.col("value") != F.lit(",".join(df.columns)))
+        # Parsed back as CSV (quoted values may hold line breaks), header skipped.
+        lines = (spark.read.option("header", True).option("multiLine", True).csv(folder)
                  .agg(F.count(F.lit(1)).alias("rows")))
         counts.append(lines.select(F.lit(name).alias("table_name"), "rows"))
     result = counts[0].unionByName(counts[1]).unionByName(counts[2])

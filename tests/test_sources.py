@@ -93,3 +93,13 @@ def test_write_once_never_deletes(spark):
     folder = commits.write_once(df, f"{base}/broken")
     assert folder.startswith(f"{base}/broken.attempt-") and os.path.exists(f"{base}/broken/part-0")
     assert commits.committed_folder(spark, f"{base}/broken") == folder
+
+
+def test_csv_export_keeps_line_breaks_in_values(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="export-"), "staff")
+    schema = SCHEMAS["staff_master"]
+    # Names below are made up for the test, one with a line break and a comma.
+    df = spark.createDataFrame([(1, "Ann\nLee", 30), (2, "Bo, Jr", 41)], schema)
+    folder = sinks.export_csv(df, out)
+    back = spark.read.option("header", True).option("multiLine", True).schema(schema).csv(folder)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
