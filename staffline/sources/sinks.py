@@ -37,8 +37,8 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
 
 
 def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a header CSV export back with its declared schema."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    """Read a header CSV export back with its declared schema (quoted line breaks kept)."""
+    return spark.read.options(**CSV_OPTIONS).option("multiLine", True).schema(schema).csv(path)
 
 
 def export_text(df: DataFrame, path: str) -> str:
