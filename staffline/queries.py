@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from staffline.functions.dates import utc_day_of_timestamp
 from staffline.operators.calendar import day_calendar
 from staffline.plans import insights, leaves, messages, quality, reports, staff, strikes, tenure
-from staffline.session import run_dir, stable_dir
+from staffline.session import fingerprint, run_dir, stable_dir
 from staffline.sources import files, sinks
 from staffline.sources.tables import FEEDS, Tables
 
@@ -479,9 +479,10 @@ def message_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def message_archive_job(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
     """Archive the rows retention drops, partitioned by day and run; return this run's rows."""
-    # One archive per dataset with a folder per run: a rerun of a run reuses
-    # its committed rows, and other runs' rows of the same day are untouched.
-    out = stable_dir(spark, "message_archive", tables_dir)
+    # One archive per input fingerprint with a folder per run: a rerun of a run
+    # reuses its committed rows, and other runs' rows of the same day are untouched.
+    out = stable_dir(spark, "message_archive",
+                     fingerprint(spark, [Tables(spark, tables_dir).path(n) for n in ("message_log", "word_lists")]))
     run = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     rows = messages.expiring(flagged(Tables(spark, tables_dir)), RETENTION_AS_OF)
     folder = sinks.write_archive(rows, f"{out}/archive/run={run}", ["date"])
@@ -583,9 +584,11 @@ def daily_strike_cycle(spark: SparkSession, tables_dir: str, day: dt.date = CYCL
     its own outputs and adds nothing twice.
     """
     t = Tables(spark, tables_dir)
-    # Outputs are addressed by dataset and day and written once, so a retried
-    # cycle reuses what it committed and adds nothing twice.
-    base = stable_dir(spark, "daily_strike_cycle", tables_dir)
+    # Outputs are addressed by the input files' fingerprint and the day and
+    # written once, so a retried cycle reuses what it committed and adds
+    # nothing twice, while changed inputs get a folder of their own.
+    inputs = [t.path(n) for n in ("message_log", "word_lists", "strike_ledger", "tenure_history")]
+    base = stable_dir(spark, "daily_strike_cycle", fingerprint(spark, inputs))
     out = f"{base}/day={day.isoformat()}"
     rows = sinks.write_snapshot(flagged(t), f"{out}/flagged_in")
     state = strikes.cycle(rows, t.strike_ledger, t.tenure_history, strikes.empty_history(spark), day)

@@ -61,3 +61,24 @@ def stable_dir(spark: SparkSession, job: str, key: str) -> str:
     partitions or snapshots.
     """
     return f"{work_root(spark)}/{job}/{hashlib.sha1(key.encode()).hexdigest()[:12]}"
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A key that changes when any file under ``paths`` changes (name, size, time).
+
+    Only the file listing is read, never the data.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for path in sorted(paths):
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        if not fs.exists(p):
+            parts.append(f"{path}:missing")
+            continue
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            st = files.next()
+            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(parts).encode()).hexdigest()
