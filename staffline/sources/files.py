@@ -38,9 +38,18 @@ def read_feed_csv(spark: SparkSession, paths: str | list[str], schema: T.StructT
                       F.col("_metadata.file_modification_time").alias("file_time"),
                       F.col("_metadata.file_block_start").alias("_block"),
                       F.monotonically_increasing_id().alias("_seq"))
-    # Rows of a file keep their order within a split; line numbers follow it.
-    w = Window.partitionBy("file_name").orderBy("_block", "_seq")
-    return meta.withColumn("line_no", F.row_number().over(w)).drop("_block", "_seq")
+    # Rows of one split are read in order and numbered consecutively, so a
+    # row's line is the rows of the file's earlier splits plus its place in
+    # its own split.  Only a per-split summary meets in one window, so a very
+    # large file is still numbered by all of its splits in parallel.
+    splits = meta.groupBy("file_name", "_block").agg(F.min("_seq").alias("_first"),
+                                                     F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    numbered = meta.join(splits.select("file_name", "_block", "_first", "_before"),
+                         on=["file_name", "_block"], how="inner")
+    line = F.col("_before") + (F.col("_seq") - F.col("_first")) + 1
+    return numbered.withColumn("line_no", line.cast("int")).drop("_block", "_seq", "_first", "_before")
 
 
 def listing(spark: SparkSession, directory: str, pattern: str = "*.csv") -> DataFrame:

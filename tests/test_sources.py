@@ -103,3 +103,17 @@ def test_csv_export_keeps_line_breaks_in_values(spark):
     folder = sinks.export_csv(df, out)
     back = spark.read.option("header", True).option("multiLine", True).schema(schema).csv(folder)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_line_numbers_span_splits(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="big-"), "leave.csv")
+    with open(path, "w") as fh:
+        fh.write("emp_id,date,status\n")
+        for i in range(1, 20001):
+            fh.write(f"{i},2024-03-04,ACTIVE\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        got = files.read_feed_csv(spark, path, SCHEMAS["leave_feed"]).select("emp_id", "line_no").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(got) == 20000 and all(r.emp_id == r.line_no for r in got)
