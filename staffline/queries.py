@@ -57,9 +57,19 @@ def loaded_staff(t: Tables) -> DataFrame:
     return staff.daily_load(t.staff_master, t.staff_feed)
 
 
+_FLAG_WORDS: dict[tuple[str, int, str], messages.FlagWords] = {}
+
+
 def flag_word_set(t: Tables) -> messages.FlagWords:
-    """The flag word set of the stored word lists (size-checked)."""
-    return messages.FlagWords(t.word_lists)
+    """The flag word set of the stored word lists (size-checked).
+
+    It is built once per session and word-list file version, since every
+    message query needs it and it changes only when the lists do.
+    """
+    key = (t.spark.sparkContext.applicationId, id(t.spark), fingerprint(t.spark, [t.path("word_lists")]))
+    if key not in _FLAG_WORDS:
+        _FLAG_WORDS[key] = messages.FlagWords(t.word_lists)
+    return _FLAG_WORDS[key]
 
 
 def flagged(t: Tables, keep_key: bool = False) -> DataFrame:
