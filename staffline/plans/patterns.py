@@ -111,18 +111,23 @@ def absence_forecast(spark: SparkSession, leaves: DataFrame, feed: DataFrame, ho
                       .alias("expected_absent"))
 
 
-def strike_escalation_risk(ledger: DataFrame, flagged: DataFrame, as_of: dt.date,
-                           limit: int = 10, horizon_days: int = 30) -> DataFrame:
+def recent_strikes(flagged: DataFrame, as_of: dt.date, horizon_days: int = 30) -> DataFrame:
+    """Flagged messages per sender in the ``horizon_days`` up to ``as_of`` (emp_id, flagged_recent)."""
+    start = as_of - dt.timedelta(days=horizon_days)
+    day = utc_day_of_timestamp("time_stamp")
+    return (flagged.groupBy(F.col("sender_id").alias("emp_id"))
+            .agg(F.count(F.when((day > F.lit(start)) & (day <= F.lit(as_of)), 1)).alias("flagged_recent")))
+
+
+def strike_escalation_risk(ledger: DataFrame, recent: DataFrame, limit: int = 10,
+                           horizon_days: int = 30) -> DataFrame:
     """Chance of reaching ``limit`` strikes within ``horizon_days``.
 
     Strikes are modelled as a Poisson process at the employee's rate over the
-    last ``horizon_days``; the risk is P(N >= remaining) for N ~ Poisson(rate
-    * horizon), summed in closed form for the few remaining strikes.
+    last ``horizon_days`` (``recent`` from :func:`recent_strikes`); the risk
+    is P(N >= remaining) for N ~ Poisson(rate * horizon), summed in closed
+    form for the few remaining strikes.
     """
-    start = as_of - dt.timedelta(days=horizon_days)
-    day = utc_day_of_timestamp("time_stamp")
-    recent = (flagged.where((day > F.lit(start)) & (day <= F.lit(as_of)))
-              .groupBy(F.col("sender_id").alias("emp_id")).agg(F.count(F.lit(1)).alias("flagged_recent")))
     base = (ledger.select("emp_id", "strike_count", "last_strike_date").join(recent, "emp_id", "left")
             .withColumn("flagged_recent", F.coalesce("flagged_recent", F.lit(0)))
             .withColumn("daily_rate", F.col("flagged_recent") / F.lit(horizon_days))

@@ -699,4 +699,5 @@ def strike_escalation_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     from staffline.plans import patterns
     t = Tables(spark, tables_dir)
     rows = flagged(t)
-    return patterns.strike_escalation_risk(accumulated_ledger(t, rows), rows, AS_OF)
+    # Both branches start from the same flagged rows, so Spark reuses one scan.
+    return patterns.strike_escalation_risk(accumulated_ledger(t, rows), patterns.recent_strikes(rows, AS_OF))

@@ -31,7 +31,8 @@ def test_escalation_risk_is_poisson_tail(spark):
     # Flagged messages below are made up for the test.
     flagged = spark.createDataFrame([(1, 9, "X", dt.datetime(2024, 6, d, 9)) for d in range(1, 16)],
                                     "sender_id long, receiver_id long, msg_text string, time_stamp timestamp")
-    got = {r.emp_id: r for r in patterns.strike_escalation_risk(ledger, flagged, D(2024, 6, 30)).collect()}
+    recent = patterns.recent_strikes(flagged, D(2024, 6, 30))
+    got = {r.emp_id: r for r in patterns.strike_escalation_risk(ledger, recent).collect()}
     lam = 15 / 30 * 30
     want = 1 - sum(math.exp(-lam) * lam**i / math.factorial(i) for i in range(2))
     assert abs(got[1].risk - want) < 1e-6 and got[1].band == "high"
