@@ -117,3 +117,20 @@ def test_line_numbers_span_splits(spark):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(got) == 20000 and all(r.emp_id == r.line_no for r in got)
+
+
+def test_text_snapshot_and_archive_round_trips(spark):
+    base = tempfile.mkdtemp(prefix="sinks-")
+    lines = spark.createDataFrame([("emp_id=1 year=2024 used=9 quota=10",), ("x y",)], "line string")
+    folder = sinks.export_text(lines, f"{base}/alerts")
+    assert sorted(r.value for r in spark.read.text(folder).collect()) == sorted(r.line for r in lines.collect())
+    quotas = spark.createDataFrame([(1, 10, 2023), (1, 12, 2024), (2, 0, 2024)], "emp_id long, leave_quota int, year int")
+    back = sinks.write_snapshot(quotas, f"{base}/quotas", partition_by=["year"])
+    assert sorted(map(tuple, back.select(*quotas.columns).collect())) == sorted(map(tuple, quotas.collect()))
+    assert sorted(n for n in os.listdir(f"{base}/quotas") if not n.startswith(".")) == ["_SUCCESS", "year=2023", "year=2024"]
+    rows = spark.createDataFrame([(1, "2024-01-02"), (2, "2024-01-03")], "x int, date string")
+    arch = sinks.write_archive(rows, f"{base}/archive/run=r1", ["date"])
+    again = sinks.write_archive(rows, f"{base}/archive/run=r1", ["date"])
+    assert arch == again
+    stored = spark.read.schema("x int, date string, run string").parquet(f"{base}/archive")
+    assert sorted(map(tuple, stored.collect())) == [(1, "2024-01-02", "r1"), (2, "2024-01-03", "r1")]
