@@ -133,4 +133,5 @@ def test_text_snapshot_and_archive_round_trips(spark):
     again = sinks.write_archive(rows, f"{base}/archive/run=r1", ["date"])
     assert arch == again
     stored = spark.read.schema("x int, date string, run string").parquet(f"{base}/archive")
-    assert sorted(map(tuple, stored.collect())) == [(1, "2024-01-02", "r1"), (2, "2024-01-03", "r1")]
+    got = stored.select("x", "date", "run").collect()
+    assert sorted(map(tuple, got)) == [(1, "2024-01-02", "r1"), (2, "2024-01-03", "r1")]
