@@ -14,7 +14,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffline.functions.dates import utc_day_of_timestamp
 from staffline.operators.calendar import day_calendar
 from staffline.plans import insights, leaves, messages, quality, reports, staff, strikes, tenure
 from staffline.session import fingerprint, run_dir, stable_dir
