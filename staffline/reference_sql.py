@@ -501,7 +501,7 @@ FROM flagged GROUP BY 1
 """
 
 HOURLY_MESSAGE_WINDOWS_STREAM = _with(MESSAGES) + """
-SELECT time_bucket(INTERVAL 1 HOUR, timezone('UTC', d.time_stamp)) AS window_start, count(*) AS messages,
+SELECT time_bucket(INTERVAL 1 HOUR, d.time_stamp) AS window_start, count(*) AS messages,
        count(f."offset") AS flagged
 FROM decoded d LEFT JOIN flagged f ON d."partition" = f."partition" AND d."offset" = f."offset"
 GROUP BY 1
