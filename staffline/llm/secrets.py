@@ -1,0 +1,23 @@
+"""Secret scans: fixed patterns, and character Markov models for the rest.
+
+Three patterns find assigned values, access keys and long hexadecimal strings.
+What they cannot name is found by its look: one first-order Markov model of
+character classes is trained on random strings, another on ordinary
+identifiers, and a candidate is a secret if it is much likelier under the
+first.  Everything is plain column expressions over whole texts.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from staffline.llm.frames import pick, store, unused
+
+#: Kind, pattern, the group that holds the value, and the value's least length.
+PATTERNS = (
+    ("assign", r"""(?i:(?:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 6),
+    ("access", r"AKIA[A-Z0-9]+", 0, 20),
+    ("hex", r"[0-9a-f]{24,}", 0, 24),
+)
+KINDS = (*[kind for kind, *_ in PATTERNS], "random")
