@@ -36,6 +36,13 @@ def unused(df: DataFrame, name: str) -> str:
     return name
 
 
+def measured(documents: DataFrame, text: str = "text", size: str = "n_chars") -> DataFrame:
+    """Brings the column of text lengths, if there is one, in line with changed texts."""
+    if size not in documents.columns:
+        return documents
+    return documents.withColumn(size, F.length(F.col(f"`{text}`")).cast(documents.schema[size].dataType))
+
+
 def text_key(text: Column) -> Column:
     """128 bits that identify a text; null for a null text."""
     return F.unhex(F.md5(text))
