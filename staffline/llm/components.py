@@ -13,8 +13,8 @@ def components(links: DataFrame) -> DataFrame:
 
     Each pass hangs every node's neighbours on the smallest node it knows of
     (the large-star and small-star steps), so that the depth of the trees
-    shrinks by a factor per pass; a pass that changes nothing ends it.  Only
-    the sum and number of links reach the driver.  No links give no rows.
+    shrinks by a factor per pass, until all nodes of a component hang on its
+    smallest.  No links give no rows.
     """
     def star(edges: DataFrame, larger: bool) -> DataFrame:
         both = edges.union(edges.select(F.col("b"), F.col("a"))) if larger else edges
@@ -28,14 +28,13 @@ def components(links: DataFrame) -> DataFrame:
                 hung.select("a", F.col("least").alias("b")))
         return moved.where("a != b").distinct()
 
-    edges = store(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                  .where("a != b").distinct(), "components")
-    before = None
+    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
     while True:
         edges = store(star(star(edges, larger=True), larger=False), "components")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
+        # Done when every node hangs on one other that hangs on none.
+        roles = (edges.select(F.col("a").alias("node"), F.lit(1).alias("hangs"), F.lit(0).alias("holds"))
+                 .union(edges.select("b", F.lit(0), F.lit(1))).groupBy("node").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds")))
+        if roles.where("hangs > 1 or hangs = 1 and holds = 1").isEmpty():
             break
-        before = now
     roots = edges.select(F.col("b").alias("node")).distinct().withColumn("component", F.col("node"))
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
