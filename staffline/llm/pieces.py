@@ -13,6 +13,7 @@ import math
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import ahocorasick
 import pyarrow as pa
@@ -40,20 +41,20 @@ class Pieces:
     """A vocabulary with its automaton."""
 
     def __init__(self, model: bytes):
-        vocabulary = sentencepiece.SentencePieceProcessor(model_proto=model)
-        size = vocabulary.piece_size()
+        known = sentencepiece.SentencePieceProcessor(model_proto=model)
+        size = known.piece_size()
         self.texts: list[bytes] = [b""] * size
         self.bytes = [0] * 256
         self.automaton = ahocorasick.Automaton()
-        scores = [vocabulary.get_score(i) for i in range(size)]
+        scores = [known.get_score(i) for i in range(size)]
         # Scores of merge vocabularies are ranks; a rank stands for a frequency by Zipf's law.
         ranked = min(scores) < -1000
         for i in range(size):
-            piece = vocabulary.id_to_piece(i)
-            if vocabulary.is_byte(i):
+            piece = known.id_to_piece(i)
+            if known.is_byte(i):
                 self.bytes[int(piece[3:-1], 16)] = i
                 self.texts[i] = bytes([int(piece[3:-1], 16)])
-            elif not (vocabulary.is_control(i) or vocabulary.is_unknown(i) or vocabulary.is_unused(i)):
+            elif not (known.is_control(i) or known.is_unknown(i) or known.is_unused(i)):
                 text = piece.replace(SPACE, " ")
                 self.texts[i] = text.encode()
                 score = -math.log(i + 1) - 2.0 if ranked else scores[i]
@@ -114,6 +115,12 @@ class Pieces:
         return b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "surrogatepass")
 
 
+@lru_cache(maxsize=2)
+def vocabulary(model: bytes) -> Pieces:
+    """One automaton and one memo for all tasks that a Python process runs."""
+    return Pieces(model)
+
+
 def read_model(path: str) -> bytes:
     """The bytes of a vocabulary file, small enough to travel with each task."""
     with open(path, "rb") as file:
@@ -126,7 +133,7 @@ def encode(documents: DataFrame, model: bytes, id_column: str = "doc_id", text:
     A null text has null pieces, an empty one none; repeated rows stay.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model)
+        pieces = vocabulary(model)
         for batch in batches:
             for start in range(0, batch.num_rows, _ROWS):
                 part = batch.slice(start, _ROWS)
@@ -141,7 +148,7 @@ def encode(documents: DataFrame, model: bytes, id_column: str = "doc_id", text:
 def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     """``(doc_id, pieces, text)``: the texts that ``encode`` was given."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model)
+        pieces = vocabulary(model)
         for batch in batches:
             for start in range(0, batch.num_rows, _ROWS):
                 part = batch.slice(start, _ROWS)
@@ -154,7 +161,7 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
 
 def encoded_corpus(documents: DataFrame, model: str | None = None) -> DataFrame:
     """Piece ids of every document, with a digest of the text that they decode to."""
-    vocabulary = read_model(model or default_model())
-    return (decode(encode(documents, vocabulary), vocabulary)
+    content = read_model(model or default_model())
+    return (decode(encode(documents, content), content)
             .select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces",
                     F.sha2("text", 256).alias("text_sha256")))
