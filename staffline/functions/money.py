@@ -3,15 +3,14 @@
 Each strike cuts pay by 10%, compounded: the pay after ``k`` strikes is
 ``salary * 0.9^k`` rounded to cents, halves away from zero.  Doing this in
 doubles misrounds a few salaries, so the factor ``0.9^k`` is looked up as an
-exact decimal (it has exactly ``k`` decimal places) for every count up to
-``EXACT_STRIKES``, and Spark's decimal ``round`` then rounds half up exactly.
-Beyond that the factor is below 0.08 and no cent tie is possible for integer
-salaries, so a double factor is used.
+decimal of 27 places, and Spark's decimal ``round`` then rounds half up.  Up to
+27 strikes that factor is exact.  From 16 strikes on no integer salary falls on
+half a cent, and the places left out are far too small to move a sum across it.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
+from decimal import Context, Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 # Pay keeps this share of itself per strike.
 KEEP_RATE = Decimal("0.9")
 MONEY = "decimal(18,2)"
-# Largest count whose exact factor still fits Spark's 38-digit decimals.
+# Largest count whose exact divisor still fits Spark's 38-digit decimals, for undoing cuts.
 EXACT_STRIKES = 24
 
 
@@ -39,15 +38,16 @@ def _exact_range(k: Column) -> Column:
 
 def cut_salary(salary: Column | str, strikes: Column | str) -> Column:
     """``salary * 0.9^strikes`` to cents, half away from zero; NULL salary gives NULL."""
-    s = _col(salary).cast("decimal(12,0)")
+    s = _col(salary).cast("decimal(10,0)")
     k = _col(strikes)
-    # 0.9^k for k = 1..24, each with exactly k decimal places.
-    factor = _lookup([KEEP_RATE**n for n in range(1, EXACT_STRIKES + 1)],
-                     f"decimal({EXACT_STRIKES},{EXACT_STRIKES})", k)
-    approx = F.round(s.cast("double") * F.pow(F.lit(0.9), k.cast("double")), 2)
-    return (F.when(k <= 0, s.cast(MONEY))
-            .when(_exact_range(k), F.round(s * factor, 2).cast(MONEY))
-            .otherwise(approx.cast(MONEY)))
+    # 0.9^k for each k that leaves a cent of any 32-bit salary.
+    places, factors = Context(prec=60), [Decimal(1)]
+    while factors[-1] * 2**31 > Decimal("0.001"):
+        factors.append(places.multiply(factors[-1], KEEP_RATE))
+    table = F.split(F.lit(",".join(f"{f:.27f}" for f in factors[1:])), ",").cast("array<decimal(27,27)>")
+    factor = F.get(table, k.cast("int") - 1)
+    return F.when(k <= 0, s.cast(MONEY)).otherwise(
+        F.when(s.isNotNull() & k.isNotNull(), F.coalesce(F.round(s * factor, 2), F.lit(0)).cast(MONEY)))
 
 
 def recover_salary(cut: Column | str, strikes: Column | str) -> Column:

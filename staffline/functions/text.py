@@ -14,7 +14,7 @@ TOKEN_SEPARATORS = r"(?U)[\s\x1C-\x1F]+"
 
 # An employee id is a whole base-10 integer, optionally signed, with
 # surrounding ASCII spaces allowed.
-ID_PATTERN = r"^ *[+-]?[0-9]+ *$"
+ID_PATTERN = r"^ *[+-]?[0-9]+ *\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -25,7 +25,10 @@ PAYLOAD_SCHEMA = T.StructType([
     T.StructField("_unparsed", T.StringType()),
 ])
 # Text that is not a JSON object lands in ``_unparsed`` instead of the fields.
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_unparsed"}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_unparsed",
+                "allowSingleQuotes": "false"}
+# The JSON reader stops at the end of the object, so what follows it is looked for here.
+ENDS_WITH_OBJECT = r"\}[ \t\r\n]*\z"
 MESSAGE_COLUMNS = ["sender_id", "receiver_id", "msg_text", "time_stamp"]
 RECORD_KEY = ["partition", "offset"]
 
@@ -44,7 +47,8 @@ def _text(records: DataFrame) -> Column:
 
 
 def _payload(records: DataFrame) -> Column:
-    return F.from_json(_text(records), PAYLOAD_SCHEMA, JSON_OPTIONS)
+    text = _text(records)
+    return F.when(text.rlike(ENDS_WITH_OBJECT), F.from_json(text, PAYLOAD_SCHEMA, JSON_OPTIONS))
 
 
 def _is_object(payload: Column) -> Column:
@@ -163,6 +167,11 @@ def flag(records: DataFrame, words: FlagWords, keep_key: bool = False) -> DataFr
     return out.select(*cols)
 
 
+def sent_before(day: dt.date) -> Column:
+    """Condition on raw records, which reaches the scan: sent before the start of the UTC day."""
+    return F.col("timestamp") < F.lit(dt.datetime.combine(day, dt.time(), dt.timezone.utc))
+
+
 def retention(flagged: DataFrame, as_of: dt.date) -> DataFrame:
     """Drop messages from UTC days before ``as_of``; a NULL time keeps the row."""
     return flagged.where(~F.coalesce(utc_day_of_timestamp("time_stamp") < F.lit(as_of), F.lit(False)))

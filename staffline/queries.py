@@ -438,7 +438,8 @@ def message_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 def message_decode_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records that cannot be decoded or attributed, with the reason."""
     t = Tables(spark, tables_dir)
-    return messages.decode_problems(messages.distinct_records(t.message_log))
+    # Few records are bad, so the copies are removed after the search.
+    return messages.distinct_records(messages.decode_problems(t.message_log))
 
 
 def flag_word_set_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -483,7 +484,9 @@ def flagged_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def message_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagged-message table after dropping days before 2024-06-01."""
-    return messages.retention(flagged(Tables(spark, tables_dir)), RETENTION_AS_OF)
+    t = Tables(spark, tables_dir)
+    recent = t.message_log.where(~F.coalesce(messages.sent_before(RETENTION_AS_OF), F.lit(False)))
+    return messages.flag(recent, flag_word_set(t))
 
 
 def message_archive_job(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
@@ -493,7 +496,9 @@ def message_archive_job(spark: SparkSession, tables_dir: str, run_id: str | None
     out = stable_dir(spark, "message_archive",
                      fingerprint(spark, [Tables(spark, tables_dir).path(n) for n in ("message_log", "word_lists")]))
     run = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    rows = messages.expiring(flagged(Tables(spark, tables_dir)), RETENTION_AS_OF)
+    t = Tables(spark, tables_dir)
+    old = t.message_log.where(messages.sent_before(RETENTION_AS_OF))
+    rows = messages.expiring(messages.flag(old, flag_word_set(t)), RETENTION_AS_OF)
     folder = sinks.write_archive(rows, f"{out}/archive/run={run}", ["date"])
     # Partition values are read as text, not re-typed by inference.
     layout = "sender_id long, receiver_id long, msg_text string, time_stamp timestamp, date string"
@@ -617,16 +622,27 @@ def strike_cycle_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --- streams ----------------------------------------------------------------------
-# The streams read the landed table files of the folder as their source.
+# The streams read a table, one file or a folder of part files, as their source,
+# and resume from their own folder: a second call applies only what is new.
+
+#: Changes whenever the streams' stored state does, so that old state is left alone.
+STREAM_STATE = "2"
+
+
+def _stream_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
+    return stable_dir(spark, name, f"{STREAM_STATE}:{tables_dir}")
+
+
+def _stream_source(tables_dir: str, table: str) -> str:
+    """The trailing ``*`` lets a file stream start from a single file as well."""
+    return f"{tables_dir}/{table}.parquet*"
 
-LOG_FILE = "message_log.parquet"
 
 def message_flag_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagged messages as maintained by the screening stream over the whole log."""
     from staffline.streaming import messages as streams
     t = Tables(spark, tables_dir)
-    rows = streams.flag_stream(spark, tables_dir, t.word_lists, run_dir(spark, "message_flag_stream"),
-                               pattern=LOG_FILE)
+    rows = streams.flag_stream(spark, _stream_source(tables_dir, "message_log"), t.word_lists, _stream_dir(spark, "message_flag_stream", tables_dir))
     return rows.select(*messages.MESSAGE_COLUMNS)
 
 
@@ -634,47 +650,46 @@ def message_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The message stream with redelivered records passed on once."""
     from staffline.streaming import messages as streams
     t = Tables(spark, tables_dir)
-    return streams.dedup_stream(spark, tables_dir, run_dir(spark, "message_dedup_stream"), pattern=LOG_FILE)
+    return streams.dedup_stream(spark, _stream_source(tables_dir, "message_log"), _stream_dir(spark, "message_dedup_stream", tables_dir))
 
 
 def strike_ledger_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The strike ledger as maintained batch by batch from the message stream."""
     from staffline.streaming import messages as streams
     t = Tables(spark, tables_dir)
-    return streams.ledger_stream(spark, tables_dir, t.word_lists, t.tenure_history, t.strike_ledger,
-                                 run_dir(spark, "strike_ledger_stream"), pattern=LOG_FILE)
+    return streams.ledger_stream(spark, _stream_source(tables_dir, "message_log"), t.word_lists, t.tenure_history, t.strike_ledger,
+                                 _stream_dir(spark, "strike_ledger_stream", tables_dir))
 
 
 def daily_flag_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagged messages and distinct offending senders per day, from the stream."""
     from staffline.streaming import messages as streams
     t = Tables(spark, tables_dir)
-    return streams.daily_flag_counts_stream(spark, tables_dir, t.word_lists,
-                                            run_dir(spark, "daily_flag_counts_stream"), pattern=LOG_FILE)
+    return streams.daily_flag_counts_stream(spark, _stream_source(tables_dir, "message_log"), t.word_lists,
+                                            _stream_dir(spark, "daily_flag_counts_stream", tables_dir))
 
 
 def hourly_message_windows_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All and flagged records per UTC hour, from the stream."""
     from staffline.streaming import messages as streams
     t = Tables(spark, tables_dir)
-    return streams.hourly_windows_stream(spark, tables_dir, t.word_lists,
-                                         run_dir(spark, "hourly_message_windows_stream"), pattern=LOG_FILE)
+    return streams.hourly_windows_stream(spark, _stream_source(tables_dir, "message_log"), t.word_lists,
+                                         _stream_dir(spark, "hourly_message_windows_stream", tables_dir))
 
 
 def sender_burst_sessions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sender bursts: sessions with gaps under 30 minutes holding at least 5 messages."""
     from staffline.streaming import messages as streams
     t = Tables(spark, tables_dir)
-    return streams.burst_sessions_stream(spark, tables_dir, run_dir(spark, "sender_burst_sessions_stream"),
-                                         pattern=LOG_FILE)
+    return streams.burst_sessions_stream(spark, _stream_source(tables_dir, "message_log"), _stream_dir(spark, "sender_burst_sessions_stream", tables_dir))
 
 
 def leave_upsert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The leave table as maintained by applying leave files as they land."""
     from staffline.streaming import leaves as leave_streams
     t = Tables(spark, tables_dir)
-    return leave_streams.upsert_stream(spark, tables_dir, t.leave_register,
-                                       run_dir(spark, "leave_upsert_stream"), pattern="leave_feed.parquet")
+    return leave_streams.upsert_stream(spark, _stream_source(tables_dir, "leave_feed"), t.leave_register,
+                                       _stream_dir(spark, "leave_upsert_stream", tables_dir))
 
 
 # --- open-ended analytics ---------------------------------------------------------

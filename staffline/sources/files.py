@@ -17,9 +17,29 @@ from pyspark.sql import types as T
 from staffline.functions.dates import utc_day_of_timestamp
 
 
+def files_by_header(spark: SparkSession, paths: str | list[str]) -> list[list[str]]:
+    """The files under ``paths``, those with the same first line together."""
+    lines = spark.read.text(paths).select("value", F.col("_metadata.file_path").alias("file"),
+                                          F.col("_metadata.file_block_start").alias("block"),
+                                          F.monotonically_increasing_id().alias("line")).where("block = 0")
+    headers = lines.groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    return [row.files for row in headers.groupBy("header").agg(F.collect_list("file").alias("files")).collect()]
+
+
 def read_feed_csv(spark: SparkSession, paths: str | list[str], schema: T.StructType,
                   with_file: bool = True) -> DataFrame:
-    """Header CSV files typed by column name; a bad value becomes NULL.
+    """Header CSV files typed by column name, whatever order each file has them in.
+
+    A bad value becomes NULL.  With ``with_file`` each row also carries
+    ``file_name``, ``file_time`` (modification time) and ``line_no`` (its data
+    line number in the file).
+    """
+    groups = files_by_header(spark, paths) or [paths]
+    return reduce(DataFrame.unionByName, [_read_alike(spark, files, schema, with_file) for files in groups])
+
+
+def _read_alike(spark: SparkSession, paths: str | list[str], schema: T.StructType, with_file: bool) -> DataFrame:
+    """Files that share one header.
 
     With ``with_file`` each row also carries ``file_name``, ``file_time``
     (modification time) and ``line_no`` (its data line number in the file).

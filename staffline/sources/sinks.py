@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from staffline.sources.commits import write_once
 
-CSV_OPTIONS = {"header": "true", "dateFormat": "yyyy-MM-dd",
+CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "dateFormat": "yyyy-MM-dd",
                "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 

@@ -109,11 +109,10 @@ def hourly_windows_stream(spark: SparkSession, source: str, word_lists: DataFram
 
     def handle(fresh: DataFrame, batch_id: int) -> None:
         decoded = messages.decode(fresh)
-        marked = words.mark(messages.attributable(decoded).select(*messages.RECORD_KEY, "msg_text"),
-                            messages.RECORD_KEY).where("is_flagged").select(*messages.RECORD_KEY, "is_flagged")
-        partial = (decoded.join(marked, on=messages.RECORD_KEY, how="left")
+        counts = F.col("is_flagged") & F.coalesce(F.col("sender_id") != F.col("receiver_id"), F.lit(False))
+        partial = (words.mark(decoded, messages.RECORD_KEY)
                    .groupBy(utc_hour_start("time_stamp").alias("window_start"))
-                   .agg(F.count(F.lit(1)).alias("messages"), F.count(F.col("is_flagged")).alias("flagged")))
+                   .agg(F.count(F.lit(1)).alias("messages"), F.count_if(counts).alias("flagged")))
         write_batch(partial, f"{out_dir}/partials", batch_id)
 
     RecordStream(spark, source, out_dir, max_files_per_trigger, pattern).run(handle, "hourly")

@@ -3,10 +3,10 @@
 Every stream here is a file stream with a checkpoint and a ``foreachBatch``
 sink.  A batch writes its outputs once under ``batch=<id>`` folders; a
 retried batch reuses what it committed before, so it adds nothing twice.  Redelivered records are removed inside a batch by their
-(partition, offset) key and across batches by a per-partition high-water
-mark of the offsets already passed on (a cumulative snapshot per batch): the topic is read per partition in
-offset order, so an offset at or below the mark is a copy.  The mark table
-holds one row per topic partition, a bound set by the topic, not the data.
+(partition, offset) key and across batches by the ranges of offsets already
+passed on (a cumulative snapshot per batch).  Files may arrive in any order, so
+an offset is a copy only if it lies in such a range.  Neighbouring ranges are
+merged: without gaps there is one for each topic partition.
 No watermark is used, so no record is ever dropped for being late.
 """
 
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staffline.sources import commits
@@ -23,13 +23,17 @@ from staffline.sources.tables import SCHEMAS
 BatchHandler = Callable[[DataFrame, int], None]
 
 
+def _batch_of(name: str) -> int:
+    return int(name.split("=", 1)[1].split(".attempt-", 1)[0])
+
+
 def batch_folders(spark: SparkSession, path: str) -> dict[int, str]:
     """Committed ``batch=<id>`` folders under ``path``, by batch id."""
     found: dict[int, str] = {}
     for name in sorted(commits.children(spark, path)):
         if not name.startswith("batch="):
             continue
-        batch_id = int(name.split("=", 1)[1].split(".attempt-", 1)[0])
+        batch_id = _batch_of(name)
         folder = f"{path}/{name}"
         if batch_id not in found and commits.is_committed(spark, folder):
             found[batch_id] = folder
@@ -43,9 +47,11 @@ def batch_ids(spark: SparkSession, path: str) -> list[int]:
 
 def latest_batch(spark: SparkSession, path: str, before: int | None = None) -> str | None:
     """Folder of the newest committed batch output (with id < ``before`` if given)."""
-    folders = batch_folders(spark, path)
-    ids = [i for i in folders if before is None or i < before]
-    return folders[max(ids)] if ids else None
+    names = [n for n in commits.children(spark, path) if n.startswith("batch=")]
+    for name in sorted(names, key=_batch_of, reverse=True):
+        if (before is None or _batch_of(name) < before) and commits.is_committed(spark, f"{path}/{name}"):
+            return f"{path}/{name}"
+    return None
 
 
 def read_batches(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
@@ -62,6 +68,15 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> str:
     return commits.write_once(df, f"{path}/batch={batch_id}")
 
 
+def merged_ranges(ranges: DataFrame) -> DataFrame:
+    """``(partition, low, high)`` with overlapping and adjoining ranges joined into one."""
+    order = Window.partitionBy("partition").orderBy("low", "high")
+    reached = F.max("high").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("low") > reached + 1, F.lit(True)).cast("int")
+    return (ranges.withColumn("_begins", begins).withColumn("_range", F.sum("_begins").over(order))
+            .groupBy("partition", "_range").agg(F.min("low").alias("low"), F.max("high").alias("high")).drop("_range"))
+
+
 class RecordStream:
     """A checkpointed stream of message records with redelivery removed.
 
@@ -69,7 +84,7 @@ class RecordStream:
     files read (a glob on file names).
     """
 
-    MARKS = "partition int, hw long"
+    PASSED = "partition int, low long, high long"
 
     def __init__(self, spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None,
                  pattern: str | None = None):
@@ -79,18 +94,18 @@ class RecordStream:
         self.out_dir = out_dir.rstrip("/")
         self.max_files = max_files_per_trigger
 
-    def _marks(self, batch_id: int) -> DataFrame:
-        """Offset high-water marks after the latest finished batch before ``batch_id``."""
-        folder = latest_batch(self.spark, f"{self.out_dir}/marks", before=batch_id)
+    def _passed(self, batch_id: int) -> DataFrame:
+        """Ranges of the offsets that batches before ``batch_id`` passed on."""
+        folder = latest_batch(self.spark, f"{self.out_dir}/passed", before=batch_id)
         if folder is None:
-            return self.spark.createDataFrame([], self.MARKS)
-        return self.spark.read.schema(self.MARKS).parquet(folder)
+            return self.spark.createDataFrame([], self.PASSED)
+        return self.spark.read.schema(self.PASSED).parquet(folder)
 
     def _fresh(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        marks = self._marks(batch_id)
+        passed = self._passed(batch_id)
         unique = batch.dropDuplicates(["partition", "offset"])
-        seen = (unique["partition"] == marks["partition"]) & (unique["offset"] <= marks["hw"])
-        return unique.join(F.broadcast(marks), seen, "left_anti")
+        seen = (unique["partition"] == passed["partition"]) & unique["offset"].between(passed["low"], passed["high"])
+        return unique.join(passed, seen, "left_anti")
 
     def run(self, handler: BatchHandler, name: str, every: str | None = None):
         """Call ``handler(fresh_records, batch_id)`` per micro-batch.
@@ -105,9 +120,9 @@ class RecordStream:
                 if fresh.isEmpty():
                     return
                 handler(fresh, batch_id)
-                # Marks are cumulative, so a batch reads one small snapshot.
-                seen = fresh.select("partition", F.col("offset").alias("hw")).unionByName(self._marks(batch_id))
-                write_batch(seen.groupBy("partition").agg(F.max("hw").alias("hw")), f"{self.out_dir}/marks", batch_id)
+                # Ranges are cumulative, so a batch reads one small snapshot.
+                seen = fresh.select("partition", F.col("offset").alias("low"), F.col("offset").alias("high"))
+                write_batch(merged_ranges(seen.unionByName(self._passed(batch_id))), f"{self.out_dir}/passed", batch_id)
             finally:
                 fresh.unpersist()
 

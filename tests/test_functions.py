@@ -69,3 +69,25 @@ def test_tokens_match_python_split_for_every_code_point(spark):
     got = [r[0] for r in df.select(tokens("t")).collect()]
     want = [f"A{c}B".split() for c in chars]
     assert got == want
+
+
+def test_pay_cuts_equal_decimal_arithmetic(spark):
+    from decimal import ROUND_HALF_UP, Context, Decimal
+
+    from staffline.functions.money import cut_salary
+    pairs = [(s, k) for s in (1, 15, 99_995, 1_234_567, 2**31 - 1) for k in range(0, 201, 1)]
+    exact = Context(prec=300, rounding=ROUND_HALF_UP)
+    rows = spark.createDataFrame(pairs, "s int, k long").select("s", "k", cut_salary("s", "k").alias("cut")).collect()
+    for s, k, cut in rows:
+        assert cut == exact.quantize(exact.multiply(Decimal(s), exact.power(Decimal("0.9"), k)), Decimal("0.01")), (s, k)
+
+
+def test_strict_decoding(spark):
+    # Message payloads below are made up for the test.
+    from staffline.plans.messages import decode
+    values = [b"{'sender': '1', 'receiver': '2', 'message': 'x'}", b'{"sender": "1\\n", "receiver": "2", "message": "x"}',
+              b'{"sender": "1", "receiver": "2", "message": "x"} tail', b' {"sender": " 1 ", "receiver": "2", "message": "x"} ']
+    records = spark.createDataFrame([(0, i, None, v) for i, v in enumerate(values)],
+                                    "partition int, offset long, timestamp timestamp, value binary")
+    found = {r.offset: (r.sender_id, r.msg_text) for r in decode(records).collect()}
+    assert found == {0: (None, None), 1: (None, "x"), 2: (None, None), 3: (1, "x")}

@@ -135,3 +135,21 @@ def test_text_snapshot_and_archive_round_trips(spark):
     stored = spark.read.schema("x int, date string, run string").parquet(f"{base}/archive")
     got = stored.select("x", "date", "run").collect()
     assert sorted(map(tuple, got)) == [(1, "2024-01-02", "r1"), (2, "2024-01-03", "r1")]
+
+
+def test_feed_files_with_different_column_orders(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from staffline.sources.files import read_feed_csv
+    (tmp_path / "a.csv").write_text("emp_id,name,age\n1,Ann,30\n")
+    (tmp_path / "b.csv").write_text("age,emp_id,name\n41,2,Bob\n")
+    schema = T.StructType.fromDDL("emp_id bigint, name string, age int")
+    rows = read_feed_csv(spark, str(tmp_path), schema, with_file=False).collect()
+    assert sorted(map(tuple, rows)) == [(1, "Ann", 30), (2, "Bob", 41)]
+
+
+def test_csv_export_keeps_padding(spark, tmp_path):
+    from staffline.sources import sinks
+    df = spark.createDataFrame([(1, "  padded name ")], "emp_id long, name string")
+    folder = sinks.export_csv(df, str(tmp_path / "export"))
+    assert sinks.read_csv_export(spark, folder, df.schema).collect() == df.collect()

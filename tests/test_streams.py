@@ -79,3 +79,28 @@ def test_continuous_screen_processes_new_files(spark):
     finally:
         query.stop()
     assert sorted(r.sender_id for r in streams.flagged_so_far(spark, out).collect()) == [1, 3]
+
+
+def test_later_files_with_lower_offsets_are_passed_on(spark):
+    files = [[5, 6], [1, 2], [2, 5, 3]]
+    landing, out = tempfile.mkdtemp(prefix="order-"), tempfile.mkdtemp(prefix="order-out-")
+    for i, offsets in enumerate(files):
+        rows = [_record(0, o, "1", "2", f"made up {o}", 1) for o in offsets]
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(os.path.join(landing, f"f{i}"))
+        streams.dedup_stream(spark, os.path.join(landing, "*"), out, max_files_per_trigger=1)
+    passed = streams.dedup_stream(spark, os.path.join(landing, "*"), out, max_files_per_trigger=1)
+    assert sorted(r.offset for r in passed.collect()) == [1, 2, 3, 5, 6]
+
+
+def test_named_streams_read_folders_of_part_files_and_resume(spark, data_root):
+    from staffline import queries
+
+    tables = tempfile.mkdtemp(prefix="tables-")
+    small = os.path.join(data_root, "sf0.001")
+    for name in ("message_log", "leave_feed", "leave_register"):
+        spark.read.parquet(f"{small}/{name}.parquet").repartition(3).write.parquet(f"{tables}/{name}.parquet")
+    for _ in range(2):
+        assert (queries.message_dedup_stream(spark, tables).count()
+                == queries.message_decode(spark, small).count() > 0)
+        assert queries.leave_upsert_stream(spark, tables).count() == queries.loaded_leaves(
+            queries.Tables(spark, small)).count() > 0
