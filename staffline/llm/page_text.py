@@ -185,7 +185,8 @@ def render(root: Node) -> str:
             todo += [(child, inside, False) for child in reversed(node.children)]
             continue
         kept -= tag in ("pre", "textarea")
-        flow.end()
+        if flow.node is node or tag in SPACED or tag in PLAIN:
+            flow.end()
         if flow.node is node:
             flows.pop()
             outer = flows[-1]
