@@ -28,7 +28,7 @@ SPACE = "▁"
 _PART = re.compile(r" *[^ ]+| +")
 #: Score of a character in byte pieces, below any other way to write a part of normal length.
 SPELLED = -1000.0
-_MEMO = 500_000
+_MEMO = 300_000
 _ROWS = 500
 
 

@@ -34,6 +34,7 @@ MIN_WORDS_LEFT = 0.5
 
 SYMBOLS = "#*$%&|<>"
 _SPACES = b" \t\n\x0b\x0c\r"
+_ROWS = 500
 _DIGITS = re.compile(rb"[0-9]+")
 
 FEATURES = ("doc_id long, host string, text_key binary, sketch long, n_words long, word_chars long, "
@@ -70,7 +71,7 @@ def _statistics(text: str, words_of: WordHashes) -> tuple:
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     words_of = WordHashes()
-    for batch in batches:
+    for batch in (whole.slice(at, _ROWS) for whole in batches for at in range(0, whole.num_rows, _ROWS)):
         rows = [_statistics(text or "", words_of) for text in batch.column("text").to_pylist()]
         columns = list(zip(*rows, strict=True)) or [[] for _ in range(8)]
         yield pa.RecordBatch.from_arrays(

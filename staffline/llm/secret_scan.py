@@ -29,6 +29,8 @@ ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 MARGIN = 0.7
 #: Share of the random model that is uniform, since its samples favour the alphabets of known patterns.
 UNIFORM_SHARE = 0.5
+#: How many pairs the character frequencies of ordinary identifiers weigh in each of their contexts.
+PRIOR_PAIRS = 1000
 
 _SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
@@ -86,12 +88,15 @@ def train(samples: DataFrame) -> list[float]:
     for secret, pair, count in pairs.groupBy("secret", "pair").count().collect():
         if pair[0] in ALPHABET and pair[1] in ALPHABET:
             counts[secret][ALPHABET.index(pair[0])][ALPHABET.index(pair[1])] = count
+    # Pairs that ordinary identifiers never showed are judged by how common their second character is.
+    common = [sum(row[i] for row in counts[False]) + 0.5 for i in range(size)]
+    common = [c / sum(common) for c in common]
     ratios = []
     for random, ordinary in zip(counts[True], counts[False], strict=True):
-        total_random, total_ordinary = sum(random) + size, sum(ordinary) + size
-        for r, o in zip(random, ordinary, strict=True):
+        total_random, total_ordinary = sum(random) + size, sum(ordinary) + PRIOR_PAIRS
+        for r, o, c in zip(random, ordinary, common, strict=True):
             likely = UNIFORM_SHARE / size + (1 - UNIFORM_SHARE) * (r + 1) / total_random
-            ratios.append(math.log(likely / ((o + 1) / total_ordinary)))
+            ratios.append(math.log(likely / ((o + PRIOR_PAIRS * c) / total_ordinary)))
     return ratios
 
 
