@@ -642,7 +642,8 @@ def message_flag_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagged messages as maintained by the screening stream over the whole log."""
     from staffline.streaming import messages as streams
     t = Tables(spark, tables_dir)
-    rows = streams.flag_stream(spark, _stream_source(tables_dir, "message_log"), t.word_lists, _stream_dir(spark, "message_flag_stream", tables_dir))
+    rows = streams.flag_stream(spark, _stream_source(tables_dir, "message_log"), t.word_lists,
+                               _stream_dir(spark, "message_flag_stream", tables_dir))
     return rows.select(*messages.MESSAGE_COLUMNS)
 
 
@@ -650,7 +651,8 @@ def message_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The message stream with redelivered records passed on once."""
     from staffline.streaming import messages as streams
     t = Tables(spark, tables_dir)
-    return streams.dedup_stream(spark, _stream_source(tables_dir, "message_log"), _stream_dir(spark, "message_dedup_stream", tables_dir))
+    return streams.dedup_stream(spark, _stream_source(tables_dir, "message_log"),
+                                _stream_dir(spark, "message_dedup_stream", tables_dir))
 
 
 def strike_ledger_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -681,7 +683,8 @@ def sender_burst_sessions_stream(spark: SparkSession, tables_dir: str) -> DataFr
     """Sender bursts: sessions with gaps under 30 minutes holding at least 5 messages."""
     from staffline.streaming import messages as streams
     t = Tables(spark, tables_dir)
-    return streams.burst_sessions_stream(spark, _stream_source(tables_dir, "message_log"), _stream_dir(spark, "sender_burst_sessions_stream", tables_dir))
+    return streams.burst_sessions_stream(spark, _stream_source(tables_dir, "message_log"),
+                                         _stream_dir(spark, "sender_burst_sessions_stream", tables_dir))
 
 
 def leave_upsert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
