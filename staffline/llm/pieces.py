@@ -12,11 +12,14 @@ from __future__ import annotations
 import math
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,10 +29,13 @@ from staffline.llm.frames import pick
 SPACE = "▁"
 #: No piece has a space after another character, so segmentations of these parts are independent.
 _PART = re.compile(r" *[^ ]+| +")
+#: The same where no piece has a line break beside another character either.
+_PART_OF_LINE = re.compile(r" *[^ \n]+| +|\n+")
 #: Score of a character in byte pieces, below any other way to write a part of normal length.
 SPELLED = -1000.0
-_MEMO = 300_000
+_MEMO = 1_000_000
 _ROWS = 500
+_ID = np.dtype(np.int32)
 
 
 def default_model() -> str:
@@ -60,14 +66,31 @@ class Pieces:
                 score = -math.log(i + 1) - 2.0 if ranked else scores[i]
                 self.automaton.add_word(text, (len(text), i, score))
         self.automaton.make_automaton()
+        #: Characters that are pieces themselves; a part of these is never spelled.
+        self.covered = {text for text in self.automaton if len(text) == 1}
         self.lengths = [len(text.decode("utf-8", "replace")) for text in self.texts]
-        self.memo: dict[str, list[int]] = {}
+        breaks = any("\n" in text and text.strip("\n") for text in self.automaton)
+        self.parts = (_PART if breaks else _PART_OF_LINE).findall
+        self.memo = _Memo(self)
+        self.column = pa.array(self.texts, pa.large_binary())
 
     def _segment(self, part: str) -> list[int]:
         size = len(part)
         best = [0.0] + [-math.inf] * size
         last = [-1] * (size + 1)
         lengths = self.lengths
+        if self.covered.issuperset(part):
+            for end, (length, piece, score) in self.automaton.iter(part):
+                end += 1
+                score += best[end - length]
+                if score > best[end]:
+                    best[end] = score
+                    last[end] = piece
+            ids = []
+            while size:
+                ids.append(last[size])
+                size -= lengths[last[size]]
+            return ids[::-1]
         settled = 0
 
         def spell(since: int, until: int) -> None:
@@ -86,7 +109,7 @@ class Pieces:
                 best[end + 1] = reached
                 last[end + 1] = piece
         spell(settled + 1, size + 1)
-        ids: list[int] = []
+        ids = []
         while size:
             piece = last[size]
             if piece < 0:
@@ -97,23 +120,39 @@ class Pieces:
                 size -= lengths[piece]
         return ids[::-1]
 
-    def encode(self, text: str) -> list[int]:
-        ids: list[int] = []
-        memo = self.memo
-        for part in _PART.findall(text):
-            found = memo.get(part)
-            if found is None:
-                found = self._segment(part)
-                if len(part) < 40:
-                    if len(memo) >= _MEMO:
-                        memo.clear()
-                    memo[part] = found
-            ids += found
+    def encode(self, texts: list[str | None]) -> pa.ListArray:
+        """The piece ids of each text, null for null."""
+        known, parts = self.memo.__getitem__, self.parts
+        found = [None if t is None else b"".join(map(known, parts(t))) for t in texts]
+        ends = np.cumsum([0, *(len(ids or b"") // _ID.itemsize for ids in found)], dtype=np.int32)
+        ids = np.frombuffer(b"".join(filter(None, found)), _ID)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(ids), mask=pa.array([ids is None for ids in found]))
+
+    def decode(self, pieces: pa.ListArray) -> pa.Array:
+        """The text of each list of piece ids, null for null."""
+        spelled = self.column.take(pieces.flatten())
+        _, ends, content = spelled.buffers()
+        found = np.frombuffer(ends, np.int64)[np.cumsum([0, *pc.fill_null(pc.list_value_length(pieces), 0).to_pylist()])].tolist()
+        text = content.to_pybytes() if content else b""
+        return pa.array([text[i:j].decode("utf-8", "surrogatepass") if valid else None
+                         for i, j, valid in zip(found, found[1:], pieces.is_valid().to_pylist())], pa.string())
+
+
+class _Memo(dict):
+    """Piece ids, as bytes, by part of a text; only short parts are kept."""
+
+    def __init__(self, pieces: Pieces):
+        super().__init__()
+        self.pieces = pieces
+
+    def __missing__(self, part: str) -> bytes:
+        ids = array("i", self.pieces._segment(part)).tobytes()
+        if len(part) < 40:
+            if len(self) >= _MEMO:
+                self.clear()
+            self[part] = ids
         return ids
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "surrogatepass")
-
 
 @lru_cache(maxsize=2)
 def vocabulary(model: bytes) -> Pieces:
@@ -137,8 +176,7 @@ def encode(documents: DataFrame, model: bytes, id_column: str = "doc_id", text:
         for batch in batches:
             for start in range(0, batch.num_rows, _ROWS):
                 part = batch.slice(start, _ROWS)
-                ids = [None if t is None else pieces.encode(t) for t in part.column("text").to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))],
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pieces.encode(part.column("text").to_pylist())],
                                                  names=["doc_id", "pieces"])
 
     rows = pick(documents, doc_id=id_column, text=text).withColumn("doc_id", F.col("doc_id").cast("long"))
@@ -152,8 +190,8 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, _ROWS):
                 part = batch.slice(start, _ROWS)
-                texts = [None if ids is None else pieces.decode(ids) for ids in part.column("pieces").to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("pieces"), pa.array(texts, pa.string())],
+                ids = part.column("pieces")
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids, pieces.decode(ids)],
                                                  names=["doc_id", "pieces", "text"])
 
     return encoded.select("doc_id", "pieces").mapInArrow(run, "doc_id long, pieces array<int>, text string")
