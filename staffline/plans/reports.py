@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffline.functions.money import cut_salary
@@ -14,25 +14,29 @@ from staffline.plans.leaves import ACTIVE, CANCELLED
 from staffline.plans.tenure import best_active
 
 
+def quota_complete() -> Column:
+    """Condition on quota feed rows: every stored column is present."""
+    return F.col("emp_id").isNotNull() & F.col("leave_quota").isNotNull() & F.col("year").isNotNull()
+
+
 def quota_rows(feed: DataFrame) -> DataFrame:
     """Quota feed rows with every column present, as received (repeats kept)."""
-    return (feed.where(F.col("emp_id").isNotNull() & F.col("leave_quota").isNotNull()
-                       & F.col("year").isNotNull())
-            .select("emp_id", "leave_quota", "year"))
+    return feed.where(quota_complete()).select("emp_id", "leave_quota", "year")
 
 
 def quota_rejects(feed: DataFrame) -> DataFrame:
     """Quota feed rows with a NULL, set aside from the load."""
-    return feed.where(F.col("emp_id").isNull() | F.col("leave_quota").isNull() | F.col("year").isNull())
+    return feed.where(~quota_complete())
 
 
-def holiday_rows(feed: DataFrame) -> DataFrame:
-    """Holiday feed rows with reason and date present, as received (repeats kept)."""
-    return feed.where(F.col("reason").isNotNull() & F.col("date").isNotNull()).select("reason", "date")
+def holiday_complete() -> Column:
+    """Condition on holiday feed rows: reason and date are present."""
+    return F.col("reason").isNotNull() & F.col("date").isNotNull()
 
 
 def holiday_rejects(feed: DataFrame) -> DataFrame:
-    return feed.where(F.col("reason").isNull() | F.col("date").isNull())
+    """Holiday feed rows with a NULL, set aside from the load."""
+    return feed.where(~holiday_complete())
 
 
 def remaining_working_days(spark: SparkSession, holidays: DataFrame, as_of: dt.date) -> DataFrame:

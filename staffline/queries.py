@@ -1,8 +1,9 @@
 """Named queries over a directory of stored tables and feeds.
 
 Each function takes ``(spark, tables_dir)`` and returns a DataFrame; jobs that
-also write outputs (snapshots, exports, quarantines) put them in a fresh run
-folder under the session's checkpoint directory and return what they stored.
+also write outputs put them under the session's checkpoint directory and return
+what they stored.  The daily loads, the yearly appends and the reports keep their
+tables there between runs: a later run adds only what is new.
 Parameters such as ``as_of`` are module constants for the named queries; the
 plans in :mod:`staffline.plans` take them as arguments.
 """
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from staffline.operators.calendar import day_calendar
 from staffline.plans import insights, leaves, messages, quality, reports, staff, strikes, tenure
 from staffline.session import fingerprint, run_dir, stable_dir
-from staffline.sources import files, sinks
+from staffline.sources import files, sinks, stored
 from staffline.sources.tables import FEEDS, Tables
 
 AS_OF = dt.date(2024, 6, 30)
@@ -45,12 +46,6 @@ def loaded_leaves(t: Tables) -> DataFrame:
     return leaves.apply(t.leave_register, t.leave_feed)
 
 
-def store_leaves(table: DataFrame, path: str) -> DataFrame:
-    """Write the leave table partitioned by year; reports read only the year they need."""
-    stored = sinks.write_snapshot(table.withColumn("year", F.year("date")), path, partition_by=["year"])
-    return stored
-
-
 def loaded_staff(t: Tables) -> DataFrame:
     """staff_master after loading the employee feed day by day."""
     return staff.daily_load(t.staff_master, t.staff_feed)
@@ -91,6 +86,27 @@ def accumulated_ledger(t: Tables, rows: DataFrame | None = None) -> DataFrame:
     return strikes.accumulate(t.strike_ledger, counts)
 
 
+#: Changes whenever the form of the tables and streams kept between runs does, so that old ones are left alone.
+KEPT_FORM = "3"
+
+
+def kept_dir(spark: SparkSession, name: str, inputs: str) -> str:
+    """The folder in which a job keeps its tables or its stream between runs over the same ``inputs``."""
+    return stable_dir(spark, name, f"{KEPT_FORM}:{inputs}")
+
+
+def load_tenure(t: Tables, out: str) -> tuple[str, DataFrame]:
+    """The kept history after the tenure days not loaded yet, with the name of its snapshot."""
+    return stored.load_new_days(t.tenure_history, t.tenure_feed, f"{out}/history",
+                                lambda table, rows: tenure.replay(table, rows, tenure.feed_day()))
+
+
+def load_leaves(t: Tables, out: str) -> tuple[str, DataFrame]:
+    """The kept leave table, partitioned by year, after the leave days not loaded yet."""
+    return stored.load_new_days(t.leave_register, t.leave_feed, f"{out}/leaves",
+                                lambda table, rows: leaves.apply(table, rows).withColumn("year", F.year("date")), ["year"])
+
+
 # --- tenure -----------------------------------------------------------------
 
 def headcount_after_two_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,12 +134,12 @@ def tenure_scd2_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tenure_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay the tenure feed day by day; store the history snapshot and its CSV export."""
+    """Apply the tenure days not loaded yet; store the history snapshot and its CSV export."""
     t = Tables(spark, tables_dir)
-    out = run_dir(spark, "tenure_daily_load")
-    history = sinks.write_snapshot(loaded_history(t), f"{out}/history")
-    sinks.write_snapshot(tenure.validate(t.tenure_feed), f"{out}/feed_report")
-    sinks.export_csv(history, f"{out}/history_csv")
+    out = kept_dir(spark, "tenure_daily_load", tables_dir)
+    day, history = load_tenure(t, out)
+    sinks.write_snapshot(tenure.validate(t.tenure_feed), f"{out}/feed_report/{day}")
+    sinks.export_csv(history, f"{out}/history_csv/{day}")
     return history
 
 
@@ -133,15 +149,13 @@ def tenure_feed_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def headcount_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load tenure, count active rows, refresh the (initially empty) stored report and export it."""
-    t = Tables(spark, tables_dir)
-    out = run_dir(spark, "headcount_report_job")
-    history = sinks.write_snapshot(loaded_history(t), f"{out}/history")
-    fresh = tenure.active_headcount(history)
-    stored = spark.createDataFrame([], "designation string, active_count bigint")
-    report = sinks.write_snapshot(reports.refresh_report(stored, fresh, "designation", "active_count"),
-                                  f"{out}/report")
-    sinks.export_csv(report, f"{out}/report_csv", single_file=True)
+    """Load tenure, count active rows, merge them into the stored report and export it."""
+    t = Tables(spark, tables_dir)
+    out = kept_dir(spark, "headcount_report_job", tables_dir)
+    _, history = load_tenure(t, out)
+    version, report = stored.refresh(f"{out}/report", tenure.active_headcount(history),
+                                     lambda last, fresh: reports.refresh_report(last, fresh, "designation", "active_count"))
+    sinks.export_csv(report, f"{out}/report_csv/{version}", single_file=True)
     return report
 
 
@@ -187,13 +201,13 @@ def approx_salary_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- staff --------------------------------------------------------------------
 
 def staff_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load employees day by day; store quarantine, conflicts, the snapshot and its CSV."""
+    """Load the employee days not loaded yet; store quarantine, conflicts, the snapshot and its CSV."""
     t = Tables(spark, tables_dir)
-    out = run_dir(spark, "staff_daily_load")
-    sinks.write_snapshot(staff.validate(t.staff_feed), f"{out}/quarantine")
-    sinks.write_snapshot(staff.conflicts(t.staff_master, t.staff_feed), f"{out}/conflicts")
-    employees = sinks.write_snapshot(loaded_staff(t), f"{out}/employees")
-    sinks.export_csv(employees, f"{out}/employees_csv")
+    out = kept_dir(spark, "staff_daily_load", tables_dir)
+    day, employees = stored.load_new_days(t.staff_master, t.staff_feed, f"{out}/employees", staff.daily_load)
+    sinks.write_snapshot(staff.validate(t.staff_feed), f"{out}/quarantine/{day}")
+    sinks.write_snapshot(staff.conflicts(t.staff_master, t.staff_feed), f"{out}/conflicts/{day}")
+    sinks.export_csv(employees, f"{out}/employees_csv/{day}")
     return employees
 
 
@@ -222,32 +236,38 @@ def current_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- quotas and holidays ------------------------------------------------------
 
+def load_quotas(t: Tables, out: str) -> DataFrame:
+    """The kept quota table after appending the feed files that it does not hold yet."""
+    rows = t.quota_feed.where(reports.quota_complete())
+    return stored.append_files(rows, f"{out}/quotas", ["year"]).select("emp_id", "leave_quota", "year")
+
+
 def quota_yearly_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append the quota feed; rows with a NULL are quarantined; the table is partitioned by year."""
+    """Append new quota files to the table, partitioned by year; rows with a NULL are quarantined."""
     t = Tables(spark, tables_dir)
-    out = run_dir(spark, "quota_yearly_load")
-    sinks.write_snapshot(reports.quota_rejects(t.quota_feed), f"{out}/quarantine")
-    return sinks.write_snapshot(reports.quota_rows(t.quota_feed), f"{out}/quotas", partition_by=["year"]) \
-        .select("emp_id", "leave_quota", "year")
+    out = kept_dir(spark, "quota_yearly_load", tables_dir)
+    stored.append_files(reports.quota_rejects(t.quota_feed), f"{out}/quarantine")
+    return load_quotas(t, out)
 
 
 def holiday_yearly_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append the holiday calendar; rows with a NULL are quarantined."""
+    """Append new holiday files to the table; rows with a NULL are quarantined."""
     t = Tables(spark, tables_dir)
-    out = run_dir(spark, "holiday_yearly_load")
-    sinks.write_snapshot(reports.holiday_rejects(t.holiday_feed), f"{out}/quarantine")
-    return sinks.write_snapshot(reports.holiday_rows(t.holiday_feed), f"{out}/holidays")
+    out = kept_dir(spark, "holiday_yearly_load", tables_dir)
+    stored.append_files(reports.holiday_rejects(t.holiday_feed), f"{out}/quarantine")
+    return stored.append_files(t.holiday_feed.where(reports.holiday_complete()), f"{out}/holidays").select("reason", "date")
 
 
 # --- leaves -------------------------------------------------------------------
 
 def leave_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert the leave feed into the register; store quarantine, snapshot and CSV."""
+    """Upsert the leave days not loaded yet; store quarantine, snapshot and CSV."""
     t = Tables(spark, tables_dir)
-    out = run_dir(spark, "leave_daily_load")
-    sinks.write_snapshot(leaves.validate(t.leave_feed), f"{out}/quarantine")
-    table = store_leaves(loaded_leaves(t), f"{out}/leaves").select(*leaves.LEAVE_COLUMNS)
-    sinks.export_csv(table, f"{out}/leaves_csv")
+    out = kept_dir(spark, "leave_daily_load", tables_dir)
+    day, table = load_leaves(t, out)
+    table = table.select(*leaves.LEAVE_COLUMNS)
+    sinks.write_snapshot(leaves.validate(t.leave_feed), f"{out}/quarantine/{day}")
+    sinks.export_csv(table, f"{out}/leaves_csv/{day}")
     return table
 
 
@@ -279,17 +299,16 @@ def excessive_upcoming_leave(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upcoming_leave_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load leaves, compute excessive upcoming leave, refresh the stored report and export it."""
+    """Load leaves, merge excessive upcoming leave into the stored report and export it."""
     t = Tables(spark, tables_dir)
-    out = run_dir(spark, "upcoming_leave_report_job")
-    stored = store_leaves(loaded_leaves(t), f"{out}/leaves")
+    out = kept_dir(spark, "upcoming_leave_report_job", tables_dir)
+    _, booked = load_leaves(t, out)
     # Upcoming leave lies in as_of's year: only that partition is read.
-    table = stored.where(F.col("year") == AS_OF.year).drop("year")
-    fresh = reports.excessive_upcoming_leave(spark, table, t.holiday_feed, AS_OF, UPCOMING_PCT)
-    stored = spark.createDataFrame([], "emp_id bigint, upcoming_leaves bigint")
-    report = sinks.write_snapshot(reports.refresh_report(stored, fresh, "emp_id", "upcoming_leaves"),
-                                  f"{out}/report")
-    sinks.export_csv(report, f"{out}/report_csv", single_file=True)
+    table = booked.where(F.col("year") == AS_OF.year).drop("year")
+    current = reports.excessive_upcoming_leave(spark, table, t.holiday_feed, AS_OF, UPCOMING_PCT)
+    version, report = stored.refresh(f"{out}/report", current,
+                                     lambda last, fresh: reports.refresh_report(last, fresh, "emp_id", "upcoming_leaves"))
+    sinks.export_csv(report, f"{out}/report_csv/{version}")
     return report
 
 
@@ -319,14 +338,14 @@ def quota_alert_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quota_usage_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load quotas and leaves, replace the stored report whole, write alerts and the CSV export."""
     t = Tables(spark, tables_dir)
-    out = run_dir(spark, "quota_usage_report_job")
-    quotas = sinks.write_snapshot(reports.quota_rows(t.quota_feed), f"{out}/quotas", partition_by=["year"])
-    stored = store_leaves(loaded_leaves(t), f"{out}/leaves")
+    out = kept_dir(spark, "quota_usage_report_job", tables_dir)
+    quotas = load_quotas(t, out)
+    _, taken = load_leaves(t, out)
     # Quota use counts leave of as_of's year only: that partition is read.
-    table = stored.where(F.col("year") == AS_OF.year).drop("year")
-    report = sinks.write_snapshot(reports.quota_usage(quotas, table, AS_OF, QUOTA_PCT), f"{out}/report")
-    sinks.export_text(reports.quota_alert_lines(report), f"{out}/alerts")
-    sinks.export_csv(report, f"{out}/report_csv", single_file=True)
+    table = taken.where(F.col("year") == AS_OF.year).drop("year")
+    version, report = stored.refresh(f"{out}/report", reports.quota_usage(quotas, table, AS_OF, QUOTA_PCT))
+    sinks.export_text(reports.quota_alert_lines(report), f"{out}/alerts/{version}")
+    sinks.export_csv(report, f"{out}/report_csv/{version}")
     return report
 
 
@@ -493,8 +512,8 @@ def message_archive_job(spark: SparkSession, tables_dir: str, run_id: str | None
     """Archive the rows retention drops, partitioned by day and run; return this run's rows."""
     # One archive per input fingerprint with a folder per run: a rerun of a run
     # reuses its committed rows, and other runs' rows of the same day are untouched.
-    out = stable_dir(spark, "message_archive",
-                     fingerprint(spark, [Tables(spark, tables_dir).path(n) for n in ("message_log", "word_lists")]))
+    out = kept_dir(spark, "message_archive",
+                   fingerprint(spark, [Tables(spark, tables_dir).path(n) for n in ("message_log", "word_lists")]))
     run = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     t = Tables(spark, tables_dir)
     old = t.message_log.where(messages.sent_before(RETENTION_AS_OF))
@@ -602,7 +621,7 @@ def daily_strike_cycle(spark: SparkSession, tables_dir: str, day: dt.date = CYCL
     # written once, so a retried cycle reuses what it committed and adds
     # nothing twice, while changed inputs get a folder of their own.
     inputs = [t.path(n) for n in ("message_log", "word_lists", "strike_ledger", "tenure_history")]
-    base = stable_dir(spark, "daily_strike_cycle", fingerprint(spark, inputs))
+    base = kept_dir(spark, "daily_strike_cycle", fingerprint(spark, inputs))
     out = f"{base}/day={day.isoformat()}"
     rows = sinks.write_snapshot(flagged(t), f"{out}/flagged_in")
     state = strikes.cycle(rows, t.strike_ledger, t.tenure_history, strikes.empty_history(spark), day)
@@ -625,14 +644,6 @@ def strike_cycle_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
 # The streams read a table, one file or a folder of part files, as their source,
 # and resume from their own folder: a second call applies only what is new.
 
-#: Changes whenever the streams' stored state does, so that old state is left alone.
-STREAM_STATE = "2"
-
-
-def _stream_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
-    return stable_dir(spark, name, f"{STREAM_STATE}:{tables_dir}")
-
-
 def _stream_source(tables_dir: str, table: str) -> str:
     """The trailing ``*`` lets a file stream start from a single file as well."""
     return f"{tables_dir}/{table}.parquet*"
@@ -643,7 +654,7 @@ def message_flag_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     from staffline.streaming import messages as streams
     t = Tables(spark, tables_dir)
     rows = streams.flag_stream(spark, _stream_source(tables_dir, "message_log"), t.word_lists,
-                               _stream_dir(spark, "message_flag_stream", tables_dir))
+                               kept_dir(spark, "message_flag_stream", tables_dir))
     return rows.select(*messages.MESSAGE_COLUMNS)
 
 
@@ -652,7 +663,7 @@ def message_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     from staffline.streaming import messages as streams
     t = Tables(spark, tables_dir)
     return streams.dedup_stream(spark, _stream_source(tables_dir, "message_log"),
-                                _stream_dir(spark, "message_dedup_stream", tables_dir))
+                                kept_dir(spark, "message_dedup_stream", tables_dir))
 
 
 def strike_ledger_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -660,7 +671,7 @@ def strike_ledger_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     from staffline.streaming import messages as streams
     t = Tables(spark, tables_dir)
     return streams.ledger_stream(spark, _stream_source(tables_dir, "message_log"), t.word_lists, t.tenure_history, t.strike_ledger,
-                                 _stream_dir(spark, "strike_ledger_stream", tables_dir))
+                                 kept_dir(spark, "strike_ledger_stream", tables_dir))
 
 
 def daily_flag_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -668,7 +679,7 @@ def daily_flag_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     from staffline.streaming import messages as streams
     t = Tables(spark, tables_dir)
     return streams.daily_flag_counts_stream(spark, _stream_source(tables_dir, "message_log"), t.word_lists,
-                                            _stream_dir(spark, "daily_flag_counts_stream", tables_dir))
+                                            kept_dir(spark, "daily_flag_counts_stream", tables_dir))
 
 
 def hourly_message_windows_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -676,7 +687,7 @@ def hourly_message_windows_stream(spark: SparkSession, tables_dir: str) -> DataF
     from staffline.streaming import messages as streams
     t = Tables(spark, tables_dir)
     return streams.hourly_windows_stream(spark, _stream_source(tables_dir, "message_log"), t.word_lists,
-                                         _stream_dir(spark, "hourly_message_windows_stream", tables_dir))
+                                         kept_dir(spark, "hourly_message_windows_stream", tables_dir))
 
 
 def sender_burst_sessions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -684,7 +695,7 @@ def sender_burst_sessions_stream(spark: SparkSession, tables_dir: str) -> DataFr
     from staffline.streaming import messages as streams
     t = Tables(spark, tables_dir)
     return streams.burst_sessions_stream(spark, _stream_source(tables_dir, "message_log"),
-                                         _stream_dir(spark, "sender_burst_sessions_stream", tables_dir))
+                                         kept_dir(spark, "sender_burst_sessions_stream", tables_dir))
 
 
 def leave_upsert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -692,7 +703,7 @@ def leave_upsert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     from staffline.streaming import leaves as leave_streams
     t = Tables(spark, tables_dir)
     return leave_streams.upsert_stream(spark, _stream_source(tables_dir, "leave_feed"), t.leave_register,
-                                       _stream_dir(spark, "leave_upsert_stream", tables_dir))
+                                       kept_dir(spark, "leave_upsert_stream", tables_dir))
 
 
 # --- open-ended analytics ---------------------------------------------------------

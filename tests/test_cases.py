@@ -260,9 +260,9 @@ def test_archive_runs_replace_themselves_and_keep_others(spark, data_root):
     again = queries.message_archive_job(spark, tables_dir, run_id="r1").count()
     other = queries.message_archive_job(spark, tables_dir, run_id="r2").count()
     assert first == again == other > 0
-    from staffline.session import fingerprint, stable_dir
+    from staffline.session import fingerprint
     from staffline.sources.tables import Tables
     key = fingerprint(spark, [Tables(spark, tables_dir).path(n) for n in ("message_log", "word_lists")])
-    stored = spark.read.schema("date string, run string").parquet(f"{stable_dir(spark, 'message_archive', key)}/archive")
+    stored = spark.read.schema("date string, run string").parquet(f"{queries.kept_dir(spark, 'message_archive', key)}/archive")
     runs = {r.run: r.n for r in stored.groupBy("run").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert runs["r1"] == first and runs["r2"] == first
