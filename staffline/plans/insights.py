@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from staffline.functions.dates import is_weekday, utc_day_of_timestamp
 from staffline.operators.calendar import holiday_dates
-from staffline.plans.leaves import ACTIVE, CANCELLED
+from staffline.plans.leaves import ACTIVE, CANCELLED, valid_rows
 from staffline.plans.tenure import ACTIVE as TENURE_ACTIVE
 
 
@@ -102,6 +102,31 @@ def salary_as_of(history: DataFrame, day: dt.date) -> DataFrame:
             .select("emp_id", "designation", "salary"))
 
 
+def booking_lead_times(feed: DataFrame, register: DataFrame, history: DataFrame) -> DataFrame:
+    """How many days ahead leave is booked, per designation on the booking day.
+
+    A booking is an employee's leave day, made when its first ACTIVE row
+    arrived.  Days already in the stored register are left out, since nobody
+    knows when they were booked.  ``share_within`` is the share of the
+    designation's bookings made at most ``lead_days`` ahead.
+    """
+    key = ["emp_id", "date"]
+    bookings = (valid_rows(feed).where(F.col("status") == ACTIVE)
+                .groupBy(*key).agg(F.min(utc_day_of_timestamp("file_time")).alias("_booked"))
+                .join(register.select(*key), key, "left_anti"))
+    spells = history.select("emp_id", "designation", "salary", "start_date", "end_date").alias("h")
+    in_force = ((F.col("b.emp_id") == F.col("h.emp_id")) & (F.col("start_date") <= F.col("_booked"))
+                & (F.col("end_date").isNull() | (F.col("end_date") > F.col("_booked"))))
+    # The best paid spell counts, then the least designation; a NULL comes last in both.
+    rank = F.struct(F.col("salary").isNull(), -F.col("salary").cast("long"), F.col("designation").isNull(), "designation")
+    roles = (bookings.alias("b").join(spells, in_force, "left")
+             .groupBy("b.emp_id", "b.date", "_booked").agg(F.min_by("designation", rank).alias("designation")))
+    counts = (roles.groupBy("designation", F.datediff("date", "_booked").alias("lead_days"))
+              .agg(F.count(F.lit(1)).alias("bookings")))
+    group = Window.partitionBy("designation")
+    return counts.withColumn("share_within", F.sum("bookings").over(group.orderBy("lead_days")) / F.sum("bookings").over(group))
+
+
 def flagged_pair_counts(flagged: DataFrame) -> DataFrame:
     return flagged.groupBy("sender_id", "receiver_id").agg(
         F.count(F.lit(1)).alias("messages"), F.min("time_stamp").alias("first_at"),

@@ -365,6 +365,12 @@ def cancellation_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.cancellation_rate(leaves.last_write_wins(Tables(spark, tables_dir).leave_feed))
 
 
+def leave_booking_lead_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many days ahead employees book leave, per designation."""
+    t = Tables(spark, tables_dir)
+    return insights.booking_lead_times(t.leave_feed, t.leave_register, loaded_history(t))
+
+
 def bridge_day_leaves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ACTIVE leave days per employee that sit next to a holiday."""
     t = Tables(spark, tables_dir)
