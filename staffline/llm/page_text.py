@@ -19,7 +19,11 @@ from pyspark.sql import functions as F
 from staffline.llm.frames import pick
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("head script style template noscript title datalist iframe object svg math audio video canvas".split())
+HIDDEN = frozenset("head script style template noscript title datalist iframe object audio video canvas".split())
+#: What a head may hold; anything else ends it.
+IN_HEAD = frozenset("base basefont bgsound link meta title noscript noframes style script template head".split())
+#: Parts of drawings and formulas that are not drawn themselves.
+NOT_DRAWN = frozenset("defs symbol desc metadata annotation annotation-xml".split())
 #: Blocks with a blank line around them, and those that only start a line.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure".split())
 PLAIN = frozenset("address article aside body center details dd dialog div dt fieldset figcaption footer form header hgroup "
@@ -65,21 +69,35 @@ class TreeBuilder(HTMLParser):
             if self.open[i].tag in limits:
                 return
 
+    def _drawing(self) -> bool:
+        return any(node.tag in ("svg", "math") for node in self.open)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.open.pop()
         if tag in ENDS:
             self._end(*ENDS[tag])
         node = Node(tag, dict(attrs))
+        if tag in NOT_DRAWN and self._drawing():
+            node.attributes["hidden"] = None
+        elif tag == "text" and self._drawing():
+            # Labels of a drawing stand apart.
+            self.open[-1].children.append(" ")
         self.open[-1].children.append(node)
         if tag not in VOID:
             self.open.append(node)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if tag not in VOID and self._drawing():
+            self.open.pop()
 
     def handle_endtag(self, tag: str) -> None:
         self._end(tag, "" if tag in ("table", "body", "html") else "table" if tag in ENDS else "td th table")
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip(" \t\n\f\r"):
+            self.open.pop()
         self.open[-1].children.append(data)
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
