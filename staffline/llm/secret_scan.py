@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staffline.llm.frames import pick, unused
+from staffline.llm.frames import pick, store, unused
 
 #: Kind, pattern, the group that holds the value, and the value's least length.
 PATTERNS = (
@@ -67,12 +67,23 @@ def _scanned(texts: DataFrame, run: str) -> DataFrame:
 
 
 def labelled_samples(texts: DataFrame) -> DataFrame:
-    """``(value, secret)``: what the fixed patterns caught, and the ordinary identifiers around it."""
-    found = _scanned(texts, "[A-Za-z0-9_]{12,}")
-    return found.select(F.explode(F.concat(
+    """``(value, secret, times)``: what the fixed patterns caught, and the ordinary identifiers around it.
+
+    An identifier is ordinary if each of its parts between underscores recurs
+    in other texts, and counts once.  Random strings and encoded data don't
+    recur, so they teach the ordinary model nothing, however many there are.
+    """
+    found = _scanned(texts, "[A-Za-z0-9_]{12,}").select(F.xxhash64("text").alias("within"), F.explode(F.concat(
         F.transform("fixed", lambda s: F.struct(s["value"].alias("value"), F.lit(True).alias("secret"))),
-        F.transform("runs", lambda s: F.struct(s["value"].alias("value"), F.lit(False).alias("secret"))))).alias("s")
-    ).select("s.*")
+        F.transform("runs", lambda s: F.struct(s["value"].alias("value"), F.lit(False).alias("secret"))))).alias("s"))
+    seen = store(found.groupBy("s.value", "s.secret").agg(
+        F.count("*").alias("times"), F.min("within").alias("low"), F.max("within").alias("high")), "secret_samples")
+    each = seen.where("not secret").select("value", "low", "high", F.explode(F.array_distinct(F.split("value", "_+"))).alias("part"))
+    once = each.where("part != ''").groupBy("part").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low = high")
+    odd = each.join(once.select("part"), "part").select("value").distinct()
+    ordinary = seen.where("not secret").join(odd, "value", "left_anti")
+    return (seen.where("secret").select("value", "secret", "times")
+            .union(ordinary.select("value", "secret", F.lit(1).cast("long"))))
 
 
 def train(samples: DataFrame) -> list[float]:
@@ -82,10 +93,10 @@ def train(samples: DataFrame) -> list[float]:
     samples of a kind its model is uniform.
     """
     steps = F.transform(F.sequence(F.lit(1), F.length("value") - 1), lambda i: F.substring(F.col("value"), i, F.lit(2)))
-    pairs = samples.where(F.length("value") > 1).select("secret", F.explode(steps).alias("pair"))
+    pairs = samples.where(F.length("value") > 1).select("secret", "times", F.explode(steps).alias("pair"))
     size = len(ALPHABET)
     counts = {label: [[0] * size for _ in range(size)] for label in (True, False)}
-    for secret, pair, count in pairs.groupBy("secret", "pair").count().collect():
+    for secret, pair, count in pairs.groupBy("secret", "pair").agg(F.sum("times")).collect():
         if pair[0] in ALPHABET and pair[1] in ALPHABET:
             counts[secret][ALPHABET.index(pair[0])][ALPHABET.index(pair[1])] = count
     # Pairs that ordinary identifiers never showed are judged by how common their second character is.
