@@ -87,7 +87,7 @@ def accumulated_ledger(t: Tables, rows: DataFrame | None = None) -> DataFrame:
 
 
 #: Changes whenever the form of the tables and streams kept between runs does, so that old ones are left alone.
-KEPT_FORM = "3"
+KEPT_FORM = "4"
 
 
 def kept_dir(spark: SparkSession, name: str, inputs: str) -> str:

@@ -41,22 +41,34 @@ def _next_number(newest: tuple[str, str] | None) -> str:
 def load_new_days(table: DataFrame, feed: DataFrame, folder: str,
                   load: Callable[[DataFrame, DataFrame], DataFrame],
                   partition_by: list[str] | None = None) -> tuple[str, DataFrame]:
-    """Apply the UTC days of ``feed`` that are not loaded yet; returns the last day and the table.
+    """Apply the files of ``feed`` that are not loaded yet; returns the snapshot's name and the table.
 
     The first run starts from ``table``, later ones from the last snapshot.  A
-    snapshot is named for the last day in it: a daily run leaves one per day,
-    and a run after a pause catches up in one plan.
+    run after a pause catches up in one plan.  Days build on each other, so a
+    file for a day that is loaded already sends the run back to the newest
+    snapshot from before that day, and all files since are applied again.
     """
-    spark = feed.sparkSession
+    spark, day = feed.sparkSession, utc_day_of_timestamp("file_time")
+    files = feed.where("file_time is not null").select(*FILE_KEY).distinct()
     newest = current(spark, folder)
-    day = utc_day_of_timestamp("file_time")
-    if newest is not None:
-        table = spark.read.parquet(newest[1]).select(*table.columns)
-        feed = feed.where(day > F.lit(newest[0].split("=")[1]).cast("date"))
-    last = feed.agg(F.max(day).cast("string")).first()[0]
-    if newest is not None and last is None:
-        return newest[0], spark.read.parquet(newest[1])
-    name = f"day={last or '0001-01-01'}"
+    for name in reversed(snapshots(spark, folder)):
+        path, listed = committed_folder(spark, f"{folder}/{name}"), committed_folder(spark, f"{folder}_files/{name}")
+        if path is None or listed is None:
+            continue
+        loaded = spark.read.schema(files.schema).parquet(listed).toDF("known_name", "known_time")
+        same = files["file_name"].eqNullSafe(loaded["known_name"]) & (files["file_time"] == loaded["known_time"])
+        first, last_day = files.join(loaded, same, "left_anti").agg(F.min(day).cast("string")).first()[0], name.split("day=")[1]
+        if first is None and name == newest[0]:
+            return name, spark.read.parquet(path)
+        if first is None or first > last_day:
+            table = spark.read.parquet(path).select(*table.columns)
+            feed = feed.where(day > F.lit(last_day).cast("date"))
+            break
+    last = files.agg(F.max(day).cast("string")).first()[0] or "0001-01-01"
+    number = int(newest[0].split("=")[1].split(".")[0]) + 1 if newest else 1
+    name = f"load={number:08d}.day={last}"
+    # The list comes first: a file that it lacks is only applied again.
+    write_snapshot(files, f"{folder}_files/{name}")
     return name, write_snapshot(load(table, feed), f"{folder}/{name}", partition_by)
 
 

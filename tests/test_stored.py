@@ -66,3 +66,21 @@ def test_empty_feed_gives_the_stored_table(spark, tmp_path):
     for _ in range(2):
         _, kept = stored.load_new_days(table, feed, f"{tmp_path}/b", lambda old, new: old.unionByName(new.select("emp_id")))
         assert kept.collect() == table.collect()
+
+
+def test_later_files_of_a_loaded_day_are_applied_in_order(spark, tmp_path):
+    def at(day, hour):
+        return dt.datetime(2024, 1, day, hour, tzinfo=dt.timezone.utc)
+
+    def load(old, new):
+        return old.unionByName(new.select("emp_id"))
+
+    schema = "emp_id long, file_name string, file_time timestamp"
+    landed, table = [], spark.createDataFrame([], "emp_id long")
+    # A second file of the last day, a late file of an earlier day, and a new day.
+    for number, (day, hour) in enumerate([(2, 6), (3, 6), (3, 8), (2, 9), (4, 6)]):
+        landed.append((number, f"file {number}", at(day, hour)))
+        for _ in range(2):
+            name, kept = stored.load_new_days(table, spark.createDataFrame(landed, schema), f"{tmp_path}/late", load)
+            assert sorted(r.emp_id for r in kept.collect()) == list(range(number + 1))
+    assert name.endswith("day=2024-01-04") and len(stored.snapshots(spark, f"{tmp_path}/late")) == 5
