@@ -13,22 +13,15 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from staffline.functions.dates import utc_day_of_timestamp
 from staffline.functions.text import parse_id, raw_tokens
 
-PAYLOAD_SCHEMA = T.StructType([
-    T.StructField("sender", T.StringType()),
-    T.StructField("receiver", T.StringType()),
-    T.StructField("message", T.StringType()),
-    T.StructField("_unparsed", T.StringType()),
-])
-# Text that is not a JSON object lands in ``_unparsed`` instead of the fields.
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_unparsed",
-                "allowSingleQuotes": "false"}
-# The JSON reader stops at the end of the object, so what follows it is looked for here.
-ENDS_WITH_OBJECT = r"\}[ \t\r\n]*\z"
+# The JSON reader stops at the end of a value and ignores what follows.  A value is
+# therefore read as the only element of a list, with a mark behind the list: the mark is
+# only reached, and the list only has one element, if nothing follows the value.
+PAYLOAD_SCHEMA = "record array<struct<sender string, receiver string, message string>>, whole boolean"
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 MESSAGE_COLUMNS = ["sender_id", "receiver_id", "msg_text", "time_stamp"]
 RECORD_KEY = ["partition", "offset"]
 
@@ -42,17 +35,24 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(RECORD_KEY)
 
 
-def _text(records: DataFrame) -> Column:
-    return F.col("value").cast("string")
+def _payload() -> Column:
+    """The fields of ``value``; ``_is_object`` tells whether it is one whole JSON object.
 
-
-def _payload(records: DataFrame) -> Column:
-    text = _text(records)
-    return F.when(text.rlike(ENDS_WITH_OBJECT), F.from_json(text, PAYLOAD_SCHEMA, JSON_OPTIONS))
+    It is exploded from an array of one element: Spark moves no filter below
+    that, so filters on the fields don't parse the value again.
+    """
+    text = F.col("value").cast("string")
+    return F.explode_outer(F.array(F.from_json(
+        F.concat(F.lit('{"record":['), text, F.lit('],"whole":true}')), PAYLOAD_SCHEMA, JSON_OPTIONS)))
 
 
 def _is_object(payload: Column) -> Column:
-    return payload.isNotNull() & payload["_unparsed"].isNull()
+    return F.coalesce(payload["whole"].isNotNull() & (F.size(payload["record"]) == 1)
+                      & F.get(payload["record"], F.lit(0)).isNotNull(), F.lit(False))
+
+
+def _field(payload: Column, name: str) -> Column:
+    return F.get(payload["record"], F.lit(0))[name]
 
 
 def decode(records: DataFrame) -> DataFrame:
@@ -62,24 +62,24 @@ def decode(records: DataFrame) -> DataFrame:
     value that is NULL, not a JSON object or cut off decodes to NULL in all
     three fields.
     """
-    parsed = records.select("partition", "offset", "timestamp", _payload(records).alias("_p"))
+    parsed = records.select("partition", "offset", "timestamp", _payload().alias("_p"))
     ok = _is_object(F.col("_p"))
     return parsed.select(
         "partition", "offset",
-        F.when(ok, parse_id(F.col("_p.sender"))).alias("sender_id"),
-        F.when(ok, parse_id(F.col("_p.receiver"))).alias("receiver_id"),
-        F.when(ok, F.col("_p.message")).alias("msg_text"),
+        F.when(ok, parse_id(_field(F.col("_p"), "sender"))).alias("sender_id"),
+        F.when(ok, parse_id(_field(F.col("_p"), "receiver"))).alias("receiver_id"),
+        F.when(ok, _field(F.col("_p"), "message")).alias("msg_text"),
         F.col("timestamp").alias("time_stamp"),
     )
 
 
 def decode_problems(records: DataFrame) -> DataFrame:
     """Records that cannot be decoded or attributed, with the first reason that applies."""
-    parsed = records.select("partition", "offset", "timestamp", "value", _payload(records).alias("_p"))
+    parsed = records.select("partition", "offset", "timestamp", "value", _payload().alias("_p"))
     reason = (F.when(F.col("value").isNull(), F.lit("null value"))
               .when(~_is_object(F.col("_p")), F.lit("bad json"))
-              .when(parse_id(F.col("_p.sender")).isNull(), F.lit("bad sender"))
-              .when(parse_id(F.col("_p.receiver")).isNull(), F.lit("bad receiver")))
+              .when(parse_id(_field(F.col("_p"), "sender")).isNull(), F.lit("bad sender"))
+              .when(parse_id(_field(F.col("_p"), "receiver")).isNull(), F.lit("bad receiver")))
     return (parsed.withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select("partition", "offset", "timestamp", "reason"))
 

@@ -151,6 +151,19 @@ def _records(spark, payloads):
     return spark.createDataFrame(rows, "partition int, offset long, timestamp timestamp, value binary")
 
 
+def test_only_whole_json_objects_decode(spark):
+    # Damaged records, made up for the test.
+    good = '{"sender": "1", "receiver": 2, "message": "x"}'
+    bad = [good + " junk}", f"{good} {good}", f"{good}, {good}", good + "] x", good + ",", "", "5", "null", "[]", f"[{good}]", good[:-2]]
+    records = _records(spark, [good, f" {good} \n", *bad])
+    got = {r.offset: r for r in messages.decode(records).collect()}
+    assert all((got[i].sender_id, got[i].receiver_id, got[i].msg_text) == (1, 2, "x") for i in (0, 1))
+    assert all(got[i + 2].sender_id is None and got[i + 2].msg_text is None for i in range(len(bad)))
+    problems = messages.decode_problems(records).collect()
+    assert sorted(r.offset for r in problems) == list(range(2, len(bad) + 2))
+    assert {r.reason for r in problems} == {"bad json"}
+
+
 def test_flagging(spark):
     words = spark.createDataFrame([("marked", ["BAD", "RARE", "", None]), ("vocab", ["BAD", "OK", "bad"])],
                                   "list_name string, words array<string>")
