@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staffline.llm import (
@@ -14,7 +16,9 @@ from staffline.llm import (
     quality_rules,
     secret_scan,
     source_mixing,
+    token_files,
 )
+from staffline.session import run_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -64,3 +68,11 @@ def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near duplicates that every document belongs to."""
     return near_duplicates.classes(_table(spark, tables_dir, "documents")).select("doc_id", "class_id")
+
+
+def token_files_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the tokens of all documents to sequence files and reads back where each document stands, with a checksum."""
+    folder = run_dir(spark, "token_files")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "rb") as file:
+        token_files.write(_table(spark, tables_dir, "documents"), folder, file.read(), end_id=1)
+    return token_files.checksums(spark, folder).select("doc_id", "start", "n_tokens", "ids_crc32")
