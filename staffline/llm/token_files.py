@@ -19,6 +19,7 @@ import uuid
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,28 +36,42 @@ SEQUENCE = 2048
 #: Sequences in a record batch, and ids after which a file ends with the next document.
 BATCH = 128
 FILE_IDS = 1 << 25
-_MEMO = 500_000
+#: Words that a process remembers, and texts that it encodes at a time.
+_MEMO = 1_000_000
+_ROWS = 500
 _PLACES = "doc_id long, part int, number int, file string, position long, n_tokens long"
 
 
-class WordTokens(dict):
+class WordTokens:
     """Packed ids by word, for tokenizers to which white space only separates words."""
 
     def __init__(self, tokenizer: bytes):
-        super().__init__()
         self.tokenizer = Tokenizer.from_buffer(tokenizer)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.kind).tobytes()
-        if len(word) < 40:
-            if len(self) >= _MEMO:
-                self.clear()
-            self[word] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        self.known: dict[str, bytes] = {}
+
+    def _learn(self, words: list[str]) -> None:
+        """Encodes words in one go, and tells their ids apart by where the tokens begin."""
+        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        starts = np.cumsum([0, *(len(word) + 1 for word in words)])
+        begins = np.fromiter((begin for begin, _ in found.offsets), np.int64, len(found.ids))
+        cuts = (np.searchsorted(begins, starts) * self.kind.itemsize).tolist()
+        ids = np.array(found.ids, self.kind).tobytes()
+        self.known.update(zip(words, map(ids.__getitem__, map(slice, cuts, cuts[1:]))))
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The packed ids of each text; none for null."""
+        if len(self.known) > _MEMO:
+            self.known.clear()
+        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
+        new = [word for word in set(chain.from_iterable(split)) if word not in self.known]
+        for start in range(0, len(new), 1000):
+            self._learn(new[start:start + 1000])
+        packed = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        for word in new:
+            if len(word) > 40:
+                del self.known[word]
+        return packed
 
 
 @lru_cache(maxsize=2)
@@ -157,13 +172,13 @@ def write(documents: DataFrame, folder: str, tokenizer: bytes, end_id: int, id_c
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, part, number, file = word_tokens(tokenizer), TaskContext.get().partitionId(), 0, None
         end = np.array([end_id], words.kind).tobytes()
-        for rows in batches:
+        for rows in (rows.slice(i, _ROWS) for rows in batches for i in range(0, rows.num_rows, _ROWS)):
             found = []
-            for doc_id, content in zip(rows.column("doc_id").to_pylist(), rows.column("text")):
+            for doc_id, ids in zip(rows.column("doc_id").to_pylist(), words.encode(rows.column("text").to_pylist())):
                 if file is None:
                     file = _Writer(f"{folder}/sequences", words.kind, length, batch)
                 position = file.position
-                file.add(words.encode(content.as_py() or "") + end)
+                file.add(ids + end)
                 found.append((doc_id, part, number, file.name, position, file.position - position))
                 if file.position >= file_ids:
                     file.close()
