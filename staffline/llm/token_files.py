@@ -4,7 +4,7 @@ The ids of all documents, each closed by an end id, form one stream in
 ascending document order.  It is cut into files at ends of documents and, within
 a file, into sequences of one length; the last sequence of a file is filled up.
 A file is in the Arrow IPC file format with the columns ``ids`` and ``mask``, both
-fixed-size lists, where the mask is 1 on ids and 0 on filling.  All record batches
+fixed-size lists, where the mask is true on ids and false on filling.  All record batches
 but the last have the same number of rows and none is compressed, so sequence
 ``i`` is found by arithmetic and read in place (:class:`SequenceFile`).
 
@@ -36,8 +36,8 @@ SEQUENCE = 2048
 #: Sequences in a record batch, and ids after which a file ends with the next document.
 BATCH = 128
 FILE_IDS = 1 << 25
-#: Words that a process remembers, and texts that it encodes at a time.
-_MEMO = 1_000_000
+#: Words that a process remembers, beside as many older ones, and texts that it encodes at a time.
+_MEMO = 500_000
 _ROWS = 500
 _PLACES = "doc_id long, part int, number int, file string, position long, n_tokens long"
 
@@ -49,6 +49,7 @@ class WordTokens:
         self.tokenizer = Tokenizer.from_buffer(tokenizer)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> None:
         """Encodes words in one go, and tells their ids apart by where the tokens begin."""
@@ -62,9 +63,11 @@ class WordTokens:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The packed ids of each text; none for null."""
         if len(self.known) > _MEMO:
-            self.known.clear()
+            self.older, self.known = self.known, {}
         split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        new = [word for word in set(chain.from_iterable(split)) if word not in self.known]
+        missing = [word for word in set(chain.from_iterable(split)) if word not in self.known]
+        self.known.update((word, self.older[word]) for word in missing if word in self.older)
+        new = [word for word in missing if word not in self.known]
         for start in range(0, len(new), 1000):
             self._learn(new[start:start + 1000])
         packed = [b"".join(map(self.known.__getitem__, words)) for words in split]
@@ -93,7 +96,7 @@ class _Writer:
         system.create_dir(place, recursive=True)
         self.name = f"{uuid.uuid4().hex}.arrow"
         self.length, self.kind, self.block = length, kind, length * batch * kind.itemsize
-        self.schema = pa.schema({"ids": pa.list_(pa.from_numpy_dtype(kind), length), "mask": pa.list_(pa.uint8(), length)})
+        self.schema = pa.schema({"ids": pa.list_(pa.from_numpy_dtype(kind), length), "mask": pa.list_(pa.bool_(), length)})
         self.sink = system.open_output_stream(f"{place}/{self.name}")
         self.file = pa.ipc.new_file(self.sink, self.schema)
         self.waiting, self.position = bytearray(), 0
@@ -109,9 +112,8 @@ class _Writer:
     def _write(self, packed: bytes) -> None:
         ids = np.frombuffer(packed, self.kind)
         size = -(-len(ids) // self.length) * self.length
-        mask = (np.arange(size) < len(ids)).astype(np.uint8)
-        columns = [pa.FixedSizeListArray.from_arrays(pa.array(np.pad(values, (0, size - len(values)))), self.length)
-                   for values in (ids, mask)]
+        columns = [pa.FixedSizeListArray.from_arrays(pa.array(values), self.length)
+                   for values in (np.pad(ids, (0, size - len(ids))), np.arange(size) < len(ids))]
         self.file.write_batch(pa.RecordBatch.from_arrays(columns, schema=self.schema))
 
     def close(self) -> None:
@@ -131,31 +133,30 @@ class SequenceFile:
         self.length = self.reader.schema.field("ids").type.list_size
         self.batches = self.reader.num_record_batches
         self.rows = self.reader.get_batch(0).num_rows if self.batches else 0
-        self._held: tuple[int, np.ndarray, np.ndarray] | None = None
+        self._held: tuple[int, pa.Array, pa.Array] | None = None
 
     def __len__(self) -> int:
         return (self.batches - 1) * self.rows + self.reader.get_batch(self.batches - 1).num_rows if self.batches else 0
 
-    def _batch(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+    def _batch(self, number: int) -> tuple[pa.Array, pa.Array]:
         if self._held is None or self._held[0] != number:
-            ids, mask = (column.flatten().to_numpy(zero_copy_only=True) for column in self.reader.get_batch(number).columns)
-            self._held = number, ids, mask
+            self._held = number, *(column.flatten() for column in self.reader.get_batch(number).columns)
         return self._held[1:]
 
-    def __getitem__(self, sequence: int) -> tuple[np.ndarray, np.ndarray]:
+    def __getitem__(self, sequence: int) -> tuple[pa.Array, pa.Array]:
         """Ids and mask of a sequence, as views of the file."""
         if not 0 <= sequence < len(self):
             raise IndexError(sequence)
         number, row = divmod(sequence, self.rows)
         ids, mask = self._batch(number)
-        return ids[row * self.length:(row + 1) * self.length], mask[row * self.length:(row + 1) * self.length]
+        return ids.slice(row * self.length, self.length), mask.slice(row * self.length, self.length)
 
     def stretch(self, position: int, size: int) -> np.ndarray:
         """``size`` ids from ``position`` in the file on."""
         block, parts = self.rows * self.length, []
         while size:
             number, start = divmod(position, block)
-            part = self._batch(number)[0][start:start + size]
+            part = self._batch(number)[0].slice(start, size).to_numpy()
             parts.append(part)
             position, size = position + len(part), size - len(part)
         return parts[0] if len(parts) == 1 else np.concatenate(parts) if parts else np.array([], np.uint16)

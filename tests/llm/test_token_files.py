@@ -53,8 +53,12 @@ def test_sequences_are_views_of_equal_length(spark, tokenizer):
         stream = []
         for i in range(len(file)):
             ids, mask = file[i]
-            assert len(ids) == len(mask) == 8 and not ids.flags.owndata and (i == len(file) - 1 or mask.all())
-            stream.extend(ids[mask == 1].tolist())
+            assert len(ids) == len(mask) == 8 and (i == len(file) - 1 or mask.true_count == 8)
+            # Both are views of the batch, whose buffers are the file's.
+            batch = file.reader.get_batch(i // file.rows)
+            assert ids.buffers()[1].address == batch.column("ids").flatten().buffers()[1].address
+            assert mask.buffers()[1].address == batch.column("mask").flatten().buffers()[1].address
+            stream.extend(ids.filter(mask).to_pylist())
         assert stream == file.stretch(0, len(stream)).tolist()
         with pytest.raises(IndexError):
             file[len(file)]
