@@ -17,10 +17,17 @@ from staffline.llm import (
     secret_scan,
     source_mixing,
     token_files,
+    token_links,
 )
 from staffline.session import run_dir
 
 
+def _vocabulary(name: str) -> bytes:
+    """A tokenizer file from the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
@@ -73,6 +80,10 @@ def duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_files_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the tokens of all documents to sequence files and reads back where each document stands, with a checksum."""
     folder = run_dir(spark, "token_files")
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "rb") as file:
-        token_files.write(_table(spark, tables_dir, "documents"), folder, file.read(), end_id=1)
+    token_files.write(_table(spark, tables_dir, "documents"), folder, _vocabulary("word_bpe_49k.json"), end_id=1)
     return token_files.checksums(spark, folder).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def document_token_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, and how common these links are."""
+    return token_links.linked(_table(spark, tables_dir, "documents"), _vocabulary("byte_bpe_50k.json"), _vocabulary("piece_bpe_32k.model"))
