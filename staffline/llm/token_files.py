@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from staffline.llm.frames import pick
+from staffline.llm.words import packed_ids
 
 SEQUENCE = 2048
 #: Sequences in a record batch, and ids after which a file ends with the next document.
@@ -51,15 +52,6 @@ class WordTokens:
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
-    def _learn(self, words: list[str]) -> None:
-        """Encodes words in one go, and tells their ids apart by where the tokens begin."""
-        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        starts = np.cumsum([0, *(len(word) + 1 for word in words)])
-        begins = np.fromiter((begin for begin, _ in found.offsets), np.int64, len(found.ids))
-        cuts = (np.searchsorted(begins, starts) * self.kind.itemsize).tolist()
-        ids = np.array(found.ids, self.kind).tobytes()
-        self.known.update(zip(words, map(ids.__getitem__, map(slice, cuts, cuts[1:]))))
-
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The packed ids of each text; none for null."""
         if len(self.known) > _MEMO:
@@ -68,8 +60,7 @@ class WordTokens:
         missing = [word for word in set(chain.from_iterable(split)) if word not in self.known]
         self.known.update((word, self.older[word]) for word in missing if word in self.older)
         new = [word for word in missing if word not in self.known]
-        for start in range(0, len(new), 1000):
-            self._learn(new[start:start + 1000])
+        self.known.update(zip(new, packed_ids(self.tokenizer, new, self.kind)))
         packed = [b"".join(map(self.known.__getitem__, words)) for words in split]
         for word in new:
             if len(word) > 40:

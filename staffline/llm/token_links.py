@@ -1,11 +1,14 @@
 """Links between the tokens of two tokenizers over the same texts.
 
-Both tokenizers encode each text whole.  Byte offsets where tokens of both end
-cut a text into groups, and the tokens of a group are linked, each of one side with
-each of the other.  Shared ends before tokens that begin with a space are anchors:
-between two anchors lies a window, usually a word, whose groups depend on nothing
-but its token ids.  A process therefore aligns each window once and looks up
-repetitions by their ids.
+Byte offsets where tokens of both tokenizers end cut a text into groups, and the
+tokens of a group are linked, each of one side with each of the other.  Ends that
+both share before tokens that begin with a space are anchors: between two anchors
+lies a window, usually a word, whose groups depend on nothing but its token ids.  A
+process therefore aligns each window once and looks up repetitions by their ids.
+
+Neither tokenizer joins anything across a single space between two other
+characters, so the tokens of a whole text are those of the parts between such
+spaces, and each part is encoded once.
 
 How many documents hold a pair of ids linked is counted over the whole corpus.
 Documents are handled in blocks; a block sends each pair once, with the number of its
@@ -15,6 +18,7 @@ documents that hold it, and gets back the totals of its own pairs.
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -29,11 +33,19 @@ from tokenizers import Tokenizer
 
 from staffline.llm.frames import pick, store
 from staffline.llm.pieces import SPACE
+from staffline.llm.words import packed_ids
 
+#: A single space between two other characters.
+_SPLIT = re.compile(r"(?<=\S) (?=\S)").split
 #: Characters that are aligned at a time, and characters of a block.
 _STEP = 1_000_000
 _BLOCK = 16_000_000
-_WINDOWS = 400_000
+#: Windows that a process remembers, and links in them.
+_WINDOWS = 300_000
+_LINKS = 5_000_000
+_ID = np.dtype(np.int32)
+#: Stands for a part that one of the tokenizers doesn't spell out exactly; its window has number 0.
+_UNSPELLED = (b"", b"")
 _COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 _DOCUMENTS = "block long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<int>, links array<int>"
 _BLOCKS = f"{_DOCUMENTS}, codes array<long>, holders array<int>"
@@ -51,7 +63,6 @@ class _Side:
     def __init__(self, tokens: list[bytes]):
         self.bytes = pa.array(tokens, pa.large_binary())
         self.sizes = np.array([len(token) for token in tokens])
-        self.spaced = np.array([token.startswith(b" ") for token in tokens])
         self.names = np.array([str(i) for i in range(len(tokens))], object)
 
     def spells(self, ids: np.ndarray, counts: list[int], texts: list[bytes]) -> list[bool]:
@@ -70,10 +81,15 @@ def _byte_letters() -> dict[str, int]:
 
 
 class _Numbers(dict):
-    """Numbers keys in the order in which they are first looked up."""
+    """Numbers the windows in the order in which they are first looked up, and lists new ones."""
+
+    def __init__(self) -> None:
+        super().__init__({_UNSPELLED: 0})
+        self.new: list[tuple[bytes, bytes]] = []
 
-    def __missing__(self, key: tuple[bytes, bytes]) -> int:
-        number = self[key] = len(self)
+    def __missing__(self, window: tuple[bytes, bytes]) -> int:
+        self.new.append(window)
+        number = self[window] = len(self)
         return number
 
 
@@ -93,101 +109,88 @@ class Aligner:
         self.forget()
 
     def forget(self) -> None:
+        self.tokens: dict[str, tuple[bytes, bytes]] = {}
         self.numbers = _Numbers()
-        self.texts: list[str] = []
-        self.groups = self.sizes = self.codes = self.amounts = np.array([], np.int64)
-
-    def _learn(self, windows: np.ndarray, a: tuple[np.ndarray, ...], b: tuple[np.ndarray, ...]) -> None:
-        """Adds ``windows``, rows of (first token, tokens) of a and b; a and b hold token ids and groups."""
-        sides = []
-        for (ids, groups), (starts, sizes) in zip((a, b), (windows[:, :2].T, windows[:, 2:].T)):
-            at = _ranges(starts, sizes)
-            sides.append((ids[at].astype(np.int64), groups[at], np.repeat(np.arange(len(windows)), sizes)))
-        (ids_a, group_a, window_a), (ids_b, group_b, _) = sides
-        # Groups counted from 0 over these windows only.
-        fresh, starts, group_a = np.unique(group_a, return_index=True, return_inverse=True)
-        group_b = np.searchsorted(fresh, group_b)
-        window = window_a[starts]
-        # Ids and separators in the order of the text form: the a ids of a group, then its b ids.
-        order = np.argsort(np.concatenate([group_a * 2, group_b * 2 + 1]), kind="stable")
-        side = np.concatenate([group_a * 2, group_b * 2 + 1])[order]
+        #: By number of the window: its groups as text, the four counts, and how many of the pairs below are its own.
+        self.texts = [""]
+        self.counts = np.zeros((1, 4), np.int64)
+        self.sizes = np.zeros(1, np.int64)
+        self.codes = self.links = np.array([], np.int64)
+
+    def _tokenise(self, parts: list[str]) -> None:
+        """Encodes parts of texts, each with the space before it."""
+        found = [packed_ids(self.first, parts, _ID),
+                 [np.array(ids, _ID).tobytes() for ids in self.second.encode(parts, num_threads=1)]]
+        raw = [(" " + part).encode() for part in parts]
+        spelled = [side.spells(np.frombuffer(b"".join(ids), _ID), [len(i) // _ID.itemsize for i in ids], raw)
+                   for side, ids in zip((self.a, self.b), found)]
+        self.tokens.update((part, (a, b) if good_a and good_b else _UNSPELLED)
+                           for part, a, b, good_a, good_b in zip(parts, *found, *spelled))
+
+    def _learn(self, windows: list[tuple[bytes, bytes]]) -> None:
+        """Aligns new windows."""
+        counts = np.array([[len(ids) // _ID.itemsize for ids in window] for window in windows])
+        ids_a, ids_b = (np.frombuffer(b"".join(ids), _ID).astype(np.int64) for ids in zip(*windows))
+        window = np.repeat(np.arange(len(windows)), counts[:, 0])
+        # Tokens before whose ends both sides have ended together equally often form a group.
+        ends = [np.cumsum(side.sizes[ids]) for side, ids in ((self.a, ids_a), (self.b, ids_b))]
+        shared = np.intersect1d(*ends, assume_unique=True)
+        group_a, group_b = (np.searchsorted(shared, end) for end in ends)
+        window = window[np.searchsorted(group_a, np.arange(len(shared)))]
+        # Ids and marks in the order of the text form: the a ids of a group, then its b ids.
+        side = np.concatenate([group_a * 2, group_b * 2 + 1])
+        order = np.argsort(side, kind="stable")
+        side = side[order]
         last = np.append(side[1:] != side[:-1], True)
-        ends_window = np.append(window[1:] != window[:-1], True)[side // 2] & last & (side % 2 == 1)
-        marks = np.array([",", "|", ";", "\n"], object)[np.where(ends_window, 3, np.where(last, 1 + side % 2, 0))]
+        closing = last & (side % 2 == 1) & np.append(window[1:] != window[:-1], True)[side // 2]
         text = np.empty(2 * len(order), object)
-        text[::2], text[1::2] = np.concatenate([self.a.names[ids_a], self.b.names[ids_b]])[order], marks
+        text[::2] = np.concatenate([self.a.names[ids_a], self.b.names[ids_b]])[order]
+        text[1::2] = np.array([",", "|", ";", "\n"], object)[np.where(closing, 3, np.where(last, 1 + side % 2, 0))]
         self.texts += "".join(text).split("\n")[:-1]
         # Each distinct a id of a group with each distinct b id, and how often.
         of_a, times_a = np.unique(group_a * len(self.a.sizes) + ids_a, return_counts=True)
         of_b, times_b = np.unique(group_b * len(self.b.sizes) + ids_b, return_counts=True)
         group = of_a // len(self.a.sizes)
-        bounds = np.searchsorted(of_b // len(self.b.sizes), np.arange(len(fresh) + 1))
+        bounds = np.searchsorted(of_b // len(self.b.sizes), np.arange(len(shared) + 1))
         partners = np.diff(bounds)[group]
         at = _ranges(bounds[group], partners)
-        codes = np.repeat(of_a % len(self.a.sizes), partners) * len(self.b.sizes) + of_b[at] % len(self.b.sizes)
-        self.codes = np.concatenate([self.codes, codes])
-        self.amounts = np.concatenate([self.amounts, np.repeat(times_a, partners) * times_b[at]])
-        self.groups = np.concatenate([self.groups, np.bincount(window, minlength=len(windows))])
-        self.sizes = np.concatenate([self.sizes, np.bincount(window[group], partners, len(windows)).astype(np.int64)])
-
-    def align(self, texts: list[str | None]) -> tuple[list[dict], np.ndarray]:
-        """Counts and digest of each text, and rows of (text, pair of ids, links), ordered by text."""
-        rows = [dict.fromkeys(_COUNTS, 0) | {"groups_sha256": ""} for _ in texts]
-        held = [i for i, text in enumerate(texts) if text]
-        spoken = [" " + texts[i] for i in held]
-        found = [[e.ids for e in self.first.encode_batch_fast(spoken, add_special_tokens=False)],
-                 self.second.encode([texts[i] for i in held], num_threads=1)]
-        raw = [text.encode() for text in spoken]
-        flat = [np.fromiter(chain.from_iterable(ids), np.int32) for ids in found]
-        good = [x and y for x, y in zip(*(side.spells(ids, list(map(len, lists)), raw)
-                                          for side, ids, lists in zip((self.a, self.b), flat, found)))]
-        if not all(good):
-            held, *found = ([x for x, y in zip(values, good) if y] for values in (held, *found))
-            flat = [np.fromiter(chain.from_iterable(ids), np.int32) for ids in found]
-        if not held:
-            return rows, np.zeros((0, 3), np.int64)
-        a, b = flat
-        ends_a, ends_b = np.cumsum(self.a.sizes[a]), np.cumsum(self.b.sizes[b])
-        partner = np.searchsorted(ends_b, ends_a)
-        shared_a = ends_b[partner] == ends_a
-        shared_b = np.zeros(len(b), bool)
-        shared_b[partner[shared_a]] = True
-        # A window ends at a shared end before tokens that begin with a space; each text begins with one.
-        closing = np.flatnonzero(shared_a)
-        after = np.append(self.a.spaced[a[1:]], True)[closing] & np.append(self.b.spaced[b[1:]], True)[partner[closing]]
-        stops = np.stack([closing[after], partner[closing[after]]], 1) + 1
-        starts = np.concatenate([[[0, 0]], stops[:-1]])
-        keys = [list(map(ids.tobytes().__getitem__, map(slice, (starts[:, k] * 4).tolist(), (stops[:, k] * 4).tolist())))
-                for k, ids in enumerate((a, b))]
-        known = len(self.numbers)
-        numbers = list(map(self.numbers.__getitem__, zip(*keys)))
-        window = np.array(numbers)
-        _, first = np.unique(window, return_index=True)
-        first = first[window[first] >= known]
-        if len(first):
-            groups = [np.cumsum(shared) - shared for shared in (shared_a, shared_b)]
-            bounds = np.stack([starts[first, 0], (stops - starts)[first, 0], starts[first, 1], (stops - starts)[first, 1]], 1)
-            self._learn(bounds, (a, groups[0]), (b, groups[1]))
-        # Windows by text.
-        cuts = np.searchsorted(stops[:, 0], np.cumsum([0, *map(len, found[0])]), side="right")
-        cuts[0] = 0
-        text = np.repeat(np.arange(len(held)), np.diff(cuts))
-        once, times = np.unique(text * len(self.numbers) + window, return_counts=True)
-        text, window = np.divmod(once, len(self.numbers))
+        links = np.repeat(times_a, partners) * times_b[at]
+        sizes = np.bincount(window[group], partners, len(windows)).astype(np.int64)
+        total = np.add.reduceat(links, np.cumsum(sizes) - sizes)
+        self.codes = np.concatenate([self.codes, np.repeat(of_a % len(self.a.sizes), partners) * len(self.b.sizes)
+                                     + of_b[at] % len(self.b.sizes)])
+        self.links = np.concatenate([self.links, links])
+        self.sizes = np.concatenate([self.sizes, sizes])
+        self.counts = np.concatenate([self.counts, np.column_stack([counts, np.bincount(window, minlength=len(windows)), total])])
+
+    def align(self, texts: list[str | None]) -> tuple[np.ndarray, list[str], np.ndarray]:
+        """The counts and the digest of each text, and rows of (text, pair of ids, links), ordered by text."""
+        if len(self.numbers) > _WINDOWS or len(self.codes) > _LINKS:
+            self.forget()
+        split = [_SPLIT(text) if text else [] for text in texts]
+        self._tokenise([part for part in set(chain.from_iterable(split)) if part not in self.tokens])
+        windows = [list(map(self.numbers.__getitem__, map(self.tokens.__getitem__, parts))) for parts in split]
+        if self.numbers.new:
+            self._learn(self.numbers.new)
+            self.numbers.new = []
+        windows = [[] if 0 in numbers else numbers for numbers in windows]
+        digests = [hashlib.sha256(";".join(map(self.texts.__getitem__, numbers)).encode()).hexdigest() if numbers else ""
+                   for numbers in windows]
+        cuts = np.cumsum([0, *map(len, windows)])
+        window = np.fromiter(chain.from_iterable(windows), np.int64, cuts[-1])
+        counts = np.diff(np.concatenate([np.zeros((1, 4), np.int64), np.cumsum(self.counts[window], 0)])[cuts], axis=0)
+        # Links by text and window, then by text and pair.
+        text = np.repeat(np.arange(len(texts)), np.diff(cuts))
+        text_window, times = np.unique(text * len(self.numbers) + window, return_counts=True)
+        text, window = np.divmod(text_window, len(self.numbers))
         sizes = self.sizes[window]
         at = _ranges((np.cumsum(self.sizes) - self.sizes)[window], sizes)
         span = len(self.a.sizes) * len(self.b.sizes)
-        pairs, links = np.repeat(text, sizes) * span + self.codes[at], np.repeat(times, sizes) * self.amounts[at]
+        pairs, links = np.repeat(text, sizes) * span + self.codes[at], np.repeat(times, sizes) * self.links[at]
         order = np.argsort(pairs)
         pairs, begins = np.unique(pairs[order], return_index=True)
-        links = np.add.reduceat(links[order], begins)
-        n_links = np.bincount(pairs // span, links, len(held)).astype(np.int64).tolist()
-        n_groups = np.bincount(text, times * self.groups[window], len(held)).astype(np.int64).tolist()
-        written = list(map(self.texts.__getitem__, numbers))
-        for k, (i, start, stop) in enumerate(zip(held, cuts.tolist(), cuts[1:].tolist())):
-            rows[i] = {"n_a": len(found[0][k]), "n_b": len(found[1][k]), "n_groups": n_groups[k], "n_links": n_links[k],
-                       "groups_sha256": hashlib.sha256(";".join(written[start:stop]).encode()).hexdigest()}
-        return rows, np.stack([np.array(held)[pairs // span], pairs % span, links], 1)
+        links = np.add.reduceat(links[order], begins) if len(begins) else links
+        return counts, digests, np.column_stack([pairs // span, pairs % span, links])
 
 
 @lru_cache(maxsize=1)
@@ -221,33 +224,32 @@ def blocks(documents: DataFrame, byte_tokenizer: bytes, piece_model: bytes, id_c
     The documents name pairs by their places in the block's ``codes``, and
     ``holders`` says how many of them hold each.
     """
-    def closed(ids: list, rows: list[dict], found: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    def closed(ids: list, counts: list[np.ndarray], digests: list[str], found: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         block, links = uuid.uuid4().int >> 65, np.concatenate(found)
         codes, place = np.unique(links[:, 1], return_inverse=True)
-        cuts = np.searchsorted(links[:, 0], np.arange(len(rows) + 1))
-        columns = {"block": pa.array([block] * len(rows), pa.int64()), "doc_id": pa.array(ids, pa.int64())}
-        columns |= {name: pa.array([row[name] for row in rows]) for name in (*_COUNTS, "groups_sha256")}
+        cuts = np.searchsorted(links[:, 0], np.arange(len(ids) + 1))
+        columns = {"block": pa.array([block] * len(ids), pa.int64()), "doc_id": pa.array(ids, pa.int64())}
+        columns |= dict(zip(_COUNTS, map(pa.array, np.concatenate(counts).T.copy()))) | {"groups_sha256": pa.array(digests, pa.string())}
         columns |= {"pairs": _packed(place, cuts, pa.int32()), "links": _packed(links[:, 2], cuts, pa.int32()),
-                    "codes": pa.nulls(len(rows), pa.list_(pa.int64())), "holders": pa.nulls(len(rows), pa.list_(pa.int32()))}
+                    "codes": pa.nulls(len(ids), pa.list_(pa.int64())), "holders": pa.nulls(len(ids), pa.list_(pa.int32()))}
         yield pa.RecordBatch.from_pydict(columns)
         own = {"block": pa.array([block], pa.int64()), "codes": _packed(codes, [0, len(codes)], pa.int64()),
                "holders": _packed(np.bincount(place, minlength=len(codes)), [0, len(codes)], pa.int32())}
         yield pa.RecordBatch.from_pydict({name: own.get(name, pa.nulls(1, column.type)) for name, column in columns.items()})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both, ids, rows, found, size = aligner(byte_tokenizer, piece_model), [], [], [], 0
+        both, size, waiting = aligner(byte_tokenizer, piece_model), 0, ([], [], [], [])
         for some, texts in _steps(batches):
-            if len(both.numbers) > _WINDOWS:
-                both.forget()
-            counts, links = both.align(texts)
-            links[:, 0] += len(rows)
-            ids, rows, size = ids + some, rows + counts, size + sum(len(text or "") for text in texts)
-            found.append(links)
+            counts, digests, links = both.align(texts)
+            links[:, 0] += len(waiting[0])
+            for held, more in zip(waiting, (some, [counts], digests, [links])):
+                held.extend(more)
+            size += sum(len(text or "") for text in texts)
             if size >= _BLOCK:
-                yield from closed(ids, rows, found)
-                ids, rows, found, size = [], [], [], 0
-        if rows:
-            yield from closed(ids, rows, found)
+                yield from closed(*waiting)
+                size, waiting = 0, ([], [], [], [])
+        if waiting[0]:
+            yield from closed(*waiting)
 
     rows = pick(documents, doc_id=id_column, text=text).withColumn("doc_id", F.col("doc_id").cast("long"))
     return rows.mapInArrow(run, _BLOCKS)

@@ -82,8 +82,8 @@ def test_windows_may_be_forgotten(models):
     before = aligner.align(TEXTS)
     again = aligner.align(TEXTS)
     aligner.forget()
-    for rows, links in (again, aligner.align(TEXTS)):
-        assert rows == before[0] and links.tolist() == before[1].tolist()
+    for counts, digests, links in (again, aligner.align(TEXTS)):
+        assert counts.tolist() == before[0].tolist() and digests == before[1] and links.tolist() == before[2].tolist()
 
 
 def test_no_documents(spark, models):
