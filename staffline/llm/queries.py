@@ -18,6 +18,7 @@ from staffline.llm import (
     source_mixing,
     token_files,
     token_links,
+    whitening,
 )
 from staffline.session import run_dir
 
@@ -87,3 +88,9 @@ def token_files_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_token_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of two tokenizers correspond in every document, and how common these links are."""
     return token_links.linked(_table(spark, tables_dir, "documents"), _vocabulary("byte_bpe_50k.json"), _vocabulary("piece_bpe_32k.model"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the leading principal components of all, scaled to variance one."""
+    vectors = whitening.on_grid(_table(spark, tables_dir, "embeddings"), steps=64, offset=1_000_000)
+    return whitening.whiten(vectors, whitening.fit(vectors))
