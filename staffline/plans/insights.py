@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from staffline.functions.dates import is_weekday, utc_day_of_timestamp
 from staffline.operators.calendar import holiday_dates
+from staffline.operators.dedup import keep_first
 from staffline.plans.leaves import ACTIVE, CANCELLED, valid_rows
 from staffline.plans.tenure import ACTIVE as TENURE_ACTIVE
 
@@ -102,6 +103,13 @@ def salary_as_of(history: DataFrame, day: dt.date) -> DataFrame:
             .select("emp_id", "designation", "salary"))
 
 
+def roles_on(history: DataFrame, days: list[dt.date]) -> DataFrame:
+    """:func:`salary_as_of` for several days in one pass, with the ``day`` of each row."""
+    in_force = F.filter(F.array(*map(F.lit, days)), lambda d: (F.col("start_date") <= d) & (F.col("end_date").isNull() | (F.col("end_date") > d)))
+    spells = history.where(F.col("emp_id").isNotNull()).select(F.explode(in_force).alias("day"), "emp_id", "designation", "salary")
+    return keep_first(spells, ["day", "emp_id"], [F.col("salary").desc_nulls_last(), F.col("designation").asc_nulls_last()])
+
+
 def booking_lead_times(feed: DataFrame, register: DataFrame, history: DataFrame) -> DataFrame:
     """How many days ahead leave is booked, per designation on the booking day.
 

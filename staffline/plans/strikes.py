@@ -10,11 +10,8 @@ limit, purges cleared and terminated ledger rows and applies the cooldown.
 from __future__ import annotations
 
 import datetime as dt
-import sys
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,10 +20,6 @@ from staffline.functions.money import MONEY, cut_salary, recover_salary, salary_
 from staffline.operators.merge import delete_where, merge_additive, update_where, upsert
 from staffline.plans.tenure import ACTIVE, INACTIVE, active_salary, best_active
 
-# The per-employee replay runs in Python workers; shipping this module's
-# functions by value means executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 LEDGER_COLUMNS = ["emp_id", "strike_count", "last_strike_date", "curr_salary"]
 HISTORY_SCHEMA = T.StructType([
     T.StructField("employee_id", T.LongType()),
@@ -154,133 +147,126 @@ def cycle(flagged: DataFrame, ledger: DataFrame, tenure: DataFrame, strike_histo
             "tenure": next_tenure, "counts": counts}
 
 
-# --- replay of many daily cycles -------------------------------------------
-
-_EVENT_SCHEMA = T.StructType([
-    T.StructField("emp_id", T.LongType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("day", T.DateType()),
-    T.StructField("n", T.LongType()),
-    T.StructField("last_date", T.DateType()),
-    T.StructField("salary", T.IntegerType()),
-])
-_LEDGER_SCHEMA = T.StructType([
-    T.StructField("emp_id", T.LongType()),
-    T.StructField("strike_count", T.LongType()),
-    T.StructField("last_strike_date", T.DateType()),
-    T.StructField("curr_salary", T.IntegerType()),
-])
+# --- many daily cycles ------------------------------------------------------
+# A cycle couples an employee only with their own messages, ledger row and tenure, and
+# changes nothing but strike dates on days without strikes.  So the state on any day
+# follows from a log with one row per employee and cycle that counted strikes.
 
+def daily_strikes(flagged: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """``(emp_id, day, strikes)``: what the cycle of each day from ``first`` to ``last`` counts.
 
-_EMPTY_LEDGER = pd.DataFrame({
-    "emp_id": pd.Series([], dtype="int64"), "strike_count": pd.Series([], dtype="int64"),
-    "last_strike_date": pd.Series([], dtype="object"), "curr_salary": pd.Series([], dtype="object"),
-})
+    This is a partial aggregate, so a sender with a huge share of the messages
+    still brings at most one row per day.
+    """
+    lo, hi = utc_midnight(first - dt.timedelta(days=1)), utc_midnight(last)
+    return (flagged.where((F.col("time_stamp") >= lo) & (F.col("time_stamp") < hi))
+            .groupBy(F.col("sender_id").alias("emp_id"), F.date_add(utc_day_of_timestamp("time_stamp"), 1).alias("day"))
+            .agg(F.count(F.lit(1)).alias("strikes")))
 
 
-def _replay_one(events, first: dt.date, last: dt.date, limit: int, cool_days: int):
-    """The ledger row of one employee after the cycles from ``first`` to ``last``, or None.
+def state_log(strikes: DataFrame, ledger: DataFrame, tenure: DataFrame, first: dt.date, limit: int = STRIKE_LIMIT) -> DataFrame:
+    """Strike states by cycle day: one row per employee and day with strikes, as accumulated and before purging.
 
-    Only days where something can happen are visited: strike days and the
-    day a cooldown falls due (``cool_days`` after the last strike date).
+    Each row of the starting ledger also has one on ``first``, with or without
+    strikes.  The days of an employee, one row each, are folded in order.
+    """
+    def follow(state: Column, event: Column) -> Column:
+        hit, count = event["strikes"] > 0, state["strike_count"] + event["strikes"]
+        last = F.when(hit, F.greatest(state["last_strike_date"], F.date_sub(event["day"], 1))).otherwise(state["last_strike_date"])
+        salary = F.when(hit, F.when(~state["ended"], F.col("salary"))).otherwise(state["curr_salary"])
+        row = F.struct(event["day"].alias("day"), event["strikes"].alias("strikes"), count.alias("strike_count"),
+                       last.alias("last_strike_date"), salary.alias("curr_salary"))
+        # Whoever leaves the ledger starts again with the next strike.
+        gone = (count == 0) | (count >= limit)
+        return F.struct(F.when(gone, F.lit(0)).otherwise(count).cast("long").alias("strike_count"),
+                        F.when(~gone, last).alias("last_strike_date"), salary.alias("curr_salary"),
+                        (state["ended"] | (count >= limit)).alias("ended"), F.array_append(state["log"], row).alias("log"))
+
+    start = ledger.select("emp_id", F.lit(first).alias("day"), F.lit(0).cast("long").alias("strikes"),
+                          F.struct(F.col("strike_count").cast("long").alias("strike_count"), "last_strike_date", "curr_salary").alias("start"))
+    days = (start.unionByName(strikes.select("emp_id", "day", "strikes"), allowMissingColumns=True)
+            .groupBy("emp_id", "day").agg(F.sum("strikes").alias("strikes"), F.first("start", ignorenulls=True).alias("start"))
+            .groupBy("emp_id").agg(F.sort_array(F.collect_list(F.struct("day", "strikes"))).alias("days"),
+                                   F.first("start", ignorenulls=True).alias("start"))
+            .join(active_salary(tenure), "emp_id", "left"))
+    row = "struct<day: date, strikes: bigint, strike_count: bigint, last_strike_date: date, curr_salary: int>"
+    begin = F.struct(F.coalesce("start.strike_count", F.lit(0)).cast("long").alias("strike_count"), F.col("start.last_strike_date"),
+                     F.col("start.curr_salary"), F.lit(False).alias("ended"), F.array().cast(f"array<{row}>").alias("log"))
+    return days.select("emp_id", F.inline(F.aggregate("days", begin, follow)["log"]))
+
+
+def extended_log(log: DataFrame, strikes: DataFrame, ledger: DataFrame, tenure: DataFrame, first: dt.date,
+                 limit: int = STRIKE_LIMIT) -> DataFrame:
+    """The log after more strikes became known, on any day: employees whom they touch are worked out anew."""
+    touched = strikes.select("emp_id").distinct()
+    counted = log.join(touched, "emp_id", "left_semi").where("strikes > 0").select("emp_id", "day", "strikes")
+    anew = state_log(counted.unionByName(strikes), ledger.join(touched, "emp_id", "left_semi"), tenure, first, limit)
+    return log.join(touched, "emp_id", "left_anti").unionByName(anew)
+
+
+def _cooled(last: Column, since: Column, day: Column, cool_days: int) -> Column:
+    """The strike date after the cooldowns from ``since`` to ``day``: each restarts it exactly ``cool_days`` later."""
+    rounds = F.floor(F.datediff(day, last) / cool_days).cast("int")
+    return F.when((F.date_add(last, cool_days) >= since) & (rounds > 0), F.date_add(last, rounds * cool_days)).otherwise(last)
+
+
+def ledger_after(log: DataFrame, days: list[dt.date], limit: int = STRIKE_LIMIT, cool_days: int = COOLDOWN_DAYS) -> DataFrame:
+    """The ledger after the cycle of each of ``days``, with that ``day``; one pass over the log serves them all."""
+    following = F.lead("day").over(Window.partitionBy("emp_id").orderBy("day"))
+    asked = F.filter(F.array(*map(F.lit, days)), lambda d: (d >= F.col("since")) & (F.col("until").isNull() | (d < F.col("until"))))
+    return (log.withColumn("until", following).withColumnRenamed("day", "since")
+            .where((F.col("strike_count") != 0) & (F.col("strike_count") < limit))
+            .withColumn("day", F.explode(asked))
+            .select("day", "emp_id", "strike_count",
+                    _cooled(F.col("last_strike_date"), F.col("since"), F.col("day"), cool_days).alias("last_strike_date"), "curr_salary"))
+
+
+def history_after(log: DataFrame, day: dt.date, limit: int = STRIKE_LIMIT, cool_days: int = COOLDOWN_DAYS) -> DataFrame:
+    """The strike history after the cycle of ``day``, which every cycle since the first wrote its ledger to.
+
+    An employee at the limit keeps the row of the first time.
     """
-    state = None  # [count, last_date, salary]
-    salary = None
-    terminated = False
-    strikes: dict[dt.date, tuple[int, dt.date]] = {}
-    for row in events:
-        kind, day, n, last_date, pay = row
-        if kind == "ledger":
-            state = [int(n), last_date, None if pd.isna(pay) else int(pay)]
-        elif kind == "pay":
-            salary = None if pd.isna(pay) else int(pay)
-        elif first <= day <= last:
-            strikes[day] = (int(n), last_date)
-    strike_days = sorted(strikes)
-    cool = dt.timedelta(days=cool_days)
-    i = 0
-    day = first
-    while day <= last:
-        hit = strikes.get(day)
-        if hit is not None:
-            pay_now = None if terminated else salary
-            if state is None:
-                state = [hit[0], hit[1], pay_now]
-            else:
-                dates = [d for d in (state[1], hit[1]) if d is not None]
-                state = [state[0] + hit[0], max(dates) if dates else None, pay_now]
-        if state is not None and state[0] >= limit:
-            terminated = True
-        if state is not None and (state[0] == 0 or state[0] >= limit):
-            state = None
-        if state is not None and state[1] is not None and day - state[1] == cool:
-            state[1] = day
-        while i < len(strike_days) and strike_days[i] <= day:
-            i += 1
-        candidates = [strike_days[i]] if i < len(strike_days) else []
-        if state is not None and state[1] is not None and state[1] + cool > day:
-            candidates.append(state[1] + cool)
-        if not candidates:
-            break
-        day = min(candidates)
-    return state
-
-
-def _replay_bucket(first: dt.date, last: dt.date, limit: int, cool_days: int):
-    def run(events: pd.DataFrame) -> pd.DataFrame:
-        out = {"emp_id": [], "strike_count": [], "last_strike_date": [], "curr_salary": []}
-        cols = ["kind", "day", "n", "last_date", "salary"]
-        # Starting rows (ledger, pay) sort before strike days of the same employee.
-        events = events.assign(_o=events["kind"].map({"ledger": 0, "pay": 0}).fillna(1))
-        for emp, group in events.sort_values(["emp_id", "_o", "day"]).groupby("emp_id", sort=False):
-            state = _replay_one(group[cols].itertuples(index=False, name=None), first, last, limit, cool_days)
-            if state is not None:
-                out["emp_id"].append(int(emp))
-                out["strike_count"].append(state[0])
-                out["last_strike_date"].append(state[1])
-                out["curr_salary"].append(state[2])
-        if not out["emp_id"]:
-            return _EMPTY_LEDGER
-        return pd.DataFrame({"emp_id": out["emp_id"], "strike_count": out["strike_count"],
-                             "last_strike_date": pd.Series(out["last_strike_date"], dtype="object"),
-                             "curr_salary": pd.Series(out["curr_salary"], dtype="object")})
-    return run
-
-
-def replay(flagged: DataFrame, ledger: DataFrame, tenure: DataFrame,
-           first: dt.date, last: dt.date, limit: int = STRIKE_LIMIT,
+    state = F.struct("day", "strike_count", "last_strike_date", "curr_salary")
+    rows = (log.where(F.col("day") <= F.lit(day)).groupBy("emp_id")
+            .agg(F.coalesce(F.min(F.when(F.col("strike_count") >= limit, state)), F.max(state)).alias("s")).select("emp_id", "s.*"))
+    # The ledger is written before it cools down on the same day, and not at all once the employee has left it.
+    stays = (F.col("strike_count") != 0) & (F.col("strike_count") < limit) & (F.col("day") < F.lit(day))
+    cooled = _cooled(F.col("last_strike_date"), F.col("day"), F.lit(day - dt.timedelta(days=1)), cool_days)
+    return history_rows(rows.withColumn("last_strike_date", F.when(stays, cooled).otherwise(F.col("last_strike_date"))), limit)
+
+
+def endings(log: DataFrame, limit: int = STRIKE_LIMIT) -> DataFrame:
+    """``(emp_id, ended_on)``: the cycle that first found an employee at the limit."""
+    return log.where(F.col("strike_count") >= limit).groupBy("emp_id").agg(F.min("day").alias("ended_on"))
+
+
+def tenure_after(tenure: DataFrame, log: DataFrame, day: dt.date, limit: int = STRIKE_LIMIT) -> DataFrame:
+    """The tenure history after the cycle of ``day``: ACTIVE rows end on the day their employee reached the limit."""
+    ended = endings(log, limit).where(F.col("ended_on") <= F.lit(day))
+    hit = (F.col("status") == ACTIVE) & F.col("ended_on").isNotNull()
+    return update_where(tenure.join(ended, "emp_id", "left"), hit, {"status": F.lit(INACTIVE), "end_date": F.col("ended_on")}) \
+        .select(*tenure.columns)
+
+
+def replay(flagged: DataFrame, ledger: DataFrame, tenure: DataFrame, first: dt.date, last: dt.date, limit: int = STRIKE_LIMIT,
            cool_days: int = COOLDOWN_DAYS) -> DataFrame:
-    """The ledger after running :func:`cycle` for every day from ``first`` to ``last``.
-
-    Cycles only couple an employee with their own messages, ledger row and
-    tenure, so the state machine runs per employee over a compact event list:
-    one row per day with strikes (a partial aggregate, so a sender with a
-    huge share of messages still brings at most one row per day), the
-    starting ledger row and the starting ACTIVE salary.  Employees with
-    neither strikes nor a ledger row are not touched.
+    """The ledger after running :func:`cycle` for every day from ``first`` to ``last``, in one plan."""
+    log = state_log(daily_strikes(flagged, first, last), ledger, tenure, first, limit)
+    return ledger_after(log, [last], limit, cool_days).select(*LEDGER_COLUMNS)
+
+
+def payroll(log: DataFrame, roles: DataFrame, month_ends: list[dt.date], limit: int = STRIKE_LIMIT) -> DataFrame:
+    """Pay at each month end: the salary in force, cut for the strikes in the ledger after that day's cycle.
+
+    ``roles`` has ``(day, emp_id, designation, salary)`` for the same days.  Employees who
+    have reached the limit by then are left out for good.
     """
-    lo = utc_midnight(first - dt.timedelta(days=1))
-    hi = utc_midnight(last)
-    daily = (flagged.where((F.col("time_stamp") >= lo) & (F.col("time_stamp") < hi))
-             .withColumn("day", utc_day_of_timestamp("time_stamp"))
-             .groupBy(F.col("sender_id").alias("emp_id"), "day")
-             .agg(F.count(F.lit(1)).alias("n"))
-             .select("emp_id", F.lit("strike").alias("kind"), F.date_add("day", 1).alias("day"), "n",
-                     F.col("day").alias("last_date"), F.lit(None).cast("int").alias("salary")))
-    start = ledger.select("emp_id", F.lit("ledger").alias("kind"), F.lit(None).cast("date").alias("day"),
-                          F.col("strike_count").cast("long").alias("n"),
-                          F.col("last_strike_date").alias("last_date"), F.col("curr_salary").alias("salary"))
-    involved = daily.select("emp_id").unionByName(start.select("emp_id")).distinct()
-    pay = (active_salary(tenure).join(involved, on="emp_id", how="left_semi")
-           .select("emp_id", F.lit("pay").alias("kind"), F.lit(None).cast("date").alias("day"),
-                   F.lit(None).cast("long").alias("n"), F.lit(None).cast("date").alias("last_date"), "salary"))
-    events = daily.unionByName(start).unionByName(pay)
-    # Employees are hashed into buckets (four per shuffle partition, so a
-    # bucket stays small as the cluster grows); a bucket holds whole employees,
-    # each with at most one event per day plus two starting rows.
-    buckets = 4 * int(flagged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (events.withColumn("_bucket", F.pmod(F.xxhash64("emp_id"), F.lit(buckets)))
-            .groupBy("_bucket").applyInPandas(_replay_bucket(first, last, limit, cool_days), schema=_LEDGER_SCHEMA))
+    strikes = ledger_after(log, month_ends, limit).select("day", "emp_id", "strike_count")
+    return (roles.join(strikes, ["day", "emp_id"], "left").join(endings(log, limit), "emp_id", "left")
+            .where(F.col("ended_on").isNull() | (F.col("ended_on") > F.col("day")))
+            .withColumn("strike_count", F.coalesce("strike_count", F.lit(0)).cast("long"))
+            .select(F.col("day").alias("month_end"), "emp_id", "designation", "salary", "strike_count",
+                    cut_salary("salary", "strike_count").alias("pay")))
 
 
 def terminated_list(ledger: DataFrame, history: DataFrame, as_of: dt.date, limit: int = STRIKE_LIMIT) -> DataFrame:

@@ -140,6 +140,55 @@ def replay(history: DataFrame, feed: DataFrame, batch: Column) -> DataFrame:
     return dedupe_intervals(keyed).unionByName(unkeyed)
 
 
+def versions(history: DataFrame, feed: DataFrame, batch: Column) -> tuple[DataFrame, list[int]]:
+    """Every row that the table holds after some batch, from batch ``since`` to before ``until``, and all batches.
+
+    ``since`` is NULL for stored rows and ``until`` for rows that stay, so one pass
+    gives the table as of every batch (see :func:`snapshots`).
+    """
+    rows_in = dated(feed).withColumn(_BATCH, batch.cast("long")).select(*HISTORY_COLUMNS, _BATCH).distinct()
+    batches = sorted(row[0] for row in rows_in.where(F.col(_BATCH).isNotNull()).select(_BATCH).distinct().collect())
+    rows = _keep_one_open(rows_in, [_BATCH]).unionByName(history.select(*HISTORY_COLUMNS), allowMissingColumns=True)
+    own = (rows_in.where("emp_id is not null").groupBy("emp_id", _BATCH).agg(F.min("start_date").alias("start"))
+           .groupBy("emp_id").agg(F.sort_array(F.collect_list(F.struct(F.col(_BATCH).alias("batch"), "start"))).alias("_own")))
+    later = F.when(F.col("end_date").isNull(), F.filter("_own", lambda b: F.col(_BATCH).isNull() | (b["batch"] > F.col(_BATCH))))
+
+    def version(end: Column, status: Column, since: Column, until: Column) -> Column:
+        return F.struct(end.alias("end_date"), status.alias("status"), since.alias("since"), until.alias("until"))
+
+    # The next batch of its employee closes an open row, at that batch's earliest start; if none
+    # of its rows has a start, the end stays open until a batch has one.
+    touched, closed = F.get("_later", F.lit(0)), F.get(F.filter("_later", lambda b: b["start"].isNotNull()), F.lit(0))
+    held = F.array_compact(F.array(
+        version(F.col("end_date"), F.col("status"), F.col(_BATCH), touched["batch"]),
+        F.when(touched.isNotNull() & touched["start"].isNull(),
+               version(F.lit(None).cast("date"), F.lit(INACTIVE), touched["batch"], closed["batch"])),
+        F.when(closed.isNotNull(), version(closed["start"], F.lit(INACTIVE), closed["batch"], F.lit(None).cast("long")))))
+    rows = (rows.join(own, "emp_id", "left").withColumn("_later", later)
+            .select("emp_id", "designation", "start_date", "salary", F.inline(held))
+            .withColumn("_same", F.count(F.lit(1)).over(Window.partitionBy("emp_id", "start_date", "end_date"))))
+    # The few intervals with several rows keep the best one after each batch.
+    after = F.array(*map(F.lit, batches)).cast("array<long>")
+    several = keep_first(_explode_batches(rows.where("_same > 1"), after), ["emp_id", "start_date", "end_date", "batch"], _interval_order())
+    several = several.withColumn("since", F.col("batch")).withColumn("until", F.get(after, F.array_position(after, F.col("batch")).cast("int")))
+    columns = [*HISTORY_COLUMNS, "since", "until"]
+    return rows.where("_same = 1").select(*columns).unionByName(several.select(*columns)), batches
+
+
+def _explode_batches(rows: DataFrame, batches: Column) -> DataFrame:
+    """Each row once for every one of ``batches`` after which the table holds it."""
+    held = F.filter(batches, lambda b: (F.col("since").isNull() | (b >= F.col("since"))) & (F.col("until").isNull() | (b < F.col("until"))))
+    return rows.withColumn("batch", F.explode(held))
+
+
+def snapshots(history: DataFrame, feed: DataFrame) -> DataFrame:
+    """The whole table as it stands after each UTC day with feed rows, with that ``load_day``."""
+    rows, days = versions(history, feed, feed_day())
+    table = _explode_batches(rows, F.array(*map(F.lit, days)).cast("array<long>"))
+    return table.select(F.date_from_unix_date(F.col("batch").cast("int")).alias("load_day"),
+                        "emp_id", "designation", "start_date", "end_date", "salary", "status")
+
+
 def feed_day(file_time: str = "file_time") -> Column:
     """Batch number of a feed row: its file's UTC day as days since 1970-01-01."""
     return F.unix_date(utc_day_of_timestamp(file_time))

@@ -15,10 +15,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffline.functions.money import salary_ladder_columns
 from staffline.operators.calendar import day_calendar
 from staffline.plans import insights, leaves, messages, quality, reports, staff, strikes, tenure
 from staffline.session import fingerprint, run_dir, stable_dir
-from staffline.sources import files, sinks, stored
+from staffline.sources import commits, files, sinks, stored
 from staffline.sources.tables import FEEDS, Tables
 
 AS_OF = dt.date(2024, 6, 30)
@@ -30,6 +31,7 @@ CYCLE_DAY = dt.date(2024, 3, 15)
 REPLAY_FIRST = dt.date(2024, 1, 2)
 REPLAY_LAST = dt.date(2024, 7, 1)
 SALARY_DAY = dt.date(2024, 3, 31)
+MONTH_ENDS = [dt.date(2024, month + 1, 1) - dt.timedelta(days=1) for month in range(1, 7)]
 UPCOMING_PCT = 8
 QUOTA_PCT = 80
 
@@ -640,10 +642,45 @@ def daily_strike_cycle(spark: SparkSession, tables_dir: str, day: dt.date = CYCL
     return ledger
 
 
+def kept_strike_log(t: Tables) -> DataFrame:
+    """The strike states of every cycle day, stored once for the same inputs with a partition for each day."""
+    inputs = [t.path(n) for n in ("message_log", "word_lists", "strike_ledger", "tenure_history")]
+    log = strikes.state_log(strikes.daily_strikes(flagged(t), REPLAY_FIRST, REPLAY_LAST), t.strike_ledger, t.tenure_history, REPLAY_FIRST)
+    folder = commits.write_once(log.repartition("day"), f"{kept_dir(t.spark, 'strike_log', fingerprint(t.spark, inputs))}/log",
+                                configure=lambda w: w.partitionBy("day"))
+    return t.spark.read.schema(log.schema).parquet(folder)
+
+
 def strike_cycle_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ledger after every daily strike cycle from 2024-01-02 to 2024-07-01."""
+    return strikes.ledger_after(kept_strike_log(Tables(spark, tables_dir)), [REPLAY_LAST]).select(*strikes.LEDGER_COLUMNS)
+
+
+def monthly_payroll_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pay of every employee at the month ends of January to June 2024, after strike cuts; stored by month end."""
+    t = Tables(spark, tables_dir)
+    pay = strikes.payroll(kept_strike_log(t), insights.roles_on(loaded_history(t), MONTH_ENDS), MONTH_ENDS)
+    folder = f"{run_dir(spark, 'monthly_payroll_run')}/payroll"
+    commits.write_once(pay, folder, configure=lambda w: w.partitionBy("month_end"))
+    return spark.read.schema(pay.schema).parquet(folder).select(*pay.columns)
+
+
+def message_monitoring_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Screens new messages as a stream, runs the strike cycles and returns each offender's strike and salary history.
+
+    The stream, its quarantine, the archive of flagged messages and the log of strike
+    states are kept between runs.  A message that arrives late changes the states from
+    its own day on.
+    """
+    from staffline.streaming import messages as streams
     t = Tables(spark, tables_dir)
-    return strikes.replay(flagged(t), t.strike_ledger, t.tenure_history, REPLAY_FIRST, REPLAY_LAST)
+    out = kept_dir(spark, "message_monitoring_job", tables_dir)
+    # The stream stops when it has read everything; taken up again, it reads what has landed in the meantime.
+    for _ in range(2):
+        streams.flag_stream(spark, _stream_source(tables_dir, "message_log"), t.word_lists, f"{out}/stream")
+    log = streams.kept_strike_states(spark, f"{out}/stream", t.strike_ledger, t.tenure_history, REPLAY_FIRST, REPLAY_LAST, out)
+    history = strikes.history_after(log, REPLAY_LAST)
+    return history.select("*", *salary_ladder_columns("original_salary", "strike_count"))
 
 
 # --- streams ----------------------------------------------------------------------

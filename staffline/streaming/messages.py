@@ -6,6 +6,8 @@ per-batch outputs that a retry replaces, and returns the table it maintains.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
@@ -13,8 +15,8 @@ from pyspark.sql import functions as F
 from staffline.functions.dates import utc_day_of_timestamp, utc_hour_start
 from staffline.operators.sessions import sessions
 from staffline.plans import messages, strikes
-from staffline.sources import commits
-from staffline.streaming.records import RecordStream, latest_batch, read_batches, write_batch
+from staffline.sources import commits, sinks, stored
+from staffline.streaming.records import RecordStream, batch_folders, latest_batch, read_batches, write_batch
 
 FLAGGED = "partition int, offset long, sender_id long, receiver_id long, msg_text string, time_stamp timestamp"
 RECORDS = "partition int, offset long, timestamp timestamp, value binary"
@@ -51,6 +53,30 @@ def flagged_so_far(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_batches(spark, f"{out_dir}/flagged", FLAGGED)
 
 
+def kept_strike_states(spark: SparkSession, screen_dir: str, ledger: DataFrame, tenure: DataFrame, first: dt.date,
+                       last: dt.date, out_dir: str) -> DataFrame:
+    """The log of strike states (see :func:`strikes.state_log`) over everything that a screening stream has flagged.
+
+    Each call adds the batches since the last one and archives their messages by
+    day; the name of a log tells the last batch in it, so a retry adds nothing twice.
+    """
+    batches = batch_folders(spark, f"{screen_dir}/flagged")
+    newest = stored.current(spark, f"{out_dir}/strike_log")
+    known = int(newest[0].split("=")[1]) if newest else -1
+    fresh = [folder for batch, folder in sorted(batches.items()) if batch > known]
+    if newest and not fresh:
+        return spark.read.parquet(newest[1])
+    flagged = spark.read.schema(FLAGGED).parquet(*fresh) if fresh else spark.createDataFrame([], FLAGGED)
+    strike_days = strikes.daily_strikes(flagged, first, last)
+    if newest:
+        log = strikes.extended_log(spark.read.parquet(newest[1]), strike_days, ledger, tenure, first)
+    else:
+        log = strikes.state_log(strike_days, ledger, tenure, first)
+    number = f"{max(batches, default=0):08d}"
+    sinks.write_archive(messages.expiring(flagged, last), f"{out_dir}/archive/run={number}", ["date"])
+    return sinks.write_snapshot(log, f"{out_dir}/strike_log/batch={number}")
+
+
 def dedup_stream(spark: SparkSession, source: str, out_dir: str,
                  max_files_per_trigger: int | None = None, pattern: str | None = None) -> DataFrame:
     """Pass each record on once per (partition, offset)."""

@@ -5,6 +5,7 @@ import json
 import tempfile
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from staffline.operators.calendar import working_days_after
@@ -219,7 +220,8 @@ def test_strike_ladder_termination_and_cooldown(spark):
     assert {r.employee_id: r.strike_count for r in frozen.collect()}[2] == 10
 
 
-def test_strike_replay_equals_daily_cycles(spark):
+@pytest.mark.parametrize("cool_days", [30, 2])
+def test_strike_replay_equals_daily_cycles(spark, cool_days):
     # Flagged messages below are made up for the test.
     t = dt.datetime
     flagged = spark.createDataFrame(
@@ -231,22 +233,30 @@ def test_strike_replay_equals_daily_cycles(spark):
                                     (8, 4, D(2023, 12, 4), 300)], LEDGER)
     tenure_rows = spark.createDataFrame([(1, "Dev", D(2023, 1, 1), None, 1000, "ACTIVE"),
                                          (5, "QA", D(2023, 1, 1), None, 2000, "ACTIVE")], HISTORY)
-    first, last = D(2024, 1, 2), D(2024, 1, 6)
+    first, last = D(2024, 1, 2), D(2024, 1, 8)
     cur_ledger, cur_tenure, hist = ledger, tenure_rows, strikes.empty_history(spark)
     day = first
     while day <= last:
-        state = strikes.cycle(flagged, cur_ledger, cur_tenure, hist, day)
+        state = strikes.cycle(flagged, cur_ledger, cur_tenure, hist, day, cool_days=cool_days)
         cur_ledger = spark.createDataFrame(state["ledger"].collect(), LEDGER)
         cur_tenure = spark.createDataFrame(state["tenure"].collect(), HISTORY)
         hist = spark.createDataFrame(state["history"].collect(), strikes.HISTORY_SCHEMA)
         day += dt.timedelta(days=1)
-    replayed = strikes.replay(flagged, ledger, tenure_rows, first, last)
+    replayed = strikes.replay(flagged, ledger, tenure_rows, first, last, cool_days=cool_days)
     assert sorted(map(tuple, replayed.collect())) == sorted(map(tuple, cur_ledger.collect()))
-    got = {r.emp_id: r for r in replayed.collect()}
-    # Employee 5 reached ten on the first cycle, was purged and restarts without pay.
-    assert tuple(got[5]) == (5, 1, D(2024, 1, 3), None)
-    assert got[6].curr_salary is None and 9 not in got
-    assert got[8].last_strike_date == D(2024, 1, 3)
+    # The log also gives the history and the tenure, and takes late messages into account.
+    known = strikes.daily_strikes(flagged, first, last)
+    odd = F.day("day") % 2 == 1
+    log = strikes.state_log(known.where(odd), ledger, tenure_rows, first)
+    log = strikes.extended_log(log, known.where(~odd), ledger, tenure_rows, first)
+    assert set(map(tuple, strikes.history_after(log, last, cool_days=cool_days).collect())) == set(map(tuple, hist.collect()))
+    assert set(map(tuple, strikes.tenure_after(tenure_rows, log, last).select(cur_tenure.columns).collect())) == set(map(tuple, cur_tenure.collect()))
+    if cool_days == 30:
+        got = {r.emp_id: r for r in replayed.collect()}
+        # Employee 5 reached ten on the first cycle, was purged and restarts without pay.
+        assert tuple(got[5]) == (5, 1, D(2024, 1, 3), None)
+        assert got[6].curr_salary is None and 9 not in got
+        assert got[8].last_strike_date == D(2024, 1, 3)
 
 
 def test_daily_jobs_equal_one_plan_loads_on_tables(spark, data_root):

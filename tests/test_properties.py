@@ -4,6 +4,7 @@ import datetime as dt
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from staffline.plans import leaves, tenure
@@ -11,6 +12,7 @@ from staffline.plans import leaves, tenure
 HISTORY = "emp_id long, designation string, start_date date, end_date date, salary int, status string"
 FEED = ("emp_id long, designation string, start_date long, end_date long, salary int, "
         "file_name string, file_time timestamp, line_no int")
+COLUMNS = ["emp_id", "designation", "start_date", "end_date", "salary", "status"]
 DAY = 86400
 BASE = 1704067200  # 2024-01-01 00:00 UTC
 
@@ -42,12 +44,17 @@ def test_tenure_replay_equals_daily_merges(spark, history_rows, feed_rows):
         [(e, d, s, en, p, f"f{day}", dt.datetime(2024, 1, 1 + day, 6), i)
          for i, (e, d, s, en, p, day) in enumerate(feed_rows)], FEED)
     history = _history(spark, history_rows)
-    loop = history
+    loop, by_day = history, {}
     for day in sorted({r[5] for r in feed_rows}):
         batch = feed.where(F.col("file_name") == f"f{day}")
         loop = spark.createDataFrame(tenure.merge_batch(loop, tenure.normalize(batch)).collect(), HISTORY)
+        by_day[dt.date(2024, 1, 1 + day)] = sorted(map(repr, loop.select(COLUMNS).collect()))
     replayed = tenure.replay(history, feed, tenure.feed_day())
     assert sorted(map(repr, replayed.collect())) == sorted(map(repr, loop.collect()))
+    snapshots = {}
+    for row in tenure.snapshots(history, feed).select("load_day", *COLUMNS).collect():
+        snapshots.setdefault(row.load_day, []).append(repr(Row(**{c: row[c] for c in COLUMNS})))
+    assert {day: sorted(rows) for day, rows in snapshots.items()} == by_day
 
 
 leave_row = st.tuples(st.one_of(st.none(), st.integers(1, 3)), st.sampled_from(["2024-03-04", "2024-03-05", "bad"]),
@@ -104,3 +111,10 @@ def test_strike_replay_equals_daily_cycles(spark, msgs, ledger_rows, pays):
         day += dt.timedelta(days=1)
     replayed = strikes.replay(flagged, ledger, tenure_rows, first, last)
     assert sorted(map(tuple, replayed.collect())) == sorted(map(tuple, cur_ledger.collect()))
+    # The log also gives the history and the tenure, and takes late messages into account.
+    known = strikes.daily_strikes(flagged, first, last)
+    odd = F.day("day") % 2 == 1
+    log = strikes.state_log(known.where(odd), ledger, tenure_rows, first)
+    log = strikes.extended_log(log, known.where(~odd), ledger, tenure_rows, first)
+    assert set(map(tuple, strikes.history_after(log, last).collect())) == set(map(tuple, hist.collect()))
+    assert set(map(tuple, strikes.tenure_after(tenure_rows, log, last).select(cur_tenure.columns).collect())) == set(map(tuple, cur_tenure.collect()))
