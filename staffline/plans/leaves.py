@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staffline.functions.dates import iso_date_or_null
+from staffline.functions.dates import iso_date_or_null, utc_day_of_timestamp
 from staffline.operators.days import apply_days
 from staffline.operators.dedup import keep_first
 from staffline.operators.merge import upsert
@@ -26,6 +26,11 @@ def invalid_reason() -> Column:
             .when(F.col("status").isNull(), F.lit("null status")))
 
 
+def invalid() -> Column:
+    """Whether a raw feed row is set aside."""
+    return F.col("emp_id").isNull() | iso_date_or_null("date").isNull() | F.col("status").isNull()
+
+
 def validate(feed: DataFrame) -> DataFrame:
     """Feed rows that cannot be keyed or stored, with a reason each."""
     return (_parsed(feed).withColumn("reason", invalid_reason()).where(F.col("reason").isNotNull())
@@ -58,6 +63,23 @@ def apply(register: DataFrame, feed: DataFrame) -> DataFrame:
     return upsert(register.select(*LEAVE_COLUMNS), last_write_wins(feed), ["emp_id", "date"])
 
 
+def versions(register: DataFrame, feed: DataFrame) -> DataFrame:
+    """Every row that the table holds after some day, from day ``since`` to before ``until`` (days since 1970).
+
+    ``since`` is NULL for stored rows and ``until`` for rows that stay.  Each day
+    with valid rows for an (emp_id, date) sets the status of all its stored rows.
+    """
+    changes = (keep_first(valid_rows(feed).withColumn("since", F.unix_date(utc_day_of_timestamp("file_time")).cast("long")),
+                          ["emp_id", "date", "since"], arrival_order())
+               .groupBy("emp_id", "date").agg(F.sort_array(F.collect_list(F.struct("since", "status"))).alias("_changes")))
+    rows = register.select(*LEAVE_COLUMNS).withColumn("_stored", F.lit(True)).join(changes, ["emp_id", "date"], "full_outer")
+    states = F.concat(F.when(F.col("_stored"), F.array(F.struct(F.lit(None).cast("long").alias("since"), "status"))).otherwise(F.array()),
+                      F.coalesce("_changes", F.array()))
+    return (rows.select("emp_id", "date", states.alias("_states"))
+            .select("emp_id", "date", F.inline(F.transform("_states", lambda state, i: F.struct(
+                state["status"].alias("status"), state["since"].alias("since"), F.get("_states", i + 1)["since"].alias("until"))))))
+
+
 def load_days(register: DataFrame, feed: DataFrame, out_dir: str) -> DataFrame:
     """The daily job: upsert each UTC day's changes in order, one snapshot per day.
 

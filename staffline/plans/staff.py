@@ -41,18 +41,25 @@ def insert_new(stored: DataFrame, feed: DataFrame) -> DataFrame:
     return insert_missing(stored.select(*EMPLOYEE_COLUMNS), batch, ["emp_id"])
 
 
-def daily_load(stored: DataFrame, feed: DataFrame) -> DataFrame:
-    """Apply the feed one UTC day at a time, oldest first, in one plan.
+def versions(stored: DataFrame, feed: DataFrame) -> DataFrame:
+    """The loaded table with the day (days since 1970) ``since`` which it holds each row; NULL for stored rows.
 
     An employee is added by the first day that carries a valid row for them;
     later days cannot change that row.  So the winner is the best row of the
     employee's earliest day, which one window finds for all days at once.
+    ``until`` is always NULL, since no row ever goes.
     """
-    day = utc_day_of_timestamp("file_time")
+    day = F.unix_date(utc_day_of_timestamp("file_time")).cast("long")
     w = Window.partitionBy("emp_id").orderBy(day.asc(), *_row_order())
     first_seen = (valid_rows(feed).withColumn("_rn", F.row_number().over(w))
-                  .where(F.col("_rn") == 1).select(*EMPLOYEE_COLUMNS))
-    return insert_missing(stored.select(*EMPLOYEE_COLUMNS), first_seen, ["emp_id"])
+                  .where(F.col("_rn") == 1).select(*EMPLOYEE_COLUMNS, day.alias("since")))
+    known = stored.select(*EMPLOYEE_COLUMNS, F.lit(None).cast("long").alias("since"))
+    return insert_missing(known, first_seen, ["emp_id"]).withColumn("until", F.lit(None).cast("long"))
+
+
+def daily_load(stored: DataFrame, feed: DataFrame) -> DataFrame:
+    """Apply the feed one UTC day at a time, oldest first, in one plan."""
+    return versions(stored, feed).select(*EMPLOYEE_COLUMNS)
 
 
 def conflicts(stored: DataFrame, feed: DataFrame) -> DataFrame:

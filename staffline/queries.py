@@ -89,7 +89,7 @@ def accumulated_ledger(t: Tables, rows: DataFrame | None = None) -> DataFrame:
 
 
 #: Changes whenever the form of the tables and streams kept between runs does, so that old ones are left alone.
-KEPT_FORM = "4"
+KEPT_FORM = "5"
 
 
 def kept_dir(spark: SparkSession, name: str, inputs: str) -> str:
@@ -100,13 +100,13 @@ def kept_dir(spark: SparkSession, name: str, inputs: str) -> str:
 def load_tenure(t: Tables, out: str) -> tuple[str, DataFrame]:
     """The kept history after the tenure days not loaded yet, with the name of its snapshot."""
     return stored.load_new_days(t.tenure_history, t.tenure_feed, f"{out}/history",
-                                lambda table, rows: tenure.replay(table, rows, tenure.feed_day()))
+                                lambda table, rows: tenure.versions(table, rows, tenure.feed_day())[0])
 
 
 def load_leaves(t: Tables, out: str) -> tuple[str, DataFrame]:
     """The kept leave table, partitioned by year, after the leave days not loaded yet."""
     return stored.load_new_days(t.leave_register, t.leave_feed, f"{out}/leaves",
-                                lambda table, rows: leaves.apply(table, rows).withColumn("year", F.year("date")), ["year"])
+                                lambda table, rows: leaves.versions(table, rows).withColumn("year", F.year("date")), ["year"])
 
 
 # --- tenure -----------------------------------------------------------------
@@ -145,6 +145,18 @@ def tenure_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history
 
 
+def tenure_replay_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The designation and salary history as of each load day, stored with a sorted partition for each day."""
+    t = Tables(spark, tables_dir)
+    key = fingerprint(spark, [t.path("tenure_feed"), t.path("tenure_history")])
+    table = tenure.snapshots(t.tenure_history, t.tenure_feed)
+    order = ["load_day", "emp_id", "start_date", "end_date"]
+    # Days that are stored already are left alone; changed feeds get a folder of their own.
+    folder = commits.write_once(table.repartitionByRange(*order[:2]).sortWithinPartitions(*order),
+                                f"{kept_dir(spark, 'tenure_replay_snapshots', key)}/history", configure=lambda w: w.partitionBy("load_day"))
+    return spark.read.schema(table.schema).parquet(folder).select(*table.columns)
+
+
 def tenure_feed_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tenure feed rows without an employee or start, or ending before they start."""
     return tenure.validate(Tables(spark, tables_dir).tenure_feed)
@@ -206,7 +218,7 @@ def staff_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the employee days not loaded yet; store quarantine, conflicts, the snapshot and its CSV."""
     t = Tables(spark, tables_dir)
     out = kept_dir(spark, "staff_daily_load", tables_dir)
-    day, employees = stored.load_new_days(t.staff_master, t.staff_feed, f"{out}/employees", staff.daily_load)
+    day, employees = stored.load_new_days(t.staff_master, t.staff_feed, f"{out}/employees", staff.versions)
     sinks.write_snapshot(staff.validate(t.staff_feed), f"{out}/quarantine/{day}")
     sinks.write_snapshot(staff.conflicts(t.staff_master, t.staff_feed), f"{out}/conflicts/{day}")
     sinks.export_csv(employees, f"{out}/employees_csv/{day}")
@@ -421,6 +433,17 @@ def silver_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- quality --------------------------------------------------------------------
 
+def daily_load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows read, set aside, added and removed by every daily load of employees, timeframes and leaves."""
+    t = Tables(spark, tables_dir)
+    history, _ = tenure.versions(t.tenure_history, t.tenure_feed, tenure.feed_day())
+    return (quality.load_balance("employees", t.staff_master, staff.versions(t.staff_master, t.staff_feed), t.staff_feed,
+                                 staff.null_reason().isNotNull())
+            .unionByName(quality.load_balance("timeframes", t.tenure_history, history, t.tenure_feed, F.lit(False)))
+            .unionByName(quality.load_balance("leaves", t.leave_register, leaves.versions(t.leave_register, t.leave_feed), t.leave_feed,
+                                              leaves.invalid())))
+
+
 def null_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed values breaking the stored tables' not-null rules, per table and column."""
     t = Tables(spark, tables_dir)

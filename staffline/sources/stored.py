@@ -8,6 +8,7 @@ nothing and can simply start again.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,10 +48,14 @@ def load_new_days(table: DataFrame, feed: DataFrame, folder: str,
     run after a pause catches up in one plan.  Days build on each other, so a
     file for a day that is loaded already sends the run back to the newest
     snapshot from before that day, and all files since are applied again.
+
+    ``load(table, feed)`` returns the new table, or its row versions: all rows that it
+    holds after some day of the feed, with the days ``since`` and ``until`` (in days since 1970).
+    Versions are kept too, and :func:`as_of` reads the table of any day from them.
     """
     spark, day = feed.sparkSession, utc_day_of_timestamp("file_time")
     files = feed.where("file_time is not null").select(*FILE_KEY).distinct()
-    newest = current(spark, folder)
+    newest, before = current(spark, folder), "0001-01-01"
     for name in reversed(snapshots(spark, folder)):
         path, listed = committed_folder(spark, f"{folder}/{name}"), committed_folder(spark, f"{folder}_files/{name}")
         if path is None or listed is None:
@@ -62,14 +67,28 @@ def load_new_days(table: DataFrame, feed: DataFrame, folder: str,
             return name, spark.read.parquet(path)
         if first is None or first > last_day:
             table = spark.read.parquet(path).select(*table.columns)
-            feed = feed.where(day > F.lit(last_day).cast("date"))
+            feed, before = feed.where(day > F.lit(last_day).cast("date")), last_day
             break
     last = files.agg(F.max(day).cast("string")).first()[0] or "0001-01-01"
     number = int(newest[0].split("=")[1].split(".")[0]) + 1 if newest else 1
     name = f"load={number:08d}.day={last}"
     # The list comes first: a file that it lacks is only applied again.
     write_snapshot(files, f"{folder}_files/{name}")
-    return name, write_snapshot(load(table, feed), f"{folder}/{name}", partition_by)
+    loaded = load(table, feed)
+    if "until" in loaded.columns:
+        loaded = write_snapshot(loaded, f"{folder}_days/{name}.after={before}").where("until is null").drop("since", "until")
+    return name, write_snapshot(loaded, f"{folder}/{name}", partition_by)
+
+
+def as_of(spark: SparkSession, folder: str, day: dt.date) -> DataFrame:
+    """The table under ``folder`` as it stood after the load of ``day``, by what is loaded now."""
+    for name in reversed(snapshots(spark, f"{folder}_days")):
+        path = committed_folder(spark, f"{folder}_days/{name}")
+        if path is not None and day.isoformat() > name.split("after=")[1]:
+            number = (day - dt.date(1970, 1, 1)).days
+            held = (F.coalesce(F.col("since") <= number, F.lit(True))) & (F.coalesce(F.col("until") > number, F.lit(True)))
+            return spark.read.parquet(path).where(held).drop("since", "until")
+    raise LookupError(f"nothing loaded under {folder}")
 
 
 def append_files(feed: DataFrame, folder: str, partition_by: list[str] | None = None) -> DataFrame:

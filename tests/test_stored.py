@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from staffline import queries
-from staffline.plans import reports
+from staffline.plans import reports, tenure
 from staffline.sources import stored
-from staffline.sources.tables import FEEDS
+from staffline.sources.tables import FEEDS, Tables
 
 TABLES = [*FEEDS, "staff_master", "tenure_history", "leave_register"]
 JOBS = ["staff_daily_load", "tenure_daily_load", "leave_daily_load", "quota_yearly_load", "holiday_yearly_load",
@@ -44,7 +44,15 @@ def test_second_run_adds_only_what_is_new(spark, data_root, growing):
     for job in JOBS:
         grown = rows(getattr(queries, job)(spark, folder))
         assert grown == rows(getattr(queries, job)(spark, f"{data_root}/sf0.001")), job
-    assert len(stored.snapshots(spark, f"{queries.kept_dir(spark, 'tenure_daily_load', folder)}/history")) == 2
+    kept = f"{queries.kept_dir(spark, 'tenure_daily_load', folder)}/history"
+    assert len(stored.snapshots(spark, kept)) == 2
+    # The state of every day can still be read, of those of the first run and of later ones.
+    t = Tables(spark, f"{data_root}/sf0.001")
+    by_day = tenure.snapshots(t.tenure_history, t.tenure_feed)
+    for day in (dt.date(2024, 2, 1), dt.date(2024, 5, 3)):
+        then = by_day.agg(F.max(F.when(F.col("load_day") <= F.lit(day), F.col("load_day")))).first()[0]
+        expected = by_day.where(F.col("load_day") == F.lit(then)).drop("load_day")
+        assert rows(stored.as_of(spark, kept, day).select(expected.columns)) == rows(expected)
 
 
 def test_report_keeps_items_that_are_no_longer_fresh(spark, tmp_path):
