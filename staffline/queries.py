@@ -15,14 +15,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffline.functions.dates import utc_day_of_timestamp
 from staffline.functions.money import salary_ladder_columns
 from staffline.operators.calendar import day_calendar
-from staffline.plans import insights, leaves, messages, quality, reports, staff, strikes, tenure
+from staffline.plans import daily, insights, leaves, messages, quality, reports, staff, strikes, tenure
 from staffline.session import fingerprint, run_dir, stable_dir
 from staffline.sources import commits, files, sinks, stored
 from staffline.sources.tables import FEEDS, Tables
 
 AS_OF = dt.date(2024, 6, 30)
+YEAR_START = dt.date(2024, 1, 1)
 FIRST_LOAD_CUTOFF = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
 EARLIER_AS_OF = dt.date(2024, 3, 31)
 RETENTION_AS_OF = dt.date(2024, 6, 1)
@@ -326,6 +328,38 @@ def upcoming_leave_report_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return report
 
 
+def monthly_absence_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which share of its working days each designation's staff was on leave, January to June 2024."""
+    t = Tables(spark, tables_dir)
+    return daily.absence_rates(loaded_history(t), loaded_leaves(t), dict.fromkeys(daily.holidays_known(t.holiday_feed)), YEAR_START, AS_OF)
+
+
+def daily_workforce_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads all feeds and refreshes the headcount, upcoming-leave and quota reports for every day of the half year.
+
+    The tables are stored with the days that they held each row, so that every day's state
+    can be read; rows that can't be loaded are set aside.  The same feed files are
+    loaded once, and changed feeds get a folder of their own.
+    """
+    t = Tables(spark, tables_dir)
+    inputs = [*FEEDS, "staff_master", "tenure_history", "leave_register"]
+    out = kept_dir(spark, "daily_workforce_run", fingerprint(spark, [t.path(name) for name in inputs]))
+    due = utc_day_of_timestamp("file_time") <= F.lit(AS_OF)
+    staff_feed, tenure_feed, leave_feed, quota_feed, holiday_feed = (
+        df.where(due) for df in (t.staff_feed, t.tenure_feed, t.leave_feed, t.quota_feed, t.holiday_feed))
+    sinks.write_snapshot(staff.versions(t.staff_master, staff_feed), f"{out}/employees")
+    history = sinks.write_snapshot(tenure.versions(t.tenure_history, tenure_feed, tenure.feed_day())[0], f"{out}/timeframes")
+    booked = sinks.write_snapshot(leaves.versions(t.leave_register, leave_feed), f"{out}/leaves")
+    for name, rejected in (("employees", staff.validate(staff_feed)), ("leaves", leaves.validate(leave_feed)),
+                           ("quotas", reports.quota_rejects(quota_feed)), ("holidays", reports.holiday_rejects(holiday_feed))):
+        sinks.write_snapshot(rejected, f"{out}/quarantine/{name}")
+    report, usage = daily.kept_reports(history, booked, quota_feed, daily.holidays_known(holiday_feed), YEAR_START, AS_OF, UPCOMING_PCT, QUOTA_PCT)
+    report = sinks.write_snapshot(report, f"{out}/reports")
+    sinks.export_csv(report, f"{out}/reports_csv")
+    sinks.export_text(reports.quota_alert_lines(usage), f"{out}/quota_alerts")
+    return report
+
+
 def report_merge_upcoming(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The end-of-March excessive-leave list refreshed with the end-of-June one."""
     t = Tables(spark, tables_dir)
