@@ -5,6 +5,7 @@ import json
 import os
 import tempfile
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from staffline.sources import files, ingest, sinks
@@ -55,6 +56,24 @@ def test_ingest_loads_each_file_once_and_archives_it(spark):
     assert archived and set(archived) <= {"staff_0.csv", "staff_1.csv"}
 
 
+def test_each_file_is_read_by_its_own_header(spark):
+    base = tempfile.mkdtemp(prefix="mixed-")
+    os.makedirs(f"{base}/landing/staff_master/later")
+    # Made-up names that need quoting.
+    with open(f"{base}/landing/staff_master/a.csv", "w", newline="") as fh:
+        fh.write('emp_id,name,age\n1," Ann, ""A""\r\nB ",30\n2,"",x\n')
+    with open(f"{base}/landing/staff_master/later/b c.csv", "w", newline="") as fh:
+        fh.write("note,age,name,emp_id\nn,41,Bo,3\nn,41,Bo,3\nn,5\n")
+    open(f"{base}/landing/staff_master/empty.csv", "w").close()
+    feeds = {"staff_master": SCHEMAS["staff_master"]}
+    for _ in range(2):
+        got = ingest.as_one(ingest.ingest_feeds(spark, f"{base}/landing", feeds, f"{base}/out"))
+        assert sorted(map(repr, got.select("feed", "file_name", "emp_id", "name", "age").collect())) == sorted(
+            repr(Row(feed="staff_master", file_name=f, emp_id=i, name=n, age=a)) for f, i, n, a in [
+                ("a.csv", 1, ' Ann, "A"\r\nB ', 30), ("a.csv", 2, None, None), ("later/b c.csv", 3, "Bo", 41), ("later/b c.csv", 3, "Bo", 41),
+                ("later/b c.csv", None, None, 5)])
+
+
 def test_word_list_json(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="words-"), "words.json")
     with open(path, "w") as fh:
