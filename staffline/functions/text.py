@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,3 +48,10 @@ def parse_id(text: Column | str) -> Column:
     """
     t = _col(text)
     return F.when(t.rlike(ID_PATTERN), F.trim(t).try_cast("bigint"))
+
+
+def plain_form(text: Column | str) -> Column:
+    """Text without white space and ASCII punctuation at its ends, with A to Z in lower case."""
+    edge = r"(?U)[\s\x1C-\x1F!-/:-@\[-`{-~]+"
+    bare = F.regexp_replace(F.regexp_replace(_col(text), "^" + edge, ""), edge + r"\z", "")
+    return F.translate(bare, string.ascii_uppercase, string.ascii_lowercase)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffline.functions.dates import utc_day_of_timestamp
-from staffline.functions.text import parse_id, raw_tokens
+from staffline.functions.text import parse_id, plain_form, raw_tokens, tokens
 
 # The JSON reader stops at the end of a value and ignores what follows.  A value is
 # therefore read as the only element of a list, with a mark behind the list: the mark is
@@ -148,6 +148,23 @@ class FlagWords:
         return exploded.join(self.words, on="word", how="left_semi").select(*RECORD_KEY, "word").distinct()
 
 
+def missed_words(records: DataFrame, word_lists: DataFrame, words: FlagWords) -> DataFrame:
+    """Tokens that are no flag words but read like a reserved word, and the messages that hold them.
+
+    ``missed`` counts messages without any flag word.  Each distinct token of
+    the log is compared with the reserved words once, and only messages with one that fits
+    are looked at again.
+    """
+    held = (words.mark(decode(records), RECORD_KEY)
+            .select(*RECORD_KEY, "is_flagged", F.explode(F.array_distinct(tokens("msg_text"))).alias("token")))
+    reserved = (word_lists.where(F.col("list_name") == "marked").select(F.explode("words").alias("word"))
+                .select(plain_form("word").alias("word")).where(F.col("word") != "").distinct())
+    slipping = (held.select("token").distinct().join(words.words.withColumnRenamed("word", "token"), "token", "left_anti")
+                .withColumn("word", plain_form("token")).join(reserved, "word"))
+    return (held.join(slipping, "token").dropDuplicates([*RECORD_KEY, "token"]).groupBy("token", "word")
+            .agg(F.count(F.lit(1)).alias("messages"), F.count_if(~F.col("is_flagged")).alias("missed")))
+
+
 def attributable(messages: DataFrame) -> DataFrame:
     """Messages between two readable, different employee ids."""
     return messages.where(F.col("sender_id").isNotNull() & F.col("receiver_id").isNotNull()

@@ -552,6 +552,12 @@ def flagged_word_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.word_hit_counts(_flag_word_hits(t, flag_word_set(t)))
 
 
+def missed_reserved_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reserved words that slip past the filter through case, punctuation or a gap in the vocabulary."""
+    t = Tables(spark, tables_dir)
+    return messages.missed_words(t.message_log, t.word_lists, flag_word_set(t))
+
+
 def sender_flag_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records and flagged records per sender."""
     t = Tables(spark, tables_dir)
