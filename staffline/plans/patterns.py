@@ -2,7 +2,7 @@
 
 These jobs have no single right answer; each states its method here.
 All of them aggregate to one row per employee (or per day) before any model
-work, and the model inputs that are broadcast (cluster centres, a coverage
+work, and the model inputs that are broadcast (cluster centres, a
 curve of at most 27 points) are bounded by parameters, not by the data.
 """
 
@@ -20,6 +20,8 @@ from staffline.functions.dates import utc_day_of_timestamp
 from staffline.operators.calendar import working_days_after
 from staffline.plans.insights import bridge_days
 from staffline.plans.leaves import ACTIVE, CANCELLED, valid_rows
+from staffline.session import run_dir
+from staffline.sources.sinks import write_snapshot
 
 WEEKDAYS = ["mon", "tue", "wed", "thu", "fri"]
 FEATURES = ["leave_days", *[f"{d}_share" for d in WEEKDAYS], "avg_run_days", "cancel_rate", "bridge_share"]
@@ -56,13 +58,14 @@ def leave_pattern_clusters(leaves: DataFrame, holidays: DataFrame, k: int = 4, s
     A member is unusual when its distance to the centre exceeds the cluster's
     mean distance by three standard deviations.
     """
-    feats = leave_features(leaves, holidays).cache()
+    spark = leaves.sparkSession
+    # The clustering reads the features many times.
+    feats = write_snapshot(leave_features(leaves, holidays), run_dir(spark, "leave_features"))
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="_raw").transform(feats)
     scaled = StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True) \
         .fit(assembled).transform(assembled)
     model = KMeans(k=k, seed=seed, featuresCol="_x", predictionCol="cluster").fit(scaled)
     centres = model.clusterCenters()
-    spark = feats.sparkSession
     centre_df = spark.createDataFrame([(i, [float(v) for v in c]) for i, c in enumerate(centres)],
                                       "cluster int, _centre array<double>")
     x = vector_to_array("_x")
@@ -77,38 +80,34 @@ def leave_pattern_clusters(leaves: DataFrame, holidays: DataFrame, k: int = 4, s
             .select("emp_id", F.col("cluster").cast("int"), *FEATURES, "distance", "unusual"))
 
 
-def absence_forecast(spark: SparkSession, leaves: DataFrame, feed: DataFrame, holidays: DataFrame,
-                     as_of: dt.date, history_days: int = 180, max_weeks: int = 26) -> DataFrame:
+def absence_forecast(spark: SparkSession, leaves: DataFrame, feed: DataFrame, holidays: DataFrame, as_of: dt.date) -> DataFrame:
     """Expected absent employees per remaining working day of the year.
 
-    Bookings already made are known; the rest is estimated from how much of
-    past absence had been booked at least a given number of weeks ahead
-    (the coverage curve), so ``expected_absent = booked / coverage(lead)``.
-    Absences with no feed record of their booking count as booked early.
+    Bookings already made are known.  To them come the late ones: as many as were
+    booked, on average over past days of absence, at a shorter notice than there is left.
+    Absences whose booking no feed row tells count as booked early.
     """
     valid = valid_rows(feed).where(F.col("status") == ACTIVE)
     booked_on = valid.groupBy("emp_id", "date").agg(F.min(utc_day_of_timestamp("file_time")).alias("_booked"))
-    since = as_of - dt.timedelta(days=history_days)
-    past = (leaves.where((F.col("status") == ACTIVE) & (F.col("date") > F.lit(since))
-                         & (F.col("date") <= F.lit(as_of)))
+    past = (leaves.where((F.col("status") == ACTIVE) & (F.col("date") <= F.lit(as_of)))
             .select("emp_id", "date").distinct().join(booked_on, ["emp_id", "date"], "left"))
-    lead_week = F.least(F.floor(F.datediff("date", "_booked") / 7), F.lit(max_weeks))
-    past = past.withColumn("_week", F.coalesce(F.greatest(lead_week, F.lit(0)), F.lit(max_weeks)).cast("int"))
-    total = past.agg(F.count(F.lit(1))).scalar()
-    per_week = past.groupBy("_week").agg(F.count(F.lit(1)).alias("_n"))
-    at_least = Window.orderBy(F.col("_week").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    coverage = per_week.select("_week", (F.sum("_n").over(at_least) / total).alias("_coverage"))
+    # Only days that the feed covers tell how late their absences were booked.
+    covered = past.where(F.col("date") >= F.lit(feed.agg(F.min(utc_day_of_timestamp("file_time"))).first()[0]))
+    by_notice = (covered.where("_booked is not null").groupBy(F.greatest(F.datediff("date", "_booked"), F.lit(0)).alias("_notice"))
+                 .agg(F.count(F.lit(1)).alias("_n")))
+    past_days = covered.agg(F.countDistinct("date")).scalar()
+    # One row for each number of days that can be left in a year.
+    shorter = Window.orderBy("lead_days").rowsBetween(Window.unboundedPreceding, -1)
+    leads = spark.range(367).select(F.col("id").cast("int").alias("lead_days"))
+    late = (leads.join(by_notice, F.col("lead_days") == F.col("_notice"), "left")
+            .select("lead_days", F.coalesce(F.try_divide(F.sum("_n").over(shorter), past_days), F.lit(0.0)).alias("late_bookings")))
     days = working_days_after(spark, holidays, as_of).withColumnRenamed("day", "date")
     booked = (leaves.where(F.col("status") == ACTIVE).join(F.broadcast(days), "date", "left_semi")
               .groupBy("date").agg(F.countDistinct("emp_id").alias("booked")))
-    ahead = F.least(F.floor(F.datediff("date", F.lit(as_of)) / 7), F.lit(max_weeks)).cast("int")
-    out = (days.join(booked, "date", "left").withColumn("booked", F.coalesce("booked", F.lit(0)))
-           .withColumn("_week", ahead).join(F.broadcast(coverage), "_week", "left"))
-    return out.select(F.col("date").alias("day"), "booked",
-                      F.datediff("date", F.lit(as_of)).alias("lead_days"),
-                      F.coalesce(F.col("_coverage"), F.lit(1.0)).alias("coverage"),
-                      (F.col("booked") / F.greatest(F.coalesce(F.col("_coverage"), F.lit(1.0)), F.lit(0.05)))
-                      .alias("expected_absent"))
+    return (days.join(booked, "date", "left").withColumn("booked", F.coalesce("booked", F.lit(0)))
+            .withColumn("lead_days", F.datediff("date", F.lit(as_of))).join(F.broadcast(late), "lead_days")
+            .select(F.col("date").alias("day"), "booked", "lead_days", "late_bookings",
+                    (F.col("booked") + F.col("late_bookings")).alias("expected_absent")))
 
 
 def recent_strikes(flagged: DataFrame, as_of: dt.date, horizon_days: int = 30) -> DataFrame:

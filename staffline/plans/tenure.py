@@ -63,8 +63,13 @@ def _keep_one_open(rows: DataFrame, batch_keys: list[str]) -> DataFrame:
 
 
 def normalize(feed: DataFrame) -> DataFrame:
-    """One batch of raw feed rows as history rows with a single open row per employee."""
-    return _keep_one_open(dated(feed), []).select(*HISTORY_COLUMNS)
+    """One batch of raw feed rows as history rows with a single open row per employee.
+
+    Only open rows are compared; closed ones stay where they are.
+    """
+    rows = dated(feed).select(*HISTORY_COLUMNS)
+    best = keep_first(rows.where(F.col("end_date").isNull()), ["emp_id"], _open_row_order())
+    return rows.where(F.col("end_date").isNotNull()).unionByName(best)
 
 
 def _interval_order() -> list[Column]:
@@ -148,8 +153,9 @@ def versions(history: DataFrame, feed: DataFrame, batch: Column) -> tuple[DataFr
     """
     rows_in = dated(feed).withColumn(_BATCH, batch.cast("long")).select(*HISTORY_COLUMNS, _BATCH).distinct()
     batches = sorted(row[0] for row in rows_in.where(F.col(_BATCH).isNotNull()).select(_BATCH).distinct().collect())
-    rows = _keep_one_open(rows_in, [_BATCH]).unionByName(history.select(*HISTORY_COLUMNS), allowMissingColumns=True)
-    own = (rows_in.where("emp_id is not null").groupBy("emp_id", _BATCH).agg(F.min("start_date").alias("start"))
+    loaded = _keep_one_open(rows_in, [_BATCH])
+    rows = loaded.unionByName(history.select(*HISTORY_COLUMNS), allowMissingColumns=True)
+    own = (loaded.where("emp_id is not null").groupBy("emp_id", _BATCH).agg(F.min("start_date").alias("start"))
            .groupBy("emp_id").agg(F.sort_array(F.collect_list(F.struct(F.col(_BATCH).alias("batch"), "start"))).alias("_own")))
     later = F.when(F.col("end_date").isNull(), F.filter("_own", lambda b: F.col(_BATCH).isNull() | (b["batch"] > F.col(_BATCH))))
 

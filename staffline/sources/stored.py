@@ -92,9 +92,10 @@ def as_of(spark: SparkSession, folder: str, day: dt.date) -> DataFrame:
 
 
 def append_files(feed: DataFrame, folder: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Append the rows of feed files that the table does not hold yet; returns the whole table.
+    """Append the feed rows that the table does not hold yet; returns the whole table.
 
-    Rows are stored as received, with the name and time of their file.
+    Rows are stored as received, with the name and time of their file.  A file that
+    is delivered again counts again, whether a load ran in between or not.
     """
     spark = feed.sparkSession
 
@@ -105,7 +106,7 @@ def append_files(feed: DataFrame, folder: str, partition_by: list[str] | None =
             return spark.createDataFrame([], feed.schema)
         return spark.read.schema(feed.schema).option("basePath", folder).parquet(*paths).select(*feed.columns)
 
-    fresh = feed.join(stored().select(*FILE_KEY).distinct(), FILE_KEY, "left_anti").select(*feed.columns)
+    fresh = feed.exceptAll(stored())
     if not fresh.isEmpty():
         write_snapshot(fresh, f"{folder}/load={_next_number(current(spark, folder))}", partition_by)
     return stored()

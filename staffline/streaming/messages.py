@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from staffline.functions.dates import utc_day_of_timestamp, utc_hour_start
 from staffline.operators.sessions import sessions
 from staffline.plans import messages, strikes
+from staffline.session import run_dir
 from staffline.sources import commits, sinks, stored
 from staffline.streaming.records import RecordStream, batch_folders, latest_batch, read_batches, write_batch
 
@@ -92,8 +93,8 @@ def ledger_stream(spark: SparkSession, source: str, word_lists: DataFrame, tenur
     """Accumulate each batch's strikes into the ledger, one ledger snapshot per batch."""
     words = messages.FlagWords(word_lists)
     path = f"{out_dir}/ledger"
-    # Salaries come from the stored tenure, aggregated once for the stream.
-    pay = spark.read.parquet(commits.write_once(strikes.active_salary(tenure), f"{out_dir}/pay"))
+    # Salaries come from the stored tenure, aggregated once for each run of the stream.
+    pay = spark.read.parquet(commits.write_once(strikes.active_salary(tenure), run_dir(spark, "ledger_pay")))
 
     def previous(batch_id: int) -> DataFrame:
         folder = latest_batch(spark, path, before=batch_id)

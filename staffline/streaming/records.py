@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from staffline.sources import commits
 from staffline.sources.tables import SCHEMAS
 
+#: Offsets whose ranges are joined by one task.
+OFFSET_BLOCK = 100_000
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 
@@ -68,13 +71,22 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> str:
     return commits.write_once(df, f"{path}/batch={batch_id}")
 
 
-def merged_ranges(ranges: DataFrame) -> DataFrame:
-    """``(partition, low, high)`` with overlapping and adjoining ranges joined into one."""
-    order = Window.partitionBy("partition").orderBy("low", "high")
+def _joined(ranges: DataFrame, keys: list[str]) -> DataFrame:
+    order = Window.partitionBy(*keys).orderBy("low", "high")
     reached = F.max("high").over(order.rowsBetween(Window.unboundedPreceding, -1))
     begins = F.coalesce(F.col("low") > reached + 1, F.lit(True)).cast("int")
     return (ranges.withColumn("_begins", begins).withColumn("_range", F.sum("_begins").over(order))
-            .groupBy("partition", "_range").agg(F.min("low").alias("low"), F.max("high").alias("high")).drop("_range"))
+            .groupBy(*keys, "_range").agg(F.min("low").alias("low"), F.max("high").alias("high")).drop("_range"))
+
+
+def merged_ranges(ranges: DataFrame) -> DataFrame:
+    """``(partition, low, high)`` with overlapping and adjoining ranges joined into one.
+
+    They are joined within blocks of offsets first, so that one task never
+    sorts all new records of a topic partition.
+    """
+    blocks = ranges.withColumn("_block", F.floor(F.col("low") / OFFSET_BLOCK))
+    return _joined(_joined(blocks, ["partition", "_block"]).drop("_block"), ["partition"])
 
 
 class RecordStream:

@@ -40,10 +40,22 @@ def test_escalation_risk_is_poisson_tail(spark):
     assert got[3].risk == 0.0 and got[3].band == "low"
 
 
+def test_forecast_adds_bookings_at_short_notice(spark):
+    # Two past days of absence: four booked 1, 3, 3 and 10 days ahead, one before the feed began.
+    made = [(1, D(2024, 6, 10), 1), (2, D(2024, 6, 10), 3), (3, D(2024, 6, 11), 3), (4, D(2024, 6, 11), 10), (6, D(2024, 7, 2), 20)]
+    feed = spark.createDataFrame([(e, str(d), "ACTIVE", "f", dt.datetime.combine(d, dt.time(6)) - dt.timedelta(days=n), 1) for e, d, n in made],
+                                 "emp_id long, date string, status string, file_name string, file_time timestamp, line_no int")
+    leaves = spark.createDataFrame([(e, d, "ACTIVE") for e, d, _ in made] + [(5, D(2024, 6, 11), "ACTIVE")], "emp_id long, date date, status string")
+    holidays = spark.createDataFrame([("H", D(2024, 7, 4))], "reason string, date date")
+    got = {r.day: (r.booked, r.late_bookings) for r in patterns.absence_forecast(spark, leaves, feed, holidays, D(2024, 6, 30)).collect()}
+    assert got[D(2024, 7, 1)] == (0, 0.0) and got[D(2024, 7, 2)] == (1, 0.5)
+    assert got[D(2024, 7, 5)] == (0, 1.5) and got[D(2024, 7, 12)] == (0, 2.0) and D(2024, 7, 4) not in got
+
+
 def test_forecast_and_clusters_on_tables(spark, data_root):
     tables_dir = os.path.join(data_root, "sf0.001")
     fc = queries.absence_forecast(spark, tables_dir).collect()
-    assert fc and all(r.expected_absent >= r.booked and 0 < r.coverage <= 1 for r in fc)
+    assert fc and all(r.expected_absent == r.booked + r.late_bookings for r in fc)
     assert all(r.day > queries.AS_OF for r in fc)
     cl = queries.leave_pattern_clusters(spark, tables_dir).collect()
     assert cl and len({r.emp_id for r in cl}) == len(cl)
