@@ -22,7 +22,7 @@ CONTROL = (BEGIN, BETWEEN, END, "<s>", "</s>", "[INST]", "[/INST]", "<|endoftext
 
 BUDGET = 1024
 HISTORY = 192
-#: Conversations of more turns are windowed in stretches of so many turn numbers, each on its own.
+#: Turn numbers whose turns one task puts in order; sums run on from one stretch to the next.
 STRETCH = 1000
 
 _TAILS = {first: "|".join(re.escape(c[1:]) for c in CONTROL if c[0] == first) for first in "<["}
@@ -40,8 +40,8 @@ def unescape(text: Column) -> Column:
 
 
 def tokens_of(text: Column) -> Column:
-    """About how many tokens a turn takes: one for four characters, and its marks."""
-    return F.ceil(F.length(text) / 4).cast("long") + 4
+    """About how many tokens a turn takes: one for four bytes, so more for scripts with fewer letters to a word, and its marks."""
+    return F.ceil(F.octet_length(text) / 4).cast("long") + 4
 
 
 def _turn(role: Column, text: Column) -> Column:
@@ -49,7 +49,7 @@ def _turn(role: Column, text: Column) -> Column:
 
 
 def windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
-    """``(conv_id, stretch, span, text, repeated, loss)``: the windows of all conversations.
+    """``(conv_id, span, text, repeated, loss)``: the windows of all conversations.
 
     ``repeated`` counts the turns at the start of ``text`` that an earlier
     window has as its own; ``loss`` lists start and end of the trained texts.
@@ -60,33 +60,46 @@ def windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> D
     rows = turns.select("conv_id", "turn", escape(F.coalesce("role", F.lit(""))).alias("role"),
                         escape(F.coalesce("text", F.lit(""))).alias("text"))
     rows = (rows.withColumn("tokens", tokens_of(F.col("text")))
-            .withColumn("stretch", F.floor(F.coalesce("turn", F.lit(0)) / STRETCH)))
-    part = Window.partitionBy("conv_id", "stretch")
-    order = part.orderBy(F.col("turn").asc_nulls_first(), "role", "text")
-    placed = (rows.withColumn("place", F.row_number().over(order))
-              .withColumn("until", F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, 0))))
-
-    # The system turn that opens a conversation; later stretches have to fetch it.
+            .withColumn("stretch", F.floor(F.coalesce("turn", F.lit(-2**53)) / STRETCH)))
+    order = Window.partitionBy("conv_id", "stretch").orderBy(F.col("turn").asc_nulls_first(), "role", "text")
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     opens = (F.col("place") == 1) & (F.col("role") == "system")
-    later = (rows.groupBy("conv_id").agg(F.min("stretch").alias("first"), F.max("stretch").alias("last"))
-             .where("first < last"))
-    fetched = store(placed.where(opens).join(later.withColumnRenamed("conv_id", "long"), F.col("conv_id").eqNullSafe(F.col("long")))
-                    .where("stretch = first").select("long", "first", F.col("text").alias("fetched")), "chat_system")
-    placed = placed.join(fetched, F.col("conv_id").eqNullSafe(F.col("long")) & (F.col("stretch") > F.col("first")), "left")
-    own = F.first(F.when(opens, F.col("text"))).over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    placed = (placed.withColumn("system", F.coalesce("fetched", own)).withColumn("is_system", opens)
-              .withColumn("seen", F.col("fetched").isNotNull()))
+    placed = (rows.withColumn("place", F.row_number().over(order))
+              .withColumn("until", F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumn("following", F.lead("tokens").over(order)))
+
+    # What the stretches of a long conversation need to know of each other.
+    long = rows.groupBy("conv_id").agg(F.min("stretch").alias("first"), F.max("stretch").alias("last")).where("first < last")
+    long = long.withColumnRenamed("conv_id", "long")
+    parts = (placed.join(long, F.col("conv_id").eqNullSafe(F.col("long"))).groupBy("conv_id", "stretch")
+             .agg(F.sum("tokens").alias("tokens"), F.max(F.when(F.col("place") == 1, F.col("tokens"))).alias("head"),
+                  F.max(F.when(opens & (F.col("stretch") == F.col("first")), F.col("text"))).alias("system")))
+    along = Window.partitionBy("conv_id").orderBy("stretch")
+    parts = store(parts.select(
+        F.col("conv_id").alias("long"), F.col("stretch").alias("part"), F.lead("head").over(along).alias("next_head"),
+        F.sum("tokens").over(along.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
+        F.max("system").over(along.rowsBetween(Window.unboundedPreceding, 0)).alias("known")), "chat_stretches")
+    placed = placed.join(parts, F.col("conv_id").eqNullSafe(F.col("long")) & (F.col("stretch") == F.col("part")), "left")
+    first = F.col("before").isNull()
+    own = F.first(F.when(opens, F.col("text")), ignorenulls=True).over(whole)
+    placed = (placed.withColumn("system", F.when(first, own).otherwise(F.col("known"))).withColumn("is_system", opens & first)
+              .withColumn("leads", first & (F.col("place") == F.when(F.col("system").isNull(), 1).otherwise(2)))
+              .withColumn("until", F.col("until") + F.coalesce("before", F.lit(0)))
+              .withColumn("following", F.coalesce("following", "next_head")))
 
     # A span is the turns that start in one stride of the prefix sum, so two strides always hold it;
     # a turn longer than a stride is a span of its own.
     room = F.lit(budget - history) - F.coalesce(tokens_of(F.col("system")), F.lit(0))
     stride = F.greatest(F.floor(room / 2), F.lit(1))
     start = F.col("until") - F.col("tokens")
-    span = (2 * F.floor(start / stride) + (F.col("tokens") > stride).cast("long"))
-    placed = placed.withColumn("span", F.when(F.col("is_system"), F.lit(-1)).otherwise(span))
-    within = Window.partitionBy("conv_id", "stretch", "span")
-    placed = (placed.withColumn("next", F.lead("span").over(order)).withColumn("end", F.max("until").over(within))
-              .withColumn("next", F.max("next").over(within)))
+
+    def span_at(begin: Column, tokens: Column) -> Column:
+        return 2 * F.floor(begin / stride) + (tokens > stride).cast("long")
+
+    within = Window.partitionBy("conv_id", "span")
+    placed = (placed.withColumn("span", F.when(F.col("is_system"), F.lit(-1)).otherwise(span_at(start, F.col("tokens"))))
+              .withColumn("next", span_at(F.col("until"), F.col("following")))
+              .withColumn("end", F.max("until").over(within)).withColumn("next", F.max("next").over(within)))
 
     # Turns near the end of a span are repeated before the next one.
     again = (F.col("next") > F.col("span")) & (F.col("end") - start <= history) & ~F.col("is_system")
@@ -95,11 +108,11 @@ def windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> D
         F.array(F.struct(F.col("span").alias("span"), F.lit(False).alias("old"))))
     alone = F.col("is_system") & F.col("next").isNull()
     shown = (placed.where(~F.col("is_system") | alone)
-             .select("conv_id", "stretch", "system", "seen", "is_system", "place", "role", "text", F.explode(copies).alias("copy"))
-             .groupBy("conv_id", "stretch", F.col("copy.span").alias("span"))
-             .agg(F.first("system").alias("system"), F.first("seen").alias("seen"), F.first("is_system").alias("alone"),
-                  F.array_sort(F.collect_list(F.struct("place", "role", "text", F.col("copy.old").alias("old")))).alias("turns")))
-    opening = F.row_number().over(Window.partitionBy("conv_id", "stretch").orderBy("span")) == 1
+             .select("conv_id", "system", "leads", "is_system", "stretch", "place", "role", "text", F.explode(copies).alias("copy"))
+             .groupBy("conv_id", F.col("copy.span").alias("span"))
+             .agg(F.first("system").alias("system"), F.max(F.col("leads") & ~F.col("copy.old")).alias("opening"),
+                  F.first("is_system").alias("alone"),
+                  F.array_sort(F.collect_list(F.struct("stretch", "place", "role", "text", F.col("copy.old").alias("old")))).alias("turns")))
 
     def add(state: Column, turn: Column) -> Column:
         whole = _turn(turn["role"], turn["text"])
@@ -110,16 +123,16 @@ def windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> D
 
     head = F.when(F.col("system").isNull() | F.col("alone"), F.lit("")).otherwise(_turn(F.lit("system"), F.col("system")))
     begun = F.struct(F.length("head").alias("at"), F.expr("cast(array() as array<struct<start:int,end:int>>)").alias("loss"))
-    known = (F.col("head") != "") & (F.col("seen") | ~F.col("opening"))
-    return (shown.withColumn("opening", opening).withColumn("head", head)
-            .select("conv_id", "stretch", "span",
+    known = (F.col("head") != "") & ~F.col("opening")
+    return (shown.withColumn("head", head)
+            .select("conv_id", "span",
                     F.concat("head", F.array_join(F.transform("turns", lambda t: _turn(t["role"], t["text"])), "")).alias("text"),
                     (F.size(F.filter("turns", lambda t: t["old"])) + known.cast("int")).alias("repeated"),
                     F.aggregate("turns", begun, add)["loss"].alias("loss")))
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
-    """``(conv_id, stretch, span, turns, trained)``: each window's own turns, and its trained texts, as they were."""
+    """``(conv_id, span, turns, trained)``: each window's own turns, and its trained texts, as they were."""
     parts = F.slice(F.split("text", re.escape(BEGIN), -1), F.col("repeated") + 2, F.length("text") + 1)
 
     def turn(part: Column) -> Column:
@@ -128,14 +141,14 @@ def read_back(formatted: DataFrame) -> DataFrame:
         return F.struct(unescape(role).alias("role"), unescape(text).alias("text"))
 
     trained = F.transform("loss", lambda at: unescape(F.substring(F.col("text"), at["start"] + 1, at["end"] - at["start"])))
-    return formatted.select("conv_id", "stretch", "span", F.transform(parts, turn).alias("turns"), trained.alias("trained"),
+    return formatted.select("conv_id", "span", F.transform(parts, turn).alias("turns"), trained.alias("trained"),
                             F.length("text").cast("long").alias("chars"))
 
 
 def format_report(turns: DataFrame) -> DataFrame:
     """Per conversation: what its windows hold, read back from them, as counts and digests."""
     rows = pick(turns, conv_id="conv_id", turn="turn", role="role", text="text")
-    ordered = F.array_sort(F.collect_list(F.struct("stretch", "span", "turns", "trained")))
+    ordered = F.array_sort(F.collect_list(F.struct("span", "turns", "trained")))
     said = F.transform(F.flatten("all.turns"), lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
     trained = F.array_join(F.flatten("all.trained"), "")
     return (read_back(windows(rows)).groupBy("conv_id").agg(ordered.alias("all"), F.sum("chars").alias("formatted_chars"))
