@@ -9,6 +9,7 @@ in columns.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -59,22 +60,32 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("", {})
         self.open = [self.root]
+        #: Where elements of each tag stand among the open ones, so that no end tag has to search them.
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+
+    def _enter(self, node: Node) -> None:
+        self.places[node.tag].append(len(self.open))
+        self.open.append(node)
+
+    def _leave(self, place: int) -> None:
+        """Closes the open elements from ``place`` on."""
+        while len(self.open) > place:
+            self.places[self.open.pop().tag].pop()
+
+    def _last(self, tags: str) -> int:
+        return max((self.places[tag][-1] for tag in tags.split() if self.places[tag]), default=0)
 
     def _end(self, tags: str, limits: str) -> None:
-        tags, limits = tags.split(), limits.split()
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag in tags:
-                del self.open[i:]
-                return
-            if self.open[i].tag in limits:
-                return
+        place = self._last(tags)
+        if place and place >= self._last(limits):
+            self._leave(place)
 
     def _drawing(self) -> bool:
-        return any(node.tag in ("svg", "math") for node in self.open)
+        return self._last("svg math") > 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.open[-1].tag == "head" and tag not in IN_HEAD:
-            self.open.pop()
+            self._leave(len(self.open) - 1)
         if tag in ENDS:
             self._end(*ENDS[tag])
         node = Node(tag, dict(attrs))
@@ -85,25 +96,31 @@ class TreeBuilder(HTMLParser):
             self.open[-1].children.append(" ")
         self.open[-1].children.append(node)
         if tag not in VOID:
-            self.open.append(node)
+            self._enter(node)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
         if tag not in VOID and self._drawing():
-            self.open.pop()
+            self._leave(len(self.open) - 1)
 
     def handle_endtag(self, tag: str) -> None:
         self._end(tag, "" if tag in ("table", "body", "html") else "table" if tag in ENDS else "td th table")
 
     def handle_data(self, data: str) -> None:
         if self.open[-1].tag == "head" and data.strip(" \t\n\f\r"):
-            self.open.pop()
+            self._leave(len(self.open) - 1)
         self.open[-1].children.append(data)
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         return self.parse_bogus_comment(i)
 
 
+def whole_number(node: Node, name: str, default: int) -> int:
+    """The number in an attribute, or ``default`` without one."""
+    found = re.match(r"\s*([+-]?[0-9]{1,9})", node.attributes.get(name) or "")
+    return int(found[1]) if found else default
+
+
 class Flow:
     """Lines of text in the making."""
 
@@ -113,7 +130,28 @@ class Flow:
         self.line: list[str] = []
         self.blank = False
         self.rows: list[list[list[str]]] = []
-        self.item = 0
+        #: By column, the rows that a cell above still reaches into, and the columns taken in the current row.
+        self.below: dict[int, int] = {}
+        self.taken: set[int] = set()
+        self.item = whole_number(node, "start", 1) - 1 if node is not None and node.tag == "ol" else 0
+
+    def begin_row(self) -> None:
+        self.taken = set(self.below)
+        self.below = {column: left - 1 for column, left in self.below.items() if left > 1}
+        self.rows.append([])
+        self._skip_taken()
+
+    def add_cell(self, cell: Node, lines: list[str]) -> None:
+        reaches = whole_number(cell, "rowspan", 1)
+        if reaches != 1:
+            # Zero stands for all rows that follow.
+            self.below[len(self.rows[-1])] = reaches - 1 if reaches > 1 else 1 << 16
+        self.rows[-1].append(lines)
+        self._skip_taken()
+
+    def _skip_taken(self) -> None:
+        while len(self.rows[-1]) in self.taken:
+            self.rows[-1].append([])
 
     def add(self, text: str, keep: bool) -> None:
         if keep:
@@ -166,6 +204,7 @@ def aligned(rows: list[list[list[str]]]) -> list[str]:
 def render(root: Node) -> str:
     """The visible text below ``root``; no nesting is too deep."""
     flows = [Flow()]
+    tables: list[Flow] = []
     kept = 0
     todo: list[tuple[Node | str, str, bool]] = [(root, "", False)]
     while todo:
@@ -188,8 +227,10 @@ def render(root: Node) -> str:
             kept += tag in ("pre", "textarea")
             if tag in ("ul", "ol", "table"):
                 flows.append(Flow(node))
+                if tag == "table":
+                    tables.append(flows[-1])
             elif tag == "li":
-                flow.item += 1
+                flow.item = whole_number(node, "value", flow.item + 1)
                 numbered = flow.node is not None and flow.node.tag == "ol"
                 flows.append(Flow(node, f"{flow.item}. " if numbered else "- "))
             elif tag == "blockquote":
@@ -197,7 +238,7 @@ def render(root: Node) -> str:
             elif tag in ("td", "th"):
                 flows.append(Flow(node))
             elif tag == "tr":
-                next((f for f in reversed(flows) if f.node and f.node.tag == "table"), flow).rows.append([])
+                (tables[-1] if tables else flow).begin_row()
             todo.append((node, parent, True))
             inside = "closed details" if tag == "details" and "open" not in node.attributes else tag
             todo += [(child, inside, False) for child in reversed(node.children)]
@@ -210,10 +251,11 @@ def render(root: Node) -> str:
             outer = flows[-1]
             if tag in ("td", "th"):
                 if outer.node is not None and outer.node.tag == "table" and outer.rows:
-                    outer.rows[-1].append(flow.lines)
+                    outer.add_cell(node, flow.lines)
                 else:
                     outer.put(flow.lines)
             elif tag == "table":
+                tables.pop()
                 outer.put(flow.lines + aligned(flow.rows))
             elif flow.mark and flow.lines:
                 pad = " " * len(flow.mark)
