@@ -59,10 +59,10 @@ def _places(text: Column, kind: str, rank: int, pattern: str, group: int, least:
 
 
 def _scanned(texts: DataFrame, run: str) -> DataFrame:
-    """Adds ``fixed``, the spans of the fixed patterns, and ``runs``, the spans of ``run`` that touch none of them."""
+    """Adds ``fixed``, the spans of the fixed patterns, and ``runs``, the spans of ``run`` that don't lie within one of them."""
     kinds = {kind: _places(F.col("text"), kind, rank, *rest) for rank, (kind, *rest) in enumerate(PATTERNS)}
     placed = texts.withColumns(kinds | {"runs": _places(F.col("text"), "random", len(PATTERNS), run, 0, 1)})
-    apart = F.filter("runs", lambda r: ~F.exists("fixed", lambda f: (f["start"] < r["end"]) & (r["start"] < f["end"])))
+    apart = F.filter("runs", lambda r: ~F.exists("fixed", lambda f: (f["start"] <= r["start"]) & (r["end"] <= f["end"])))
     return placed.withColumn("fixed", F.array_sort(F.concat(*kinds))).drop(*kinds).withColumn("runs", apart)
 
 
@@ -73,9 +73,10 @@ def labelled_samples(texts: DataFrame) -> DataFrame:
     in other texts, and counts once.  Random strings and encoded data don't
     recur, so they teach the ordinary model nothing, however many there are.
     """
+    beside = F.filter("runs", lambda r: ~F.exists("fixed", lambda f: (f["start"] < r["end"]) & (r["start"] < f["end"])))
     found = _scanned(texts, "[A-Za-z0-9_]{12,}").select(F.xxhash64("text").alias("within"), F.explode(F.concat(
         F.transform("fixed", lambda s: F.struct(s["value"].alias("value"), F.lit(True).alias("secret"))),
-        F.transform("runs", lambda s: F.struct(s["value"].alias("value"), F.lit(False).alias("secret"))))).alias("s"))
+        F.transform(beside, lambda s: F.struct(s["value"].alias("value"), F.lit(False).alias("secret"))))).alias("s"))
     seen = store(found.groupBy("s.value", "s.secret").agg(
         F.count("*").alias("times"), F.min("within").alias("low"), F.max("within").alias("high")), "secret_samples")
     each = seen.where("not secret").select("value", "low", "high", F.explode(F.array_distinct(F.split("value", "_+"))).alias("part"))
@@ -123,7 +124,8 @@ def likelihood_ratio(value: Column, model: list[float]) -> Column:
 def scan(documents: DataFrame, model: list[float], text: str = "text", spans: str = "spans") -> DataFrame:
     """Adds ``spans``: start, end (exclusive), kind and value of each secret, by start and then kind.
 
-    Kinds are those of PATTERNS and ``random`` for what only the models find;
+    Kinds are those of PATTERNS and ``random`` for what the models find, which may
+    reach beyond a fixed pattern within it;
     a null text has no secrets.  An existing column of that name is replaced.
     """
     row, body = unused(documents, "row"), F.coalesce(F.col(f"`{text}`"), F.lit(""))
