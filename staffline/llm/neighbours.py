@@ -17,6 +17,7 @@ lower part of the tree over the vectors of its cell.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -35,6 +36,7 @@ CELL_ROWS = 20_000
 SAMPLE_ROWS = 50_000
 LEAF_ROWS = 128
 LEAVES_AT_ONCE = 16
+QUERIES_AT_ONCE = 32
 #: Queries of one cell that a task answers.
 QUERY_ROWS = 2_000
 SEED = 7
@@ -108,54 +110,70 @@ class Tree:
         walk(self.root, np.arange(len(points)))
         return found
 
-    def distances(self, point: np.ndarray) -> np.ndarray:
-        """Squared distance from a point to each leaf's box."""
-        gap = np.maximum(np.maximum(self.low - point, point - self.high), 0)
-        return (gap * gap).sum(axis=1)
-
-
-def _dots(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """Inner products that are the same for equal vectors wherever they stand."""
-    return (vectors * query).sum(axis=1)
-
-
-def _nearest(cell: dict, query, top: int, limit: float, length: float) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of the best vectors of a cell, those worse than ``query.bound`` left out where it is cheap."""
-    vectors, ids, places, tree = cell["vectors"], cell["ids"], cell["places"], cell["tree"]
-    vector, place = np.asarray(query.vector, float), np.asarray(query.place, float)
-    norm = float(vector @ vector) + length
-    boxes = tree.distances(place)
-    order = np.argsort(boxes, kind="stable")
-    best, scores = np.zeros(0, np.int64), np.zeros(0)
-    for at in range(0, len(order), LEAVES_AT_ONCE):
-        step = order[at:at + LEAVES_AT_ONCE]
-        last = max(query.bound, scores[top - 1]) if len(scores) >= top else query.bound
-        # Squared distance of the last neighbour so far, among vectors of equal length.
-        reach = max(norm - 2 * last, 0.0) * limit * (1 + 1e-9)
-        if boxes[step[0]] > reach:
-            break
-        rows = np.concatenate([tree.members[leaf] for leaf in step])
-        gap = places[rows] - place
-        rows = rows[((gap * gap).sum(axis=1) <= reach) & (ids[rows] != query.vec_id)]
-        about = vectors[rows] @ vector
-        if len(rows) > top:
-            rows = rows[about >= np.partition(about, -top)[-top] - 1e-9 * (1 + norm)]
-        best, scores = np.concatenate([best, ids[rows]]), np.concatenate([scores, _dots(vectors[rows], vector)])
-        keep = np.lexsort((best, -scores))[:top]
-        best, scores = best[keep], scores[keep]
-    return best, scores
+    def distances(self, points: np.ndarray) -> np.ndarray:
+        """Squared distance from each point to each leaf's box."""
+        gap = np.maximum(np.maximum(self.low - points[:, None], points[:, None] - self.high), 0)
+        return (gap * gap).sum(axis=2)
+
+
+@dataclass
+class Cell:
+    """The vectors of a cell, with a tree over their projections."""
+
+    vectors: np.ndarray
+    ids: np.ndarray
+    places: np.ndarray
+
+    def __post_init__(self) -> None:
+        self.tree = Tree(self.places, LEAF_ROWS)
+
+    def nearest(self, ids: np.ndarray, vectors: np.ndarray, places: np.ndarray, bounds: np.ndarray, top: int, limit: float,
+                length: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Places of queries, vector ids and scores of the best vectors for a few queries that lie close together.
+
+        Leaves are searched from the nearest on, for all queries at once, until
+        the stopping test rules out the others for each.  Vectors that score worse
+        than a query's bound may be left out.
+        """
+        norms = (vectors * vectors).sum(axis=1) + length
+        boxes = self.tree.distances(places)
+        waiting = np.argsort(boxes.min(axis=0), kind="stable")
+        query, best, scores, last = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), bounds.copy()
+        while True:
+            # Squared distance of the last neighbour so far, among vectors of equal length.
+            reach = np.maximum(norms - 2 * last, 0.0) * limit * (1 + 1e-9)
+            waiting = waiting[(boxes[:, waiting] <= reach[:, None]).any(axis=0)]
+            if not len(waiting):
+                return query, best, scores
+            rows = np.concatenate([self.tree.members[leaf] for leaf in waiting[:LEAVES_AT_ONCE]])
+            waiting = waiting[LEAVES_AT_ONCE:]
+            gap = self.places[rows, None] - places
+            fits = ((gap * gap).sum(axis=2) <= reach) & (self.ids[rows, None] != ids)
+            about = np.where(fits, self.vectors[rows] @ vectors.T, -np.inf)
+            least = np.maximum(last, np.partition(about, -top, axis=0)[-top] if len(rows) > top else -np.inf)
+            at, by = np.nonzero(fits & (about >= least - 1e-9 * (1 + norms)))
+            # These inner products are the same for equal vectors wherever they stand.
+            query, best = np.concatenate([query, by]), np.concatenate([best, self.ids[rows[at]]])
+            scores = np.concatenate([scores, (self.vectors[rows[at]] * vectors[by]).sum(axis=1)])
+            order = np.lexsort((best, -scores, query))
+            query, best, scores = query[order], best[order], scores[order]
+            rank = np.arange(len(query)) - np.searchsorted(query, query)
+            last[query[rank == top - 1]] = np.maximum(bounds[query[rank == top - 1]], scores[rank == top - 1])
+            query, best, scores = query[rank < top], best[rank < top], scores[rank < top]
 
 
 def _search(top: int, limit: float, length: float):
     def run(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         found = [pd.DataFrame({"query_id": np.zeros(0, np.int64), "vec_id": np.zeros(0, np.int64), "score": np.zeros(0)})]
         if len(queries) and len(rows):
-            places = np.stack(rows["place"].to_numpy()).astype(float)
-            cell = {"vectors": np.stack(rows["vector"].to_numpy()).astype(float), "ids": rows["vec_id"].to_numpy(),
-                    "places": places, "tree": Tree(places, LEAF_ROWS)}
-            for query in queries.itertuples(index=False):
-                best, scores = _nearest(cell, query, top, limit, length)
-                found.append(pd.DataFrame({"query_id": query.vec_id, "vec_id": best, "score": scores}))
+            cell = Cell(np.stack(rows["vector"].to_numpy()).astype(float), rows["vec_id"].to_numpy(),
+                        np.stack(rows["place"].to_numpy()).astype(float))
+            ids, bounds = queries["vec_id"].to_numpy(), queries["bound"].to_numpy(float)
+            vectors, places = (np.stack(queries[name].to_numpy()).astype(float) for name in ("vector", "place"))
+            near = np.argsort(cell.tree.leaf(places), kind="stable")
+            for at in (near[i:i + QUERIES_AT_ONCE] for i in range(0, len(near), QUERIES_AT_ONCE)):
+                query, best, scores = cell.nearest(ids[at], vectors[at], places[at], bounds[at], top, limit, length)
+                found.append(pd.DataFrame({"query_id": ids[at][query], "vec_id": best, "score": scores}))
         return pd.concat(found)
     return run
 
@@ -217,7 +235,7 @@ def nearest(vectors: DataFrame, is_query, top: int = NEIGHBOURS) -> DataFrame:
                 for vector, place, own, bound in zip(part["vector"], places, home, part["bound"], strict=True):
                     vector = np.asarray(vector, float)
                     reach = max(float(vector @ vector) + length - 2 * bound, 0.0) * limit
-                    near = np.flatnonzero(upper.distances(place) <= reach * (1 + 1e-9))
+                    near = np.flatnonzero(upper.distances(place[None])[0] <= reach * (1 + 1e-9))
                     cells.append([own] if first else near[near != own])
                 out = part[["vec_id", "vector", "bound"]].assign(place=part["seen_at"], cell=cells).explode("cell")
                 yield out[out["cell"].notna()].astype({"cell": "int64"})
