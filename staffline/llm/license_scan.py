@@ -1,7 +1,7 @@
 """License scans: notices by TF-IDF cosine, then inheritance along the path.
 
-Lines that may speak of rights are compared with license templates as sparse
-TF-IDF vectors.  A file takes the license of its most similar line.  A file
+Sentences that may speak of rights are compared with license templates as sparse
+TF-IDF vectors.  A file takes the license of its most similar sentence.  A file
 without one takes that of the nearest directory above it which has a license
 file or an index page with a notice.
 """
@@ -15,29 +15,54 @@ from pyspark.sql import functions as F
 
 from staffline.llm.frames import pick, store
 
-#: Short forms of common notices, by SPDX identifier.
+#: Titles, notices and sentences of license texts, by SPDX identifier.
 TEMPLATES = {
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0",
-                   "you may not use this file except in compliance with the License"),
-    "BSD-3-Clause": ("Redistribution and use in source and binary forms, with or without modification, are permitted",),
+    "Apache-2.0": ("Apache License Version 2.0, January 2004",
+                   "Licensed under the Apache License, Version 2.0",
+                   "you may not use this file except in compliance with the License",
+                   "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License"),
+    "BSD-3-Clause": ("BSD 3-Clause License",
+                     "Redistribution and use in source and binary forms, with or without modification, are permitted",
+                     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+                     "following conditions are met",
+                     "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+                     "derived from this software without specific prior written permission"),
     "CC-BY-4.0": ("This work is licensed under a Creative Commons Attribution 4.0 International License",
+                  "Text is available under the Creative Commons Attribution 4.0 License",
+                  "Creative Commons Attribution 4.0 International Public License",
                   "Licensed under CC BY 4.0"),
     "CC-BY-NC-4.0": ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+                     "Text is available under the Creative Commons Attribution-NonCommercial 4.0 License",
+                     "Creative Commons Attribution-NonCommercial 4.0 International Public License",
                      "Licensed under CC BY-NC 4.0"),
     "CC-BY-SA-4.0": ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+                     "Text is available under the Creative Commons Attribution-ShareAlike 4.0 License",
+                     "Creative Commons Attribution-ShareAlike 4.0 International Public License",
                      "Licensed under CC BY-SA 4.0"),
-    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3",
-                "redistribute it and/or modify it under the terms of the GNU General Public License version 3"),
-    "LGPL-3.0": ("This library is licensed under the GNU Lesser General Public License, version 3",),
-    "MIT": ("Released under the MIT License",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
+    "GPL-3.0": ("GNU General Public License Version 3, 29 June 2007",
+                "This work is licensed under the GNU General Public License, version 3",
+                "redistribute it and/or modify it under the terms of the GNU General Public License version 3",
+                "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+                "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"),
+    "LGPL-3.0": ("GNU Lesser General Public License Version 3, 29 June 2007",
+                 "This library is licensed under the GNU Lesser General Public License, version 3"),
+    "MIT": ("The MIT License (MIT)",
+            "Released under the MIT License",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
+            "(the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, "
+            "merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished "
+            "to do so, subject to the following conditions",
+            "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software"),
+    "MPL-2.0": ("Mozilla Public License Version 2.0",
+                "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     "proprietary": ("All rights reserved",),
 }
 SIMILARITY = 0.6
 #: A line without any of these words is no notice.
 NOTICE = r"(?i)licen[cs]e|copyright|rights\s+reserved|permission|redistribut|creative\s+commons"
-LINES = r"<[^>]*>|[\r\n]+"
+#: Between tags, lines and sentences, so that a notice is compared without the text around it.
+LINES = r"<[^>]*>|[\r\n]+|(?<=[.:!?])\s+(?=[A-Z])|;\s+(?!you may)"
 WORD = r"[a-z0-9]+(?:\.[0-9]+)*"
 #: Files that speak for the directory they lie in: license files, and index pages (an empty name).
 GOVERNING = r"(?i)^((un)?licen[cs]e|copying|copyright|legal|terms|index|readme)?([.-].*)?$"
