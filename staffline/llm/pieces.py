@@ -33,7 +33,7 @@ _PART = re.compile(r" *[^ ]+| +")
 _PART_OF_LINE = re.compile(r" *[^ \n]+| +|\n+")
 #: Score of a character in byte pieces, below any other way to write a part of normal length.
 SPELLED = -1000.0
-_MEMO = 1_000_000
+_MEMO = 300_000
 _ROWS = 500
 _ID = np.dtype(np.int32)
 
