@@ -10,10 +10,11 @@ similarity, whatever the counts, at a cost that hardly depends on them.
 
 Signatures are cut into bands.  Documents that share a band are compared with
 the most central document of that band by exact multiset overlap, and linked
-documents form a class.  Bands that still hold several classes go on without
-that centre: large ones are divided by further registers, and each part gets a
-centre of its own; in small ones all documents of different classes are
-compared.  This ends when no band is left with documents to compare.
+documents form a class.  Where a band still holds several classes, all of its
+documents of different classes are compared.  In large bands this begins with
+counts of shingles by hash, which show for most pairs that they cannot be
+similar; the texts decide about the others.  So every pair that shares a band
+is settled, however large the band is.
 """
 
 from __future__ import annotations
@@ -35,8 +36,12 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 32
 ROWS = 6
-#: Bands of up to so many documents are compared pair by pair, larger ones with a centre first.
+#: In bands of up to so many documents texts are compared at once, in larger ones the shingle counts come first.
 SMALL_BAND = 16
+#: Large bands are cut into blocks of about so many documents, and each pair of blocks is a group of its own.
+BLOCK = 4000
+#: Shingles are counted by hash in so many cells.
+CELLS = 248
 
 _WORD = re.compile(r"\w+")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -94,10 +99,12 @@ def _band_hashes(registers: np.ndarray, bands: int) -> np.ndarray:
     return value.view(np.int64)
 
 
-def _register_bytes(registers: np.ndarray) -> np.ndarray:
-    """One byte for each register, twice in a row, so that a run of them may start at any."""
-    short = (mix(registers) & np.uint64(0xFF)).astype(np.uint8)
-    return np.concatenate([short, short], axis=1)
+def _register_bytes(keys: np.ndarray, counts: np.ndarray, owner: np.ndarray, documents: int) -> list[bytes]:
+    """For each document its number of shingles, in eight bytes, and how many fall into each cell, 255 at most."""
+    cell = owner * CELLS + (keys % np.uint64(CELLS)).astype(np.int64)
+    cells = np.minimum(np.bincount(cell, counts, documents * CELLS), 255).astype(np.uint8).reshape(documents, CELLS)
+    sizes = np.bincount(owner, counts, documents).astype("<i8")
+    return [size.tobytes() + row.tobytes() for size, row in zip(sizes, cells, strict=True)]
 
 
 def _sketch(bands: int, rows: int):
@@ -116,9 +123,9 @@ def _sketch(bands: int, rows: int):
                     held += len(key)
                     end += 1
                 owner = np.repeat(np.arange(end - start), sizes)
-                registers = signatures(np.concatenate(keys), np.concatenate(counts), owner, end - start, bands * rows)
-                hashes = _band_hashes(registers, bands)
-                short = pa.array([row.tobytes() for row in _register_bytes(registers)], pa.binary())
+                keys, counts = np.concatenate(keys), np.concatenate(counts)
+                hashes = _band_hashes(signatures(keys, counts, owner, end - start, bands * rows), bands)
+                short = pa.array(_register_bytes(keys, counts, owner, end - start), pa.binary())
                 part = batch.slice(start, end - start)
                 lists = pa.array([row if size else None for row, size in zip(hashes, sizes, strict=True)],
                                  pa.list_(pa.int64()))
@@ -168,63 +175,87 @@ def _verify(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(_overlaps, "a long, b long")
 
 
-def _central(members: DataFrame) -> DataFrame:
-    """Per band the node that shares the most company over all its bands."""
-    company = members.groupBy("node").agg(F.sum("found").alias("company"))
-    return (members.join(company, "node").groupBy("band")
-            .agg(F.max_by("node", F.struct("company", "node")).alias("centre")))
-
-
 def _pairs(left: str, right: str) -> list[Column]:
     return [F.least(left, right).alias("a"), F.greatest(left, right).alias("b")]
 
 
-def _mixed(members: DataFrame) -> DataFrame:
-    """The members of bands that hold several classes, with the size of their band."""
-    bands = members.groupBy("band").agg(F.count("*").alias("found"), F.min("component").alias("low"), F.max("component").alias("high"))
-    return (members.join(bands.where("low != high").select("band", "found"), "band")
-            .select("node", "at", "band", "found", "component"))
+def _shared(nodes: DataFrame) -> DataFrame:
+    """``(node, company, bands)``: the bands that a node shares, and how many nodes they hold in all."""
+    each = nodes.select("node", F.explode("bands").alias("band"))
+    full = each.groupBy("band").agg(F.count("*").alias("found")).where("found > 1")
+    return each.join(full, "band").groupBy("node").agg(F.sum("found").alias("company"), F.collect_list("band").alias("bands"))
 
 
-def _divided(members: DataFrame, nodes: DataFrame, start: int, count: int) -> DataFrame:
-    """Large bands fall apart by ``count`` further registers, from the one ``start`` places behind the band's own."""
-    large = members.where(F.col("found") > SMALL_BAND).join(nodes.select("node", "registers"), "node")
-    first = (F.col("at") * ROWS + ROWS + start) % (BANDS * ROWS) + 1
-    part = F.xxhash64("band", F.substring("registers", first, F.lit(count)))
-    return (large.withColumn("band", part).select(members.columns)
-            .union(members.where(F.col("found") <= SMALL_BAND)))
+def _mixed(members: DataFrame) -> DataFrame:
+    """The members of bands that hold several classes, with the size of their band and its largest class."""
+    classes_ = members.groupBy("band", "component").agg(F.count("*").alias("size"))
+    bands = (classes_.groupBy("band").agg(F.sum("size").alias("found"), F.max("size").alias("most"), F.max_by("component", F.struct("size", "component")).alias("main"))
+             .where("found > most"))
+    return members.join(bands, "band")
+
+
+def _possible(left: pa.Table, right: pa.Table) -> pa.Table:
+    """The pairs of different classes whose shingle counts leave room for SIMILARITY."""
+    def unpacked(table: pa.Table) -> tuple[np.ndarray, ...]:
+        packed = np.frombuffer(b"".join(table.column("registers").to_pylist()), np.uint8).reshape(table.num_rows, -1)
+        return (table.column("node").to_numpy(), table.column("component").to_numpy(),
+                np.ascontiguousarray(packed[:, :8]).view("<i8")[:, 0], packed[:, 8:])
+
+    found = [np.zeros((0, 2), np.int64)]
+    if left.num_rows and right.num_rows:
+        nodes, components_, sizes, cells = unpacked(right)
+        for node, component, size, own in zip(*unpacked(left), strict=True):
+            # Similar texts differ in at most this many shingles, and in no fewer than their counts do.
+            room = (1 - SIMILARITY) / (1 + SIMILARITY) * (sizes + size) + 1e-6
+            at = np.flatnonzero((components_ != component) & (np.abs(sizes - size) <= room))
+            apart = (np.maximum(cells[at], own) - np.minimum(cells[at], own)).sum(axis=1, dtype=np.int64)
+            other = nodes[at[apart <= room[at]]]
+            found.append(np.stack([np.minimum(other, node), np.maximum(other, node)], axis=1))
+    a, b = np.concatenate(found).T
+    return pa.table({"a": a, "b": b})
+
+
+def _blockwise(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of different classes in large bands that may be similar.
+
+    The largest class of a band is not compared with itself, so a few others beside it cost little.
+    """
+    main_parts, parts = F.ceil(F.col("most") / BLOCK), F.ceil((F.col("found") - F.col("most")) / BLOCK)
+    part = F.when(F.col("component") == F.col("main"), -1 - F.pmod(F.xxhash64("node"), main_parts)).otherwise(F.pmod(F.xxhash64("node"), parts))
+    places = members.select("node", "component", F.struct("band", part.alias("part"), main_parts.alias("main_parts"), parts.alias("parts")).alias("place"))
+    # The counts are joined once for each text, not for each of its bands.
+    each = (places.groupBy("node", "component").agg(F.collect_list("place").alias("places")).join(nodes.select("node", "registers"), "node")
+            .select("node", "component", "registers", F.inline("places")))
+    rows = ["band", "first", "second", "node", "component", "registers"]
+    left = (each.where("part >= 0").withColumn("first", F.col("part"))
+            .withColumn("second", F.explode(F.concat(F.sequence(-F.col("main_parts"), F.lit(-1).cast("long")), F.sequence("part", F.col("parts") - 1)))))
+    right = (each.withColumn("second", F.col("part"))
+             .withColumn("first", F.explode(F.sequence(F.lit(0).cast("long"), F.when(F.col("part") < 0, F.col("parts") - 1).otherwise(F.col("part"))))))
+    key = ["band", "first", "second"]
+    return (left.select(*rows).groupBy(*key).cogroup(right.select(*rows).toDF(*rows).groupBy(*key))
+            .applyInArrow(_possible, "a long, b long"))
 
 
 def _components(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """``(node, component)`` for the nodes that are similar to another one."""
-    each = nodes.select("node", F.posexplode("bands").alias("at", "band"))
-    full = each.groupBy("band").agg(F.count("*").alias("found")).where("found > 1")
-    open_ = store(each.join(full, "band").select("node", "at", "band", "found"), "near_open")
-    bodies = store(_bodies(nodes.join(open_.select("node").distinct(), "node"), texts), "near_texts")
-    centres = store(_central(open_), "near_centres")
-    links = store(_verify(open_.join(centres, "band").where("node != centre").select(*_pairs("node", "centre")).distinct(),
+    shared = store(_shared(nodes), "near_shared")
+    bodies = store(_bodies(nodes.join(shared.select("node"), "node"), texts), "near_texts")
+    each = shared.select("node", "company", F.explode("bands").alias("band"))
+    # The centre of a band shares the most company over all its bands.
+    centres = store(each.groupBy("band").agg(F.max_by("node", F.struct("company", "node")).alias("centre")), "near_centres")
+    links = store(_verify(each.join(centres, "band").where("node != centre").select(*_pairs("node", "centre")).distinct(),
                           bodies), "near_links")
     grouped = store(components(links), "near_components")
-    start, count = 0, 1
-    while True:
-        # A centre has met its whole band; the others of its class have not, and stay to meet the other classes.
-        left = (open_.join(centres, "band").where("node != centre").select("node", "at", "band").join(grouped, "node", "left")
-                .withColumn("component", F.coalesce("component", "node")))
-        open_ = store(_mixed(left), "near_open")
-        open_ = store(_mixed(_divided(open_, nodes, start, count).drop("found")), "near_open")
-        if open_.isEmpty():
-            return grouped
-        small, large = open_.where(F.col("found") <= SMALL_BAND), open_.where(F.col("found") > SMALL_BAND)
-        centres = store(_central(large), "near_centres")
-        other = small.select("band", F.col("node").alias("other"), F.col("component").alias("other_component"))
-        of_centre = large.join(centres, "band").where("node = centre").select("band", "centre", F.col("component").alias("centre_component"))
-        pairs = (small.join(other, "band").where("node < other and component != other_component").select(*_pairs("node", "other"))
-                 .union(large.join(of_centre, "band").where("component != centre_component").select(*_pairs("node", "centre"))))
-        found = store(_verify(pairs.distinct(), bodies), "near_links")
-        if not found.isEmpty():
-            links = links.union(found)
-            grouped = store(components(links), "near_components")
-        start, count = start + count, min(2 * count, BANDS * ROWS)
+    # A centre has met its whole band; the others of its class have not, and stay to meet the other classes.
+    left = (shared.join(grouped, "node", "left").select("node", F.coalesce("component", "node").alias("component"), F.explode("bands").alias("band"))
+            .join(centres, "band").where("node != centre").drop("centre"))
+    open_ = store(_mixed(left), "near_open")
+    small = open_.where(F.col("found") <= SMALL_BAND)
+    other = small.select("band", F.col("node").alias("other"), F.col("component").alias("other_component"))
+    pairs = (small.join(other, "band").where("node < other and component != other_component").select(*_pairs("node", "other"))
+             .union(_blockwise(open_.where(F.col("found") > SMALL_BAND), nodes)))
+    found = store(_verify(store(pairs.distinct(), "near_pairs"), bodies), "near_links")
+    return grouped if found.isEmpty() else store(components(links.union(found)), "near_components")
 
 
 def classes(documents: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
