@@ -1,41 +1,38 @@
 """Language-model scoring with a weighted backoff automaton.
 
-The model holds word n-grams.  Every context that is common enough is a state;
-an arc for each word seen after it carries the smoothed log probability, and a
-failure arc leads to the next shorter context at the price of the backoff
-weight.  One pass from left to right carries the state through a text and adds
-up log probabilities.
-
-Every word and n-gram of the training texts is counted.  Those that make up
-MIN_SHARE of them or more become arcs, at most 1 / MIN_SHARE for each order
-however large the corpus is, so that the automaton can travel to every task.
-Below the shortest context stand the frequencies of all words, of which there
-is no such bound: those of rare words are joined to the texts that use them.
+The model holds every word, pair and triple of the training texts.  A state is
+a context of two words; an arc for each word seen after it carries the smoothed
+probability, and a failure arc leads to the next shorter context at the price
+of the backoff weight.  A context weighs its own counts against PRIOR
+occurrences spread as the shorter context has it, so both weights follow from
+counts alone.
+
+The automaton grows with the corpus, so no task holds it whole.  Texts are dealt
+into blocks.  Each block asks for the counts of the n-grams that it uses, each
+once, and says how often its training texts have them.  The requests are
+grouped by n-gram, added up and answered, and every block walks its texts over
+the part of the automaton that it got back.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffline.llm.frames import pick, store
+from staffline.llm.hashing import WordHashes, mix
 
-MIN_SHARE = 5e-6
-DISCOUNT = 0.75
-#: The end of a text, as a word; no word holds white space.
-END = b"\n"
+#: How many occurrences the shorter context is worth after one word and after two.
+PRIOR = (100.0, 5.0)
+#: The end of a text, as a word, and what stands twice before its first; no word holds white space.
+END, START = b"\n", b" "
+#: Characters in a block of texts, and in the texts whose n-grams one group adds up.
+BLOCK, SHARE = 6_000_000, 12_000_000
 
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
-_BITS = 20
-_RARE, _START = 0, 1
-_CHUNK = 2_000_000
-_ROWS = 500
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def words(text: str | None) -> list[bytes]:
@@ -43,170 +40,91 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(_LOWER).split()
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: Counter = Counter()
-
-    def rows() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())],
-                                          names=["word", "count"])
-
-    for batch in batches:
-        for text in batch.column("text"):
-            counts.update(words(text.as_py()))
-            counts[END] += 1
-            if len(counts) > 500_000:
-                yield rows()
-                counts.clear()
-    yield rows()
-
-
-def _count_ngrams(numbers):
-    """Pairs and triples of common words, as packed numbers; rare words take no part."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = numbers.value
-
-        def rows(ids: list[int]) -> pa.RecordBatch:
-            a = np.array(ids, np.int64)
-            known = (a != _RARE)
-            pairs = known[1:-1] & known[2:] & (a[2:] != _START)
-            triples = pairs & known[:-2]
-            packed = (a[1:-1] << _BITS) | a[2:]
-            keys, counts = np.unique(np.concatenate([packed[pairs], ((a[:-2] << 2 * _BITS) | packed)[triples]]),
-                                     return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts.astype(np.int64))], names=["ngram", "count"])
-
-        ids: list[int] = []
-        for batch in batches:
-            for text in batch.column("text"):
-                ids += (_START, _START)
-                ids += [number.get(word, _RARE) for word in words(text.as_py())]
-                ids.append(number[END])
-                if len(ids) > _CHUNK:
-                    yield rows(ids)
-                    ids = []
-        if ids:
-            yield rows(ids)
-    return run
-
-
-class Automaton:
-    """States are contexts, numbered in steps of 2 ** 20 so that state + word number names an arc.
+def _ngrams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the words, pairs and triples that end at each place, and the text of each place.
 
-    State 0 is the empty context.  The probability of a rare word there is left
-    to the caller: ``score`` returns the sum of all else.
+    A text has a place for its start, for each word and for its end.
     """
+    tokens, sizes = [], []
+    for text in texts:
+        found = words(text.as_py())
+        tokens += (START, START, *found, END)
+        sizes.append(len(found) + 3)
+    one = WordHashes().of(tokens)
+    two = mix(mix(np.roll(one, 1) + _STEP) + one)
+    three = mix(mix(np.roll(two, 1) + _STEP) + one)
+    inside = np.ones(len(one), bool)
+    inside[np.cumsum(sizes) - sizes] = False
+    return one[inside], two[inside], three[inside], np.repeat(np.arange(len(sizes)), np.array(sizes, int) - 1)
+
+
+def _planes(keys: np.ndarray) -> bytes:
+    """Sorted keys, first bytes together, since these hardly change and so take little room when compressed."""
+    return keys.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_planes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(">u8")[:, 0].astype(np.uint64)
+
+
+def _ask(parts: int):
+    """For each block the n-grams of its texts, by the range of hashes that is added up together."""
+    limits = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
+
+    def run(rows: pa.Table) -> pa.Table:
+        one, two, three, owner = _ngrams(rows.column("text"))
+        trained = ~rows.column("held_out").to_numpy()[owner]
+        asked = []
+        for single, keys, times in ((True, one, trained), (False, np.concatenate([two, three]), np.tile(trained, 2))):
+            distinct, at = np.unique(keys, return_inverse=True)
+            times = np.bincount(at, times, len(distinct)).astype("<u4")
+            ends = np.searchsorted(distinct, limits)
+            asked += [(single, part, _planes(keys), times.tobytes())
+                      for part, (keys, times) in enumerate(zip(np.split(distinct, ends), np.split(times, ends), strict=True)) if len(keys)]
+        single, part, keys, times = zip(*asked, strict=True)
+        return pa.table({"block": pa.array([rows.column("block")[0].as_py()] * len(asked), pa.int64()), "single": single,
+                         "part": pa.array(part, pa.int32()), "ngrams": pa.array(keys, pa.binary()), "times": pa.array(times, pa.binary())})
+    return run
 
-    def __init__(self, numbers: dict[bytes, int], logs: dict[int, float], counts: dict[int, int],
-                 ngrams: list[tuple[np.ndarray, np.ndarray]]):
-        """``logs``: log10 probability of each common word; ``counts``: how often each context occurs."""
-        self.numbers = numbers
-        self.arcs: dict[int, tuple[int, float]] = {}
-        self.failure: dict[int, tuple[int, float]] = {}
-        states: dict[int, int] = {}
-        chances = {number: 10 ** value for number, value in logs.items()}
-        arcs = list(chances.items())
-        for grams, found in ngrams:
-            contexts, at = np.unique(grams >> _BITS, return_inverse=True)
-            total = np.array([counts[c] for c in contexts.tolist()], float)
-            seen = np.maximum(found - DISCOUNT, 0) / total[at]
-            # What the discount and n-grams that are not kept leave over goes to the shorter context.
-            spare = 1 - np.bincount(at, seen, len(contexts))
-            for context, left in zip(contexts.tolist(), spare.tolist(), strict=True):
-                states[context] = state = (len(states) + 1) << _BITS
-                self.failure[state] = (states.get(context & ((1 << _BITS) - 1), 0) if context >> _BITS else 0,
-                                       math.log10(max(left, 1e-12)))
-            shorter = (grams & ((1 << _BITS * (1 + bool(len(grams) and grams[0] >> 2 * _BITS))) - 1)).tolist()
-            lower = np.array([chances.get(g) or self._chance(states, chances, g) for g in shorter])
-            new = dict(zip(grams.tolist(), (seen + spare[at] * lower).tolist(), strict=True))
-            chances |= new
-            arcs += new.items()
-        for gram, chance in arcs:
-            state = states[gram >> _BITS] if gram >> _BITS else 0
-            self.arcs[state + (gram & ((1 << _BITS) - 1))] = (self._longest(states, gram), math.log10(chance))
-        self.start = self._longest(states, (_START << _BITS) | _START)
-
-    def _chance(self, states: dict[int, int], chances: dict[int, float], gram: int) -> float:
-        """Probability of the last word of a pair that is not kept itself."""
-        spare = self.failure[states[gram >> _BITS]][1] if gram >> _BITS in states else 0.0
-        return 10 ** spare * chances[gram & ((1 << _BITS) - 1)]
-
-    @staticmethod
-    def _longest(states: dict[int, int], gram: int) -> int:
-        """The state of the longest run of last words that is a context."""
-        return states.get(gram & ((1 << 2 * _BITS) - 1)) or states.get(gram & ((1 << _BITS) - 1), 0)
-
-    def _fall(self, state: int, number: int) -> tuple[int, float]:
-        """Follows failure arcs to a state that has the word, and remembers the outcome as an arc."""
-        spent, at = 0.0, state
-        while at and (number == _RARE or at + number not in self.arcs):
-            at, weight = self.failure[at]
-            spent += weight
-        onward, value = (0, 0.0) if number == _RARE else self.arcs[at + number]
-        found = (onward, spent + value)
-        if len(self.arcs) < 3_000_000:
-            self.arcs[state + number] = found
-        return found
-
-    def score(self, tokens: list[bytes]) -> float:
-        """Log10 probability of one text, its end included, without the frequencies of its rare words."""
-        arcs, state, total = self.arcs, self.start, 0.0
-        numbers = [self.numbers.get(token, _RARE) for token in tokens]
-        numbers.append(self.numbers[END])
-        for number in numbers:
-            arc = arcs.get(state + number) or self._fall(state, number)
-            state = arc[0]
-            total += arc[1]
-        return total
-
-
-def count_words(texts: DataFrame) -> DataFrame:
-    """``(word, count)`` over all texts; the end of a text is a word."""
-    counts = texts.select("text").mapInArrow(_count_words, "word binary, count long")
-    return counts.groupBy("word").agg(F.sum("count").alias("count"))
-
-
-def train(texts: DataFrame, words_: DataFrame, tokens: int, distinct: int) -> Automaton:
-    """The automaton of ``texts(text)``, whose word counts are given.
-
-    A word has add-one frequency under the empty context.  Without texts, the
-    end of a text is the only word.
-    """
-    common = {bytes(word): count for word, count in
-              words_.where(F.col("count") >= F.lit(MIN_SHARE * tokens)).toLocalIterator()}
-    common.setdefault(END, 0)
-    numbers = {word: i for i, word in enumerate(sorted(common), _START + 1)}
-    logs = {numbers[word]: math.log10((count + 1) / (tokens + distinct + 1)) for word, count in common.items()}
-    shared = texts.sparkSession.sparkContext.broadcast(numbers)
-    ngrams = (texts.select("text").mapInArrow(_count_ngrams(shared), "ngram long, count long")
-              .groupBy("ngram").agg(F.sum("count").alias("count")).where(F.col("count") >= F.lit(MIN_SHARE * tokens))
-              .toArrow().sort_by("ngram"))
-    grams, found = (ngrams.column(c).to_numpy() for c in ("ngram", "count"))
-    long = grams >> 2 * _BITS > 0
-    counts = {numbers[word]: count for word, count in common.items()} | dict(zip(grams.tolist(), found.tolist(), strict=True))
-    counts[_START] = counts[(_START << _BITS) | _START] = common[END]
-    return Automaton(numbers, logs, counts, [(grams[~long], found[~long]), (grams[long], found[long])])
-
-
-def _score(model):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = model.value
-        numbers, arcs = automaton.numbers, automaton.arcs
-        for batch in batches:
-            for start in range(0, batch.num_rows, _ROWS):
-                part, rows = batch.slice(start, _ROWS), []
-                for text in part.column("text"):
-                    tokens = words(text.as_py())
-                    score = automaton.score(tokens)
-                    counts = Counter(tokens)
-                    rare = [word for word in counts if word not in numbers]
-                    base = sum(count * arcs[numbers[word]][1] for word, count in counts.items() if word in numbers)
-                    times = [counts[word] for word in rare]
-                    rows.append((len(tokens) + 1, base + arcs[numbers[END]][1], score, rare, times))
-                kinds = (pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()), pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("held_out")]
-                    + [pa.array(c, kind) for c, kind in zip(zip(*rows, strict=True), kinds, strict=True)],
-                    names=["doc_id", "held_out", "n_tokens", "base", "score", "rare", "times"])
+
+def _answer(rows: pa.Table) -> pa.Table:
+    """How often the training texts of all blocks have each n-gram; of words also the sum and how many there are."""
+    keys = np.concatenate([_from_planes(asked) for asked in rows.column("ngrams").to_pylist()])
+    times = np.frombuffer(b"".join(rows.column("times").to_pylist()), "<u4")
+    distinct, at = np.unique(keys, return_inverse=True)
+    totals = np.bincount(at, times, len(distinct)).astype("<u4")
+    sizes = np.cumsum([len(asked) // 8 for asked in rows.column("ngrams").to_pylist()])
+    words_ = totals[distinct != np.uint64(WordHashes()[START])] if rows.column("single")[0].as_py() else totals[:0]
+    first = np.arange(rows.num_rows) == 0
+    return pa.table({"block": rows.column("block"), "single": rows.column("single"), "part": rows.column("part"),
+                     "counts": pa.array([found.tobytes() for found in np.split(totals[at], sizes[:-1])], pa.binary()),
+                     "tokens": first * words_.sum(dtype=np.int64), "words": first * np.count_nonzero(words_)})
+
+
+def _walk(tokens: int, distinct: int):
+    """Scores the texts of a block with the counts that it asked for."""
+    def run(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        one, two, three, owner = _ngrams(rows.column("text"))
+        found = {}
+        for single, keys in ((True, one), (False, np.concatenate([two, three]))):
+            # Part by part, the answers are in the order of the hashes.
+            mine = sorted((part, counts) for kind, part, counts in zip(*(answers.column(c).to_pylist() for c in ("single", "part", "counts")), strict=True)
+                          if kind == single)
+            found[single] = np.frombuffer(b"".join(c for _, c in mine), "<u4")[np.unique(keys, return_inverse=True)[1]]
+        count, (pair, triple) = found[True], np.split(found[False], 2)
+        # The state before a word is what ended at the place before; a text's first place is its start.
+        at = np.flatnonzero(np.diff(owner, prepend=-1) == 0)
+        owner, size = owner[at], tokens + distinct + 1
+        chance = base = (count[at] + 1) / size
+        for prior, arc, context in zip(PRIOR, (pair, triple), (count, pair), strict=True):
+            chance = (arc[at] + prior * chance) / (context[at - 1] + prior)
+
+        def sums(values: np.ndarray) -> np.ndarray:
+            return np.bincount(owner, values, rows.num_rows)
+
+        return pa.table({"doc_id": rows.column("doc_id"), "held_out": rows.column("held_out"), "n_tokens": np.bincount(owner, minlength=rows.num_rows),
+                         "n_known": sums(count[at] > 0).astype(np.int64), "train_tokens": np.full(rows.num_rows, tokens, np.int64),
+                         "base_score": sums(np.log10(base)), "score": sums(np.log10(chance))})
     return run
 
 
@@ -224,22 +142,13 @@ def score_corpus(documents: DataFrame, id_column: str = "doc_id", text: str = "t
     """
     texts = (pick(documents, doc_id=id_column, text=text).withColumn("doc_id", F.col("doc_id").cast("long"))
              .withColumn("held_out", held_out(F.col("doc_id"))))
-    training = texts.where("not held_out")
-    counts = store(count_words(training), "lm_words")
-    tokens, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    model = documents.sparkSession.sparkContext.broadcast(train(training, counts, tokens, distinct))
-    scored = store(texts.mapInArrow(_score(model), "doc_id long, held_out boolean, n_tokens long, base double, score double, "
-                                    "rare array<binary>, times array<int>")
-                   .withColumn("row", F.monotonically_increasing_id()), "lm_scores")
-    rare = (scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("at"))
-            .select("row", F.col("at.rare").alias("word"), F.col("at.times").alias("times"))
-            .join(counts.where(F.col("count") < F.lit(MIN_SHARE * tokens)), "word", "left"))
-    size = F.lit(tokens + distinct + 1)
-    found = rare.groupBy("row").agg(
-        F.sum(F.col("times") * F.log10((F.coalesce("count", F.lit(0)) + 1) / size)).alias("rare"),
-        F.sum(F.when(F.col("count").isNull(), F.col("times")).otherwise(0)).alias("unknown"))
-    left = F.coalesce(found["rare"], F.lit(0.0))
-    known = F.col("n_tokens") - F.coalesce("unknown", F.lit(0)) - F.lit(0 if tokens else 1)
-    return scored.drop("rare", "times").join(found, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", known.alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + left).alias("base_score"), (F.col("score") + left).alias("score"))
+    size = texts.agg(F.coalesce(F.sum(F.coalesce(F.length("text"), F.lit(0)) + 10), F.lit(0))).first()[0]
+    blocks, parts = size // BLOCK + 1, size // SHARE + 1
+    dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks).cast("long")))
+    asked = dealt.groupBy("block").applyInArrow(_ask(parts), "block long, single boolean, part int, ngrams binary, times binary")
+    answers = store(asked.groupBy("single", "part").applyInArrow(
+        _answer, "block long, single boolean, part int, counts binary, tokens long, words long"), "lm_counts")
+    tokens, distinct = answers.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
+    return dealt.groupBy("block").cogroup(answers.select("block", "single", "part", "counts").groupBy("block")).applyInArrow(
+        _walk(tokens, distinct),
+        "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
