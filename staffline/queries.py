@@ -151,11 +151,12 @@ def tenure_replay_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The designation and salary history as of each load day, stored with a sorted partition for each day."""
     t = Tables(spark, tables_dir)
     key = fingerprint(spark, [t.path("tenure_feed"), t.path("tenure_history")])
-    table = tenure.snapshots(t.tenure_history, t.tenure_feed)
-    order = ["load_day", "emp_id", "start_date", "end_date"]
+    out = kept_dir(spark, "tenure_replay_snapshots", key)
+    rows, days = tenure.versions(t.tenure_history, t.tenure_feed, tenure.feed_day())
+    rows = spark.read.schema(rows.schema).parquet(commits.write_once(rows, f"{out}/versions"))
+    table = tenure.sorted_snapshots(rows, days)
     # Days that are stored already are left alone; changed feeds get a folder of their own.
-    folder = commits.write_once(table.repartitionByRange(*order[:2]).sortWithinPartitions(*order),
-                                f"{kept_dir(spark, 'tenure_replay_snapshots', key)}/history", configure=lambda w: w.partitionBy("load_day"))
+    folder = commits.write_once(table, f"{out}/history", configure=lambda w: w.partitionBy("load_day"))
     return spark.read.schema(table.schema).parquet(folder).select(*table.columns)
 
 

@@ -92,3 +92,17 @@ def test_later_files_of_a_loaded_day_are_applied_in_order(spark, tmp_path):
             name, kept = stored.load_new_days(table, spark.createDataFrame(landed, schema), f"{tmp_path}/late", load)
             assert sorted(r.emp_id for r in kept.collect()) == list(range(number + 1))
     assert name.endswith("day=2024-01-04") and len(stored.snapshots(spark, f"{tmp_path}/late")) == 5
+
+
+def test_stored_snapshots_are_whole_and_sorted(spark, data_root, tmp_path):
+    t = Tables(spark, f"{data_root}/sf0.001")
+    versions, days = tenure.versions(t.tenure_history, t.tenure_feed, tenure.feed_day())
+    versions.write.parquet(f"{tmp_path}/versions")
+    found = tenure.sorted_snapshots(spark.read.parquet(f"{tmp_path}/versions"), days)
+    # Only versions are shuffled: rows of single days come after the last exchange.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("explode(filter(") < plan.index("RepartitionByExpression")
+    assert rows(found) == rows(tenure.snapshots(t.tenure_history, t.tenure_feed))
+    order = found.select(F.spark_partition_id().alias("part"), "load_day", "emp_id", "start_date", "end_date").collect()
+    keys = [tuple((v is not None, v) for v in row) for row in order]
+    assert all((a[0] != b[0]) or a <= b for a, b in zip(keys, keys[1:], strict=False))
