@@ -19,10 +19,10 @@ import uuid
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -39,7 +39,7 @@ BATCH = 128
 FILE_IDS = 1 << 25
 #: Words that a process remembers, beside as many older ones, and texts that it encodes at a time.
 _MEMO = 500_000
-_ROWS = 500
+_ROWS = 1500
 _PLACES = "doc_id long, part int, number int, file string, position long, n_tokens long"
 
 
@@ -52,20 +52,26 @@ class WordTokens:
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, texts: pa.StringArray) -> list[bytes]:
         """The packed ids of each text; none for null."""
         if len(self.known) > _MEMO:
             self.older, self.known = self.known, {}
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        missing = [word for word in set(chain.from_iterable(split)) if word not in self.known]
+        split = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, "").cast(pa.large_string()), "\n", " "), " ")
+        # Each distinct word is looked up once.
+        places = split.flatten().dictionary_encode()
+        words = places.dictionary.to_numpy(zero_copy_only=False).tolist()
+        missing = [word for word in words if word not in self.known]
         self.known.update((word, self.older[word]) for word in missing if word in self.older)
         new = [word for word in missing if word not in self.known]
         self.known.update(zip(new, packed_ids(self.tokenizer, new, self.kind)))
-        packed = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        ids = pa.array(list(map(self.known.__getitem__, words)), pa.large_binary()).take(places.indices)
         for word in new:
             if len(word) > 40:
                 del self.known[word]
-        return packed
+        _, ends, content = ids.buffers()
+        cuts = np.frombuffer(ends, np.int64)[split.offsets.to_numpy()].tolist() if len(ids) else [0] * (len(texts) + 1)
+        packed = content.to_pybytes() if content else b""
+        return [packed[i:j] for i, j in zip(cuts, cuts[1:])]
 
 
 @lru_cache(maxsize=2)
@@ -166,7 +172,7 @@ def write(documents: DataFrame, folder: str, tokenizer: bytes, end_id: int, id_c
         end = np.array([end_id], words.kind).tobytes()
         for rows in (rows.slice(i, _ROWS) for rows in batches for i in range(0, rows.num_rows, _ROWS)):
             found = []
-            for doc_id, ids in zip(rows.column("doc_id").to_pylist(), words.encode(rows.column("text").to_pylist())):
+            for doc_id, ids in zip(rows.column("doc_id").to_pylist(), words.encode(rows.column("text"))):
                 if file is None:
                     file = _Writer(f"{folder}/sequences", words.kind, length, batch)
                 position = file.position

@@ -5,6 +5,9 @@ from __future__ import annotations
 import numpy as np
 from tokenizers import Tokenizer
 
+#: Words that are encoded as one text; longer texts cost more a word.
+_TOGETHER = 200
+
 
 def packed_ids(tokenizer: Tokenizer, words: list[str], kind: np.dtype) -> list[bytes]:
     """The ids of each word after a space, packed as ``kind``.
@@ -18,8 +21,8 @@ def packed_ids(tokenizer: Tokenizer, words: list[str], kind: np.dtype) -> list[b
         if not word or word != word.strip():
             found[word] = np.array(tokenizer.encode(" " + word, add_special_tokens=False).ids, kind).tobytes()
     plain = [word for word in words if word not in found]
-    for start in range(0, len(plain), 1000):
-        some = plain[start:start + 1000]
+    for start in range(0, len(plain), _TOGETHER):
+        some = plain[start:start + _TOGETHER]
         tokens = tokenizer.encode(" " + " ".join(some), add_special_tokens=False)
         begins = np.fromiter((begin for begin, _ in tokens.offsets), np.int64, len(tokens.ids))
         cuts = np.searchsorted(begins, np.cumsum([0, *(len(word) + 1 for word in some)])) * kind.itemsize

@@ -5,6 +5,7 @@ import tempfile
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -70,3 +71,13 @@ def test_no_documents(spark, tokenizer):
     folder = tempfile.mkdtemp() + "/files"
     token_files.write(spark.createDataFrame([], SCHEMA), folder, tokenizer, 1)
     assert token_files.documents(spark, folder).count() == 0
+
+
+def test_words_of_many_texts_are_encoded_together(tokenizer):
+    plain, words = Tokenizer.from_buffer(tokenizer), token_files.WordTokens(tokenizer)
+    # A slice begins within the memory of its array.
+    texts = pa.array(["left out", *TEXTS]).slice(1)
+    for _ in range(2):
+        assert [np.frombuffer(ids, words.kind).tolist() for ids in words.encode(texts)] == [
+            plain.encode(text or "", add_special_tokens=False).ids for text in TEXTS]
+    assert words.encode(pa.array([None, ""], pa.string())) == [b"", b""]
