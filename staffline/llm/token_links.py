@@ -3,12 +3,12 @@
 Byte offsets where tokens of both tokenizers end cut a text into groups, and the
 tokens of a group are linked, each of one side with each of the other.  Ends that
 both share before tokens that begin with a space are anchors: between two anchors
-lies a window, usually a word, whose groups depend on nothing but its token ids.  A
-process therefore aligns each window once and looks up repetitions by their ids.
+lies a window, usually a word, whose groups depend on nothing but its tokens.
 
 Neither tokenizer joins anything across a single space between two other
 characters, so the tokens of a whole text are those of the parts between such
-spaces, and each part is encoded once.
+spaces.  Each part is a window.  A process encodes and aligns it once and looks up
+repetitions by their text.
 
 How many documents hold a pair of ids linked is counted over the whole corpus.
 Documents are handled in blocks; a block sends each pair once, with the number of its
@@ -20,9 +20,10 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -41,11 +42,9 @@ _SPLIT = re.compile(r"(?<=\S) (?=\S)").split
 _STEP = 1_000_000
 _BLOCK = 16_000_000
 #: Windows that a process remembers, and links in them.
-_WINDOWS = 300_000
+_WINDOWS = 400_000
 _LINKS = 5_000_000
 _ID = np.dtype(np.int32)
-#: Stands for a part that one of the tokenizers doesn't spell out exactly; its window has number 0.
-_UNSPELLED = (b"", b"")
 _COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 _DOCUMENTS = "block long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<int>, links array<int>"
 _BLOCKS = f"{_DOCUMENTS}, codes array<long>, holders array<int>"
@@ -80,19 +79,6 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class _Numbers(dict):
-    """Numbers the windows in the order in which they are first looked up, and lists new ones."""
-
-    def __init__(self) -> None:
-        super().__init__({_UNSPELLED: 0})
-        self.new: list[tuple[bytes, bytes]] = []
-
-    def __missing__(self, window: tuple[bytes, bytes]) -> int:
-        self.new.append(window)
-        number = self[window] = len(self)
-        return number
-
-
 class Aligner:
     """Both tokenizers and the windows that this process has aligned."""
 
@@ -109,23 +95,25 @@ class Aligner:
         self.forget()
 
     def forget(self) -> None:
-        self.tokens: dict[str, tuple[bytes, bytes]] = {}
-        self.numbers = _Numbers()
+        #: The window of each part of a text; 0 if one of the tokenizers doesn't spell it out exactly.
+        self.numbers: dict[str, int] = {}
         #: By number of the window: its groups as text, the four counts, and how many of the pairs below are its own.
         self.texts = [""]
         self.counts = np.zeros((1, 4), np.int64)
         self.sizes = np.zeros(1, np.int64)
         self.codes = self.links = np.array([], np.int64)
 
-    def _tokenise(self, parts: list[str]) -> None:
-        """Encodes parts of texts, each with the space before it."""
+    def _add(self, parts: list[str]) -> None:
+        """Encodes and aligns new parts of texts, each with the space before it."""
         found = [packed_ids(self.first, parts, _ID),
-                 [np.array(ids, _ID).tobytes() for ids in self.second.encode(parts, num_threads=1)]]
+                 [array("i", ids).tobytes() for ids in self.second.encode(parts, num_threads=1)]]
         raw = [(" " + part).encode() for part in parts]
         spelled = [side.spells(np.frombuffer(b"".join(ids), _ID), [len(i) // _ID.itemsize for i in ids], raw)
                    for side, ids in zip((self.a, self.b), found)]
-        self.tokens.update((part, (a, b) if good_a and good_b else _UNSPELLED)
-                           for part, a, b, good_a, good_b in zip(parts, *found, *spelled))
+        exact = np.logical_and(*spelled)
+        self.numbers.update(zip(parts, np.where(exact, len(self.texts) - 1 + np.cumsum(exact), 0).tolist()))
+        if exact.any():
+            self._learn(list(compress(zip(*found), exact)))
 
     def _learn(self, windows: list[tuple[bytes, bytes]]) -> None:
         """Aligns new windows."""
@@ -168,11 +156,10 @@ class Aligner:
         if len(self.numbers) > _WINDOWS or len(self.codes) > _LINKS:
             self.forget()
         split = [_SPLIT(text) if text else [] for text in texts]
-        self._tokenise([part for part in set(chain.from_iterable(split)) if part not in self.tokens])
-        windows = [list(map(self.numbers.__getitem__, map(self.tokens.__getitem__, parts))) for parts in split]
-        if self.numbers.new:
-            self._learn(self.numbers.new)
-            self.numbers.new = []
+        new = [part for part in set(chain.from_iterable(split)) if part not in self.numbers]
+        if new:
+            self._add(new)
+        windows = [list(map(self.numbers.__getitem__, parts)) for parts in split]
         windows = [[] if 0 in numbers else numbers for numbers in windows]
         digests = [hashlib.sha256(";".join(map(self.texts.__getitem__, numbers)).encode()).hexdigest() if numbers else ""
                    for numbers in windows]
@@ -181,8 +168,8 @@ class Aligner:
         counts = np.diff(np.concatenate([np.zeros((1, 4), np.int64), np.cumsum(self.counts[window], 0)])[cuts], axis=0)
         # Links by text and window, then by text and pair.
         text = np.repeat(np.arange(len(texts)), np.diff(cuts))
-        text_window, times = np.unique(text * len(self.numbers) + window, return_counts=True)
-        text, window = np.divmod(text_window, len(self.numbers))
+        text_window, times = np.unique(text * len(self.texts) + window, return_counts=True)
+        text, window = np.divmod(text_window, len(self.texts))
         sizes = self.sizes[window]
         at = _ranges((np.cumsum(self.sizes) - self.sizes)[window], sizes)
         span = len(self.a.sizes) * len(self.b.sizes)

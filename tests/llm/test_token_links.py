@@ -4,6 +4,7 @@ import hashlib
 import os
 from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -88,3 +89,12 @@ def test_windows_may_be_forgotten(models):
 
 def test_no_documents(spark, models):
     assert token_links.linked(spark.createDataFrame([], "doc_id long, text string"), *models).count() == 0
+
+
+def test_parts_of_texts_are_remembered_by_their_text(models):
+    both = token_links.Aligner(*models)
+    texts = ["one two one", None, "", "two three"]
+    first = both.align(texts)
+    assert both.numbers.keys() == {"one", "two", "three"}
+    for before, again in zip(first, both.align(texts), strict=True):
+        assert np.array_equal(before, again)
