@@ -23,8 +23,9 @@ from staffline.sources.commits import children, committed_folder, write_once
 
 #: Columns that a landed file may have; cells beyond are not read.
 WIDEST = 100
-#: Quotes inside quoted text are doubled, and text may hold line breaks.
-CSV_OPTIONS = {"header": "false", "multiLine": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+#: Quotes inside quoted text are doubled, and text may hold line breaks.  Where columns are chosen, a short record
+#: is filled up with NULL; else each cell that it lacks is an error that the reader has to catch.
+CSV_OPTIONS = {"header": "false", "multiLine": "true", "columnPruning": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def named(lines: DataFrame, columns: T.StructType) -> DataFrame:
@@ -39,7 +40,8 @@ def named(lines: DataFrame, columns: T.StructType) -> DataFrame:
     def cell(name: str) -> Column:
         return F.nullif(F.get("cells", F.array_position("header", F.lit(name)).cast("int") - 1), F.lit(""))
 
-    return (lines.join(headers, "file").where(F.col("line") > F.col("first"))
+    # One row for each file, so that the lines stay where they were read.
+    return (lines.join(F.broadcast(headers), "file").where(F.col("line") > F.col("first"))
             .select(*[cell(f.name).try_cast(f.dataType).alias(f.name) for f in columns], "file_name", "file_time"))
 
 
@@ -53,7 +55,9 @@ def ingest_feed(spark: SparkSession, landing_dir: str, columns: T.StructType, ar
     ``handle(batch, batch_id)`` must be idempotent per batch id.
     """
     cells = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(WIDEST)])
-    reader = (spark.readStream.options(**CSV_OPTIONS).schema(cells).option("recursiveFileLookup", "true")
+    # The column that is left out makes the others a choice.
+    every = T.StructType([*cells, T.StructField("beyond", T.StringType())])
+    reader = (spark.readStream.options(**CSV_OPTIONS).schema(every).option("recursiveFileLookup", "true")
               .option("cleanSource", "archive").option("sourceArchiveDir", archive_dir))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import Row
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from staffline.sources import files, ingest, sinks
 from staffline.sources.tables import SCHEMAS
@@ -172,3 +173,17 @@ def test_csv_export_keeps_padding(spark, tmp_path):
     df = spark.createDataFrame([(1, "  padded name ")], "emp_id long, name string")
     folder = sinks.export_csv(df, str(tmp_path / "export"))
     assert sinks.read_csv_export(spark, folder, df.schema).collect() == df.collect()
+
+
+def test_lines_of_landed_files_stay_where_they_were_read(spark):
+    rows = [(["id", "name"], "a", 0, "a", None), (["1", "Ada", None], "a", 1, "a", None),
+            (["name", "id"], "b", 2, "b", None), (["Bo"], "b", 3, "b", None)]
+    lines = spark.createDataFrame(rows, "cells array<string>, file string, line long, file_name string, file_time timestamp")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = ingest.named(lines, T.StructType.fromDDL("id int, name string"))
+        assert "SortMergeJoin" not in found._jdf.queryExecution().toString()
+        assert sorted(map(tuple, found.drop("file_time").collect()), key=str) == [(1, "Ada", "a"), (None, "Bo", "b")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
