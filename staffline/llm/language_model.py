@@ -7,32 +7,36 @@ of the backoff weight.  A context weighs its own counts against PRIOR
 occurrences spread as the shorter context has it, so both weights follow from
 counts alone.
 
-The automaton grows with the corpus, so no task holds it whole.  Texts are dealt
-into blocks.  Each block asks for the counts of the n-grams that it uses, each
-once, and says how often its training texts have them.  The requests are
-grouped by n-gram, added up and answered, and every block walks its texts over
-the part of the automaton that it got back.
+The automaton grows with the corpus, so no task holds it whole.  Texts are
+split into words once and packed into blocks.  Each block asks for the counts of
+the n-grams that it uses, each once, and says how often its training texts have
+them.  The requests are grouped by n-gram, added up and answered, and every
+block walks its texts over the part of the automaton that it got back.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffline.llm.frames import pick, store
-from staffline.llm.hashing import WordHashes, mix
+from staffline.llm.hashing import mix
 
 #: How many occurrences the shorter context is worth after one word and after two.
 PRIOR = (100.0, 5.0)
 #: The end of a text, as a word, and what stands twice before its first; no word holds white space.
 END, START = b"\n", b" "
-#: Characters in a block of texts, and in the texts whose n-grams one group adds up.
-BLOCK, SHARE = 6_000_000, 12_000_000
+#: Characters in a block of texts, and in the texts whose n-grams of one length a group adds up.
+BLOCK, SHARE = 12_000_000, 12_000_000
 
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
-_STEP = np.uint64(0x9E3779B97F4A7C15)
+_STEP, _ONE = np.uint64(0x9E3779B97F4A7C15), np.uint64(1)
+_ASKED = pa.schema({"block": pa.int64(), "length": pa.int32(), "part": pa.int32(), "n": pa.int64(), "ngrams": pa.binary(), "times": pa.binary()})
 
 
 def words(text: str | None) -> list[bytes]:
@@ -40,91 +44,123 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(_LOWER).split()
 
 
-def _ngrams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _pack(numbers: np.ndarray) -> bytes:
+    """Compressed numbers, first bytes together, since these hardly differ and so take little room."""
+    planes = np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T).tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpack(data: bytes, kind: str) -> np.ndarray:
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind)[:, 0]
+
+
+def _hashes(tokens: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), np.uint64, len(tokens))
+
+
+def _blocks(size: int):
+    """Packs texts of about ``size`` characters into one row: the hash of each distinct word, and the text as their numbers."""
+    def packed(ids: list, held: list, sizes: list, tokens: list, chars: int) -> pa.RecordBatch:
+        coded = pa.array(tokens, pa.large_binary()).dictionary_encode()
+        row = {"doc_ids": pa.array([ids], pa.list_(pa.int64())), "held_out": pa.array([held], pa.list_(pa.bool_())),
+               "sizes": pa.array([sizes], pa.list_(pa.int32())), "words": pa.array([_pack(_hashes(coded.dictionary.to_pylist()))], pa.binary()),
+               "tokens": pa.array([_pack(coded.indices.to_numpy())], pa.binary()), "chars": pa.array([chars], pa.int64())}
+        return pa.RecordBatch.from_pydict(row)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, held, sizes, tokens, chars = [], [], [], [], 0
+        for batch in batches:
+            for doc_id, out, text in zip(*(batch.column(c) for c in ("doc_id", "held_out", "text")), strict=True):
+                text = text.as_py() or ""
+                found = words(text)
+                tokens += (START, START, *found, END)
+                ids.append(doc_id.as_py()), held.append(out.as_py()), sizes.append(len(found) + 3)
+                chars += len(text) + 10
+                if chars >= size:
+                    yield packed(ids, held, sizes, tokens, chars)
+                    ids, held, sizes, tokens, chars = [], [], [], [], 0
+        if ids:
+            yield packed(ids, held, sizes, tokens, chars)
+    return run
+
+
+def _ngrams(block: dict) -> tuple[list[np.ndarray], np.ndarray]:
     """Hashes of the words, pairs and triples that end at each place, and the text of each place.
 
-    A text has a place for its start, for each word and for its end.
+    A text has a place for its start, for each word and for its end.  Hashes have 63 bits.
     """
-    tokens, sizes = [], []
-    for text in texts:
-        found = words(text.as_py())
-        tokens += (START, START, *found, END)
-        sizes.append(len(found) + 3)
-    one = WordHashes().of(tokens)
+    one = _unpack(block["words"], "<u8")[_unpack(block["tokens"], "<i4")]
     two = mix(mix(np.roll(one, 1) + _STEP) + one)
     three = mix(mix(np.roll(two, 1) + _STEP) + one)
+    sizes = np.array(block["sizes"], int)
     inside = np.ones(len(one), bool)
     inside[np.cumsum(sizes) - sizes] = False
-    return one[inside], two[inside], three[inside], np.repeat(np.arange(len(sizes)), np.array(sizes, int) - 1)
-
-
-def _planes(keys: np.ndarray) -> bytes:
-    """Sorted keys, first bytes together, since these hardly change and so take little room when compressed."""
-    return keys.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def _from_planes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(">u8")[:, 0].astype(np.uint64)
+    return [keys[inside] >> _ONE for keys in (one, two, three)], np.repeat(np.arange(len(sizes)), sizes - 1)
 
 
 def _ask(parts: int):
     """For each block the n-grams of its texts, by the range of hashes that is added up together."""
-    limits = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
-
-    def run(rows: pa.Table) -> pa.Table:
-        one, two, three, owner = _ngrams(rows.column("text"))
-        trained = ~rows.column("held_out").to_numpy()[owner]
-        asked = []
-        for single, keys, times in ((True, one, trained), (False, np.concatenate([two, three]), np.tile(trained, 2))):
-            distinct, at = np.unique(keys, return_inverse=True)
-            times = np.bincount(at, times, len(distinct)).astype("<u4")
-            ends = np.searchsorted(distinct, limits)
-            asked += [(single, part, _planes(keys), times.tobytes())
-                      for part, (keys, times) in enumerate(zip(np.split(distinct, ends), np.split(times, ends), strict=True)) if len(keys)]
-        single, part, keys, times = zip(*asked, strict=True)
-        return pa.table({"block": pa.array([rows.column("block")[0].as_py()] * len(asked), pa.int64()), "single": single,
-                         "part": pa.array(part, pa.int32()), "ngrams": pa.array(keys, pa.binary()), "times": pa.array(times, pa.binary())})
+    limits = np.array([(i << 63) // parts for i in range(1, parts)], np.uint64)
+
+    def asked(block: dict) -> Iterator[dict]:
+        ngrams, owner = _ngrams(block)
+        trained = ~np.array(block["held_out"], bool)[owner]
+        for length, keys in enumerate(ngrams, 1):
+            # The last bit says whether an occurrence counts.
+            keys = np.sort(keys << _ONE | trained)
+            first = np.flatnonzero(np.append(True, np.diff(keys >> _ONE) > 0))
+            times, keys = np.add.reduceat(keys & _ONE, first).astype("<u4"), keys[first] >> _ONE
+            ends = [0, *np.searchsorted(keys, limits).tolist(), len(keys)]
+            for part, (start, end) in enumerate(zip(ends, ends[1:], strict=False)):
+                if start < end:
+                    yield {"block": block["block"], "length": length, "part": part, "n": end - start,
+                           "ngrams": _pack(np.diff(keys[start:end], prepend=np.uint64(0))), "times": _pack(times[start:end])}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                yield pa.RecordBatch.from_pylist(list(asked(batch.slice(i, 1).to_pylist()[0])), _ASKED)
     return run
 
 
 def _answer(rows: pa.Table) -> pa.Table:
     """How often the training texts of all blocks have each n-gram; of words also the sum and how many there are."""
-    keys = np.concatenate([_from_planes(asked) for asked in rows.column("ngrams").to_pylist()])
-    times = np.frombuffer(b"".join(rows.column("times").to_pylist()), "<u4")
+    keys = np.concatenate([np.cumsum(_unpack(asked.as_py(), "<u8")) for asked in rows.column("ngrams")])
+    times = np.concatenate([_unpack(asked.as_py(), "<u4") for asked in rows.column("times")])
     distinct, at = np.unique(keys, return_inverse=True)
     totals = np.bincount(at, times, len(distinct)).astype("<u4")
-    sizes = np.cumsum([len(asked) // 8 for asked in rows.column("ngrams").to_pylist()])
-    words_ = totals[distinct != np.uint64(WordHashes()[START])] if rows.column("single")[0].as_py() else totals[:0]
+    words_ = totals[distinct != _hashes([START])[0] >> _ONE] if rows.column("length")[0].as_py() == 1 else totals[:0]
     first = np.arange(rows.num_rows) == 0
-    return pa.table({"block": rows.column("block"), "single": rows.column("single"), "part": rows.column("part"),
-                     "counts": pa.array([found.tobytes() for found in np.split(totals[at], sizes[:-1])], pa.binary()),
+    counts = np.split(totals[at], np.cumsum(rows.column("n").to_numpy())[:-1])
+    return pa.table({"block": rows.column("block"), "length": rows.column("length"), "part": rows.column("part"),
+                     "counts": pa.array(map(_pack, counts), pa.binary()),
                      "tokens": first * words_.sum(dtype=np.int64), "words": first * np.count_nonzero(words_)})
 
 
 def _walk(tokens: int, distinct: int):
     """Scores the texts of a block with the counts that it asked for."""
     def run(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        one, two, three, owner = _ngrams(rows.column("text"))
-        found = {}
-        for single, keys in ((True, one), (False, np.concatenate([two, three]))):
-            # Part by part, the answers are in the order of the hashes.
-            mine = sorted((part, counts) for kind, part, counts in zip(*(answers.column(c).to_pylist() for c in ("single", "part", "counts")), strict=True)
-                          if kind == single)
-            found[single] = np.frombuffer(b"".join(c for _, c in mine), "<u4")[np.unique(keys, return_inverse=True)[1]]
-        count, (pair, triple) = found[True], np.split(found[False], 2)
+        block = rows.to_pylist()[0]
+        ngrams, owner = _ngrams(block)
+        # Part by part, the answers are in the order of the hashes.
+        found = [[], [], []]
+        for answer in answers.sort_by("part").select(["length", "counts"]).to_pylist():
+            found[answer["length"] - 1].append(_unpack(answer["counts"], "<u4"))
+        count, pair, triple = (np.concatenate(counts)[np.unique(keys, return_inverse=True)[1]] for counts, keys in zip(found, ngrams, strict=True))
         # The state before a word is what ended at the place before; a text's first place is its start.
         at = np.flatnonzero(np.diff(owner, prepend=-1) == 0)
-        owner, size = owner[at], tokens + distinct + 1
+        owner, size, texts = owner[at], tokens + distinct + 1, len(block["sizes"])
         chance = base = (count[at] + 1) / size
         for prior, arc, context in zip(PRIOR, (pair, triple), (count, pair), strict=True):
             chance = (arc[at] + prior * chance) / (context[at - 1] + prior)
 
         def sums(values: np.ndarray) -> np.ndarray:
-            return np.bincount(owner, values, rows.num_rows)
+            return np.bincount(owner, values, texts)
 
-        return pa.table({"doc_id": rows.column("doc_id"), "held_out": rows.column("held_out"), "n_tokens": np.bincount(owner, minlength=rows.num_rows),
-                         "n_known": sums(count[at] > 0).astype(np.int64), "train_tokens": np.full(rows.num_rows, tokens, np.int64),
-                         "base_score": sums(np.log10(base)), "score": sums(np.log10(chance))})
+        return pa.table({"doc_id": pa.array(block["doc_ids"], pa.int64()), "held_out": pa.array(block["held_out"], pa.bool_()),
+                         "n_tokens": np.bincount(owner, minlength=texts), "n_known": sums(count[at] > 0).astype(np.int64),
+                         "train_tokens": np.full(texts, tokens, np.int64), "base_score": sums(np.log10(base)), "score": sums(np.log10(chance))})
     return run
 
 
@@ -142,13 +178,13 @@ def score_corpus(documents: DataFrame, id_column: str = "doc_id", text: str = "t
     """
     texts = (pick(documents, doc_id=id_column, text=text).withColumn("doc_id", F.col("doc_id").cast("long"))
              .withColumn("held_out", held_out(F.col("doc_id"))))
-    size = texts.agg(F.coalesce(F.sum(F.coalesce(F.length("text"), F.lit(0)) + 10), F.lit(0))).first()[0]
-    blocks, parts = size // BLOCK + 1, size // SHARE + 1
-    dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks).cast("long")))
-    asked = dealt.groupBy("block").applyInArrow(_ask(parts), "block long, single boolean, part int, ngrams binary, times binary")
-    answers = store(asked.groupBy("single", "part").applyInArrow(
-        _answer, "block long, single boolean, part int, counts binary, tokens long, words long"), "lm_counts")
+    packed = texts.mapInArrow(_blocks(BLOCK), "doc_ids array<long>, held_out array<boolean>, sizes array<int>, words binary, tokens binary, chars long")
+    blocks = store(packed.withColumn("block", F.monotonically_increasing_id()), "lm_blocks")
+    parts = blocks.agg(F.coalesce(F.sum("chars"), F.lit(0))).first()[0] // SHARE + 1
+    asked = blocks.mapInArrow(_ask(parts), "block long, length int, part int, n long, ngrams binary, times binary")
+    answers = store(asked.groupBy("length", "part").applyInArrow(
+        _answer, "block long, length int, part int, counts binary, tokens long, words long"), "lm_counts")
     tokens, distinct = answers.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
-    return dealt.groupBy("block").cogroup(answers.select("block", "single", "part", "counts").groupBy("block")).applyInArrow(
+    return blocks.groupBy("block").cogroup(answers.select("block", "length", "part", "counts").groupBy("block")).applyInArrow(
         _walk(tokens, distinct),
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
