missed_reserved_words: tokens are matched where they are read instead of being shuffled

Symptom: The query read and parsed the message log twice and shuffled and sorted every token of every message, so its tasks hold more and finally spill as the log grows, most of all for common tokens.
Evidence: Over 1.36 million messages 12.4 million tokens were shuffled by token: 158 MB, 842 JVM CPU seconds a GB, 2727078 rows read, up to 286 MB read by one task. No task spilled at this size.
Fix: The reserved words are broadcast, and each token is compared with them in the task that reads the message. Only tokens that fit are shuffled, to count each record once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1118 -> 658 s, shuffle 1.35 -> 0.01 GB, spill 0.07 -> 0.00 GB, read 1.48 -> 0.76 GB, longest task 41 -> 50 s, peak JVM execution memory of a task 974 -> 101 MB; at 6 GB of input CPU 5453 -> 3215 s, shuffle 7.54 -> 0.03 GB, spill 1.28 -> 0.00 GB, read 8.87 -> 4.54 GB, longest task 52 -> 71 s, peak JVM execution memory of a task 1042 -> 102 MB; with hot keys, at 1 GB of input CPU 1094 -> 644 s, shuffle 1.35 -> 0.01 GB, spill 0.07 -> 0.00 GB, read 1.48 -> 0.76 GB, longest task 37 -> 50 s, peak JVM execution memory of a task 974 -> 101 MB.

@@ -151,17 +151,17 @@ class FlagWords:
 def missed_words(records: DataFrame, word_lists: DataFrame, words: FlagWords) -> DataFrame:
     """Tokens that are no flag words but read like a reserved word, and the messages that hold them.
 
-    ``missed`` counts messages without any flag word.  Each distinct token of
-    the log is compared with the reserved words once, and only messages with one that fits
-    are looked at again.
+    ``missed`` counts messages without any flag word.  Tokens are compared with the reserved
+    words where they are read, so that only those that fit are ever shuffled or sorted.
     """
     held = (words.mark(decode(records), RECORD_KEY)
             .select(*RECORD_KEY, "is_flagged", F.explode(F.array_distinct(tokens("msg_text"))).alias("token")))
     reserved = (word_lists.where(F.col("list_name") == "marked").select(F.explode("words").alias("word"))
                 .select(plain_form("word").alias("word")).where(F.col("word") != "").distinct())
-    slipping = (held.select("token").distinct().join(words.words.withColumnRenamed("word", "token"), "token", "left_anti")
-                .withColumn("word", plain_form("token")).join(reserved, "word"))
-    return (held.join(slipping, "token").dropDuplicates([*RECORD_KEY, "token"]).groupBy("token", "word")
+    # A list is stored as one row, so its words fit into every task.
+    slipping = (held.join(F.broadcast(reserved), plain_form("token") == F.col("word"))
+                .join(F.broadcast(words.words.withColumnRenamed("word", "token")), "token", "left_anti"))
+    return (slipping.dropDuplicates([*RECORD_KEY, "token"]).groupBy("token", "word")
             .agg(F.count(F.lit(1)).alias("messages"), F.count_if(~F.col("is_flagged")).alias("missed")))
 
 

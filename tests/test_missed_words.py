@@ -31,3 +31,15 @@ def test_missed_words_equal_a_plain_loop(spark, data_root):
     got = messages.missed_words(t.message_log, word_lists, messages.FlagWords(word_lists)).collect()
     assert {r.token: (r.word, r.messages, r.missed) for r in got} == {w: (plain(w), n, missed[w]) for w, n in held.items()}
     assert len(got) == len(held) > 5
+
+
+def test_messages_are_read_once_and_only_fitting_tokens_move(spark):
+    # Made-up records: a repeated one, one without a value, one without a message and one that holds a flag word too.
+    texts = ['{"message": "Bad! bad! ok"}', '{"message": "Bad! bad! ok"}', None, '{"message": null}', '{"message": "Bad! worse ..."}']
+    records = spark.createDataFrame([(0, offset, None, text and text.encode()) for offset, text in zip([1, 1, 2, 3, 4], texts, strict=True)],
+                                    "partition int, offset long, timestamp timestamp, value binary")
+    lists = spark.createDataFrame([("marked", ["bad", "worse", None, ""]), ("vocab", ["worse", "ok"])], "list_name string, words array<string>")
+    found = messages.missed_words(records, lists, messages.FlagWords(lists))
+    assert sorted(map(tuple, found.collect())) == [("Bad!", "bad", 2, 1), ("bad!", "bad", 1, 1)]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("from_json") == 1 and "SortMergeJoin" not in plan
