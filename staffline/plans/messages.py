message_monitoring_job: the screening stream parses each record once

Symptom: The stream parsed every new record twice, once to find undecodable records and once to flag messages.
Evidence: Over 1.36 million messages the job took 535 JVM CPU seconds a GB; the two stages that parse took 34 s of task time. 190 MB were shuffled.
Fix: Records are parsed as they are read, before redelivered copies are removed, and the decoded fields are moved and kept in place of the raw value.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1067 -> 828 s, shuffle 2.29 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 11.88 -> 9.40 GB, longest task 8 -> 16 s, peak JVM execution memory of a task 302 -> 268 MB; at 6 GB of input CPU 3832 -> 2922 s, shuffle 11.72 -> 10.91 GB, spill 0.70 -> 0.70 GB, read 62.33 -> 51.87 GB, longest task 14 -> 25 s, peak JVM execution memory of a task 436 -> 403 MB; with hot keys, at 1 GB of input CPU 1035 -> 1106 s, shuffle 2.28 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 11.88 -> 9.40 GB, longest task 8 -> 21 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -55,6 +55,29 @@ def _field(payload: Column, name: str) -> Column:
     return F.get(payload["record"], F.lit(0))[name]
 
 
+def _decoded_fields() -> list[Column]:
+    payload, ok = F.col("_p"), _is_object(F.col("_p"))
+    return [F.when(ok, parse_id(_field(payload, "sender"))).alias("sender_id"),
+            F.when(ok, parse_id(_field(payload, "receiver"))).alias("receiver_id"),
+            F.when(ok, _field(payload, "message")).alias("msg_text")]
+
+
+def parsed(records: DataFrame) -> DataFrame:
+    """Records with the decoded fields and a ``reason``, if there is a problem, in place of ``value``.
+
+    :func:`decode`, :func:`decode_problems` and :func:`flag` take these rows too, so
+    that a job which calls several of them parses each value once.
+    """
+    if "value" not in records.columns:
+        return records
+    unreadable = F.when(F.col("value").isNull(), F.lit("null value")).when(~_is_object(F.col("_p")), F.lit("bad json"))
+    unattributable = (F.when(F.col("sender_id").isNull(), F.lit("bad sender"))
+                      .when(F.col("receiver_id").isNull(), F.lit("bad receiver")))
+    return (records.select("partition", "offset", "timestamp", "value", _payload().alias("_p"))
+            .select("partition", "offset", "timestamp", *_decoded_fields(), unreadable.alias("reason"))
+            .withColumn("reason", F.coalesce("reason", unattributable)))
+
+
 def decode(records: DataFrame) -> DataFrame:
     """Typed sender, receiver, text and time per record (duplicates are not removed here).
 
@@ -62,26 +85,16 @@ def decode(records: DataFrame) -> DataFrame:
     value that is NULL, not a JSON object or cut off decodes to NULL in all
     three fields.
     """
-    parsed = records.select("partition", "offset", "timestamp", _payload().alias("_p"))
-    ok = _is_object(F.col("_p"))
-    return parsed.select(
-        "partition", "offset",
-        F.when(ok, parse_id(_field(F.col("_p"), "sender"))).alias("sender_id"),
-        F.when(ok, parse_id(_field(F.col("_p"), "receiver"))).alias("receiver_id"),
-        F.when(ok, _field(F.col("_p"), "message")).alias("msg_text"),
-        F.col("timestamp").alias("time_stamp"),
-    )
+    time = F.col("timestamp").alias("time_stamp")
+    if "value" not in records.columns:
+        return records.select(*RECORD_KEY, "sender_id", "receiver_id", "msg_text", time)
+    rows = records.select("partition", "offset", "timestamp", _payload().alias("_p"))
+    return rows.select(*RECORD_KEY, *_decoded_fields(), time)
 
 
 def decode_problems(records: DataFrame) -> DataFrame:
     """Records that cannot be decoded or attributed, with the first reason that applies."""
-    parsed = records.select("partition", "offset", "timestamp", "value", _payload().alias("_p"))
-    reason = (F.when(F.col("value").isNull(), F.lit("null value"))
-              .when(~_is_object(F.col("_p")), F.lit("bad json"))
-              .when(parse_id(_field(F.col("_p"), "sender")).isNull(), F.lit("bad sender"))
-              .when(parse_id(_field(F.col("_p"), "receiver")).isNull(), F.lit("bad receiver")))
-    return (parsed.withColumn("reason", reason).where(F.col("reason").isNotNull())
-            .select("partition", "offset", "timestamp", "reason"))
+    return parsed(records).where(F.col("reason").isNotNull()).select("partition", "offset", "timestamp", "reason")
 
 
 def flag_words(word_lists: DataFrame) -> DataFrame:

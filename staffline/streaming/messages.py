@@ -35,7 +35,7 @@ def flag_stream(spark: SparkSession, source: str, word_lists: DataFrame, out_dir
                 max_files_per_trigger: int | None = None, pattern: str | None = None) -> DataFrame:
     """Append flagged messages batch by batch; undecodable records go to a quarantine table."""
     handle = _flag_handler(messages.FlagWords(word_lists), out_dir)
-    RecordStream(spark, source, out_dir, max_files_per_trigger, pattern).run(handle, "flag")
+    RecordStream(spark, source, out_dir, max_files_per_trigger, pattern, messages.parsed).run(handle, "flag")
     return read_batches(spark, f"{out_dir}/flagged", FLAGGED)
 
 
@@ -47,7 +47,7 @@ def start_flag_screen(spark: SparkSession, source: str, word_lists: DataFrame, o
     :func:`flagged_so_far` reads the table it maintains at any time.
     """
     handle = _flag_handler(messages.FlagWords(word_lists), out_dir)
-    return RecordStream(spark, source, out_dir, pattern=pattern).run(handle, "flag_screen", every)
+    return RecordStream(spark, source, out_dir, pattern=pattern, prepare=messages.parsed).run(handle, "flag_screen", every)
 
 
 def flagged_so_far(spark: SparkSession, out_dir: str) -> DataFrame:

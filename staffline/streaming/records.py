@@ -93,18 +93,21 @@ class RecordStream:
     """A checkpointed stream of message records with redelivery removed.
 
     ``source`` is the landing directory; ``pattern`` optionally limits the
-    files read (a glob on file names).
+    files read (a glob on file names).  ``prepare`` is applied to the records of a batch
+    before copies are removed, so that only what the handler needs is moved and kept;
+    it works row by row and leaves ``partition`` and ``offset`` in place.
     """
 
     PASSED = "partition int, low long, high long"
 
     def __init__(self, spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None,
-                 pattern: str | None = None):
+                 pattern: str | None = None, prepare: Callable[[DataFrame], DataFrame] | None = None):
         self.spark = spark
         self.source = source
         self.pattern = pattern
         self.out_dir = out_dir.rstrip("/")
         self.max_files = max_files_per_trigger
+        self.prepare = prepare
 
     def _passed(self, batch_id: int) -> DataFrame:
         """Ranges of the offsets that batches before ``batch_id`` passed on."""
@@ -127,7 +130,7 @@ class RecordStream:
         running on a processing-time trigger and the running query is returned.
         """
         def each(batch: DataFrame, batch_id: int) -> None:
-            fresh = self._fresh(batch, batch_id).persist()
+            fresh = self._fresh(self.prepare(batch) if self.prepare else batch, batch_id).persist()
             try:
                 if fresh.isEmpty():
                     return

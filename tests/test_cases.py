@@ -187,6 +187,21 @@ def test_flagging(spark):
     assert sorted(r.msg_text for r in messages.flag(recs, big).collect()) == sorted(r.msg_text for r in got)
 
 
+def test_parsed_records_serve_every_step(spark):
+    # Damaged and odd records, made up for the test; the first one is delivered twice.
+    good = '{"sender": "1", "receiver": 2, "message": "OK BAD"}'
+    records = _records(spark, [good, good + "}", None, "", '{"sender": "x", "receiver": 2, "message": "BAD"}', '{"sender": 1, "message": null}'])
+    records = records.unionByName(records.where("offset = 0"))
+    rows = messages.parsed(records)
+    assert "value" not in rows.columns
+    once = spark.createDataFrame(rows.collect(), rows.schema)
+    words = messages.FlagWords(spark.createDataFrame([("marked", ["BAD"]), ("vocab", ["BAD"])], "list_name string, words array<string>"))
+    steps = [messages.decode, messages.decode_problems, lambda df: messages.flag(df, words, keep_key=True)]
+    for step, number in zip(steps, [7, 5, 1], strict=True):
+        found = sorted(map(repr, step(once).collect()))
+        assert found == sorted(map(repr, step(records).collect())) and len(found) == number
+
+
 LEDGER = "emp_id long, strike_count long, last_strike_date date, curr_salary int"
 
 
